@@ -10,7 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = ("plans", "reports", "quality", "incremental", "streaming", "estimates", "mining")
+TOPICS = (
+    "plans",
+    "reports",
+    "quality",
+    "incremental",
+    "streaming",
+    "estimates",
+    "mining",
+    "models",
+)
 
 
 def queries_of(topic: str) -> dict[str, Query]:
