@@ -26,15 +26,29 @@ def _spelled(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A\s*+(?:{pattern})\s*+\z")
 
 
+def _is_plain(text: Column, without: str) -> Column:
+    """Whether ``text`` has an ASCII digit at either end, and none of the marks ``without``.
+
+    The casts are strict about what lies between. Nearly every number is of this kind, and
+    comparing bytes costs a fraction of matching a pattern.
+    """
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    plain = (text >= "0") & (text < ":") & last_byte.between(F.lit(b"0"), F.lit(b"9"))
+    for mark in without:
+        plain &= ~text.contains(mark)
+    return plain
+
+
 def to_integer(text: Column, type_: str = "bigint") -> Column:
     """An optional sign and ASCII digits, within the range of ``type_``."""
-    return F.when(_spelled(text, _INTEGER), text.try_cast(type_))
+    return F.when(_is_plain(text, without=".-") | _spelled(text, _INTEGER), text.try_cast(type_))
 
 
 def to_decimal(text: Column, type_: str) -> Column:
     """A plain or scientific number, rounded half away from zero, that fits ``type_``."""
+    is_plain = _is_plain(text, without="eE-") & (F.length(text) == F.octet_length(text))
     return F.coalesce(
-        F.when(_spelled(text, _DECIMAL), text.try_cast(type_)),
+        F.when(is_plain | _spelled(text, _DECIMAL), text.try_cast(type_)),
         F.when(_spelled(text, _VANISHING), F.lit(0).cast(type_)),
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ def business_days(start: Column | str, end: Column | str) -> Column:
     return F.when(last < first, 0).otherwise(count).cast("int")
 
 
+@cache
 def lead_time() -> Column:
     """An order's business days from ``order_date`` to ``ship_date``."""
     return business_days("order_date", "ship_date")

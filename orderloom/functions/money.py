@@ -9,14 +9,14 @@ MONEY = "decimal(38,4)"
 AMOUNT = "total_line_extended_price"
 
 
-def line_amount(quantity: Column, price: Column, discount: Column) -> Column:
+def line_amount() -> Column:
     """A line's amount, or null if it overflows. The discount is an amount per unit, not a rate."""
-    return (quantity * (price - discount)).try_cast("decimal(12,4)")
+    return F.expr("try_cast(order_qty * (unit_price - unit_price_discount) AS decimal(12,4))")
 
 
 def revenue() -> Column:
     """The aggregate ``revenue``: the exact sum of the line amounts, returns included."""
-    return F.sum(F.col(AMOUNT).cast(MONEY)).alias("revenue")
+    return F.expr(f"sum(CAST({AMOUNT} AS {MONEY}))").alias("revenue")
 
 
 def or_zero(value: Column | str) -> Column:

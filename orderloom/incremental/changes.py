@@ -24,19 +24,19 @@ def unusable_changes(changes: DataFrame, feed: Feed) -> DataFrame:
     is_invalid = F.col("reason") == "invalid_value"
     fault = {name: F.when(is_invalid, F.col(name)) for name in ("column_name", "raw_value")}
     refused = _screen(changes, feed).where("reason IS NOT NULL").withColumns(fault)
-    return refused.select(REJECTED_CHANGES[feed].columns).distinct()
+    return REJECTED_CHANGES[feed].project(refused).distinct()
 
 
 def latest_changes(changes: DataFrame, feed: Feed) -> DataFrame:
     """Each key's last usable change, by time and then by message number."""
-    newest_first = [F.desc("changed_at"), F.desc("change_seq")]
-    return first_per_key(usable_changes(changes, feed), [feed.key], *newest_first)
+    newest_first = "changed_at DESC, change_seq DESC"
+    return first_per_key(usable_changes(changes, feed), [feed.key], newest_first)
 
 
 def upserted_rows(latest: DataFrame, feed: Feed) -> DataFrame:
     """The new rows among typed changes, in the layout of the store table."""
-    no_source = F.lit(None).cast("bigint").alias("source_row")
-    return latest.where("change_type = 'upsert'").select(*feed.types, no_source)
+    no_source = "CAST(NULL AS bigint) AS source_row"
+    return latest.where("change_type = 'upsert'").selectExpr(*feed.types, no_source)
 
 
 def with_changes(rows: DataFrame, changes: DataFrame, feed: Feed) -> DataFrame:

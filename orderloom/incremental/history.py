@@ -46,7 +46,7 @@ def product_versions(
     """
     product, state = ["product_id"], F.struct(*TRACKED)
     decisive = first_per_key(
-        usable_changes(changes, PRODUCTS), [*product, "changed_at"], F.desc("change_seq")
+        usable_changes(changes, PRODUCTS), [*product, "changed_at"], "change_seq DESC"
     )
     later_states = rules.complete(rules.correct(decisive)).select(
         *product,

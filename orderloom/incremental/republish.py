@@ -48,9 +48,9 @@ def republish(change: Transaction, touched: ByFeed, new_lines: DataFrame | None
         return Delta(nothing, nothing)
 
     stale, affected_tables = _stale_lines(change, touched)
-    pending = stale.where("NOT is_superseded").select(STORE_LINES.columns)
+    pending = STORE_LINES.project(stale.where("NOT is_superseded"))
     if new_lines is not None:
-        pending = pending.unionByName(new_lines.select(STORE_LINES.columns))
+        pending = pending.unionByName(STORE_LINES.project(new_lines))
 
     written, *taken_out = together(
         warehouse.spark,
@@ -102,13 +102,12 @@ def _stage_again(snapshot: Snapshot, lines: DataFrame) -> list[tuple[Table, Stag
         wanted = lines.select(table.key).distinct()
         return snapshot.read(table).join(wanted, table.key, "left_semi")
 
-    stored, orphans = stage_lines(warehouse, lines, parents(STORE_HEADERS), parents(STORE_PRODUCTS))
-    published, overflowing = stage_fact(
-        warehouse, warehouse.scan(STORE_LINES, stored.folders), snapshot.read(STORE_HEADERS)
-    )
+    stored = stage_lines(warehouse, lines, parents(STORE_HEADERS), parents(STORE_PRODUCTS))
+    stored_lines = warehouse.scan(STORE_LINES, stored.loaded.folders)
+    published = stage_fact(warehouse, stored_lines, snapshot.read(STORE_HEADERS))
     return [
-        (STORE_LINES, stored),
-        (HELD_LINES, orphans),
-        (PUBLISH_ORDERS, published),
-        (HELD_LINES, overflowing),
+        (STORE_LINES, stored.loaded),
+        (HELD_LINES, stored.held),
+        (PUBLISH_ORDERS, published.loaded),
+        (HELD_LINES, published.held),
     ]

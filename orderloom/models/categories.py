@@ -31,7 +31,7 @@ def learn_clues(labelled: DataFrame) -> DataFrame:
 def apply_clues(products: DataFrame, clues: DataFrame) -> DataFrame:
     """Each product's ``predicted_category``, with the ``clue`` behind it and its ``confidence``."""
     known = lookup(_clues(products).select("product_id", "clue"), clues, "clue")
-    return first_per_key(known, ["product_id"], F.desc("confidence"), "clue")
+    return first_per_key(known, ["product_id"], "confidence DESC, clue")
 
 
 def propose_categories(stored_products: DataFrame, test_every: int = 5) -> DataFrame:

@@ -49,7 +49,7 @@ def recommend(orders: DataFrame, learn_before: date, count: int = 5) -> DataFram
         .agg(F.sum(F.col("score").cast("decimal(18,15)")).alias("score"))
         .join(history, _OWNED, "left_anti")
     )
-    best_first = [F.desc("score"), "product_id"]
+    best_first = "score DESC, product_id"
     return first_rows(candidates, ["customer_id"], best_first, count, "list_position").select(
         "customer_id", "list_position", "product_id"
     )
@@ -73,7 +73,7 @@ def companions(history: DataFrame) -> DataFrame:
         .count()
     )
     totals = links.groupBy("product_id").agg(F.sum("count").alias("total"))
-    strongest = first_rows(links, ["product_id"], [F.desc("count"), "companion"], _COMPANIONS, "n")
+    strongest = first_rows(links, ["product_id"], "count DESC, companion", _COMPANIONS, "n")
     return strongest.join(totals, "product_id").selectExpr(
         "product_id", "companion", f"(count - 0.75D) / (total + {_PRIOR_LINKS}) AS chance"
     )

@@ -34,16 +34,18 @@ def inspect(raw: DataFrame, feed: Feed) -> DataFrame:
 
     The fault is given as ``column_name`` and ``raw_value``; a valid row has no ``column_name``.
     """
-    return (
-        raw.withColumn("typed", _typed_row(feed))
-        .withColumn("column_name", _first_faulty_column(feed))
-        .withColumn("raw_value", _faulty_value(feed))
-    )
+    cases = " ".join(f"WHEN '{name}' THEN `{name}`" for name in feed.raw_columns)
+    return _checked(raw, feed).selectExpr("*", f"CASE column_name {cases} END AS raw_value")
+
+
+def conform(raw: DataFrame, feed: Feed, *keep: str) -> DataFrame:
+    """The valid rows under their typed names, followed by the raw row's columns ``keep``."""
+    return _checked(raw, feed).where("column_name IS NULL").selectExpr("typed.*", *keep)
 
 
-def conform(raw: DataFrame, feed: Feed, *keep: str | Column) -> DataFrame:
-    """The valid rows under their typed names, followed by ``keep``, taken from the raw row."""
-    return inspect(raw, feed).where("column_name IS NULL").select("typed.*", *keep)
+def _checked(raw: DataFrame, feed: Feed) -> DataFrame:
+    typed_rows = raw.withColumn("typed", _typed_row(feed))
+    return typed_rows.withColumn("column_name", _first_faulty_column(feed))
 
 
 def _evaluated_once(value: Column) -> Column:
@@ -66,8 +68,3 @@ def _first_faulty_column(feed: Feed) -> Column:
         return missing & cleaned(field).isNotNull() if field.optional else missing
 
     return _evaluated_once(first_match((is_faulty(field), field.raw) for field in feed.fields))
-
-
-def _faulty_value(feed: Feed) -> Column:
-    cases = " ".join(f"WHEN '{name}' THEN `{name}`" for name in feed.raw_columns)
-    return F.expr(f"CASE column_name {cases} END")

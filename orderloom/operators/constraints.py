@@ -15,15 +15,18 @@ class ConstraintError(RuntimeError):
     """A table that was about to be published breaks one of its constraints."""
 
 
+def rows_with_nulls(rows: DataFrame, required: Sequence[str]) -> DataFrame:
+    """The rows with a null in any ``required`` column; row groups without one are never read."""
+    return rows.where(" OR ".join(f"`{name}` IS NULL" for name in required))
+
+
 def null_violations(rows: DataFrame, row_id: str, required: Sequence[str]) -> DataFrame:
     """``row_id`` and ``column_name`` for every null in a ``required`` column."""
     findings = [
         F.expr(f"IF(`{name}` IS NULL, named_struct('column_name', '{name}'), NULL)")
         for name in required
     ]
-    # Parquet's null counts answer this filter, so row groups without a null are never read.
-    suspects = rows.where(" OR ".join(f"`{name}` IS NULL" for name in required))
-    return _one_row_per_finding(suspects, row_id, findings)
+    return _one_row_per_finding(rows_with_nulls(rows, required), row_id, findings)
 
 
 def length_violations(rows: DataFrame, row_id: str, widths: Mapping[str, int]) -> DataFrame:

@@ -1,0 +1,21 @@
+"""Keep all cores busy on inputs of middling size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# By default Spark cuts files into splits of no less than this many bytes.
+_SMALLEST_SPLIT = 4 * 1024 * 1024
+
+
+def spread_if_narrow(rows: DataFrame, unique_column: str) -> DataFrame:
+    """Deal ``rows`` out to all cores if their scan would leave most of them idle.
+
+    This pays before costly per-row work. A large input, which has splits enough, and a tiny
+    one, for which the shuffle costs more than it saves, are returned as they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if _SMALLEST_SPLIT // 4 < size < _SMALLEST_SPLIT * cores // 2:
+        return rows.repartition(cores, unique_column)
+    return rows

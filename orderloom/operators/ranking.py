@@ -11,21 +11,21 @@ from orderloom.operators.joins import lookup
 from orderloom.operators.slices import SLICE, in_slices, running_totals
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], *order: str | Column) -> DataFrame:
-    """The whole first row of each key in ``order``; null keys form one group.
-
-    A filter placed directly on the row number lets Spark keep one row per key in every task
-    before the shuffle, so a key that is repeated without end still arrives as a few rows.
-    """
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The whole first row of each key in the SQL ordering ``order``; null keys form one group."""
     return first_rows(rows, keys, order, 1, "_position").drop("_position")
 
 
 def first_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int, position: str
+    rows: DataFrame, keys: Sequence[str], order: str, count: int, position: str
 ) -> DataFrame:
-    """The first ``count`` rows of each key, numbered from 1 in the column ``position``."""
-    numbered = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(position, numbered).where(F.col(position) <= count)
+    """The first ``count`` rows of each key, numbered from 1 in the column ``position``.
+
+    A filter placed directly on the row number lets Spark keep only that many rows per key in
+    every task before the shuffle, so a key that is repeated without end arrives as a few rows.
+    """
+    numbered = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS {position}"
+    return rows.selectExpr("*", numbered).where(f"{position} <= {count:d}")
 
 
 def top_ranked(rows: DataFrame, keys: Sequence[str], measure: str, places: int = 1) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The five loads. Each writes its table and its rejects out of sight and accounts for its rows."""
+"""The five loads. Each writes its table out of sight, and then accounts for every input row."""
 
 from __future__ import annotations
 
@@ -14,10 +14,9 @@ from orderloom.operators import constraints
 from orderloom.plans import sales
 from orderloom.plans.product_rules import ProductRules
 from orderloom.plans.quarantine import held_rows, rejected_rows
-from orderloom.runtime.scratch import materialize_measuring
 from orderloom.runtime.threads import together
 from orderloom.sources.extracts import ByFeed
-from orderloom.sources.warehouse import Snapshot, Staged, Warehouse
+from orderloom.sources.warehouse import NOTHING, Snapshot, Staged, Warehouse
 from orderloom.tables import (
     HELD_LINES,
     PUBLISH_ORDERS,
@@ -40,43 +39,97 @@ class LoadInput:
 
 
 @dataclass(frozen=True)
-class LoadResult:
-    """The folders that a load wrote, by table name, and where each of its input rows went."""
+class Written:
+    """The rows written for a table, and the valid lines that were held back from it."""
+
+    loaded: Staged
+    held: Staged = NOTHING
+
+
+@dataclass(frozen=True)
+class Account:
+    """The folders that a step wrote, by table name, and where each of its input rows went."""
 
     folders: dict[str, list[str]]
     rows_in: int
+    rows_superseded: int
+    rows_quarantined: int
     row_count: int
-    rows_quarantined: int = 0
-    rows_superseded: int = 0
 
     def __post_init__(self) -> None:
-        if self.rows_in != self.row_count + self.rows_quarantined + self.rows_superseded:
+        if self.rows_in != self.rows_superseded + self.rows_quarantined + self.row_count:
             raise constraints.ConstraintError(f"Rows are unaccounted for: {self}")
 
 
+@dataclass(frozen=True)
+class Step:
+    """A load of ``table`` from the table ``source``, or else from the raw rows of its ``feed``.
+
+    ``needs`` are the numbers of all steps whose tables must be written first.
+    """
+
+    number: int
+    table: Table
+    feed: Feed
+    write: Callable[[LoadInput], Written]
+    needs: tuple[int, ...] = ()
+    source: Table | None = None
+
+    def account_for(self, given: LoadInput, written: Written) -> Account:
+        """Quarantine the rows that were not loaded, validate the others, and reconcile counts."""
+        warehouse, raw = given.draft.warehouse, given.extract[self.feed]
+        loaded = warehouse.scan(self.table, written.loaded.folders)
+        held = warehouse.scan(HELD_LINES, written.held.folders)
+        rows_in = given.draft.read(self.source) if self.source else raw
+        considered = sales.preferred_products(raw) if self.table is STORE_PRODUCTS else rows_in
+        quarantine = REJECTED_ROWS[self.feed]
+
+        def set_aside() -> Staged:
+            if self.source is None:
+                refused = rejected_rows(considered, self.feed, loaded, held)
+                return warehouse.stage(quarantine, refused)
+            if written.held.folders:
+                return warehouse.stage(quarantine, held_rows(raw, held))
+            return NOTHING
+
+        def count() -> tuple[int, int]:
+            total = rows_in.count()
+            return total, 0 if considered is rows_in else total - considered.count()
+
+        def validate() -> None:
+            if self.source is not None:
+                validate_published(self.table, loaded, given.draft)
+
+        rejected, counts, _ = together(warehouse.spark, set_aside, count, validate)
+        folders = {self.table.name: written.loaded.folders, quarantine.name: rejected.folders}
+        if self.feed is LINES:
+            folders[HELD_LINES.name] = written.held.folders
+        return Account(folders, *counts, rejected.row_count, written.loaded.row_count)
+
+
 def stage_lines(
     warehouse: Warehouse, lines: DataFrame, headers: DataFrame, products: DataFrame
-) -> tuple[Staged, Staged]:
-    """Write typed lines as two sets: those whose parents exist, and the orphans."""
+) -> Written:
+    """Write typed lines, holding back those whose order or product does not exist."""
     checked = sales.with_missing_parent(lines, headers, products)
-    return warehouse.stage_split(STORE_LINES, checked, F.col("reason").isNotNull())
+    return Written(*warehouse.stage_split(STORE_LINES, checked, F.expr("reason IS NOT NULL")))
 
 
-def stage_fact(warehouse: Warehouse, lines: DataFrame, headers: DataFrame) -> tuple[Staged, Staged]:
-    """Write the fact rows of stored lines as two sets: those that fit, and those that overflow."""
-    overflows = F.col(AMOUNT).isNull()
-    fact = sales.price_and_date(lines, headers).select(
+def stage_fact(warehouse: Warehouse, lines: DataFrame, headers: DataFrame) -> Written:
+    """Write the fact rows of stored lines, holding back those whose amount overflows."""
+    overflows = f"{AMOUNT} IS NULL"
+    fact = sales.price_and_date(lines, headers).selectExpr(
         *PUBLISH_ORDERS.columns,
-        F.when(overflows, F.col("source_row")).alias("source_row"),
-        F.when(overflows, "amount_overflow").alias("reason"),
+        f"IF({overflows}, source_row, NULL) AS source_row",
+        f"IF({overflows}, 'amount_overflow', NULL) AS reason",
     )
-    return warehouse.stage_split(PUBLISH_ORDERS, fact, overflows)
+    return Written(*warehouse.stage_split(PUBLISH_ORDERS, fact, F.expr(overflows)))
 
 
 def validate_published(table: Table, rows: DataFrame, snapshot: Snapshot) -> None:
     """Check written rows against the table's required columns, primary key and foreign keys."""
     found = {
-        "required columns": constraints.null_violations(rows, table.key, table.required),
+        "required columns": constraints.rows_with_nulls(rows, table.required),
         "primary key": constraints.primary_key_violations(rows, table.key),
     }
     for parent in table.parents:
@@ -86,102 +139,38 @@ def validate_published(table: Table, rows: DataFrame, snapshot: Snapshot) -> Non
     constraints.enforce(table.name, found)
 
 
-def load_products(given: LoadInput) -> LoadResult:
-    warehouse = given.draft.warehouse
-    chosen, measured = materialize_measuring(
-        sales.preferred_products(given.extract[PRODUCTS]), rows=F.count("*")
-    )
-    typed = given.rules.correct(sales.earliest_valid(chosen, PRODUCTS))
-    stored = warehouse.stage(STORE_PRODUCTS, typed)
-    rejects = rejected_rows(chosen, PRODUCTS, warehouse.scan(STORE_PRODUCTS, stored.folders))
-    rejected, rows_in = _quarantine_and_count(given, PRODUCTS, rejects)
-    return LoadResult(
-        _folders({STORE_PRODUCTS: stored, REJECTED_ROWS[PRODUCTS]: rejected}),
-        rows_in,
-        stored.row_count,
-        rows_quarantined=rejected.row_count,
-        rows_superseded=rows_in - measured["rows"],
-    )
-
+def write_products(given: LoadInput) -> Written:
+    products = sales.typed_products(given.extract[PRODUCTS], given.rules)
+    return Written(given.draft.warehouse.stage(STORE_PRODUCTS, products))
 
-def load_headers(given: LoadInput) -> LoadResult:
-    warehouse, raw = given.draft.warehouse, given.extract[HEADERS]
-    stored = warehouse.stage(STORE_HEADERS, sales.earliest_valid(raw, HEADERS))
-    rejects = rejected_rows(raw, HEADERS, warehouse.scan(STORE_HEADERS, stored.folders))
-    rejected, rows_in = _quarantine_and_count(given, HEADERS, rejects)
-    return LoadResult(
-        _folders({STORE_HEADERS: stored, REJECTED_ROWS[HEADERS]: rejected}),
-        rows_in,
-        stored.row_count,
-        rows_quarantined=rejected.row_count,
-    )
 
+def write_headers(given: LoadInput) -> Written:
+    headers = sales.earliest_valid(given.extract[HEADERS], HEADERS)
+    return Written(given.draft.warehouse.stage(STORE_HEADERS, headers))
 
-def load_lines(given: LoadInput) -> LoadResult:
-    warehouse, raw = given.draft.warehouse, given.extract[LINES]
-    stored, orphans = stage_lines(
-        warehouse,
-        sales.earliest_valid(raw, LINES),
-        given.draft.read(STORE_HEADERS),
-        given.draft.read(STORE_PRODUCTS),
-    )
-    loaded = warehouse.scan(STORE_LINES, stored.folders)
-    rejects = rejected_rows(raw, LINES, loaded, warehouse.scan(HELD_LINES, orphans.folders))
-    rejected, rows_in = _quarantine_and_count(given, LINES, rejects)
-    return LoadResult(
-        _folders({STORE_LINES: stored, HELD_LINES: orphans, REJECTED_ROWS[LINES]: rejected}),
-        rows_in,
-        stored.row_count,
-        rows_quarantined=rejected.row_count,
-    )
 
+def write_lines(given: LoadInput) -> Written:
+    lines = sales.earliest_valid(given.extract[LINES], LINES)
+    headers, products = given.draft.read(STORE_HEADERS), given.draft.read(STORE_PRODUCTS)
+    return stage_lines(given.draft.warehouse, lines, headers, products)
 
-def load_dimension(given: LoadInput) -> LoadResult:
-    warehouse, stored = given.draft.warehouse, given.draft.read(STORE_PRODUCTS)
-    published = warehouse.stage(PUBLISH_PRODUCT, sales.product_dimension(stored, given.rules))
-    written = warehouse.scan(PUBLISH_PRODUCT, published.folders)
-    rows_in, _ = together(
-        warehouse.spark,
-        stored.count,
-        lambda: validate_published(PUBLISH_PRODUCT, written, given.draft),
-    )
-    return LoadResult(_folders({PUBLISH_PRODUCT: published}), rows_in, published.row_count)
-
-
-def load_fact(given: LoadInput) -> LoadResult:
-    warehouse, lines = given.draft.warehouse, given.draft.read(STORE_LINES)
-    published, overflowing = stage_fact(warehouse, lines, given.draft.read(STORE_HEADERS))
-    written = warehouse.scan(PUBLISH_ORDERS, published.folders)
-    rejects = held_rows(given.extract[LINES], warehouse.scan(HELD_LINES, overflowing.folders))
-    rejected, rows_in, _ = together(
-        warehouse.spark,
-        lambda: warehouse.stage(REJECTED_ROWS[LINES], rejects),
-        lines.count,
-        lambda: validate_published(PUBLISH_ORDERS, written, given.draft),
-    )
-    outputs = {PUBLISH_ORDERS: published, HELD_LINES: overflowing, REJECTED_ROWS[LINES]: rejected}
-    return LoadResult(
-        _folders(outputs), rows_in, published.row_count, rows_quarantined=rejected.row_count
-    )
 
+def write_dimension(given: LoadInput) -> Written:
+    dimension = sales.product_dimension(given.draft.read(STORE_PRODUCTS), given.rules)
+    return Written(given.draft.warehouse.stage(PUBLISH_PRODUCT, dimension))
 
-@dataclass(frozen=True)
-class Step:
-    """A load, the feed that it stems from, and the numbers of all steps that must precede it."""
 
-    number: int
-    table: Table
-    feed: Feed
-    load: Callable[[LoadInput], LoadResult]
-    needs: tuple[int, ...] = ()
+def write_fact(given: LoadInput) -> Written:
+    draft = given.draft
+    return stage_fact(draft.warehouse, draft.read(STORE_LINES), draft.read(STORE_HEADERS))
 
 
 STEPS = (
-    Step(1, STORE_PRODUCTS, PRODUCTS, load_products),
-    Step(2, STORE_HEADERS, HEADERS, load_headers),
-    Step(3, STORE_LINES, LINES, load_lines, needs=(1, 2)),
-    Step(4, PUBLISH_PRODUCT, PRODUCTS, load_dimension, needs=(1,)),
-    Step(5, PUBLISH_ORDERS, LINES, load_fact, needs=(1, 2, 3, 4)),
+    Step(1, STORE_PRODUCTS, PRODUCTS, write_products),
+    Step(2, STORE_HEADERS, HEADERS, write_headers),
+    Step(3, STORE_LINES, LINES, write_lines, needs=(1, 2)),
+    Step(4, PUBLISH_PRODUCT, PRODUCTS, write_dimension, needs=(1,), source=STORE_PRODUCTS),
+    Step(5, PUBLISH_ORDERS, LINES, write_fact, needs=(1, 2, 3, 4), source=STORE_LINES),
 )
 
 
@@ -190,17 +179,3 @@ def steps_for(tables: Iterable[Table]) -> list[Step]:
     by_table = {step.table: step for step in STEPS}
     numbers = {n for table in tables for n in (by_table[table].number, *by_table[table].needs)}
     return [step for step in STEPS if step.number in numbers]
-
-
-def _quarantine_and_count(given: LoadInput, feed: Feed, rejects: DataFrame) -> tuple[Staged, int]:
-    warehouse = given.draft.warehouse
-    rejected, rows_in = together(
-        warehouse.spark,
-        lambda: warehouse.stage(REJECTED_ROWS[feed], rejects),
-        given.extract[feed].count,
-    )
-    return rejected, rows_in
-
-
-def _folders(outputs: dict[Table, Staged]) -> dict[str, list[str]]:
-    return {table.name: staged.folders for table, staged in outputs.items()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,20 +46,27 @@ class ProductRules:
 
     def correct(self, products: DataFrame) -> DataFrame:
         """Move the mislabelled jerseys to their own subcategory."""
-        mislabelled = F.col("product_id").isin(*self.jersey_ids) & (F.col(_SUBCATEGORY) == "Shirt")
-        return patch_rows(products, mislabelled, {_SUBCATEGORY: "Jerseys"})
+        return patch_rows(products, self._is_mislabelled_jersey, {_SUBCATEGORY: "Jerseys"})
 
     def complete(self, products: DataFrame) -> DataFrame:
         """Fill missing colors and categories. A category that is present always stays."""
-        outcomes = [(rule.matches(), rule.category) for rule in self.categories]
-        derived = first_match(outcomes, self.fallback_category)
-        return fill_defaults(products, {"color": self.missing_color, _CATEGORY: derived})
+        defaults = {"color": self.missing_color, _CATEGORY: self._derived_category}
+        return fill_defaults(products, defaults)
 
     def deciding_rule(self) -> Column:
-        """What decides a stored product's category: 1 its own, then each rule, then the fallback."""
+        """What decides a product's category: 1 is its own, then each rule, then the fallback."""
         conditions = [F.col(_CATEGORY).isNotNull(), *(rule.matches() for rule in self.categories)]
         numbered = [(condition, number) for number, condition in enumerate(conditions, 1)]
         return first_match(numbered, len(conditions) + 1)
 
+    @cached_property
+    def _is_mislabelled_jersey(self) -> Column:
+        return F.col("product_id").isin(*self.jersey_ids) & (F.col(_SUBCATEGORY) == "Shirt")
+
+    @cached_property
+    def _derived_category(self) -> Column:
+        outcomes = [(rule.matches(), rule.category) for rule in self.categories]
+        return first_match(outcomes, self.fallback_category)
+
 
 SHOP_RULES = ProductRules()

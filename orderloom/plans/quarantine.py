@@ -27,7 +27,7 @@ def rejected_rows(
     refused = raw.join(settled, "source_row", "left").where("reason IS DISTINCT FROM 'loaded'")
     reason = "coalesce(reason, IF(column_name IS NULL, 'duplicate_key', 'invalid_value'))"
     explained = inspect(refused, feed).withColumn("reason", F.expr(reason))
-    return explained.select(REJECTED_ROWS[feed].columns)
+    return REJECTED_ROWS[feed].project(explained)
 
 
 def held_rows(raw: DataFrame, held: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.feeds import FEEDS, Feed
-from orderloom.plans.loads import STEPS, LoadInput, steps_for
+from orderloom.plans.loads import STEPS, LoadInput, Step, Written, steps_for
 from orderloom.plans.product_rules import SHOP_RULES, ProductRules
 from orderloom.runtime.threads import together
 from orderloom.sources.extracts import ByFeed, read_raw
@@ -54,20 +54,25 @@ class Refresh:
         self._finished: list[dict[str, Any]] = earlier["steps"] if resumes else []
 
     def load(self, *tables: Table) -> Refresh:
-        """Load ``tables`` and those that they need, or all five; independent ones side by side."""
-        wanted = {step.number for step in steps_for(tables or SALES_TABLES)}
-        while pending := wanted - {record["step"] for record in self._finished}:
-            ready = [s for s in STEPS if s.number in pending and pending.isdisjoint(s.needs)]
-            given = LoadInput(self._extract, self._rules, self._draft())
-            results = together(self._warehouse.spark, *(partial(s.load, given) for s in ready))
-            self._finished += [
-                {"step": step.number, "table_name": step.table.name}
-                | {"loaded_in_attempt": self.attempt, **asdict(result)}
-                for step, result in zip(ready, results)
-            ]
-            progress = {"run_id": self.run_id, "attempt": self.attempt, "steps": self._finished}
-            with self._warehouse.transaction() as change:
-                change.notes[_UNFINISHED] = progress
+        """Load ``tables`` and those that they need, or all five.
+
+        Independent tables are written side by side, and while they are, the steps before them
+        are accounted for. Only a step that is accounted for counts as finished.
+        """
+        available = {record["step"] for record in self._finished}
+        waiting = [s for s in steps_for(tables or SALES_TABLES) if s.number not in available]
+        unsettled: dict[Step, Written] = {}
+        while waiting or unsettled:
+            ready = [step for step in waiting if available.issuperset(step.needs)]
+            given = LoadInput(self._extract, self._rules, self._draft(unsettled))
+            _, *written = together(
+                self._warehouse.spark,
+                partial(self._settle, given, unsettled),
+                *(partial(step.write, given) for step in ready),
+            )
+            unsettled = dict(zip(ready, written))
+            available.update(step.number for step in ready)
+            waiting = [step for step in waiting if step not in ready]
         return self
 
     def publish(self, strict: bool = False) -> DataFrame:
@@ -83,7 +88,7 @@ class Refresh:
         audit = self._warehouse.stage(
             LOAD_AUDIT, literal_rows(self._warehouse.spark, LOAD_AUDIT.schema, records)
         )
-        draft = self._draft()
+        draft = self._draft({})
         feeds = [feed for feed in FEEDS if REJECTED_ROWS[feed].name in draft.tables]
         with self._warehouse.transaction() as change:
             if committed:
@@ -98,12 +103,25 @@ class Refresh:
             change.notes.pop(_UNFINISHED, None)
         return self._warehouse.scan(LOAD_AUDIT, audit.folders)
 
-    def _draft(self) -> Snapshot:
-        """The tables of the finished steps. What an unfinished step wrote is listed nowhere."""
-        tables: dict[str, list[str]] = {}
+    def _settle(self, given: LoadInput, unsettled: dict[Step, Written]) -> None:
+        """Account for written steps, and note them durably as finished."""
+        accounts = together(
+            self._warehouse.spark,
+            *(partial(step.account_for, given, written) for step, written in unsettled.items()),
+        )
+        for step, account in zip(unsettled, accounts):
+            identity = {"step": step.number, "table_name": step.table.name}
+            self._finished.append(identity | {"loaded_in_attempt": self.attempt} | asdict(account))
+        progress = {"run_id": self.run_id, "attempt": self.attempt, "steps": self._finished}
+        with self._warehouse.transaction() as change:
+            change.notes[_UNFINISHED] = progress
+
+    def _draft(self, unsettled: dict[Step, Written]) -> Snapshot:
+        """The tables of this run so far. What a stopped step left behind is listed nowhere."""
+        tables = {step.table.name: written.loaded.folders for step, written in unsettled.items()}
         for record in self._finished:
             for name, folders in record["folders"].items():
-                tables.setdefault(name, []).extend(folders)
+                tables[name] = tables.get(name, []) + folders
         return Snapshot(self._warehouse, 0, tables, {})
 
 

@@ -5,14 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderloom.feeds import HEADERS, LINES, PRODUCTS, Feed
-from orderloom.functions.conversions import blank_to_null
 from orderloom.functions.dates import lead_time
 from orderloom.functions.money import AMOUNT, line_amount
 from orderloom.operators.conform import conform
 from orderloom.operators.joins import lookup, mark_present
+from orderloom.operators.parallelism import spread_if_narrow
 from orderloom.operators.ranking import first_per_key
 from orderloom.plans.product_rules import SHOP_RULES, ProductRules
 from orderloom.sources.extracts import ByFeed, read_extract, read_raw
@@ -22,7 +21,8 @@ from orderloom.tables import PUBLISH_ORDERS, PUBLISH_PRODUCT, STORE_HEADERS, STO
 
 def earliest_valid(raw: DataFrame, feed: Feed, *keep: str) -> DataFrame:
     """For each typed key, the valid row that was loaded first, with its ``source_row``."""
-    return first_per_key(conform(raw, feed, "source_row", *keep), [feed.key], "source_row")
+    valid = conform(spread_if_narrow(raw, "source_row"), feed, "source_row", *keep)
+    return first_per_key(valid, [feed.key], "source_row")
 
 
 def preferred_products(raw_products: DataFrame) -> DataFrame:
@@ -30,8 +30,8 @@ def preferred_products(raw_products: DataFrame) -> DataFrame:
 
     The choice is made before typing, so the faults of a row that loses it never matter.
     """
-    lacks_category = blank_to_null(F.col("productcategoryname")).isNull()
-    return first_per_key(raw_products, ["productid"], lacks_category, "source_row")
+    preference = "(trim(productcategoryname) <> '') IS TRUE DESC, source_row"
+    return first_per_key(raw_products, ["productid"], preference)
 
 
 def typed_products(raw_products: DataFrame, rules: ProductRules = SHOP_RULES) -> DataFrame:
@@ -41,7 +41,7 @@ def typed_products(raw_products: DataFrame, rules: ProductRules = SHOP_RULES) ->
 
 def product_dimension(stored_products: DataFrame, rules: ProductRules = SHOP_RULES) -> DataFrame:
     """The rows of ``publish_product``."""
-    return rules.complete(stored_products).select(PUBLISH_PRODUCT.columns)
+    return PUBLISH_PRODUCT.project(rules.complete(stored_products))
 
 
 def with_missing_parent(lines: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
@@ -58,11 +58,11 @@ def with_missing_parent(lines: DataFrame, headers: DataFrame, products: DataFram
 def price_and_date(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Give lines their header's fields, lead time and amount; the amount is null on overflow."""
     dated = (
-        headers.select(*HEADERS.types, lead_time().alias("lead_time_in_business_days"))
+        headers.drop("source_row")
+        .withColumn("lead_time_in_business_days", lead_time())
         .withColumnRenamed("freight", "total_order_freight")
     )
-    amount = line_amount(F.col("order_qty"), F.col("unit_price"), F.col("unit_price_discount"))
-    return lookup(lines.withColumn(AMOUNT, amount), dated, HEADERS.key)
+    return lookup(lines.withColumn(AMOUNT, line_amount()), dated, HEADERS.key)
 
 
 @dataclass(frozen=True)
@@ -101,8 +101,8 @@ class Sales:
             stored_products=products,
             headers=headers,
             products=product_dimension(products, rules),
-            priced_lines=priced.select(PUBLISH_ORDERS.columns),
-            orders=known.select(PUBLISH_ORDERS.columns),
+            priced_lines=PUBLISH_ORDERS.project(priced),
+            orders=PUBLISH_ORDERS.project(known),
         )
 
     @classmethod

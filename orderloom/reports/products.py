@@ -71,7 +71,7 @@ def peak_demand(orders: DataFrame, products: DataFrame, days: int = 28) -> DataF
         .agg(F.sum("order_qty").alias("units"))
         .withColumn("peak_units", F.sum("units").over(period))
     )
-    peaks = first_per_key(demand, ["product_id"], F.desc("peak_units"), "order_date")
+    peaks = first_per_key(demand, ["product_id"], "peak_units DESC, order_date")
     return peaks.join(products, "product_id").selectExpr(
         "product_id",
         "peak_units",

@@ -36,6 +36,9 @@ class Staged:
     row_count: int
 
 
+NOTHING = Staged([], 0)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The tables under ``root``.
@@ -82,7 +85,7 @@ class Warehouse:
 
     def stage(self, table: Table, rows: DataFrame) -> Staged:
         """Write ``rows`` in the layout of ``table``, out of the readers' sight."""
-        folder, counts = self._write(table, rows.select(table.columns), [], {})
+        folder, counts = self._write(table, table.project(rows), [], {})
         return self._staged(table, folder, counts["all"])
 
     def stage_split(self, table: Table, rows: DataFrame, aside: Column) -> tuple[Staged, Staged]:
@@ -127,7 +130,7 @@ class Warehouse:
 
     def _staged(self, table: Table, folder: str, row_count: int) -> Staged:
         if row_count == 0:
-            return Staged([], 0)
+            return NOTHING
         if not self._is_monthly(table):
             return Staged([folder], row_count)
         months = files.names_in(self.spark, f"{self.root}/{folder}")
@@ -204,7 +207,7 @@ class Transaction(Snapshot):
             remainder = self.warehouse.stage(table, candidates.join(keys, table.key, "left_anti"))
             untouched = [name for name in folders if name not in touched]
             self.tables[table.name] = untouched + remainder.folders
-        return candidates.join(keys, table.key, "left_semi").select(table.columns)
+        return table.project(candidates.join(keys, table.key, "left_semi"))
 
     def upsert(self, table: Table, staged: Staged) -> DataFrame:
         """Add staged rows in place of the stored ones with the same keys, and return those."""

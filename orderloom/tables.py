@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from orderloom.feeds import CHANGE_STAMP, DELIVERY, FEEDS, HEADERS, LINES, PRODUCTS, ddl
 
 
@@ -35,6 +37,10 @@ class Table:
     def schema(self) -> str:
         return ddl(self.types)
 
+    def project(self, rows: DataFrame) -> DataFrame:
+        """``rows`` narrowed to this table's columns, in its order."""
+        return rows.selectExpr(*self.types)
+
 
 # The raw row that a stored row came from; null once a change feed has replaced the row.
 _LINEAGE = {"source_row": "bigint"}
