@@ -20,7 +20,7 @@ from orderloom.operators.joins import union_all
 from orderloom.plans.quarantine import rejected_rows
 from orderloom.plans.sales import earliest_valid
 from orderloom.runtime.threads import together
-from orderloom.sources.extracts import ByFeed
+from orderloom.sources.extracts import ByFeed, last_arrival
 from orderloom.sources.warehouse import Staged, Transaction, Warehouse
 from orderloom.tables import (
     APPLIED_CHANGES,
@@ -77,7 +77,7 @@ def take_in(change: Transaction, arrivals: ByFeed) -> Delta:
 
 
 def load_arrivals(warehouse: Warehouse, extract: ByFeed, before: datetime | None = None) -> None:
-    """Take in the headers and lines that have landed since the last call, and ``before`` a time.
+    """Take in the headers and lines that have landed since the last load, and ``before`` a time.
 
     How far each raw table has been read is committed with the rows themselves. The filter on
     ``loaded_at`` reaches the scan, so files that were loaded earlier are skipped.
@@ -85,7 +85,7 @@ def load_arrivals(warehouse: Warehouse, extract: ByFeed, before: datetime | None
     with warehouse.transaction() as change:
         marks = change.notes.get(LOADED_UP_TO, {})
         unread = {feed: _unread(extract[feed], marks.get(feed.name), before) for feed in _HOMES}
-        ends = together(warehouse.spark, *(partial(_last_stamp, raw) for raw in unread.values()))
+        ends = together(warehouse.spark, *(partial(last_arrival, raw) for raw in unread.values()))
         reached = {feed: end for feed, end in zip(unread, ends) if end}
         if reached:
             take_in(change, {feed: unread[feed] for feed in reached})
@@ -109,11 +109,5 @@ def _unread(raw: DataFrame, mark: dict | None, before: datetime | None) -> DataF
     return raw
 
 
-def _last_stamp(raw: DataFrame) -> dict | None:
-    last = raw.orderBy(F.desc("loaded_at"), F.desc("source_row")).limit(1)
-    stamp = last.selectExpr("CAST(loaded_at AS string) AS loaded_at", "source_row").first()
-    return stamp.asDict() if stamp else None
-
-
 def _moment(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.feeds import LINES
+from orderloom.operators.constraints import ConstraintError
 from orderloom.operators.joins import mark_present
 from orderloom.plans.loads import stage_fact, stage_lines
 from orderloom.runtime.scratch import materialize_measuring
@@ -42,6 +43,7 @@ def republish(change: Transaction, touched: ByFeed, new_lines: DataFrame | None
     deleted, goes through the parent check and the pricing again. That is how an orphan is
     released, and how the lines of a deleted order come to be held.
     """
+    _require_fact_in_step(change)
     warehouse = change.warehouse
     nothing = warehouse.scan(PUBLISH_ORDERS, [])
     if new_lines is None and not (touched and _has_lines(change)):
@@ -66,6 +68,19 @@ def republish(change: Transaction, touched: ByFeed, new_lines: DataFrame | None
     )
 
 
+def _require_fact_in_step(snapshot: Snapshot) -> None:
+    """Refuse a warehouse in which only one of the stored lines and the fact has been emptied."""
+    if snapshot.folders(PUBLISH_ORDERS):
+        in_step = bool(snapshot.folders(STORE_LINES))
+    elif snapshot.folders(STORE_LINES):
+        held = snapshot.read(HELD_LINES)
+        in_step = snapshot.read(STORE_LINES).join(held, LINES.key, "left_anti").isEmpty()
+    else:
+        in_step = True
+    if not in_step:
+        raise ConstraintError("The fact does not reflect the stored lines; run a full refresh.")
+
+
 def _has_lines(snapshot: Snapshot) -> bool:
     return bool(snapshot.folders(STORE_LINES) or snapshot.folders(HELD_LINES))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from orderloom.plans import sales
 from orderloom.plans.product_rules import ProductRules
 from orderloom.plans.quarantine import held_rows, rejected_rows
 from orderloom.runtime.threads import together
-from orderloom.sources.extracts import ByFeed
+from orderloom.sources.extracts import ByFeed, last_arrival
 from orderloom.sources.warehouse import NOTHING, Snapshot, Staged, Warehouse
 from orderloom.tables import (
     HELD_LINES,
@@ -51,10 +52,11 @@ class Account:
     """The folders that a step wrote, by table name, and where each of its input rows went."""
 
     folders: dict[str, list[str]]
-    rows_in: int
-    rows_superseded: int
-    rows_quarantined: int
     row_count: int
+    rows_quarantined: int
+    rows_superseded: int
+    rows_in: int
+    read_up_to: dict | None = None
 
     def __post_init__(self) -> None:
         if self.rows_in != self.rows_superseded + self.rows_quarantined + self.row_count:
@@ -92,19 +94,23 @@ class Step:
                 return warehouse.stage(quarantine, held_rows(raw, held))
             return NOTHING
 
-        def count() -> tuple[int, int]:
-            total = rows_in.count()
-            return total, 0 if considered is rows_in else total - considered.count()
-
         def validate() -> None:
             if self.source is not None:
                 validate_published(self.table, loaded, given.draft)
 
-        rejected, counts, _ = together(warehouse.spark, set_aside, count, validate)
+        def measure_input() -> dict[str, Any]:
+            total = rows_in.count()
+            return {
+                "rows_in": total,
+                "rows_superseded": 0 if considered is rows_in else total - considered.count(),
+                "read_up_to": last_arrival(rows_in),
+            }
+
+        rejected, _, measured = together(warehouse.spark, set_aside, validate, measure_input)
         folders = {self.table.name: written.loaded.folders, quarantine.name: rejected.folders}
         if self.feed is LINES:
             folders[HELD_LINES.name] = written.held.folders
-        return Account(folders, *counts, rejected.row_count, written.loaded.row_count)
+        return Account(folders, written.loaded.row_count, rejected.row_count, **measured)
 
 
 def stage_lines(

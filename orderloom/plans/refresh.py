@@ -13,22 +13,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.feeds import FEEDS, Feed
+from orderloom.feeds import Feed
 from orderloom.plans.loads import STEPS, LoadInput, Step, Written, steps_for
 from orderloom.plans.product_rules import SHOP_RULES, ProductRules
 from orderloom.runtime.threads import together
 from orderloom.sources.extracts import ByFeed, read_raw
 from orderloom.sources.literals import literal_rows
-from orderloom.sources.warehouse import Snapshot, Transaction, Warehouse
-from orderloom.tables import (
-    APPLIED_CHANGES,
-    LOAD_AUDIT,
-    LOADED_UP_TO,
-    REJECTED_CHANGES,
-    REJECTED_ROWS,
-    SALES_TABLES,
-    Table,
-)
+from orderloom.sources.warehouse import Snapshot, Warehouse
+from orderloom.tables import LOAD_AUDIT, LOADED_UP_TO, REJECTED_ROWS, SALES_TABLES, Table
 
 _UNFINISHED = "unfinished_refresh"
 
@@ -89,15 +81,16 @@ class Refresh:
             LOAD_AUDIT, literal_rows(self._warehouse.spark, LOAD_AUDIT.schema, records)
         )
         draft = self._draft({})
-        feeds = [feed for feed in FEEDS if REJECTED_ROWS[feed].name in draft.tables]
+        steps = {STEPS[record["step"] - 1]: record for record in self._finished}
+        read = {s.feed: record["read_up_to"] for s, record in steps.items() if s.source is None}
         with self._warehouse.transaction() as change:
             if committed:
-                for record in self._finished:
-                    change.truncate(STEPS[record["step"] - 1].table)
-                _forget_increments(change, feeds)
+                for step in steps:
+                    change.truncate(step.table)
                 change.tables.update(draft.tables)
+                change.notes[LOADED_UP_TO] = {feed.name: stamp for feed, stamp in read.items()}
             else:
-                for rejected in (REJECTED_ROWS[feed] for feed in feeds):
+                for rejected in (REJECTED_ROWS[feed] for feed in read):
                     change.tables[rejected.name] = draft.folders(rejected)
             change.attach(LOAD_AUDIT, audit)
             change.notes.pop(_UNFINISHED, None)
@@ -146,11 +139,3 @@ def loaded_warehouse(
     extract = {feed: read_raw(spark, data_dir, feed) for feed in feeds}
     Refresh(warehouse, extract).load(*tables).publish()
     return warehouse
-
-
-def _forget_increments(change: Transaction, feeds: list[Feed]) -> None:
-    """Reloaded tables no longer reflect the changes and arrivals that the old ones took in."""
-    change.notes.pop(LOADED_UP_TO, None)
-    for feed in feeds:
-        change.truncate(APPLIED_CHANGES[feed])
-        change.truncate(REJECTED_CHANGES[feed])

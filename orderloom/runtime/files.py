@@ -33,12 +33,18 @@ def read_text(spark: SparkSession, file: str) -> str:
 
 def create_atomically(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Make a new file appear with all of its content, or raise if the name is taken."""
-    system, target = locate(spark, f"{folder}/{name}")
-    _, draft = locate(spark, f"{folder}/_{uuid4().hex}")
-    stream = system.create(draft, False)
+    draft = f"_{uuid4().hex}"
+    system, path = locate(spark, f"{folder}/{draft}")
+    stream = system.create(path, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(draft, target):
+    reveal(spark, folder, draft, name)
+
+
+def reveal(spark: SparkSession, folder: str, draft: str, name: str) -> None:
+    """Give a finished, hidden entry of ``folder`` its visible name, or raise if that is taken."""
+    system, target = locate(spark, f"{folder}/{name}")
+    if system.exists(target) or not system.rename(locate(spark, f"{folder}/{draft}")[1], target):
         raise FileExistsError(f"{folder}/{name}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from orderloom.feeds import ARRIVAL_STAMP, CHANGE_STAMP, DELIVERY, FEEDS, Feed, ddl
 
@@ -59,5 +60,19 @@ def read_closure_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "closure_days", "closure_date date, reason string")
 
 
+def watch_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The Parquet files that appear anywhere under ``folder``, as a stream."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+
+
+def last_arrival(raw: DataFrame) -> dict | None:
+    """The ``loaded_at``, as text, and the ``source_row`` of the row that landed last, if known."""
+    if "loaded_at" not in raw.columns:
+        return None
+    last = raw.orderBy("loaded_at", "source_row", ascending=False).limit(1)
+    stamp = last.selectExpr("CAST(loaded_at AS string) AS loaded_at", "source_row").first()
+    return stamp.asDict() if stamp else None
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")

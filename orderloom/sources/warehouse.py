@@ -22,7 +22,7 @@ from orderloom.functions.dates import month_start
 from orderloom.runtime import files
 from orderloom.runtime.scratch import new_folder
 from orderloom.sources.literals import literal_rows
-from orderloom.tables import Table, with_dependents
+from orderloom.tables import COMPANIONS, Table, with_dependents
 
 # The folder of a data file, relative to the root: layer/table/write id[/partition=value...].
 _FOLDER_OF_FILE = r"(\w+/\w+/[0-9a-f]{32}(?:/\w+=[^/]+)*)/[^/]+$"
@@ -169,6 +169,8 @@ class Transaction(Snapshot):
         """Empty ``table`` and the tables that point at it, so that no orphans are left."""
         for emptied in with_dependents(table):
             self.tables[emptied.name] = []
+            for companion in COMPANIONS.get(emptied, ()):
+                self.tables.pop(companion.name, None)
 
     def attach(self, table: Table, staged: Staged) -> None:
         """Add rows that are already written to ``table``, creating it if it is missing."""

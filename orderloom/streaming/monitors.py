@@ -21,7 +21,7 @@ from orderloom.operators.conform import inspect
 from orderloom.quality.raw_checks import PRICE_RULES
 from orderloom.reports.revenue import color_revenue, top_colors
 from orderloom.sources.warehouse import Snapshot, Transaction, Warehouse
-from orderloom.streaming.sink import write_batches
+from orderloom.streaming.sink import state_partitions, write_batches
 from orderloom.tables import PUBLISH_PRODUCT, Table
 
 WEEKS_PER_WINDOW = 4
@@ -107,14 +107,9 @@ def track_line_quality(
     def apply(change: Transaction, revised_days: DataFrame) -> None:
         change.upsert(LINE_QUALITY, warehouse.stage(LINE_QUALITY, revised_days))
 
-    settings, name = lines.sparkSession.conf, "spark.sql.shuffle.partitions"
-    usual = settings.get(name)
-    settings.set(name, _DAILY_STATE_PARTITIONS)
-    try:
-        daily = daily_line_quality(lines)
+    daily = daily_line_quality(lines)
+    with state_partitions(lines.sparkSession, _DAILY_STATE_PARTITIONS):
         return write_batches(daily, warehouse, "line_quality", apply, interval, "update")
-    finally:
-        settings.set(name, usual)
 
 
 def daily_line_quality(raw_lines: DataFrame) -> DataFrame:

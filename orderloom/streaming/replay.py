@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.rules import first_match
+from orderloom.runtime.files import reveal
 from orderloom.runtime.scratch import new_folder
 from orderloom.runtime.threads import together
+from orderloom.sources.extracts import watch_folder
 
 
 def backfill(
@@ -28,7 +30,10 @@ def backfill(
 
 
 def replay(
-    start: Callable[..., StreamingQuery], tables: Sequence[DataFrame], portion: Column, portions: int
+    start: Callable[..., StreamingQuery],
+    tables: Sequence[DataFrame],
+    portion: Column,
+    portions: int,
 ) -> None:
     """Deliver each table to an inbox of its own, one ``portion`` after the other, from 0.
 
@@ -37,16 +42,16 @@ def replay(
     """
     spark = tables[0].sparkSession
     inboxes = {new_folder(spark, "inbox"): rows for rows in tables}
+    writes = (
+        partial(rows.where(portion == number).write.parquet, f"{inbox}/_{number}")
+        for inbox, rows in inboxes.items()
+        for number in range(portions)
+    )
+    together(spark, *writes)
     for number in range(portions):
-        deliveries = (
-            partial(rows.where(portion == number).write.parquet, inbox, mode="append")
-            for inbox, rows in inboxes.items()
-        )
-        together(spark, *deliveries)
-        streams = (
-            spark.readStream.schema(rows.schema).parquet(inbox) for inbox, rows in inboxes.items()
-        )
-        query = start(*streams)
+        for inbox in inboxes:
+            reveal(spark, inbox, f"_{number}", f"portion-{number}")
+        query = start(*(watch_folder(spark, inbox, rows.schema) for inbox, rows in inboxes.items()))
         try:
             query.awaitTermination()
         finally:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +14,8 @@ from orderloom.feeds import ARRIVAL_STAMP, HEADERS, LINES
 from orderloom.sources.extracts import ByFeed
 from orderloom.sources.warehouse import Transaction, Warehouse
 
+_settings_lock = threading.Lock()
+
 
 def write_batches(
     stream: DataFrame,
@@ -48,6 +52,22 @@ def write_batches(
     )
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the queries started in this block ``count`` state partitions for good.
+
+    A query copies the session's settings as it starts, so they can be put back right after.
+    """
+    name = "spark.sql.shuffle.partitions"
+    with _settings_lock:
+        usual = spark.conf.get(name)
+        spark.conf.set(name, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, usual)
+
+
 def interleave(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Both order streams as one, so that a single checkpoint and commit cover the two."""
     return headers.withColumn("feed", F.lit(HEADERS.name)).unionByName(

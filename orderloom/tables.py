@@ -150,7 +150,14 @@ LOAD_AUDIT = Table(
     },
 )
 
-# The warehouse note in which incremental loads record how far they have read the raw tables.
+# Tables that only say how a store table came about, and mean nothing once it is emptied.
+COMPANIONS = {
+    STORE_PRODUCTS: (APPLIED_CHANGES[PRODUCTS], REJECTED_CHANGES[PRODUCTS]),
+    STORE_HEADERS: (APPLIED_CHANGES[HEADERS], REJECTED_CHANGES[HEADERS]),
+    STORE_LINES: (APPLIED_CHANGES[LINES], REJECTED_CHANGES[LINES], HELD_LINES),
+}
+
+# The warehouse note in which the loads record how far they have read the raw tables.
 LOADED_UP_TO = "loaded_up_to"
 
 

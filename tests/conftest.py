@@ -7,6 +7,8 @@ import pytest
 
 from orderloom.runtime.session import build_session
 from orderloom.sources.warehouse import Warehouse
+from tests.builders import write_awkward_shop
+from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +38,18 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_shop(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small shuffles in several partitions, as large ones would be."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "sales warehouse"))

@@ -45,26 +45,29 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), (len(actual), len(expected))
 
 
-def assert_matches_definition(result: DataFrame, data_dir: str, name: str) -> None:
-    """Compare column names, types and rows with the SQL definition ``name``."""
+def assert_matches_definition(result: DataFrame, data_dir: str, name: str, rows=None) -> None:
+    """Compare names, types and rows with a SQL definition; pass ``rows`` if already collected."""
     relation = database(data_dir).sql(statement(name))
     types = [str(type_).lower().replace(" ", "") for type_ in relation.types]
     schema = [(column, SPARK_TYPES.get(t, t)) for column, t in zip(relation.columns, types)]
     assert result.dtypes == schema, (result.dtypes, schema)
-    assert_same_rows(result.collect(), relation.fetchall())
+    assert_same_rows(result.collect() if rows is None else rows, relation.fetchall())
 
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def final_plan(frame: DataFrame) -> str:
