@@ -7,6 +7,7 @@ order the rows come: a line waits for its header, and of a resent id the row wit
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
@@ -19,9 +20,10 @@ from orderloom.operators.conform import typed
 from orderloom.operators.joins import union_all
 from orderloom.plans.quarantine import rejected_rows
 from orderloom.plans.sales import earliest_valid
+from orderloom.runtime.scratch import materialize
 from orderloom.runtime.threads import together
 from orderloom.sources.extracts import ByFeed, last_arrival
-from orderloom.sources.warehouse import Staged, Transaction, Warehouse
+from orderloom.sources.warehouse import Snapshot, Staged, Transaction, Warehouse
 from orderloom.tables import (
     APPLIED_CHANGES,
     HELD_LINES,
@@ -35,45 +37,45 @@ from orderloom.tables import (
 _HOMES = {HEADERS: (STORE_HEADERS,), LINES: (STORE_LINES, HELD_LINES)}
 
 
-def outranking(raw: DataFrame, feed: Feed, known: DataFrame, *keep: str) -> DataFrame:
-    """The typed rows of ``raw`` whose key is not ``known``, or only from a later ``source_row``."""
-    rivals = _rivals(raw, feed, known).toDF("rival_key", "rival_row")
+@dataclass(frozen=True)
+class _Contest:
+    """A batch of raw rows, the stored rows with the same keys, and the arrivals that prevail."""
+
+    feed: Feed
+    raw: DataFrame
+    rivals: DataFrame
+    staged: Staged
+    winners: DataFrame
+
+
+def rivals_of(raw: DataFrame, feed: Feed, known: DataFrame) -> DataFrame:
+    """The ``known`` rows with a key of ``raw``. For a small batch, ``known`` is not shuffled."""
+    keys = raw.select(typed(feed.key_field).alias(feed.key)).distinct()
+    return known.select(feed.key, "source_row").join(keys, feed.key, "left_semi")
+
+
+def outranking(raw: DataFrame, feed: Feed, rivals: DataFrame, *keep: str) -> DataFrame:
+    """The typed rows of ``raw`` that have no rival, or only one from a later ``source_row``."""
     # A row that a change feed has written has no source_row and yields to no arrival.
     is_beaten = f"{feed.key} = rival_key AND (rival_row IS NULL OR rival_row <= source_row)"
+    rivals = rivals.toDF("rival_key", "rival_row")
     return earliest_valid(raw, feed, *keep).join(rivals, F.expr(is_beaten), "left_anti")
 
 
 def take_in(change: Transaction, arrivals: ByFeed) -> Delta:
     """Load raw headers, raw lines or both, and return the effect on the fact."""
-    warehouse = change.warehouse
-    known = {
-        feed: union_all(change.read(table).select(feed.key, "source_row") for table in _HOMES[feed])
-        for feed in arrivals
-    }
-
-    def stage_winners(feed: Feed) -> Staged:
-        changed = change.read(APPLIED_CHANGES[feed]).select(feed.key)
-        settled = known[feed].unionByName(changed, allowMissingColumns=True)
-        return warehouse.stage(_HOMES[feed][0], outranking(arrivals[feed], feed, settled))
-
-    results = together(warehouse.spark, *(partial(stage_winners, feed) for feed in arrivals))
-    staged = dict(zip(arrivals, results))
-    winners = {feed: warehouse.scan(_HOMES[feed][0], staged[feed].folders) for feed in arrivals}
-
-    def quarantine_losers(feed: Feed) -> None:
-        raw, table = arrivals[feed], REJECTED_ROWS[feed]
-        accounted_for = [winners[feed], _rivals(raw, feed, known[feed]), change.read(table)]
-        seen = union_all(rows.select("source_row") for rows in accounted_for)
-        change.append(table, rejected_rows(raw, feed, seen))
+    spark = change.warehouse.spark
+    contests = together(spark, *(partial(_contest, change, *batch) for batch in arrivals.items()))
+    won = {contest.feed: contest for contest in contests if contest.staged.folders}
 
     def publish_winners() -> Delta:
-        if HEADERS in staged:
-            change.upsert(STORE_HEADERS, staged[HEADERS])
-        touched = {feed: rows for feed, rows in winners.items() if staged[feed].folders}
+        if HEADERS in won:
+            change.upsert(STORE_HEADERS, won[HEADERS].staged)
+        touched = {feed: contest.winners for feed, contest in won.items()}
         return republish(change, touched, touched.get(LINES))
 
-    quarantines = (partial(quarantine_losers, feed) for feed in arrivals)
-    return together(warehouse.spark, publish_winners, *quarantines)[0]
+    quarantines = (partial(_quarantine_losers, change, contest) for contest in contests)
+    return together(spark, publish_winners, *quarantines)[0]
 
 
 def load_arrivals(warehouse: Warehouse, extract: ByFeed, before: datetime | None = None) -> None:
@@ -92,10 +94,23 @@ def load_arrivals(warehouse: Warehouse, extract: ByFeed, before: datetime | None
             change.notes[LOADED_UP_TO] = marks | {feed.name: end for feed, end in reached.items()}
 
 
-def _rivals(raw: DataFrame, feed: Feed, known: DataFrame) -> DataFrame:
-    """The known rows with a key of ``raw``. For a small batch, ``known`` is not shuffled."""
-    keys = raw.select(typed(feed.key_field).alias(feed.key)).distinct()
-    return known.select(feed.key, "source_row").join(keys, feed.key, "left_semi")
+def _contest(snapshot: Snapshot, feed: Feed, raw: DataFrame) -> _Contest:
+    warehouse, table = snapshot.warehouse, _HOMES[feed][0]
+    known = union_all(snapshot.read(home).select(feed.key, "source_row") for home in _HOMES[feed])
+    changed = snapshot.read(APPLIED_CHANGES[feed]).select(feed.key)
+    rivals = rivals_of(raw, feed, known.unionByName(changed, allowMissingColumns=True))
+    if any(snapshot.folders(home) for home in _HOMES[feed]):
+        rivals = materialize(rivals)
+    staged = warehouse.stage(table, outranking(raw, feed, rivals))
+    return _Contest(feed, raw, rivals, staged, warehouse.scan(table, staged.folders))
+
+
+def _quarantine_losers(change: Transaction, contest: _Contest) -> None:
+    """Set aside the batch's other rows, except any that were seen before."""
+    table = REJECTED_ROWS[contest.feed]
+    settled = [contest.winners, contest.rivals, change.read(table)]
+    seen = union_all(rows.select("source_row") for rows in settled)
+    change.append(table, rejected_rows(contest.raw, contest.feed, seen))
 
 
 def _unread(raw: DataFrame, mark: dict | None, before: datetime | None) -> DataFrame:

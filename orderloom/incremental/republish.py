@@ -56,7 +56,7 @@ def republish(change: Transaction, touched: ByFeed, new_lines: DataFrame | None
 
     written, *taken_out = together(
         warehouse.spark,
-        partial(_stage_again, change, pending),
+        partial(_stage_again, change, pending, is_first_load=not _has_lines(change)),
         *(partial(change.delete, table, stale) for table in affected_tables),
     )
     for table, staged in written:
@@ -109,10 +109,14 @@ def _stale_lines(snapshot: Snapshot, touched: ByFeed) -> tuple[DataFrame, list[T
     return stale, [HELD_LINES] if found["any"] else []
 
 
-def _stage_again(snapshot: Snapshot, lines: DataFrame) -> list[tuple[Table, Staged]]:
+def _stage_again(
+    snapshot: Snapshot, lines: DataFrame, is_first_load: bool
+) -> list[tuple[Table, Staged]]:
     warehouse = snapshot.warehouse
 
     def parents(table: Table) -> DataFrame:
+        if is_first_load:
+            return snapshot.read(table)
         # A few lines can be broadcast to this semi join, but not to the outer join that follows.
         wanted = lines.select(table.key).distinct()
         return snapshot.read(table).join(wanted, table.key, "left_semi")

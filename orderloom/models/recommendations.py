@@ -43,10 +43,11 @@ def recommend(orders: DataFrame, learn_before: date, count: int = 5) -> DataFram
     popular = _best_sellers_not_owned(history, sized, count).select(
         *_OWNED, (F.col("buyers") / max(found["purchases"], 1) / _PRIOR_LINKS).alias("score")
     )
+    # Whole numbers add up to the same in any order, which keeps ties and the lists repeatable.
     candidates = (
         related.unionByName(popular)
         .groupBy(_OWNED)
-        .agg(F.sum(F.col("score").cast("decimal(18,15)")).alias("score"))
+        .agg(F.expr("sum(CAST(score * 1e15 AS bigint)) AS score"))
         .join(history, _OWNED, "left_anti")
     )
     best_first = "score DESC, product_id"
@@ -64,7 +65,7 @@ def companions(history: DataFrame) -> DataFrame:
     run = F.expr(f"pmod(xxhash64(customer_id, product_id), ceil(owned / {_RUN_LENGTH}))")
     in_time = Window.partitionBy("customer_id", run).orderBy("first_bought", "product_id")
     following = F.array(*(F.lead("product_id", n).over(in_time) for n in range(1, _REACH + 1)))
-    links = (
+    links = materialize(
         history.select("product_id", following.alias("following"))
         .select("product_id", F.explode("following").alias("next"))
         .where("next IS NOT NULL")

@@ -50,7 +50,7 @@ class ProductRules:
 
     def complete(self, products: DataFrame) -> DataFrame:
         """Fill missing colors and categories. A category that is present always stays."""
-        defaults = {"color": self.missing_color, _CATEGORY: self._derived_category}
+        defaults = {"color": self.missing_color, _CATEGORY: self.derived_category}
         return fill_defaults(products, defaults)
 
     def deciding_rule(self) -> Column:
@@ -64,7 +64,8 @@ class ProductRules:
         return F.col("product_id").isin(*self.jersey_ids) & (F.col(_SUBCATEGORY) == "Shirt")
 
     @cached_property
-    def _derived_category(self) -> Column:
+    def derived_category(self) -> Column:
+        """The category that the rules give to a product's subcategory."""
         outcomes = [(rule.matches(), rule.category) for rule in self.categories]
         return first_match(outcomes, self.fallback_category)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.feeds import HEADERS
 from orderloom.functions.conversions import lacks_day
 from orderloom.functions.dates import lead_time
-from orderloom.functions.money import AMOUNT, or_zero, revenue
+from orderloom.functions.money import AMOUNT, MONEY, or_zero, revenue
 from orderloom.operators.joins import lookup
 from orderloom.operators.ranking import exact_percentiles
 from orderloom.plans.product_rules import SHOP_RULES, ProductRules
@@ -30,6 +30,45 @@ def rule_coverage(
     )
 
 
+def rule_conflicts(stored_products: DataFrame, rules: ProductRules = SHOP_RULES) -> DataFrame:
+    """Subcategories for which the rules give another category than the source usually does.
+
+    Like products then end up in different categories, depending on whether the field was filled.
+    """
+    given = stored_products.groupBy(SUBCATEGORY, F.col(CATEGORY).alias("given")).count()
+    usual = given.groupBy(SUBCATEGORY).agg(
+        F.expr("min(struct(-count AS lack, given)) FILTER (WHERE given IS NOT NULL) AS usual"),
+        F.expr("sum(IF(given IS NULL, count, 0)) AS filled_products"),
+    )
+    return usual.select(
+        SUBCATEGORY,
+        F.col("usual.given").alias("source_category"),
+        (-F.col("usual.lack")).alias("source_products"),
+        rules.derived_category.alias("rule_category"),
+        "filled_products",
+    ).where("source_category <> rule_category AND filled_products > 0")
+
+
+def discount_readings(orders: DataFrame) -> DataFrame:
+    """Yearly revenue with the discount as an amount, as published, and if it were meant as a rate.
+
+    Only a discount above 0 and up to 1 could be a rate; other lines count the same in both.
+    """
+    could_be_rate = "unit_price_discount > 0 AND unit_price_discount <= 1"
+    as_rate = "round(order_qty * unit_price * (1 - unit_price_discount), 4)"
+    return (
+        orders.groupBy(order_year())
+        .agg(
+            F.expr(f"count_if({could_be_rate}) AS ambiguous_lines"),
+            revenue(),
+            F.sum(F.expr(f"IF({could_be_rate}, {as_rate}, {AMOUNT})").cast(MONEY)).alias(
+                "revenue_if_rate"
+            ),
+        )
+        .withColumn("difference", F.expr("revenue_if_rate - revenue"))
+    )
+
+
 def negative_amounts(orders: DataFrame) -> DataFrame:
     """Lines with a negative amount by cause; only single returns are expected."""
     cause = F.expr(

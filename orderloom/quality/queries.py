@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.feeds import FEEDS, HEADERS, LINES, PRODUCTS
 from orderloom.operators import profiling
 from orderloom.plans.sales import read_headers, read_sales, read_stored_products
-from orderloom.quality import assumptions, raw_checks
+from orderloom.quality import assumptions, losses, raw_checks
 from orderloom.sources.extracts import read_extract, read_raw, read_raw_columns
 
 ID_COLUMNS = {
@@ -144,3 +144,34 @@ def date_repair_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published lines priced far from their product's median, such as slipped decimal points."""
     return assumptions.unusual_prices(read_sales(spark, data_dir).orders)
+
+
+def category_rule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subcategories whose rule contradicts the category that the source usually gives."""
+    return assumptions.rule_conflicts(read_stored_products(spark, data_dir))
+
+
+def discount_reading_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each year's revenue would change if discounts were rates instead of amounts."""
+    return assumptions.discount_readings(read_sales(spark, data_dir).orders)
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines and their value, divided into what is published and each kind of loss."""
+    return losses.line_fates(
+        read_raw(spark, data_dir, LINES),
+        read_headers(spark, data_dir),
+        read_stored_products(spark, data_dir),
+    )
+
+
+def resent_row_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How resent headers and lines differ from the rows that were kept in their place."""
+    raw_rows = {feed: read_raw(spark, data_dir, feed) for feed in (HEADERS, LINES)}
+    return losses.resent_differences(raw_rows)
+
+
+def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored orders that are missing from the fact, and whether lines were ever sent for them."""
+    sales = read_sales(spark, data_dir)
+    return losses.unpublished_orders(sales.headers, sales.orders, read_raw(spark, data_dir, LINES))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import AMOUNT, or_zero, ratio, revenue
+from orderloom.functions.money import AMOUNT, or_zero, revenue
 from orderloom.operators.joins import lookup
 from orderloom.runtime.scratch import materialize
 
@@ -44,11 +44,13 @@ def allocate_freight(orders: DataFrame, lines_per_task: int = LINES_PER_TASK) ->
             line,
             order,
             "product_id",
-            "CAST(total_order_freight * 10000 AS decimal(10,0)) AS freight",
-            f"CAST(abs({AMOUNT}) * 10000 AS decimal(16,0)) AS weight",
+            "CAST(total_order_freight * 10000 AS bigint) AS freight",
+            f"CAST(abs({AMOUNT}) * 10000 AS bigint) AS weight",
         )
     )
-    sizes = lines.groupBy(order).agg(F.count("*").alias("lines"), F.sum("weight").alias("total"))
+    # A part's weight fits 64 bits, but that of a whole order may not.
+    wide_sum = F.expr("sum(CAST(weight AS decimal(17,0)))")
+    sizes = lines.groupBy(order).agg(F.count("*").alias("lines"), wide_sum.alias("total"))
     weighed = lookup(lines, sizes, order).withColumns(
         {
             "weight": F.expr("IF(total = 0, 1, weight)"),
@@ -63,7 +65,7 @@ def allocate_freight(orders: DataFrame, lines_per_task: int = LINES_PER_TASK) ->
         weighed.where(F.col("lines") > lines_per_task)
         .groupBy(order, "part")
         .agg(F.sum("weight").alias("weight"))
-        .select(order, "part", F.sum("weight").over(earlier_parts).alias("start"))
+        .select(order, "part", wide_sum.over(earlier_parts).alias("start"))
     )
     so_far = (
         Window.partitionBy(order, "part")
@@ -78,7 +80,7 @@ def allocate_freight(orders: DataFrame, lines_per_task: int = LINES_PER_TASK) ->
             line,
             order,
             "product_id",
-            ratio(F.expr("freight * weight"), F.expr("total * 10000")).alias("exact_share"),
+            F.expr("freight * double(weight) / (total * 1e4) AS exact_share"),
             F.expr(f"({units}) * IF(freight < 0, -0.0001, 0.0001)")
             .cast("decimal(10,4)")
             .alias("allocated_freight"),

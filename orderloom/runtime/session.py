@@ -12,6 +12,9 @@ DEFAULTS = {
     # Joins on hot keys are split by adaptive execution; see operators.joins.lookup.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Jobs and micro-batches repeat the same stages; let them share the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

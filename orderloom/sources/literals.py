@@ -20,4 +20,4 @@ def literal_rows(
     values = list(rows)
     parsed = F.from_json(F.lit(json.dumps(values)), f"array<struct<{schema}>>")
     frame = spark.range(0, 1, 1, 1).select(F.inline(parsed))
-    return frame if values else frame.where(F.lit(False))
+    return frame if values else frame.limit(0)

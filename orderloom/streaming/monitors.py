@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.feeds import ARRIVAL_STAMP, HEADERS, LINES
 from orderloom.functions.dates import lead_time
 from orderloom.functions.money import MONEY
-from orderloom.incremental.arrivals import outranking, take_in
+from orderloom.incremental.arrivals import outranking, rivals_of, take_in
 from orderloom.incremental.republish import Delta
 from orderloom.incremental.summaries import (
     COLOR_REVENUE,
@@ -75,8 +75,8 @@ def track_lead_times(
     """Keep ``LEAD_TIME_WINDOWS`` current. A late order revises its windows, however old."""
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        winners = outranking(batch, HEADERS, change.read(COUNTED_ORDERS), "loaded_at")
-        staged = warehouse.stage(COUNTED_ORDERS, winners)
+        rivals = rivals_of(batch, HEADERS, change.read(COUNTED_ORDERS))
+        staged = warehouse.stage(COUNTED_ORDERS, outranking(batch, HEADERS, rivals, "loaded_at"))
         displaced = change.upsert(COUNTED_ORDERS, staged)
         counted = warehouse.scan(COUNTED_ORDERS, staged.folders)
         sums = Delta(_window_sums(counted), _window_sums(displaced))
