@@ -74,7 +74,7 @@ _ARGUMENTS = {
     "warehouse": {"help": "the root folder of the warehouse"},
     "--strict": {"action": "store_true", "help": "publish nothing if any row is refused"},
     "--run-id": {"help": "repeat the id of a stopped run to resume it"},
-    "--output": {"help": f"write the result to this new folder, not {SHOWN_ROWS} rows to the screen"},
+    "--output": {"help": f"a new folder for the whole result; otherwise {SHOWN_ROWS} rows show"},
 }
 _COMMANDS = {
     job: ["input", "warehouse"],

@@ -30,13 +30,14 @@ def column_profile(tables: Tables) -> DataFrame:
     """Each column's exact row and empty counts, and about how many other values it has."""
     value = F.col("raw_value")
     filled = F.when(value != "", value)
+    sketch = F.hll_sketch_agg(filled, _LOG_REGISTERS)
     figures = (
         cells(tables)
         .groupBy(COLUMN)
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(filled.isNull()).alias("empty_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(filled, _LOG_REGISTERS)).alias("approx_distinct"),
+            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
         )
     )
     return for_every_column(tables, figures).fillna(0)

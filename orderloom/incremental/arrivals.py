@@ -1,12 +1,13 @@
 """Take newly landed headers and lines into a warehouse whose products are loaded.
 
-The outcome is that of a full refresh over everything seen so far, in whatever portions and
+The tables end up as after a full refresh over everything seen so far, in whatever portions and
 order the rows come: a line waits for its header, and of a resent id the row with the lowest
 ``source_row`` stands even if it arrives last.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -20,7 +21,7 @@ from orderloom.operators.conform import typed
 from orderloom.operators.joins import union_all
 from orderloom.plans.quarantine import rejected_rows
 from orderloom.plans.sales import earliest_valid
-from orderloom.runtime.scratch import materialize
+from orderloom.runtime.scratch import materialize_measuring
 from orderloom.runtime.threads import together
 from orderloom.sources.extracts import ByFeed, last_arrival
 from orderloom.sources.warehouse import Snapshot, Staged, Transaction, Warehouse
@@ -31,51 +32,74 @@ from orderloom.tables import (
     REJECTED_ROWS,
     STORE_HEADERS,
     STORE_LINES,
+    Table,
 )
 
-# The tables in which a feed's accepted rows can be, the store table first.
-_HOMES = {HEADERS: (STORE_HEADERS,), LINES: (STORE_LINES, HELD_LINES)}
+# The tables that can hold a claim on a key of each feed, the store table first.
+_CLAIMS = {
+    HEADERS: (STORE_HEADERS, APPLIED_CHANGES[HEADERS]),
+    LINES: (STORE_LINES, HELD_LINES, APPLIED_CHANGES[LINES]),
+}
 
 
 @dataclass(frozen=True)
-class _Contest:
-    """A batch of raw rows, the stored rows with the same keys, and the arrivals that prevail."""
+class Admission:
+    """The ``winners`` of a batch, already ``staged``, and the stored ``rivals`` for its keys.
+
+    ``displacing`` are the winners that beat a rival; it is None where none can have.
+    """
 
-    feed: Feed
-    raw: DataFrame
-    rivals: DataFrame
     staged: Staged
     winners: DataFrame
+    rivals: DataFrame
+    displacing: DataFrame | None
 
 
-def rivals_of(raw: DataFrame, feed: Feed, known: DataFrame) -> DataFrame:
-    """The ``known`` rows with a key of ``raw``. For a small batch, ``known`` is not shuffled."""
-    keys = raw.select(typed(feed.key_field).alias(feed.key)).distinct()
-    return known.select(feed.key, "source_row").join(keys, feed.key, "left_semi")
-
+def admit(snapshot: Snapshot, feed: Feed, raw: DataFrame, claims: Sequence[Table]) -> Admission:
+    """Stage the valid rows of ``raw`` whose key is new, or claimed only by a later ``source_row``.
 
-def outranking(raw: DataFrame, feed: Feed, rivals: DataFrame, *keep: str) -> DataFrame:
-    """The typed rows of ``raw`` that have no rival, or only one from a later ``source_row``."""
-    # A row that a change feed has written has no source_row and yields to no arrival.
-    is_beaten = f"{feed.key} = rival_key AND (rival_row IS NULL OR rival_row <= source_row)"
-    rivals = rivals.toDF("rival_key", "rival_row")
-    return earliest_valid(raw, feed, *keep).join(rivals, F.expr(is_beaten), "left_anti")
+    They are written for the first of the tables in ``claims``. Only two columns of those tables
+    are read, and for a small batch they are not shuffled. A claim without a ``source_row``
+    stems from a change feed and yields to no arrival.
+    """
+    warehouse, table, key = snapshot.warehouse, claims[0], feed.key
+    rivals = union_all(
+        snapshot.read(claim).selectExpr(
+            key, "source_row" if "source_row" in claim.types else "bigint(NULL) AS source_row"
+        )
+        for claim in claims
+    )
+    threatened = 0
+    if any(snapshot.folders(claim) for claim in claims):
+        bids = raw.groupBy(typed(feed.key_field).alias(key)).agg(F.min("source_row").alias("bid"))
+        rivals, measured = materialize_measuring(
+            rivals.join(bids, key), threatened=F.expr("count_if(bid < source_row)")
+        )
+        threatened = measured["threatened"]
+
+    stamp = ["loaded_at"] if "loaded_at" in table.types else []
+    unbeaten = earliest_valid(raw, feed, *stamp).join(
+        rivals.selectExpr(f"{key} AS rival_key", "source_row AS rival_row"),
+        F.expr(f"{key} = rival_key AND (rival_row IS NULL OR rival_row <= source_row)"),
+        "left_anti",
+    )
+    staged = warehouse.stage(table, unbeaten)
+    winners = warehouse.scan(table, staged.folders)
+    displacing = winners.join(rivals, key, "left_semi") if threatened else None
+    return Admission(staged, winners, rivals, displacing)
 
 
 def take_in(change: Transaction, arrivals: ByFeed) -> Delta:
     """Load raw headers, raw lines or both, and return the effect on the fact."""
     spark = change.warehouse.spark
-    contests = together(spark, *(partial(_contest, change, *batch) for batch in arrivals.items()))
-    won = {contest.feed: contest for contest in contests if contest.staged.folders}
-
-    def publish_winners() -> Delta:
-        if HEADERS in won:
-            change.upsert(STORE_HEADERS, won[HEADERS].staged)
-        touched = {feed: contest.winners for feed, contest in won.items()}
-        return republish(change, touched, touched.get(LINES))
-
-    quarantines = (partial(_quarantine_losers, change, contest) for contest in contests)
-    return together(spark, publish_winners, *quarantines)[0]
+    actions = (partial(admit, change, feed, raw, _CLAIMS[feed]) for feed, raw in arrivals.items())
+    admitted = dict(zip(arrivals, together(spark, *actions)))
+    effect, *_ = together(
+        spark,
+        partial(_publish_winners, change, admitted),
+        *(partial(_quarantine_losers, change, f, raw, admitted[f]) for f, raw in arrivals.items()),
+    )
+    return effect
 
 
 def load_arrivals(warehouse: Warehouse, extract: ByFeed, before: datetime | None = None) -> None:
@@ -86,7 +110,7 @@ def load_arrivals(warehouse: Warehouse, extract: ByFeed, before: datetime | None
     """
     with warehouse.transaction() as change:
         marks = change.notes.get(LOADED_UP_TO, {})
-        unread = {feed: _unread(extract[feed], marks.get(feed.name), before) for feed in _HOMES}
+        unread = {feed: _unread(extract[feed], marks.get(feed.name), before) for feed in _CLAIMS}
         ends = together(warehouse.spark, *(partial(last_arrival, raw) for raw in unread.values()))
         reached = {feed: end for feed, end in zip(unread, ends) if end}
         if reached:
@@ -94,23 +118,24 @@ def load_arrivals(warehouse: Warehouse, extract: ByFeed, before: datetime | None
             change.notes[LOADED_UP_TO] = marks | {feed.name: end for feed, end in reached.items()}
 
 
-def _contest(snapshot: Snapshot, feed: Feed, raw: DataFrame) -> _Contest:
-    warehouse, table = snapshot.warehouse, _HOMES[feed][0]
-    known = union_all(snapshot.read(home).select(feed.key, "source_row") for home in _HOMES[feed])
-    changed = snapshot.read(APPLIED_CHANGES[feed]).select(feed.key)
-    rivals = rivals_of(raw, feed, known.unionByName(changed, allowMissingColumns=True))
-    if any(snapshot.folders(home) for home in _HOMES[feed]):
-        rivals = materialize(rivals)
-    staged = warehouse.stage(table, outranking(raw, feed, rivals))
-    return _Contest(feed, raw, rivals, staged, warehouse.scan(table, staged.folders))
+def _publish_winners(change: Transaction, admitted: dict[Feed, Admission]) -> Delta:
+    won = {feed: batch for feed, batch in admitted.items() if batch.staged.folders}
+    replaced = {feed: b.displacing for feed, b in won.items() if b.displacing is not None}
+    touched = dict(replaced)
+    if HEADERS in replaced:
+        change.delete(STORE_HEADERS, replaced[HEADERS])
+    if HEADERS in won:
+        change.attach(STORE_HEADERS, won[HEADERS].staged)
+        touched[HEADERS] = won[HEADERS].winners
+    return republish(change, replaced, touched, won[LINES].winners if LINES in won else None)
 
 
-def _quarantine_losers(change: Transaction, contest: _Contest) -> None:
+def _quarantine_losers(change: Transaction, feed: Feed, raw: DataFrame, batch: Admission) -> None:
     """Set aside the batch's other rows, except any that were seen before."""
-    table = REJECTED_ROWS[contest.feed]
-    settled = [contest.winners, contest.rivals, change.read(table)]
+    table = REJECTED_ROWS[feed]
+    settled = [batch.winners, batch.rivals.where("source_row IS NOT NULL"), change.read(table)]
     seen = union_all(rows.select("source_row") for rows in settled)
-    change.append(table, rejected_rows(contest.raw, contest.feed, seen))
+    change.append(table, rejected_rows(raw, feed, seen))
 
 
 def _unread(raw: DataFrame, mark: dict | None, before: datetime | None) -> DataFrame:

@@ -58,7 +58,7 @@ def apply_changes(change: Transaction, changes: ByFeed, rules: ProductRules = SH
     together(warehouse.spark, *(partial(_replace_keys, change, *update) for update in updates))
 
     new_lines = upserted_rows(fresh[LINES], LINES) if LINES in fresh else None
-    return republish(change, touched, new_lines)
+    return republish(change, touched, touched, new_lines)
 
 
 def quarantine_changes(change: Transaction, feed: Feed, messages: DataFrame) -> None:

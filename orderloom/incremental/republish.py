@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from orderloom.feeds import LINES
 from orderloom.operators.constraints import ConstraintError
-from orderloom.operators.joins import mark_present
-from orderloom.plans.loads import stage_fact, stage_lines
+from orderloom.operators.joins import mark_present, union_all
+from orderloom.plans.loads import Written, stage_fact, stage_lines
 from orderloom.runtime.scratch import materialize_measuring
 from orderloom.runtime.threads import together
 from orderloom.sources.extracts import ByFeed
-from orderloom.sources.warehouse import Snapshot, Staged, Transaction
+from orderloom.sources.warehouse import Snapshot, Transaction
 from orderloom.tables import (
     HELD_LINES,
     PUBLISH_ORDERS,
@@ -34,37 +34,40 @@ class Delta:
     removed: DataFrame
 
 
-def republish(change: Transaction, touched: ByFeed, new_lines: DataFrame | None = None) -> Delta:
+def republish(
+    change: Transaction, replaced: ByFeed, touched: ByFeed, new_lines: DataFrame | None
+) -> Delta:
     """Bring the stored lines, the held lines and the fact in step with their parents.
 
-    ``touched`` gives, per feed, the distinct keys that were added, replaced or deleted; headers
-    and products must already be stored in their new state. ``new_lines`` are the new versions
-    of the touched lines. Every line with a touched key is taken out and, unless it is itself
-    deleted, goes through the parent check and the pricing again. That is how an orphan is
-    released, and how the lines of a deleted order come to be held.
+    ``replaced`` covers, per feed, the distinct keys whose earlier row was replaced or deleted,
+    and ``touched`` these and the keys of new parents. Headers and products must already be
+    stored in their new state; ``new_lines`` are the lines to add.
+
+    A line that such a key reaches is taken out and, unless it is itself superseded, goes through
+    the parent check and the pricing again. That is how an orphan is released, and how the lines
+    of a deleted order come to be held. If nothing is ``replaced``, no stored line is even read.
     """
     _require_fact_in_step(change)
-    warehouse = change.warehouse
+    warehouse, is_first_load = change.warehouse, not change.folders(STORE_LINES)
+    pending, deletions = [] if new_lines is None else [new_lines], {}
+    if found := _stale_lines(change, replaced, touched):
+        stale, tables = found
+        pending.append(stale.where("NOT is_superseded"))
+        deletions = {table: partial(change.delete, table, stale) for table in tables}
     nothing = warehouse.scan(PUBLISH_ORDERS, [])
-    if new_lines is None and not (touched and _has_lines(change)):
+    if not pending:
         return Delta(nothing, nothing)
 
-    stale, affected_tables = _stale_lines(change, touched)
-    pending = STORE_LINES.project(stale.where("NOT is_superseded"))
-    if new_lines is not None:
-        pending = pending.unionByName(STORE_LINES.project(new_lines))
-
-    written, *taken_out = together(
-        warehouse.spark,
-        partial(_stage_again, change, pending, is_first_load=not _has_lines(change)),
-        *(partial(change.delete, table, stale) for table in affected_tables),
+    lines = union_all(STORE_LINES.project(rows) for rows in pending)
+    (stored, published), *taken_out = together(
+        warehouse.spark, partial(_stage_anew, change, lines, is_first_load), *deletions.values()
     )
-    for table, staged in written:
-        change.attach(table, staged)
-    removed = dict(zip(affected_tables, taken_out))
+    for table, written in ((STORE_LINES, stored), (PUBLISH_ORDERS, published)):
+        change.attach(table, written.loaded)
+        change.attach(HELD_LINES, written.held)
     return Delta(
-        added=warehouse.scan(PUBLISH_ORDERS, dict(written)[PUBLISH_ORDERS].folders),
-        removed=removed.get(PUBLISH_ORDERS, nothing),
+        added=warehouse.scan(PUBLISH_ORDERS, published.loaded.folders),
+        removed=dict(zip(deletions, taken_out)).get(PUBLISH_ORDERS, nothing),
     )
 
 
@@ -81,37 +84,41 @@ def _require_fact_in_step(snapshot: Snapshot) -> None:
         raise ConstraintError("The fact does not reflect the stored lines; run a full refresh.")
 
 
-def _has_lines(snapshot: Snapshot) -> bool:
-    return bool(snapshot.folders(STORE_LINES) or snapshot.folders(HELD_LINES))
-
-
-def _stale_lines(snapshot: Snapshot, touched: ByFeed) -> tuple[DataFrame, list[Table]]:
-    """The stored and held lines with a touched key, and the tables that may contain them."""
-    stored = snapshot.read(STORE_LINES).withColumn("was_stored", F.lit(True))
-    if not _has_lines(snapshot):
-        return stored.withColumn("is_superseded", F.lit(False)), []
-
-    # An overflowing line is held and stored at once; it must not be picked up twice.
-    orphans = snapshot.read(HELD_LINES).where("reason <> 'amount_overflow'").drop("reason")
-    lines = stored.unionByName(orphans.withColumn("was_stored", F.lit(False)))
-    flags = {feed: f"touched_{feed.name}" for feed in touched}
-    for feed, keys in touched.items():
-        lines = mark_present(lines, keys, feed.key, flags[feed])
-    stale, found = materialize_measuring(
-        lines.where(" OR ".join(flags.values())).select(
-            *stored.columns, F.expr(flags.get(LINES, "false")).alias("is_superseded")
-        ),
-        any=F.count("*"),
-        stored=F.count_if("was_stored"),
+def _stale_lines(
+    snapshot: Snapshot, replaced: ByFeed, touched: ByFeed
+) -> tuple[DataFrame, list[Table]] | None:
+    """The stored and held lines that the keys reach, if any, and the tables that contain them."""
+    searches = []
+    if replaced and snapshot.folders(STORE_LINES):
+        searches.append(_reached(snapshot.read(STORE_LINES), replaced, was_stored=True))
+    if touched and snapshot.folders(HELD_LINES):
+        # An overflowing line is held and stored at once; it must not be picked up twice.
+        orphans = snapshot.read(HELD_LINES).where("reason <> 'amount_overflow'")
+        searches.append(_reached(orphans, touched, was_stored=False))
+    if not searches:
+        return None
+    stale, counts = materialize_measuring(
+        union_all(searches), all=F.count("*"), stored=F.count_if("was_stored")
+    )
+    if not counts["all"]:
+        return None
+    return stale, [HELD_LINES, STORE_LINES, PUBLISH_ORDERS] if counts["stored"] else [HELD_LINES]
+
+
+def _reached(lines: DataFrame, keys: ByFeed, was_stored: bool) -> DataFrame:
+    flags = {feed: f"by_{feed.key}" for feed in keys}
+    for feed, flag in flags.items():
+        lines = mark_present(lines, keys[feed], feed.key, flag)
+    return lines.where(" OR ".join(flags.values())).selectExpr(
+        *STORE_LINES.columns,
+        f"{flags.get(LINES, False)} AS is_superseded",
+        f"{was_stored} AS was_stored",
     )
-    if found["stored"]:
-        return stale, [HELD_LINES, STORE_LINES, PUBLISH_ORDERS]
-    return stale, [HELD_LINES] if found["any"] else []
 
 
-def _stage_again(
+def _stage_anew(
     snapshot: Snapshot, lines: DataFrame, is_first_load: bool
-) -> list[tuple[Table, Staged]]:
+) -> tuple[Written, Written]:
     warehouse = snapshot.warehouse
 
     def parents(table: Table) -> DataFrame:
@@ -123,10 +130,4 @@ def _stage_again(
 
     stored = stage_lines(warehouse, lines, parents(STORE_HEADERS), parents(STORE_PRODUCTS))
     stored_lines = warehouse.scan(STORE_LINES, stored.loaded.folders)
-    published = stage_fact(warehouse, stored_lines, snapshot.read(STORE_HEADERS))
-    return [
-        (STORE_LINES, stored.loaded),
-        (HELD_LINES, stored.held),
-        (PUBLISH_ORDERS, published.loaded),
-        (HELD_LINES, published.held),
-    ]
+    return stored, stage_fact(warehouse, stored_lines, snapshot.read(STORE_HEADERS))

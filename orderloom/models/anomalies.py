@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import lead_time
-from orderloom.functions.money import AMOUNT
+from orderloom.functions.money import AMOUNT, PRICE_RULES, revenue
 from orderloom.operators.joins import lookup
 from orderloom.operators.rules import first_match
 from orderloom.runtime.scratch import materialize
@@ -38,14 +38,26 @@ def score_orders(orders: DataFrame, products: DataFrame, alarm_at: float = 8.0)
     The distance takes into account how traits go together, so heavy freight is unusual on a
     small order but not on a large one. The typical order is estimated twice, the second time
     without the orders far from the first estimate, so that outliers cannot mask one another.
-    ``main_factor`` is the trait that contributes most to the distance.
+    ``main_factor`` is the trait that contributes most. ``is_anomaly`` marks the distant orders
+    that nothing else would find: those that pass the price rules and ship after being placed.
     """
-    signed = F.when(F.expr("ship_date < order_date"), F.datediff("ship_date", "order_date"))
+    reversed_dates = "ship_date < order_date"
+    signed = F.when(F.expr(reversed_dates), F.datediff("ship_date", "order_date"))
+    broken = " OR ".join([reversed_dates, *PRICE_RULES.values()])
+    figures = {
+        "line_count": F.count("*"),
+        "subtotal": revenue(),
+        "total_order_freight": F.max("total_order_freight"),
+        "passes_fixed_rules": F.expr(f"NOT bool_or({broken})"),
+    }
     traits = materialize(
         lookup(orders, products.select("product_id", "list_price"), "product_id")
         .withColumn("signed_lead_time", signed.otherwise(lead_time()))
         .groupBy("sales_order_id", CHANNEL)
-        .agg(*(F.expr(trait).alias(name) for name, trait in TRAITS.items()))
+        .agg(
+            *(figure.alias(name) for name, figure in figures.items()),
+            *(F.expr(trait).alias(name) for name, trait in TRAITS.items()),
+        )
     )
     score = F.col("anomaly_score")
     typical = _with_distances(traits, traits).where(score <= _TYPICAL_DISTANCE)
@@ -53,9 +65,10 @@ def score_orders(orders: DataFrame, products: DataFrame, alarm_at: float = 8.0)
     return _with_distances(traits, typical).select(
         "sales_order_id",
         CHANNEL,
+        *figures,
         score,
         F.greatest(*parts)["trait"].alias("main_factor"),
-        (score > alarm_at).alias("is_anomaly"),
+        ((score > alarm_at) & F.col("passes_fixed_rules")).alias("is_anomaly"),
     )
 
 
@@ -64,7 +77,8 @@ def _with_distances(traits: DataFrame, typical: DataFrame) -> DataFrame:
     models = _fit(typical)
     parts = {
         f"{name}_part": first_match(
-            ((F.col(CHANNEL) == channel, _part(i, *model)) for channel, model in models.items()), 0.0
+            [(F.col(CHANNEL) == channel, _part(i, *model)) for channel, model in models.items()],
+            default=0.0,
         )
         for i, name in enumerate(TRAITS)
     }
@@ -92,5 +106,5 @@ def _fit(traits: DataFrame) -> dict[bool, tuple[np.ndarray, np.ndarray]]:
 
 def _part(index: int, means: np.ndarray, precision: np.ndarray) -> Column:
     offsets = [f"({name} - {mean:.9e})" for name, mean in zip(TRAITS, means)]
-    pull = " + ".join(f"{offset} * {weight:.9e}" for offset, weight in zip(offsets, precision[index]))
-    return F.expr(f"{offsets[index]} * ({pull})")
+    pulls = [f"{offset} * {weight:.9e}" for offset, weight in zip(offsets, precision[index])]
+    return F.expr(f"{offsets[index]} * ({' + '.join(pulls)})")

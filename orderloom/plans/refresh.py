@@ -13,7 +13,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.feeds import Feed
 from orderloom.plans.loads import STEPS, LoadInput, Step, Written, steps_for
 from orderloom.plans.product_rules import SHOP_RULES, ProductRules
 from orderloom.runtime.threads import together

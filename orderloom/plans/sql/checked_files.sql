@@ -6,7 +6,9 @@ WITH patterns AS (
         regexp_replace(coalesce(content, ''), '^\x{FEFF}', '') AS body,
         '(?:"(?:[^"]|"")*"|[^",\r\n]*)' AS field,
         CASE feed
-            WHEN 'products' THEN 15 WHEN 'sales_order_header' THEN 8 WHEN 'sales_order_detail' THEN 6
+            WHEN 'products' THEN 15
+            WHEN 'sales_order_header' THEN 8
+            WHEN 'sales_order_detail' THEN 6
         END AS width
     FROM csv_files
 )

@@ -7,19 +7,13 @@ from pyspark.sql import functions as F
 
 from orderloom.feeds import HEADERS, PRODUCTS, Feed, Field
 from orderloom.functions.conversions import convert, repair_day, to_date, to_decimal
+from orderloom.functions.money import PRICE_RULES
 from orderloom.operators import constraints, profiling
 from orderloom.operators.conform import cleaned, typed
 from orderloom.operators.joins import mark_present, union_all
 from orderloom.plans.sales import preferred_products
 from orderloom.sources.extracts import ByFeed
 
-# Prices that load but are implausible, each by the condition that gives it away.
-PRICE_RULES = {
-    "negative_price": "unit_price < 0",
-    "negative_discount": "unit_price_discount < 0",
-    "discount_above_price": "unit_price_discount > unit_price",
-}
-
 
 def unconvertible_values(extract: ByFeed) -> DataFrame:
     """The values that do not convert to their column's type, and whether date repair saves them."""

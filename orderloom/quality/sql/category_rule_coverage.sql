@@ -2,7 +2,9 @@ SELECT
     if(
         stored.product_category_name IS NOT NULL,
         1,
-        1 + list_position(['Clothing', 'Accessories', 'Components', 'Others'], m.product_category_name)
+        1 + list_position(
+            ['Clothing', 'Accessories', 'Components', 'Others'], m.product_category_name
+        )
     ) AS rule_no,
     m.product_category_name,
     stored.product_sub_category_name,

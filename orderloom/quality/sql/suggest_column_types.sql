@@ -5,7 +5,8 @@ WITH tested AS (
         count(row_id) FILTER (coalesce(trim(raw_value, ' '), '') = '') AS blank_count,
         count(*) FILTER (trim(raw_value, ' ') <> '') AS filled,
         count(*) FILTER (
-            regexp_full_match(lower(bare), 't|tr|tru|true|y|ye|yes|on|1|f|fa|fal|fals|false|n|no|of|off|0')
+            regexp_full_match(lower(bare), 't|tr|tru|true|y|ye|yes|on|1')
+            OR regexp_full_match(lower(bare), 'f|fa|fal|fals|false|n|no|of|off|0')
         ) AS booleans,
         count(try_cast(bare AS BIGINT)) FILTER (regexp_full_match(bare, '[+-]?\d+')) AS bigints,
         count(try_cast(bare AS DECIMAL(38, 4))) FILTER (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -22,6 +24,22 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def last_number(spark: SparkSession, folder: str, name_of: Callable[[int], str]) -> int:
+    """The highest of the files in ``folder`` that are numbered from 1 without a gap, or 0.
+
+    A binary search needs a few probes where listing a long series would take ever longer.
+    """
+    system, parent = locate(spark, folder)
+
+    def is_missing(number: int) -> bool:
+        return not system.exists(parent.suffix(f"/{name_of(number)}"))
+
+    limit = 1
+    while not is_missing(limit):
+        limit *= 4
+    return bisect_left(range(1, limit), True, key=is_missing)
+
+
 def read_text(spark: SparkSession, file: str) -> str:
     system, path = locate(spark, file)
     stream = system.open(path)

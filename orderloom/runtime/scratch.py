@@ -10,7 +10,9 @@ import atexit
 import re
 import tempfile
 import threading
-from contextlib import suppress
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
@@ -22,6 +24,7 @@ from orderloom.runtime.files import locate
 
 _own_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,8 +39,20 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path that lasts as long as this process."""
-    return f"{_application_folder(spark)}/{label}-{uuid4().hex[:12]}"
+    """An unused path that lasts as long as this process, or the enclosing ``short_lived`` block."""
+    return f"{_block_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space used inside the block when it ends, as a stream must per batch."""
+    folder, remove = _make_own_folder(spark, _application_folder(spark))
+    token = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -65,14 +80,19 @@ def _application_folder(spark: SparkSession) -> str:
     owner = (spark.sparkContext.applicationId, root)
     with _lock:
         if owner not in _own_folders:
-            folder = f"{root}/orderloom-{uuid4().hex}"
-            system, created = locate(spark, folder)
-            system.mkdirs(created)
+            _own_folders[owner], remove = _make_own_folder(spark, root)
+            atexit.register(remove)
+        return _own_folders[owner]
 
-            def remove_created() -> None:
-                with suppress(Py4JError, OSError):
-                    system.delete(created, True)
 
-            atexit.register(remove_created)
-            _own_folders[owner] = folder
-        return _own_folders[owner]
+def _make_own_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
+    """Create a folder under a new random name; return it and the means to remove just that."""
+    folder = f"{parent}/orderloom-{uuid4().hex}"
+    system, created = locate(spark, folder)
+    system.mkdirs(created)
+
+    def remove_created() -> None:
+        with suppress(Py4JError, OSError):
+            system.delete(created, True)
+
+    return folder, remove_created

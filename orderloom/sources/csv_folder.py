@@ -51,7 +51,9 @@ def read_csv_folder(
         F.col("value").alias("line"),
     )
     split = _check_by_line(large, _with_record_numbers(materialize(lines)))
-    return Deliveries(whole.files.unionByName(split.files), whole.records.unionByName(split.records))
+    return Deliveries(
+        whole.files.unionByName(split.files), whole.records.unionByName(split.records)
+    )
 
 
 def _feed_named_by(file_name: Column) -> Column:

@@ -59,8 +59,7 @@ class Warehouse:
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The state after commit number ``version``, by default the newest."""
         if version is None:
-            commits = files.names_in(self.spark, self.commit_folder)
-            version = int(commits[-1].removesuffix(".json")) if commits else 0
+            version = files.last_number(self.spark, self.commit_folder, _commit_name)
         if version == 0:
             return Snapshot(self, 0, {}, {})
         commit = files.read_text(self.spark, f"{self.commit_folder}/{_commit_name(version)}")

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.feeds import ARRIVAL_STAMP, HEADERS, LINES
 from orderloom.functions.dates import lead_time
-from orderloom.functions.money import MONEY
-from orderloom.incremental.arrivals import outranking, rivals_of, take_in
+from orderloom.functions.money import MONEY, PRICE_RULES
+from orderloom.incremental.arrivals import admit, take_in
 from orderloom.incremental.republish import Delta
 from orderloom.incremental.summaries import (
     COLOR_REVENUE,
@@ -18,7 +18,6 @@ from orderloom.incremental.summaries import (
     ensure_color_revenue,
 )
 from orderloom.operators.conform import inspect
-from orderloom.quality.raw_checks import PRICE_RULES
 from orderloom.reports.revenue import color_revenue, top_colors
 from orderloom.sources.warehouse import Snapshot, Transaction, Warehouse
 from orderloom.streaming.sink import state_partitions, write_batches
@@ -75,11 +74,12 @@ def track_lead_times(
     """Keep ``LEAD_TIME_WINDOWS`` current. A late order revises its windows, however old."""
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        rivals = rivals_of(batch, HEADERS, change.read(COUNTED_ORDERS))
-        staged = warehouse.stage(COUNTED_ORDERS, outranking(batch, HEADERS, rivals, "loaded_at"))
-        displaced = change.upsert(COUNTED_ORDERS, staged)
-        counted = warehouse.scan(COUNTED_ORDERS, staged.folders)
-        sums = Delta(_window_sums(counted), _window_sums(displaced))
+        orders = admit(change, HEADERS, batch, [COUNTED_ORDERS])
+        displaced = warehouse.scan(COUNTED_ORDERS, [])
+        if orders.displacing is not None:
+            displaced = change.delete(COUNTED_ORDERS, orders.displacing)
+        change.attach(COUNTED_ORDERS, orders.staged)
+        sums = Delta(_window_sums(orders.winners), _window_sums(displaced))
         adjust_summary(change, LEAD_TIME_WINDOWS, list(_WINDOW), "order_count", sums)
 
     return write_batches(headers, warehouse, "lead_times", apply, interval)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.feeds import ARRIVAL_STAMP, HEADERS, LINES
+from orderloom.runtime.scratch import short_lived
 from orderloom.sources.extracts import ByFeed
 from orderloom.sources.warehouse import Transaction, Warehouse
 
@@ -34,7 +35,7 @@ def write_batches(
     note = f"last_batch_of_{name}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        with warehouse.transaction() as change:
+        with short_lived(warehouse.spark), warehouse.transaction() as change:
             if batch_id > change.notes.get(note, -1):
                 apply(change, batch)
                 change.notes[note] = batch_id

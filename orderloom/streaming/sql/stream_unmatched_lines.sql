@@ -11,5 +11,6 @@ WHERE l.is_valid AND NOT EXISTS (
     SELECT 1
     FROM sightings s
     WHERE s.sales_order_id = l.sales_order_id
-        AND s.loaded_at BETWEEN raw.loaded_at - INTERVAL 24 HOUR AND raw.loaded_at + INTERVAL 24 HOUR
+        AND s.loaded_at >= raw.loaded_at - INTERVAL 24 HOUR
+        AND s.loaded_at <= raw.loaded_at + INTERVAL 24 HOUR
 )

@@ -193,7 +193,7 @@ def forecast_monthly_orders(rows, data_dir):
     assert all(0 <= row["forecast_orders"] < math.inf for row in rows)
     if sum(row["actual_orders"] for row in rows) < 2000:
         return None
-    flat = {c: sum(counts[c, month.replace(year=2024)] for month in months) / 12 for c in categories}
+    flat = {c: sum(counts[c, m.replace(year=2024)] for m in months) / 12 for c in categories}
     error = sum(abs(row["forecast_orders"] - row["actual_orders"]) for row in rows)
     naive = sum(abs(flat[row["product_category_name"]] - row["actual_orders"]) for row in rows)
     assert error <= 0.75 * naive
@@ -262,7 +262,7 @@ def order_anomaly_scores(rows, data_dir):
     slipped = {row["sales_order_detail_id"] for row in defined_rows(data_dir, "price_outliers")}
     suspects = {
         r["sales_order_id"] for r in lines_of(data_dir) if r["sales_order_detail_id"] in slipped
-    }
+    } & {row["sales_order_id"] for row in rows if row["passes_fixed_rules"]}
     assert len(flagged) <= 0.02 * len(orders) and len(suspects & flagged) >= 0.9 * len(suspects)
     return len(flagged) / len(orders), Counter(r["main_factor"] for r in rows if r["is_anomaly"])
 

@@ -55,7 +55,8 @@ def read_by_hand(content: str, width: int) -> list[list] | None:
 
 def random_files(count: int) -> list[str]:
     pick = random.Random(5)
-    fields = ["", "7", " a ", "é", "\\", '""', '"x"', '"a,b"', '"a""b"', '"\n"', '"a\r\n\nb"', '","']
+    fields = ["", "7", " a ", "é", "\\"]
+    fields += ['""', '"x"', '"a,b"', '"a""b"', '"\n"', '"a\r\n\nb"', '","']
     files = []
     for _ in range(count):
         records = [",".join(pick.choices(fields, k=6)) for _ in range(pick.randrange(1, 12))]
@@ -90,7 +91,7 @@ def test_loose_files_read_whole_or_in_splits(spark, tmp_path, whole_file_bytes):
     contents = [*LISTED, *random_files(40)]
     for number, content in enumerate(contents):
         (tmp_path / f"Sales-Order-Detail {number:03}.csv").write_bytes(content.encode())
-    read_in_splits = {"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "90"}
+    read_in_splits = {"spark.sql.files.maxPartitionBytes": "64"}
     with settings(spark, read_in_splits):
         deliveries = read_csv_folder(spark, str(tmp_path), whole_file_bytes)
     assert_read_like_by_hand(deliveries, contents)
@@ -124,7 +125,8 @@ def test_extract_replaces_the_layer_and_keeps_refused_content(spark, warehouse):
         (2, "malformed", 0),
         (3, "unknown_feed", 0),
     ]
-    assert rows_of(snapshot.read(REJECTED_FILES), "file_id", "content") == [(2, ragged), (3, "memo")]
+    refused = rows_of(snapshot.read(REJECTED_FILES), "file_id", "content")
+    assert refused == [(2, ragged), (3, "memo")]
     assert snapshot.read(LANDED[PRODUCTS]).isEmpty()
 
 

@@ -188,5 +188,5 @@ def test_arrivals_neither_undo_merged_changes_nor_repeat_the_quarantine(spark, a
 
 
 @pytest.mark.parametrize("query", [queries.product_history, queries.color_revenue_as_of_order])
-def test_history_is_the_same_when_a_product_spans_slices(spark, awkward_dir, many_partitions, query):
+def test_history_of_a_product_that_spans_slices(spark, awkward_dir, many_partitions, query):
     assert_matches_definition(query(spark, awkward_dir), awkward_dir, query.__name__)

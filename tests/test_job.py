@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 
@@ -66,16 +67,17 @@ def shop(spark, tmp_path_factory):
     inbox, root = tmp_path_factory.mktemp("inbox"), str(tmp_path_factory.mktemp("warehouse"))
     for name, content in FILES.items():
         (inbox / name).write_text(content)
-    return str(inbox), Warehouse(spark, root), run_job(spark, str(inbox), root).collect()
+    reports = run_job(spark, str(inbox), root).collect()
+    return SimpleNamespace(inbox=str(inbox), warehouse=Warehouse(spark, root), reports=reports)
 
 
 def test_reports(shop):
-    assert_same_rows(shop[2], REPORTS)
+    assert_same_rows(shop.reports, REPORTS)
 
 
 def test_dimension(shop):
-    columns = ["product_id", "color", "product_category_name", "product_sub_category_name", "weight"]
-    assert rows_of(shop[1].read(PUBLISH_PRODUCT), *columns) == [
+    columns = ["color", "product_category_name", "product_sub_category_name", "weight"]
+    assert rows_of(shop.warehouse.read(PUBLISH_PRODUCT), "product_id", *columns) == [
         (1, "Black", "Clothing", "Shirt", None),
         (2, "N/A", "Clothing", "Gloves", None),
         (3, "Blue", "Accessories", "Helmets", Decimal("0.46")),
@@ -89,7 +91,7 @@ def test_dimension(shop):
 
 def test_fact(shop):
     derived = ["lead_time_in_business_days", "total_line_extended_price", "total_order_freight"]
-    fact = shop[1].read(PUBLISH_ORDERS)
+    fact = shop.warehouse.read(PUBLISH_ORDERS)
     assert rows_of(fact, "sales_order_detail_id", "order_date", *derived) == [
         (1, date(2023, 7, 1), 3, 100, Decimal("1.5001")),
         (2, date(2023, 7, 1), 3, 10, Decimal("1.5001")),
@@ -102,12 +104,13 @@ def test_fact(shop):
 
 
 def test_audit(shop):
-    audit = rows_of(shop[1].read(LOAD_AUDIT), "step", "rows_in", "rows_superseded", "row_count")
+    counts = ["rows_in", "rows_superseded", "row_count"]
+    audit = rows_of(shop.warehouse.read(LOAD_AUDIT), "step", *counts)
     assert audit == [(1, 10, 2, 8), (2, 7, 0, 7), (3, 7, 0, 7), (4, 8, 0, 8), (5, 7, 0, 7)]
 
 
 def test_running_again_from_the_command_line_changes_nothing(spark, shop, tmp_path):
-    inbox, warehouse, _ = shop
+    inbox, warehouse = shop.inbox, shop.warehouse
     before = [rows_of(warehouse.read(table)) for table in SALES_TABLES]
     main(["job", inbox, warehouse.root, "--output", str(tmp_path / "reports")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "reports")).collect(), REPORTS)

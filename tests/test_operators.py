@@ -51,8 +51,8 @@ def test_running_totals(readings, keys):
 @pytest.mark.parametrize(("operator", "plain"), [(with_previous, F.lag), (with_next, F.lead)])
 def test_neighbors(readings, operator, plain):
     sliced = operator(in_slices(readings, ["key"], ["time"]), ["key"], "time", "value", "neighbor")
-    in_time = Window.partitionBy("key").orderBy("time")
-    assert rows_of(sliced.drop(SLICE)) == rows_of(readings.select("*", plain("value").over(in_time)))
+    neighbor = plain("value").over(Window.partitionBy("key").orderBy("time"))
+    assert rows_of(sliced.drop(SLICE)) == rows_of(readings.select("*", neighbor))
 
 
 def test_ranks_with_ties_that_span_slices(readings):

@@ -52,7 +52,8 @@ def test_repeated_batches_double_neither_headers_nor_rejects(spark, warehouse, a
     replay(start, raw_tables(spark, awkward_dir, HEADERS), *shuffled("source_row"))
     stored = warehouse.read(STORE_HEADERS).drop("source_row")
     assert_matches_definition(stored, awkward_dir, "store_sales_order_header")
-    invalid = [r["row_id"] for r in defined_rows(awkward_dir, "header_outcomes") if not r["is_valid"]]
+    outcomes = defined_rows(awkward_dir, "header_outcomes")
+    invalid = [row["row_id"] for row in outcomes if not row["is_valid"]]
     rejected = warehouse.read(REJECTED_ROWS[HEADERS]).where("reason = 'invalid_value'")
     assert rows_of(rejected, "source_row") == [(row,) for row in sorted(invalid)]
 

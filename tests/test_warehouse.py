@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -42,6 +44,13 @@ def test_changes_appear_at_the_commit_and_old_versions_stay_readable(spark, ware
     assert stored_ids(warehouse) == [5] and stored_ids(warehouse.snapshot(1)) == [0, 1]
 
 
+def test_the_newest_commit_is_found_at_any_length_of_history(warehouse):
+    for number in range(1, 19):
+        with warehouse.transaction() as change:
+            change.notes["number"] = number
+        assert warehouse.snapshot().version == number
+
+
 def test_a_failed_transaction_leaves_no_trace(spark, warehouse):
     with pytest.raises(ZeroDivisionError), warehouse.transaction() as change:
         change.append(VISITS, visits(spark, 0, 2))
@@ -84,6 +93,17 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_short_lived_scratch_is_freed_and_nothing_else(spark):
+    def written() -> Path:
+        return Path(urlparse(scratch.materialize(spark.range(1)).inputFiles()[0]).path)
+
+    lasting = written()
+    with scratch.short_lived(spark):
+        passing = together(spark, written, written)
+        assert all(path.exists() for path in passing)
+    assert lasting.exists() and not any(path.exists() for path in passing)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
