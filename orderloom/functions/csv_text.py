@@ -15,24 +15,27 @@ from pyspark.sql import functions as F
 
 # Wholly in quotes with inner quotes doubled, or free of quotes, commas and line breaks.
 _FIELD = r'(?>"(?:[^"]++|"")*+"|[^",\r\n]*+)'
-_ANY_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = r"\x{FEFF}"
 _RECORD_WITH_END = r'((?:"[^"]*+"|[^"\r\n]++)*+)(?:\r?\n|\z)'
 
 
+def _record(field_count: int | None = None) -> str:
+    further = "*" if field_count is None else f"{{{field_count - 1}}}"
+    return f"{_FIELD}(?:,{_FIELD}){further}+"
+
+
 def is_well_formed(content: Column, field_count: int) -> Column:
     """Whether a file is a header of any width followed by records of ``field_count`` fields.
 
     A byte order mark and a final line break are optional. No content at all is well-formed.
     """
-    record = rf"{_FIELD}(?:,{_FIELD}){{{field_count - 1}}}+"
-    layout = rf"\A{_BYTE_ORDER_MARK}?+{_ANY_RECORD}(?:\r?\n{record})*+(?:\r?\n)?\z"
+    layout = rf"\A{_BYTE_ORDER_MARK}?+{_record()}(?:\r?\n{_record(field_count)})*+(?:\r?\n)?\z"
     return content.isNull() | (F.is_valid_utf8(content) & content.rlike(layout))
 
 
-def is_record(text: Column) -> Column:
-    """Whether ``text`` is one record of any width, without its line break."""
-    return F.is_valid_utf8(text) & text.rlike(rf"\A{_ANY_RECORD}\z")
+def is_record(text: Column, field_count: int | None = None) -> Column:
+    """Whether ``text`` is one record without its line break, of ``field_count`` fields if given."""
+    return F.is_valid_utf8(text) & text.rlike(rf"\A{_record(field_count)}\z")
 
 
 def separator_count(record: Column) -> Column:

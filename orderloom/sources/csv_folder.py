@@ -1,25 +1,21 @@
-"""Read deliveries from a folder of real CSV files, of any size.
-
-Small files are checked whole. A large file is read in splits by many tasks, which cannot know
-whether they begin inside a quoted field; a running count of quotes settles that for each line.
-"""
+"""Read deliveries from a folder of real CSV files: small ones whole, large ones in splits."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.feeds import DELIVERY, FEEDS
-from orderloom.functions.csv_text import is_record, separator_count
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import union_all
 from orderloom.operators.ranking import with_position
 from orderloom.operators.rules import first_match
-from orderloom.operators.slices import SLICE, running_totals
 from orderloom.runtime.scratch import materialize
+from orderloom.sources.csv_splits import check_split_files
 from orderloom.sources.deliveries import Deliveries, check_whole_files
 
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
-_LISTING = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
 
 
 def read_csv_folder(
@@ -30,10 +26,11 @@ def read_csv_folder(
     A file belongs to the feed whose name its own name starts with, in any case and with ``-``
     for ``_`` if need be. Spark does not list files of zero bytes.
     """
-    binary = spark.read.format("binaryFile").options(**_LISTING).load(folder)
+    binary = _reader(spark, "*.csv").format("binaryFile").load(folder)
     path = F.col("_metadata.file_path").alias("file_name")
-    feed = _feed_named_by(F.col("_metadata.file_name")).alias("feed")
-    listing = with_position(binary.select(path, feed, "length"), [], ["file_name"], "file_id")
+    named = _feed_named_by(F.col("_metadata.file_name")).alias("feed")
+    found = binary.select(path, named, "length")
+    listing = materialize(with_position(found, [], ["file_name"], "file_id"))
 
     # Packed once into scratch space, so that no small file has to be opened a second time.
     small = binary.where(F.col("length") <= whole_file_bytes)
@@ -43,85 +40,32 @@ def read_csv_folder(
     large = listing.where(F.col("length") > whole_file_bytes)
     if large.isEmpty():
         return whole
-    text = spark.read.options(**_LISTING, lineSep="\n").text(folder)
-    lines = text.where((F.col("_metadata.file_size") > whole_file_bytes) & feed.isNotNull()).select(
-        path,
-        F.col("_metadata.file_block_start").alias(SLICE),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
-    )
-    split = _check_by_line(large, _with_record_numbers(materialize(lines)))
+    lines = union_all(_lines_of(spark, folder, feed, whole_file_bytes) for feed in FEEDS)
+    in_splits = check_split_files(large, lines)
     return Deliveries(
-        whole.files.unionByName(split.files), whole.records.unionByName(split.records)
+        whole.files.unionByName(in_splits.files), whole.records.unionByName(in_splits.records)
     )
 
 
-def _feed_named_by(file_name: Column) -> Column:
-    name = F.translate(F.lower(file_name), "-", "_")
-    return first_match((name.startswith(feed.name), feed.name) for feed in FEEDS)
-
-
-def _with_record_numbers(lines: DataFrame) -> DataFrame:
-    """Mark the line ends that lie inside quotes, and number the records from 0, the header."""
-    quotes = F.expr("""octet_length(line) - octet_length(replace(line, '"', ''))""")
-    counted = running_totals(lines, ["file_name"], ["place"], {"quotes": quotes})
-    marked = counted.withColumns(
-        {
-            "continued": (F.col("quotes") - quotes) % 2 == 1,
-            "unfinished": F.col("quotes") % 2 == 1,
-        }
-    ).drop("quotes")
-    openings = {"record_no": F.expr("IF(continued, 0, 1)")}
-    numbered = running_totals(materialize(marked), ["file_name"], ["place"], openings)
-    return materialize(numbered.withColumn("record_no", F.col("record_no") - 1))
-
-
-def _check_by_line(listing: DataFrame, lines: DataFrame) -> Deliveries:
-    """Give the verdicts from sums over lines, so that only sound records are ever assembled."""
-    lines = lines.withColumn("ends_in_cr", F.expr(r"NOT unfinished AND endswith(line, '\r')"))
-    lines = lines.withColumn("text", F.expr("IF(ends_in_cr, left(line, length(line) - 1), line)"))
-    # With its open quotes closed, every line of a sound file is a record by itself.
-    closed = F.expr("""concat(IF(continued, '"', ''), text, IF(unfinished, '"', ''))""")
-    ending = F.struct(SLICE, "place", "unfinished", "ends_in_cr")
-    per_record = lines.groupBy("file_name", "record_no").agg(
-        F.bool_and(is_record(closed)).alias("sound"),
-        (F.sum(separator_count(closed)) + 1).alias("fields"),
-        F.sum(F.octet_length("line") + 1).alias("bytes"),
-        F.max(ending).alias("ending"),
-    )
-    per_file = per_record.groupBy("file_name").agg(
-        F.bool_and("sound").alias("sound"),
-        F.expr("min(fields) FILTER (WHERE record_no > 0)").alias("fewest"),
-        F.expr("max(fields) FILTER (WHERE record_no > 0)").alias("most"),
-        F.sum("bytes").alias("bytes"),
-        F.max("ending").alias("ending"),
-    )
-    expected = first_match((F.col("feed") == feed.name, len(feed.fields)) for feed in FEEDS)
-    # The reader drops each LF and a three-byte order mark. If the lines, counted with an LF
-    # each, exceed the rest of the file by one byte, then the last of them had none.
-    status = F.expr(
-        """CASE WHEN feed IS NULL THEN 'unknown_feed'
-                WHEN NOT sound OR fewest <> expected OR most <> expected OR ending.unfinished
-                  OR (ending.ends_in_cr AND bytes - 1 IN (length, length - 3)) THEN 'malformed'
-                ELSE 'landed' END"""
-    )
-    files = materialize(
-        listing.join(per_file, "file_name", "left")
-        .withColumns({"expected": expected, "content": F.lit(None).cast("string")})
-        .select(*DELIVERY, status.alias("status"))
-    )
-    landed = files.where("status = 'landed'").select("file_name", "file_id", "feed")
-    return Deliveries(files, _assemble(lookup(lines.where("record_no > 0"), landed, "file_name")))
-
-
-def _assemble(lines: DataFrame) -> DataFrame:
-    """Join the lines of records that have quoted line breaks; the others need no shuffle."""
-    identity = ["file_id", "feed", "record_no"]
-    is_piece = F.expr("continued OR unfinished")
-    pieces = F.sort_array(F.collect_list(F.struct(SLICE, "place", "text")))
-    joined = F.array_join(pieces["text"], "\n").alias("record")
-    return (
-        lines.where(~is_piece)
-        .select(*identity, F.col("text").alias("record"))
-        .unionByName(lines.where(is_piece).groupBy(*identity).agg(joined))
+def _lines_of(spark: SparkSession, folder: str, feed: Feed, above_bytes: int) -> DataFrame:
+    text = _reader(spark, f"{feed.name}*.csv").text(folder, lineSep="\n")
+    return text.where(F.col("_metadata.file_size") > above_bytes).selectExpr(
+        "_metadata.file_path AS file_name",
+        f"'{feed.name}' AS feed",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS place",
+        "value AS line",
     )
+
+
+def _feed_named_by(file_name: Column) -> Column:
+    return first_match((file_name.rlike("^" + _any_spelling(f.name)), f.name) for f in FEEDS)
+
+
+def _reader(spark: SparkSession, names: str) -> DataFrameReader:
+    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=_any_spelling(names))
+
+
+def _any_spelling(name: str) -> str:
+    """Character classes for ``name`` in either case and with ``-`` for ``_``, as glob or regex."""
+    return re.sub("[a-z]", lambda m: f"[{m[0]}{m[0].upper()}]", name).replace("_", "[_-]")

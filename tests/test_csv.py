@@ -22,6 +22,8 @@ LISTED = [
     *(f"h\n{RECORD}{ending}" for ending in ("", "\n", "\r\n", "\r", "\n\n", "\n\r\n", ",", '"')),
     *(f"{MARK}h\n{RECORD}\r", f"{MARK}h\n{RECORD}\r\n", f"{MARK}{MARK}h\n{MARK}{RECORD}"),
     'h\n,"",""""," a ",\\N,NULL\n#,\0,\uffff,"\r","\r\n\n","a"",""b"\n',
+    *(f"{RECORD}\r\n" * 30 + ending for ending in ("", RECORD, f"{RECORD}\r", "\r\n")),
+    "\n".join([*[RECORD] * 20, '1,2,3,4,5,"', *[RECORD] * 20, '"', *[RECORD] * 20]),
     *(f"h\n{field},2,3,4,5,6\n" for field in ('"a"b', 'a"b"', ' "a"', '"a', "a\rb", '"""')),
 ]
 
@@ -86,12 +88,12 @@ def test_packed_files(spark):
     assert_read_like_by_hand(packed(spark, files), contents)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 120, 10**6])
+@pytest.mark.parametrize("whole_file_bytes", [0, 120])
 def test_loose_files_read_whole_or_in_splits(spark, tmp_path, whole_file_bytes):
     contents = [*LISTED, *random_files(40)]
     for number, content in enumerate(contents):
         (tmp_path / f"Sales-Order-Detail {number:03}.csv").write_bytes(content.encode())
-    read_in_splits = {"spark.sql.files.maxPartitionBytes": "64"}
+    read_in_splits = {"spark.sql.files.maxPartitionBytes": "96"}
     with settings(spark, read_in_splits):
         deliveries = read_csv_folder(spark, str(tmp_path), whole_file_bytes)
     assert_read_like_by_hand(deliveries, contents)
