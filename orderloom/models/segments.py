@@ -33,7 +33,8 @@ def segment_customers(orders: DataFrame, segments: int = 5, seed: int = 1) -> Da
         return customers.withColumn("segment", F.lit(0))
 
     points = customers.withColumn("features", _standardized_point(customers))
-    model = KMeans(k=segments, seed=seed, maxIter=60, tol=0.005).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=60, tol=0.005, solver="row").fit(points)
     spending = [center[MEASURES.index("revenue")] for center in model.clusterCenters()]
     by_spending = sorted(range(len(spending)), key=spending.__getitem__)
     segment = F.array_position(F.lit(by_spending), F.col("prediction")) - 1

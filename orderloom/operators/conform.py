@@ -25,8 +25,12 @@ def cleaned(field: Field) -> Column:
 def typed(field: Field) -> Column:
     """The field's typed value; null if the text is missing, does not convert or does not fit."""
     if field.type != "string":
-        return convert(cleaned(field), field.type)
-    return cleaned(field) if field.width is None else fit(cleaned(field), field.width)
+        # Outer spaces never hinder a conversion, and blank text never converts.
+        return convert(cleaned(field) if field.repair_day else F.col(field.raw), field.type)
+    if field.optional:
+        trimmed = F.trim(field.raw)
+        return F.when(F.length(trimmed).between(1, field.width), trimmed)
+    return fit(F.col(field.raw), field.width)
 
 
 def inspect(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -48,23 +52,17 @@ def _checked(raw: DataFrame, feed: Feed) -> DataFrame:
     return typed_rows.withColumn("column_name", _first_faulty_column(feed))
 
 
-def _evaluated_once(value: Column) -> Column:
-    """``value`` as a one-element generator, which stays within the generated code of its stage.
-
-    A filter on a plain projection would be pushed beneath it and convert every value again.
-    """
-    return F.explode(F.array(value))
-
-
 @cache
 def _typed_row(feed: Feed) -> Column:
-    return _evaluated_once(F.struct(*(typed(field).alias(field.name) for field in feed.fields)))
+    return F.struct(*(typed(field).alias(field.name) for field in feed.fields))
 
 
 @cache
 def _first_faulty_column(feed: Feed) -> Column:
     def is_faulty(field: Field) -> Column:
         missing = F.col(f"typed.{field.name}").isNull()
-        return missing & cleaned(field).isNotNull() if field.optional else missing
+        return missing & (F.trim(field.raw) != "") if field.optional else missing
 
-    return _evaluated_once(first_match((is_faulty(field), field.raw) for field in feed.fields))
+    # A filter on a plain column would be pushed beneath the conversions and repeat them all.
+    # One on a generator's output stays above, still within the stage's generated code.
+    return F.explode(F.array(first_match((is_faulty(field), field.raw) for field in feed.fields)))

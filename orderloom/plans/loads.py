@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from typing import Any
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,10 +53,10 @@ class Account:
     """The folders that a step wrote, by table name, and where each of its input rows went."""
 
     folders: dict[str, list[str]]
-    row_count: int
-    rows_quarantined: int
-    rows_superseded: int
     rows_in: int
+    rows_superseded: int
+    rows_quarantined: int
+    row_count: int
     read_up_to: dict | None = None
 
     def __post_init__(self) -> None:
@@ -64,53 +65,85 @@ class Account:
 
 
 @dataclass(frozen=True)
-class Step:
-    """A load of ``table`` from the table ``source``, or else from the raw rows of its ``feed``.
-
-    ``needs`` are the numbers of all steps whose tables must be written first.
-    """
+class Step(ABC):
+    """A load of ``table``, which stems from ``feed``, after the steps numbered in ``needs``."""
 
     number: int
     table: Table
     feed: Feed
     write: Callable[[LoadInput], Written]
-    needs: tuple[int, ...] = ()
-    source: Table | None = None
+    needs: tuple[int, ...]
+
+    @abstractmethod
+    def account_for(self, given: LoadInput, written: Written) -> Account:
+        """Quarantine the input rows that were not loaded, and reconcile the counts."""
+
+    def _folders(self, written: Written, rejected: Staged) -> dict[str, list[str]]:
+        outputs = {self.table: written.loaded, REJECTED_ROWS[self.feed]: rejected}
+        if self.feed is LINES:
+            outputs[HELD_LINES] = written.held
+        return {table.name: staged.folders for table, staged in outputs.items()}
+
+
+@dataclass(frozen=True)
+class StoreStep(Step):
+    """A load from raw rows, which enforces the constraints by choosing among them."""
 
     def account_for(self, given: LoadInput, written: Written) -> Account:
-        """Quarantine the rows that were not loaded, validate the others, and reconcile counts."""
         warehouse, raw = given.draft.warehouse, given.extract[self.feed]
-        loaded = warehouse.scan(self.table, written.loaded.folders)
-        held = warehouse.scan(HELD_LINES, written.held.folders)
-        rows_in = given.draft.read(self.source) if self.source else raw
-        considered = sales.preferred_products(raw) if self.table is STORE_PRODUCTS else rows_in
-        quarantine = REJECTED_ROWS[self.feed]
-
-        def set_aside() -> Staged:
-            if self.source is None:
-                refused = rejected_rows(considered, self.feed, loaded, held)
-                return warehouse.stage(quarantine, refused)
-            if written.held.folders:
-                return warehouse.stage(quarantine, held_rows(raw, held))
-            return NOTHING
+        considered = sales.preferred_products(raw) if self.feed is PRODUCTS else raw
+        refused = rejected_rows(
+            considered,
+            self.feed,
+            loaded=warehouse.scan(self.table, written.loaded.folders),
+            held=warehouse.scan(HELD_LINES, written.held.folders),
+        )
+        rejected, rows_in, rows_considered, read_up_to = together(
+            warehouse.spark,
+            partial(warehouse.stage, REJECTED_ROWS[self.feed], refused),
+            raw.count,
+            considered.count,
+            partial(last_arrival, raw),
+        )
+        return Account(
+            self._folders(written, rejected),
+            rows_in=rows_in,
+            rows_superseded=rows_in - rows_considered,
+            rows_quarantined=rejected.row_count,
+            row_count=written.loaded.row_count,
+            read_up_to=read_up_to,
+        )
 
-        def validate() -> None:
-            if self.source is not None:
-                validate_published(self.table, loaded, given.draft)
 
-        def measure_input() -> dict[str, Any]:
-            total = rows_in.count()
-            return {
-                "rows_in": total,
-                "rows_superseded": 0 if considered is rows_in else total - considered.count(),
-                "read_up_to": last_arrival(rows_in),
-            }
+@dataclass(frozen=True)
+class PublishStep(Step):
+    """A load from the store table ``source``, whose result is validated once it is written."""
 
-        rejected, _, measured = together(warehouse.spark, set_aside, validate, measure_input)
-        folders = {self.table.name: written.loaded.folders, quarantine.name: rejected.folders}
-        if self.feed is LINES:
-            folders[HELD_LINES.name] = written.held.folders
-        return Account(folders, written.loaded.row_count, rejected.row_count, **measured)
+    source: Table
+
+    def account_for(self, given: LoadInput, written: Written) -> Account:
+        warehouse = given.draft.warehouse
+        loaded = warehouse.scan(self.table, written.loaded.folders)
+        rejected, rows_in, _ = together(
+            warehouse.spark,
+            partial(self._quarantine, given, written.held),
+            given.draft.read(self.source).count,
+            partial(validate_published, self.table, loaded, given.draft),
+        )
+        return Account(
+            self._folders(written, rejected),
+            rows_in=rows_in,
+            rows_superseded=0,
+            rows_quarantined=rejected.row_count,
+            row_count=written.loaded.row_count,
+        )
+
+    def _quarantine(self, given: LoadInput, held: Staged) -> Staged:
+        if not held.folders:
+            return NOTHING
+        warehouse = given.draft.warehouse
+        refused = held_rows(given.extract[self.feed], warehouse.scan(HELD_LINES, held.folders))
+        return warehouse.stage(REJECTED_ROWS[self.feed], refused)
 
 
 def stage_lines(
@@ -172,11 +205,11 @@ def write_fact(given: LoadInput) -> Written:
 
 
 STEPS = (
-    Step(1, STORE_PRODUCTS, PRODUCTS, write_products),
-    Step(2, STORE_HEADERS, HEADERS, write_headers),
-    Step(3, STORE_LINES, LINES, write_lines, needs=(1, 2)),
-    Step(4, PUBLISH_PRODUCT, PRODUCTS, write_dimension, needs=(1,), source=STORE_PRODUCTS),
-    Step(5, PUBLISH_ORDERS, LINES, write_fact, needs=(1, 2, 3, 4), source=STORE_LINES),
+    StoreStep(1, STORE_PRODUCTS, PRODUCTS, write_products, needs=()),
+    StoreStep(2, STORE_HEADERS, HEADERS, write_headers, needs=()),
+    StoreStep(3, STORE_LINES, LINES, write_lines, needs=(1, 2)),
+    PublishStep(4, PUBLISH_PRODUCT, PRODUCTS, write_dimension, needs=(1,), source=STORE_PRODUCTS),
+    PublishStep(5, PUBLISH_ORDERS, LINES, write_fact, needs=(1, 2, 3, 4), source=STORE_LINES),
 )
 
 

@@ -13,7 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.plans.loads import STEPS, LoadInput, Step, Written, steps_for
+from orderloom.plans.loads import STEPS, LoadInput, Step, StoreStep, Written, steps_for
 from orderloom.plans.product_rules import SHOP_RULES, ProductRules
 from orderloom.runtime.threads import together
 from orderloom.sources.extracts import ByFeed, read_raw
@@ -52,7 +52,7 @@ class Refresh:
         """
         available = {record["step"] for record in self._finished}
         waiting = [s for s in steps_for(tables or SALES_TABLES) if s.number not in available]
-        unsettled: dict[Step, Written] = {}
+        unsettled: dict[Step, StoreStep, Written] = {}
         while waiting or unsettled:
             ready = [step for step in waiting if available.issuperset(step.needs)]
             given = LoadInput(self._extract, self._rules, self._draft(unsettled))
@@ -81,7 +81,7 @@ class Refresh:
         )
         draft = self._draft({})
         steps = {STEPS[record["step"] - 1]: record for record in self._finished}
-        read = {s.feed: record["read_up_to"] for s, record in steps.items() if s.source is None}
+        read = {s.feed: steps[s]["read_up_to"] for s in steps if isinstance(s, StoreStep)}
         with self._warehouse.transaction() as change:
             if committed:
                 for step in steps:
@@ -95,7 +95,7 @@ class Refresh:
             change.notes.pop(_UNFINISHED, None)
         return self._warehouse.scan(LOAD_AUDIT, audit.folders)
 
-    def _settle(self, given: LoadInput, unsettled: dict[Step, Written]) -> None:
+    def _settle(self, given: LoadInput, unsettled: dict[Step, StoreStep, Written]) -> None:
         """Account for written steps, and note them durably as finished."""
         accounts = together(
             self._warehouse.spark,
@@ -108,7 +108,7 @@ class Refresh:
         with self._warehouse.transaction() as change:
             change.notes[_UNFINISHED] = progress
 
-    def _draft(self, unsettled: dict[Step, Written]) -> Snapshot:
+    def _draft(self, unsettled: dict[Step, StoreStep, Written]) -> Snapshot:
         """The tables of this run so far. What a stopped step left behind is listed nowhere."""
         tables = {step.table.name: written.loaded.folders for step, written in unsettled.items()}
         for record in self._finished:

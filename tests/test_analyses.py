@@ -171,9 +171,12 @@ def test_customers_who_own_nearly_everything_get_what_is_left(spark):
     assert all(r.product_id < 300 and r.product_id not in owned[r.customer_id] for r in offered)
 
 
-def test_segments_with_few_distinct_customers_rise_with_revenue(spark):
+@pytest.mark.parametrize("all_measures_vary", [False, True])
+def test_segments_with_few_distinct_customers_rise_with_revenue(spark, all_measures_vary):
     amounts = [Decimal(amount) for amount in (-5, 0, 10, 10, 9000)]
     lines = [fact_line(n, total_line_extended_price=amount) for n, amount in enumerate(amounts)]
+    if all_measures_vary:
+        lines.append(fact_line(9, customer_id=4, order_date=date(2024, 5, 1)))
     segments = rows_of(segment_customers(fact(spark, lines)), "customer_id", "segment")
     assert [segment for _, segment in segments] == [0, 0, 1, 1, 2]
 

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from orderloom.feeds import LINES
+from orderloom.feeds import FEEDS, LINES
 from orderloom.operators.conform import conform
 from orderloom.operators.joins import lookup
 from orderloom.operators.ranking import first_per_key
@@ -65,6 +65,14 @@ def test_each_value_is_converted_once(spark, sample_dir):
     assert plan.count("try_cast(") == len(LINES.fields)
 
 
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_typing_code_is_small_enough_for_the_jvm_to_compile(spark, sample_dir, feed, capsys):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        earliest_valid(read_raw(spark, sample_dir, feed), feed).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8000
+
+
 def test_the_headline_report_scans_each_table_once(spark, sample_dir):
     assert final_plan(top_color_by_year(spark, sample_dir)).count("FileScan") == 3
 
