@@ -63,6 +63,12 @@ def quarantine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return quarantine_report(Warehouse(spark, options.warehouse).snapshot())
 
 
+def sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a Spark SQL statement on the tables of a warehouse."""
+    Warehouse(spark, options.warehouse).snapshot().create_views()
+    return spark.sql(options.statement)
+
+
 def query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run one of the queries that 'list' names on a folder of extracts."""
     return all_queries()[options.name](spark, options.input)
@@ -72,6 +78,7 @@ _ARGUMENTS = {
     "name": {"choices": all_queries(), "metavar": "name", "help": "the query to run"},
     "input": {"help": "the folder to read"},
     "warehouse": {"help": "the root folder of the warehouse"},
+    "statement": {"help": "for example: SELECT count(*) FROM publish_orders"},
     "--strict": {"action": "store_true", "help": "publish nothing if any row is refused"},
     "--run-id": {"help": "repeat the id of a stopped run to resume it"},
     "--output": {"help": f"a new folder for the whole result; otherwise {SHOWN_ROWS} rows show"},
@@ -83,6 +90,7 @@ _COMMANDS = {
     merge: ["input", "warehouse"],
     report: ["warehouse"],
     quarantine: ["warehouse"],
+    sql: ["warehouse", "statement"],
     query: ["name", "input"],
 }
 

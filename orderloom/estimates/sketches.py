@@ -18,6 +18,7 @@ from orderloom.tables import Table
 _LOG_REGISTERS = 14
 # A frequent-items sketch that tracks n values miscounts by less than 3.5 / n of all rows.
 _MISCOUNT_PER_TRACKED_VALUE = 3.5
+_SKETCHES_PER_MERGE = 1000
 
 CUSTOMER_SKETCHES = Table(
     "publish",
@@ -28,17 +29,10 @@ CUSTOMER_SKETCHES = Table(
 
 def column_profile(tables: Tables) -> DataFrame:
     """Each column's exact row and empty counts, and about how many other values it has."""
-    value = F.col("raw_value")
-    filled = F.when(value != "", value)
-    sketch = F.hll_sketch_agg(filled, _LOG_REGISTERS)
-    figures = (
-        cells(tables)
-        .groupBy(COLUMN)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(filled.isNull()).alias("empty_count"),
-            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
-        )
+    figures = _sketch_columns(
+        tables,
+        build=f"hll_sketch_agg(value, {_LOG_REGISTERS})",
+        finish="hll_sketch_estimate(hll_union_agg(sketch)) AS approx_distinct",
     )
     return for_every_column(tables, figures).fillna(0)
 
@@ -49,13 +43,17 @@ def heavy_values(tables: Tables, share: float = 0.004, error: float = 0.0007) ->
     Counts are off by less than ``error`` of the rows, so a value that close to the line may
     fall on either side of it.
     """
-    tracked, reported = ceil(_MISCOUNT_PER_TRACKED_VALUE / error), ceil(1 / (share - error))
-    leaders = F.expr(f"approx_top_k(nullif(raw_value, ''), {reported + 1}, {tracked})")
+    tracked, reported = ceil(_MISCOUNT_PER_TRACKED_VALUE / error), ceil(1 / (share - error)) + 1
+    merged = f"approx_top_k_combine(sketch, {tracked})"
+    figures = _sketch_columns(
+        tables,
+        build=f"approx_top_k_accumulate(value, {tracked})",
+        finish=f"approx_top_k_estimate({merged}, {reported}) AS leaders",
+    )
     return (
-        cells(tables)
-        .groupBy(COLUMN)
-        .agg(leaders.alias("leaders"), F.count("*").alias("table_rows"))
-        .select(*COLUMN, F.inline("leaders").alias("key_value", "approx_count"), "table_rows")
+        figures.selectExpr(
+            *COLUMN, "inline(leaders) AS (key_value, approx_count)", "row_count AS table_rows"
+        )
         .where("key_value IS NOT NULL")
         .where(F.col("approx_count") >= F.col("table_rows") * share)
     )
@@ -102,5 +100,26 @@ def amount_quantiles(orders: DataFrame, products: DataFrame, accuracy: int = 200
     )
 
 
+def _sketch_columns(tables: Tables, build: str, finish: str) -> DataFrame:
+    """Per column, its counts and the aggregate ``finish`` over sketches of its non-empty values.
+
+    Every scan task yields a sketch. They are merged in two levels, since a single task would
+    take long over a million of them.
+    """
+    bundle = F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}")
+    return (
+        cells(tables)
+        .withColumns({"value": F.expr("nullif(raw_value, '')"), "bundle": bundle})
+        .groupBy(*COLUMN, "bundle")
+        .agg(
+            F.expr(build).alias("sketch"),
+            F.count("*").alias("row_count"),
+            F.expr("count_if(value IS NULL) AS empty_count"),
+        )
+        .groupBy(COLUMN)
+        .agg(*(F.sum(name).alias(name) for name in ("row_count", "empty_count")), F.expr(finish))
+    )
+
+
 def _with_category(orders: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(orders, products.select("product_id", CATEGORY), "product_id")

@@ -8,7 +8,7 @@ failed. Nothing is overwritten or removed. One job may write to a warehouse at a
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
@@ -22,7 +22,7 @@ from orderloom.functions.dates import month_start
 from orderloom.runtime import files
 from orderloom.runtime.scratch import new_folder
 from orderloom.sources.literals import literal_rows
-from orderloom.tables import COMPANIONS, Table, with_dependents
+from orderloom.tables import COMPANIONS, QUERYABLE_TABLES, Table, with_dependents
 
 # The folder of a data file, relative to the root: layer/table/write id[/partition=value...].
 _FOLDER_OF_FILE = r"(\w+/\w+/[0-9a-f]{32}(?:/\w+=[^/]+)*)/[^/]+$"
@@ -152,6 +152,11 @@ class Snapshot:
         """A table's rows; one that was never loaded is empty but has its columns."""
         return self.warehouse.scan(table, self.folders(table))
 
+    def create_views(self, tables: Iterable[Table] = QUERYABLE_TABLES) -> None:
+        """Let ``spark.sql`` read this state, through a temporary view named like each table."""
+        for table in tables:
+            self.read(table).createOrReplaceTempView(table.name)
+
 
 class Transaction(Snapshot):
     """The next state, under construction. Its reads see its own changes.

@@ -150,6 +150,17 @@ LOAD_AUDIT = Table(
     },
 )
 
+# The tables that an analyst may want to look at.
+QUERYABLE_TABLES = (
+    *LANDED.values(),
+    *SALES_TABLES,
+    *REJECTED_ROWS.values(),
+    *REJECTED_CHANGES.values(),
+    REJECTED_FILES,
+    HELD_LINES,
+    LOAD_AUDIT,
+)
+
 # Tables that only say how a store table came about, and mean nothing once it is emptied.
 COMPANIONS = {
     STORE_PRODUCTS: (APPLIED_CHANGES[PRODUCTS], REJECTED_CHANGES[PRODUCTS]),

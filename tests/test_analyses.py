@@ -10,8 +10,8 @@ from itertools import combinations
 
 import pytest
 
+from orderloom.estimates import sketches
 from orderloom.estimates.sampling import sample_by_key
-from orderloom.estimates.sketches import heavy_values
 from orderloom.mining.baskets import frequent_sets
 from orderloom.mining.copurchase import neighbor_counts, page_rank, shared_baskets
 from orderloom.models.anomalies import score_orders
@@ -108,11 +108,16 @@ def test_frequent_sets_stop_at_four_products_even_if_large_baskets_recur(spark):
     assert rows_of(found, "product_ids", "order_count") == sorted(wanted)
 
 
-def test_heavy_values_among_far_more_values_than_the_sketch_holds(spark):
+def test_sketches_of_far_more_values_than_they_hold_merge_within_bounds(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_SKETCHES_PER_MERGE", 3)
     value = """CASE WHEN id % 3 = 0 THEN '' WHEN id % 100 = 1 THEN 'heavy'
                     WHEN id % 250 = 2 THEN 'light' ELSE CAST(id AS string) END AS key"""
-    (found,) = heavy_values({"wide": spark.range(300_000).selectExpr(value)}).collect()
+    tables = {"wide": spark.range(0, 300_000, 1, 12).selectExpr(value)}
+    (found,) = sketches.heavy_values(tables).collect()
     assert found.key_value == "heavy" and abs(found.approx_count - 2000) <= 300
+    (profile,) = sketches.column_profile(tables).collect()
+    assert (profile.row_count, profile.empty_count) == (300_000, 100_000)
+    assert profile.approx_distinct == pytest.approx(200_000 - 2000 - 800 + 2, rel=0.05)
 
 
 def test_a_sample_keeps_its_keys_when_others_are_added(spark):

@@ -109,6 +109,12 @@ def test_audit(shop):
     assert audit == [(1, 10, 2, 8), (2, 7, 0, 7), (3, 7, 0, 7), (4, 8, 0, 8), (5, 7, 0, 7)]
 
 
+def test_tables_can_be_queried_in_sql(shop, capsys):
+    joined = "publish_orders JOIN store_products USING (product_id)"
+    main(["sql", shop.warehouse.root, f"SELECT sum(order_qty * standard_cost) FROM {joined}"])
+    assert "|120.0000 " in capsys.readouterr().out
+
+
 def test_running_again_from_the_command_line_changes_nothing(spark, shop, tmp_path):
     inbox, warehouse = shop.inbox, shop.warehouse
     before = [rows_of(warehouse.read(table)) for table in SALES_TABLES]
