@@ -42,17 +42,10 @@ def reset_layers(change: Transaction) -> None:
         change.truncate(table)
 
 
-def extract(warehouse: Warehouse, deliveries: Deliveries, *, reset: bool = True) -> Snapshot:
-    """Make ``deliveries`` the whole raw layer, in one commit.
-
-    With ``reset`` the other layers start empty too; without, they stay readable until the next
-    refresh replaces them.
-    """
+def extract(warehouse: Warehouse, deliveries: Deliveries) -> Snapshot:
+    """Start all layers afresh with ``deliveries`` as the raw one, in a single commit."""
     with warehouse.transaction() as change:
-        if reset:
-            reset_layers(change)
-        for table in (*LANDED.values(), LANDED_FILES, REJECTED_FILES):
-            change.truncate(table)
+        reset_layers(change)
         land(change, deliveries)
     return warehouse.snapshot()
 

@@ -1,5 +1,5 @@
 """Exact business reports on the star schema.
 
-They take the fact as ``orders`` and the dimension as ``products``. Lines are summed per product
-before the dimension is joined, so a best seller reaches the join as a few rows.
+They take the fact as ``orders`` and the dimension as ``products``. Where the measure allows, lines
+are summed per product before the two are joined, so a best seller arrives as a few rows.
 """

@@ -32,9 +32,11 @@ def write_batches(
     crash is skipped. With an ``interval`` such as '1 minute' the query keeps running; without,
     it takes what is there and stops, and the next start goes on from its checkpoint.
     """
-    note = f"last_batch_of_{name}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
+        # A new checkpoint gives the query a new id and counts its batches from 0 again.
+        query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        note = f"last_batch_of_{name}_{query_id}"
         with short_lived(warehouse.spark), warehouse.transaction() as change:
             if batch_id > change.notes.get(note, -1):
                 apply(change, batch)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -58,6 +59,16 @@ def test_repeated_batches_double_neither_headers_nor_rejects(spark, warehouse, a
     assert rows_of(rejected, "source_row") == [(row,) for row in sorted(invalid)]
 
 
+def test_a_stream_that_lost_its_checkpoint_skips_no_batch(spark, warehouse, tmp_path):
+    rows = read_raw(spark, write_extracts(tmp_path, headers=[header(1), header(2)]), HEADERS)
+    start = partial(loads.store_headers, warehouse=warehouse)
+    replay(start, [rows.where("source_row = 1")], F.lit(0), 1)
+    shutil.rmtree(Path(warehouse.root) / "checkpoints")
+    replay(start, [rows], F.lit(0), 1)
+    assert rows_of(warehouse.read(STORE_HEADERS), HEADERS.key) == [(1,), (2,)]
+    assert warehouse.read(REJECTED_ROWS[HEADERS]).isEmpty()
+
+
 def test_the_fact_does_not_depend_on_the_order_of_arrival(spark, awkward_dir):
     warehouse = loaded_warehouse(spark, awkward_dir, PUBLISH_PRODUCT)
     tables = raw_tables(spark, awkward_dir, HEADERS, LINES)
