@@ -21,6 +21,12 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def held_out(folds: int, fold: int = 0) -> Column:
+    """Whether the CRC-32 of the id, as text, falls in ``fold``. A null id is always held out."""
+    in_fold = F.crc32(F.col("doc_id").cast("string")) % folds == fold
+    return F.coalesce(in_fold, F.lit(True)).alias("held_out")
+
+
 def document_key() -> list[Column]:
     """The columns ``KEY``: never null, in document order, and equal only for repeated rows."""
     return [expression.alias(name) for name, expression in _key_parts().items()]

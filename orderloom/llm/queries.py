@@ -9,12 +9,49 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm import mixing, secret_scan
-from orderloom.llm.corpus import read_table
+from orderloom.llm import (
+    decontamination,
+    language,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    pitman_yor,
+    repeats,
+    secret_scan,
+    toxicity,
+)
+from orderloom.llm.corpus import held_out, read_table, whole_text
+from orderloom.runtime.scratch import materialize
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels of four fifths of the ids.
+
+    ``predicted`` compares the score with 0.5, and ``rejected`` with its language's threshold.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~held_out(5))
+    scores = toxicity.with_score(docs, toxicity.fit(docs, labels))
+    scored = materialize(scores.select("doc_id", "lang", "score"))
+    return toxicity.with_decision(scored, toxicity.calibrate(scored, labels)).select(
+        "doc_id",
+        held_out(5),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from the documents of four fifths of the ids."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language.fit(docs.where(~held_out(5)))
+    return language.with_language(docs, model).select("doc_id", held_out(5), "lang_pred", "score")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest of what the fixed rules found."""
     secrets = F.col("secrets")
@@ -34,7 +71,58 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and how much of the best match."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.with_leaks(docs, benchmark).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.col("leaks.item_id").alias("item_ids"),
+        F.coalesce(F.array_max("leaks.overlap"), F.lit(0.0)).alias("overlap"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the corpus's own size takes from each document."""
     docs = read_table(spark, data_dir, "documents")
     return mixing.usage(mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS)))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the first id of its class of near duplicates."""
+    classed = near_duplicates.with_classes(read_table(spark, data_dir, "documents"))
+    return classed.select("doc_id", "class_id", "is_duplicate")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document loses when strings of 100 bytes may occur only once."""
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of six sevenths of the ids."""
+    scores = pitman_yor.score_texts(read_table(spark, data_dir, "documents"), ~held_out(7, 2))
+    return scores.select(
+        "doc_id",
+        (~F.col("trained")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that occurred before, exactly or nearly."""
+    cleaned = line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    n_removed = F.size("removed_lines").cast("long").alias("n_removed")
+    return cleaned.select("doc_id", n_removed, "removed_lines", "text")
