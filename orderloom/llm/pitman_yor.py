@@ -15,7 +15,6 @@ over as many shards as they need.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,7 +33,7 @@ from orderloom.llm.parcels import (
     meet,
     return_address,
 )
-from orderloom.llm.seating import Level, Prior, draw_openness, draw_tables, draw_total_tables
+from orderloom.llm.seating import Level, Prior, draw_openness, draw_total_tables, mean_tables
 from orderloom.llm.token_blocks import TokenBlocks, block_row, tokenize
 from orderloom.llm.words import spaced_words
 from orderloom.llm.workspace import store, workspace
@@ -57,12 +56,20 @@ class Settings:
 
 @dataclass(frozen=True)
 class _Root:
-    """The root restaurant's totals, and the probability of one word before any is seen."""
+    """The root restaurant: its totals, its dishes' common rate, and its base probability."""
 
     customers: int
-    tables: int
+    tables: float
+    rate: float
     uniform: float
-    prior: Prior = Prior()
+    prior: Prior
+
+    def predict(self, customers: np.ndarray) -> np.ndarray:
+        """The probability of words with so many customers, averaged over their seatings."""
+        discount, strength = self.prior.discount, self.prior.strength
+        seen = customers - discount * mean_tables(customers, self.rate, discount)
+        unseen = (strength + discount * self.tables) * self.uniform
+        return (seen + unseen) / (strength + self.customers)
 
 
 def score_texts(docs: DataFrame, trained: Column, settings: Settings = Settings()) -> DataFrame:
@@ -236,10 +243,10 @@ class _Franchise:
         )
 
     def learn(self, outside: np.ndarray) -> None:
-        """Take note of the other shards' customers and tables for each of the ``names``."""
+        """Take note of the others' counts for each of the ``names``; for words, of everyone's."""
         cuts = np.cumsum([len(self.words), *map(len, self.shared[:2])])
         root, lasts, pairs, contexts = np.split(outside, cuts, axis=1)
-        self.root_outside = root[0]
+        self.root_customers = root[0]
         self.pairs.totals_outside = self.shared[0], lasts
         self.pairs.dishes_outside = self.shared[1], pairs
         self.triples.totals_outside = self.shared[2], contexts
@@ -249,17 +256,6 @@ class _Franchise:
         self.triples.reseat(self.counts, self.pairs.predict(unigrams, random), random)
         self.pairs.reseat(self.triples.parent_customers(), unigrams, random)
 
-    def predictions(self, root: _Root, random: np.random.Generator) -> Iterator[np.ndarray]:
-        """Sweep without end, and give the root's predictive probabilities after each sweep."""
-        discount, strength = root.prior.discount, root.prior.strength
-        unseen = (strength + discount * root.tables) * root.uniform
-        while True:
-            customers = self.pairs.parent_customers() + self.root_outside
-            tables = draw_tables(customers, np.full(len(customers), unseen), discount, random)
-            mass, total = customers - discount * tables, strength + root.customers
-            self.sweep((random.standard_gamma(mass) + unseen) / total, random)
-            yield (mass + unseen) / total
-
     def _seat_minimally(self) -> None:
         self.triples.seat(self.counts, self.counts > 0)
         customers = self.triples.parent_customers()
@@ -302,7 +298,7 @@ def _predict(
     def pool(_: int, reported: Columns) -> pa.RecordBatch:
         distinct, name = group(reported["name"])
         sums = {c: np.bincount(name, reported[c]).astype(np.int64) for c in ("customers", "tables")}
-        outside = {column: total[name] - reported[column] for column, total in sums.items()}
+        outside = {c: total[name] - reported[c] * ~reported["is_word"] for c, total in sums.items()}
         parcels = to_shards.send(reported["sender"], slot=reported["slot"], **outside)
         root_dishes = sums["customers"][reported["is_word"][distinct]]
         listed = pa.array([root_dishes] + [None] * (len(parcels) - 1), pa.list_(pa.int64()))
@@ -321,9 +317,9 @@ def _predict(
         outside = np.empty((2, len(franchise.names)))
         outside[:, np.argsort(franchise.names)] = heard["customers"], heard["tables"]
         franchise.learn(outside)
-        mean = np.zeros(len(franchise.counts))
-        sweeps = zip(range(-settings.burn_in, settings.samples), franchise.predictions(root, random))
-        for sweep, unigrams in sweeps:
+        mean, unigrams = np.zeros(len(franchise.counts)), root.predict(franchise.root_customers)
+        for sweep in range(-settings.burn_in, settings.samples):
+            franchise.sweep(unigrams, random)
             if sweep >= 0:
                 mean += franchise.triples.predict(franchise.pairs.predict(unigrams))
         log10 = np.log10(np.minimum(mean / settings.samples, 1)).astype(np.float32)
@@ -346,7 +342,8 @@ def _seat_root(dishes: DataFrame, n_types: int, settings: Settings) -> _Root:
     for _ in range(20):
         rate = uniform * draw_openness(tables, prior, random)
         tables = draw_total_tables(customers, copies, rate, prior.discount, random)
-    return _Root(int(customers @ copies), tables, uniform, prior)
+    expected = float(copies @ mean_tables(customers, rate, prior.discount))
+    return _Root(int(copies @ customers), expected, rate, uniform, prior)
 
 
 def _text_scores(block: Columns, log10: np.ndarray, n_train: int, n_types: int) -> pa.RecordBatch:

@@ -51,8 +51,23 @@ def draw_tables(
     return tables
 
 
+def mean_tables(customers: np.ndarray, rate: float, discount: float) -> np.ndarray:
+    """The expectation of ``draw_tables`` for dishes that all have the same rate."""
+    odds = _table_odds(np.arange(EXACT_CUSTOMERS + 1), np.array([rate]), log_stirling(discount).T)
+    means = np.arange(1, len(odds) + 1) @ odds / odds.sum(axis=0)
+    tables = means[np.minimum(customers, EXACT_CUSTOMERS).astype(np.int64)] * (customers > 0)
+    large = customers > EXACT_CUSTOMERS
+    later = customers[large] - 1
+    tables[large] = 1 + later * _opening_chance(later, rate, discount)
+    return tables
+
+
 def draw_total_tables(
-    customers: np.ndarray, copies: np.ndarray, rate: float, discount: float, random: np.random.Generator
+    customers: np.ndarray,
+    copies: np.ndarray,
+    rate: float,
+    discount: float,
+    random: np.random.Generator,
 ) -> int:
     """The sum of ``draw_tables`` over so many ``copies`` of each dish, all with the same rate."""
     small = customers <= EXACT_CUSTOMERS
