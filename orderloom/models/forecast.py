@@ -1,43 +1,45 @@
-"""Forecast each category's monthly orders as a yearly trend times a seasonal share."""
+"""Forecast each category's monthly orders as a yearly trend times a seasonal factor."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import month_number, month_start
+from orderloom.functions.dates import month_start
 from orderloom.functions.money import or_zero
 from orderloom.operators.joins import lookup
 from orderloom.reports.revenue import CATEGORY
-from orderloom.runtime.scratch import materialize_measuring
+from orderloom.runtime.scratch import materialize
 
 # A category's own season counts as much as the shop's once it has this many orders.
 _SEASON_PRIOR_ORDERS = 2000
+# As evidence of the trend, an order keeps this share of its weight from one year to the next.
+_YEARLY_FADING = 0.8
+# Added to the variance of the orders' ages, so that a few stray orders cannot set a slope.
+_FLATNESS = 0.01
 _MONTHS = range(1, 13)
 
 
 def forecast_orders(orders: DataFrame, products: DataFrame, year: int) -> DataFrame:
     """The actual and the forecast orders of each month of ``year``, learned from earlier years.
 
-    The yearly total follows a straight line through the complete years of the history. It is
-    shared among the months as in those years, a small category leaning on the whole shop's
-    season. Without a complete year, the mean of the months observed is carried forward.
+    One model is fitted to all observed months, however few or far apart. A straight line runs
+    through the years' levels, each weighted by the orders behind it, so a stray old date counts
+    for next to nothing. The level is shared among the months as in the past, a small category
+    leaning on the whole shop's season.
     """
-    is_past = F.year("order_month") < year
-    monthly, history = materialize_measuring(
+    monthly = materialize(
         lookup(orders, products.select("product_id", CATEGORY), "product_id")
         .groupBy(CATEGORY, month_start("order_date").alias("order_month"))
-        .agg(F.count_distinct("sales_order_id").alias("orders")),
-        months=or_zero(F.max(F.when(is_past, year * 12 - month_number("order_month")))),
+        .agg(F.count_distinct("sales_order_id").alias("orders"))
     )
-    past, years = monthly.where(is_past), history["months"] // 12
-    if years:
-        forecasts = _trend_and_season(past, year, years)
-    else:
-        forecasts = F.array_repeat(F.sum("orders") / max(history["months"], 1), 12)
+    past = monthly.withColumns(
+        {"age": year - F.year("order_month"), "month": F.month("order_month")}
+    ).where("age > 0")
     return (
         past.groupBy(CATEGORY)
-        .agg(forecasts.alias("forecasts"))
+        .agg(_trend_and_season(past).alias("forecasts"))
         .select(CATEGORY, F.posexplode("forecasts").alias("place", "forecast_orders"))
         .withColumn("order_month", F.make_date(F.lit(year), F.col("place") + 1, F.lit(1)))
         .join(monthly, [CATEGORY, "order_month"], "left")
@@ -47,23 +49,45 @@ def forecast_orders(orders: DataFrame, products: DataFrame, year: int) -> DataFr
     )
 
 
-def _trend_and_season(past: DataFrame, year: int, years: int) -> Column:
-    """An aggregate that gives a category's twelve forecasts from its last ``years`` years."""
-    age = year - F.year("order_month")
-    counted = F.when(age <= years, F.col("orders")).otherwise(0)
-    by_month = [or_zero(F.sum(F.when(F.month("order_month") == m, counted))) for m in _MONTHS]
-    shop = past.agg(*by_month).first()
-    shop_shares = [(orders + 1) / (sum(shop) + len(shop)) for orders in shop]
-
-    # Least squares over the ages 1 to ``years``, read at age 0. Absent years count as zero.
-    total, mean_age = F.sum(counted), (years + 1) / 2
-    level = total / years
-    if years > 1:
-        slope = (F.sum(counted * age) - total * mean_age) / (years * (years**2 - 1) / 12)
-        level = F.greatest(level - slope * mean_age, F.lit(0.0))
-    return F.array(
-        *(
-            level * (own + share * _SEASON_PRIOR_ORDERS) / (total + _SEASON_PRIOR_ORDERS)
-            for own, share in zip(by_month, shop_shares)
-        )
-    )
+def _trend_and_season(past: DataFrame) -> Column:
+    """An aggregate that gives a category's twelve forecasts."""
+    # One row per month with an order, which the calendar bounds.
+    totals = past.groupBy("age", "month").sum("orders").collect() or [(1, 1, 1)]
+    ages = np.arange(max(row[0] for row in totals), 0, -1)
+    shop = np.zeros((len(ages), 12))
+    for age, month, count in totals:
+        shop[-age, month - 1] = count
+    # A month without orders is evidence of low demand only if the year before it saw any.
+    is_trading = np.convolve(shop.ravel(), np.ones(12))[: shop.size].reshape(shop.shape) > 0
+    ages, is_trading, shop = (values[shop.any(axis=1)] for values in (ages, is_trading, shop))
+
+    season = _season(shop, is_trading)
+    pull = _pull_on_next_year(ages, shop.sum(axis=1)) / (is_trading @ season)
+    by_age = F.map_from_arrays(F.lit(ages.tolist()), F.lit(pull.tolist()))
+    level = F.greatest(F.sum(F.col("orders") * by_age[F.col("age")]), F.lit(0.0))
+
+    def forecast(month: int) -> Column:
+        own = or_zero(F.sum(F.when(F.col("month") == month, F.col("orders"))))
+        share = float(shop[:, month - 1].sum() / shop.sum())
+        prior = share * _SEASON_PRIOR_ORDERS + 1
+        return level * float(season[month - 1]) * (own + prior) / (F.sum("orders") * share + prior)
+
+    return F.array(*map(forecast, _MONTHS))
+
+
+def _season(orders: np.ndarray, is_trading: np.ndarray) -> np.ndarray:
+    """The monthly factors of orders = level of year * factor; 1 for a month never observed."""
+    season, is_observed = np.ones(12), is_trading.any(axis=0)
+    for _ in range(20):
+        levels = orders.sum(axis=1) / (is_trading @ season)
+        season[is_observed] = orders.sum(axis=0)[is_observed] / (levels @ is_trading)[is_observed]
+    return season
+
+
+def _pull_on_next_year(ages: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """The coefficients by which weighted least squares turns the years' levels into the next."""
+    weights = evidence * _YEARLY_FADING ** (ages - ages.min())
+    weights /= weights.sum()
+    mean_age = weights @ ages
+    spread = weights @ (ages - mean_age) ** 2 + _FLATNESS
+    return weights * (1 - (ages - mean_age) * mean_age / spread)

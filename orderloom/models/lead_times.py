@@ -12,30 +12,29 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import lead_time
 from orderloom.runtime.scratch import materialize_measuring
 
-# Each feature as a code from 0, and its number of codes. With codes the tree samples no split
-# points, so the model does not depend on how the rows are partitioned.
 FEATURES = {
-    "channel": ("CAST(online_order_flag AS int)", 2),
-    "month": ("month(order_date) - 1", 12),
-    "weekday": ("weekday(order_date)", 7),
-    "first_of_month": ("IF(day(order_date) = 1, 1, 0)", 2),
-    "lines": ("least(floor(4 * log2(1 + line_count)), 23)", 24),
-    "units": ("least(floor(2 * log2(1 + unit_count)), 23)", 24),
+    "channel": "CAST(online_order_flag AS int)",
+    "month": "month(order_date)",
+    "months_from_july": "abs(month(order_date) - 7)",
+    "weekday": "weekday(order_date)",
+    "first_of_month": "IF(day(order_date) = 1, 1, 0)",
+    "lines": "floor(4 * log2(1 + line_count))",
+    "units": "floor(2 * log2(1 + unit_count))",
 }
 _ORDERS_PER_LEAF = 25
+_CELL_PARTITIONS = 4
 
 
 def predict_lead_times(headers: DataFrame, orders: DataFrame, learn_before: date) -> DataFrame:
     """Fit a regression tree to the earlier orders, and give the later ones' actual and prediction.
 
-    Lead times are clipped at their 99th percentile for learning, lest the odd order that waits
-    a year distort its whole leaf. With too few orders to split, their median is the prediction.
+    The tree learns the logarithm of the lead time, so the odd order that waits a year does not
+    distort its leaf. Predictions are null only if there is no earlier order.
     """
     sizes = orders.groupBy("sales_order_id").agg(
         F.count("*").alias("line_count"),
         F.sum(F.greatest("order_qty", F.lit(0))).alias("unit_count"),
     )
-    known = F.when(F.col("is_past"), F.col("actual_lead_time"))
     examples, past = materialize_measuring(
         headers.join(sizes, "sales_order_id", "left")
         .fillna(0, ["line_count", "unit_count"])
@@ -43,25 +42,35 @@ def predict_lead_times(headers: DataFrame, orders: DataFrame, learn_before: date
             "sales_order_id",
             lead_time().alias("actual_lead_time"),
             (F.col("order_date") < learn_before).alias("is_past"),
-            *(F.expr(code).cast("double").alias(name) for name, (code, _) in FEATURES.items()),
+            *(F.expr(code).cast("double").alias(name) for name, code in FEATURES.items()),
         ),
-        orders=F.count(known),
-        median=F.percentile(known, 0.5),
-        ceiling=F.ceil(F.percentile(known, 0.99)),
+        orders=F.count_if("is_past"),
     )
-    if past["orders"] < 2 * _ORDERS_PER_LEAF:
-        scored = examples.withColumn("prediction", F.lit(past["median"]).cast("double"))
+    encode = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform
+    later = examples.where("NOT is_past")
+    if past["orders"]:
+        tree = DecisionTreeRegressor(
+            maxDepth=8,
+            maxBins=256,
+            weightCol="orders",
+            minWeightFractionPerNode=_ORDERS_PER_LEAF / (past["orders"] + 2 * _ORDERS_PER_LEAF),
+            seed=1,
+        )
+        scored = tree.fit(encode(_cells(examples.where("is_past")))).transform(encode(later))
     else:
-        encoded = _with_feature_vector(examples)
-        label = F.least("actual_lead_time", F.lit(past["ceiling"]))
-        tree = DecisionTreeRegressor(maxDepth=7, minInstancesPerNode=_ORDERS_PER_LEAF, seed=1)
-        scored = tree.fit(encoded.where("is_past").withColumn("label", label)).transform(encoded)
-    return scored.where("NOT is_past").selectExpr(
-        "sales_order_id", "actual_lead_time", "prediction AS predicted_lead_time"
+        scored = later.withColumn("prediction", F.lit(None).cast("double"))
+    return scored.selectExpr(
+        "sales_order_id", "actual_lead_time", "expm1(prediction) AS predicted_lead_time"
     )
 
 
-def _with_feature_vector(examples: DataFrame) -> DataFrame:
-    for name, (_, codes) in FEATURES.items():
-        examples = examples.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": codes}})
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
+def _cells(examples: DataFrame) -> DataFrame:
+    """One weighted row for all orders with the same features, which no tree can tell apart.
+
+    Whole-number sums and a fixed layout make the fit independent of how the orders were split.
+    """
+    millionths = F.round(F.log1p("actual_lead_time") * 1e6).cast("bigint")
+    cells = examples.groupBy(*FEATURES).agg(
+        F.count("*").alias("orders"), (F.sum(millionths) / F.count("*") / 1e6).alias("label")
+    )
+    return cells.repartition(_CELL_PARTITIONS, *FEATURES).sortWithinPartitions(*FEATURES)

@@ -1,100 +1,114 @@
-"""Recommend products from what other customers bought just before or after the same things.
+"""Recommend the best sellers of the product families that a customer buys from.
 
-Candidates come from a short list per product and from the best sellers, so the work grows with
-the purchase history and not with customers times products.
+Families are learned from the orders: two products belong together if one follows the other on
+order lines far more often than chance allows. Every purchase counts by the same rule, and the work
+grows with the purchase history, not with pairs of products or with customers times products.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.components import component_roots
 from orderloom.operators.joins import lookup
-from orderloom.operators.ranking import first_rows, with_position
+from orderloom.operators.ranking import first_rows
+from orderloom.operators.slices import SLICE, in_slices, running_totals, with_next
 from orderloom.runtime.scratch import materialize, materialize_measuring
 
 _OWNED = ["customer_id", "product_id"]
-_RUN_LENGTH = 256
-_REACH = 4
-_COMPANIONS = 15
-# Links seen this often count as much as plain popularity.
-_PRIOR_LINKS = 20
+# The chance that the next purchase is from the family of an earlier one, not from the whole shop.
+_LOYALTY = 0.25
 
 
 def recommend(orders: DataFrame, learn_before: date, count: int = 5) -> DataFrame:
-    """The ``count`` best products that each customer with earlier purchases has not yet bought.
+    """The ``count`` likeliest next products of each customer, among those not bought yet.
 
-    A product's score estimates the chance that it is bought next to one of the customer's own
-    purchases, picked at random. A list is shorter only if nothing else was ever bought.
+    The next purchase is taken to come either from the whole shop or from the family of one of the
+    customer's products, and within either to follow the number of buyers. The lists are exact for
+    that model, and shorter only if nothing else was ever bought.
     """
-    history, found = materialize_measuring(
-        orders.where((F.col("order_qty") > 0) & (F.col("order_date") < learn_before))
-        .groupBy(_OWNED)
-        .agg(F.min("order_date").alias("first_bought")),
-        purchases=F.count("*"),
-    )
-    sizes = history.groupBy("customer_id").agg(F.count("*").alias("owned"))
-    sized = lookup(history, sizes, "customer_id")
-    related = lookup(sized, companions(sized), "product_id").selectExpr(
-        "customer_id", "companion AS product_id", "chance / owned AS score"
+    purchases = materialize(
+        orders.where((F.col("order_qty") > 0) & (F.col("order_date") < learn_before)).select(
+            *_OWNED, "sales_order_id", "sales_order_detail_id"
+        )
     )
-    popular = _best_sellers_not_owned(history, sized, count).select(
-        *_OWNED, (F.col("buyers") / max(found["purchases"], 1) / _PRIOR_LINKS).alias("score")
-    )
-    # Whole numbers add up to the same in any order, which keeps ties and the lists repeatable.
-    candidates = (
-        related.unionByName(popular)
+    history = lookup(purchases.select(_OWNED).distinct(), families(purchases), "product_id", "left")
+    # Every product stands on the shelf of the whole shop, and on that of its family if it has one.
+    shelves = F.expr("array_compact(array('shop', CAST(family AS string)))")
+    shelved = materialize(history.select(*_OWNED, F.explode(shelves).alias("shelf")))
+    visits = shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("owned"))
+    sizes = visits.where("shelf = 'shop'").selectExpr("customer_id", "owned AS all_owned")
+    visits = materialize(lookup(visits, sizes, "customer_id"))
+
+    chart = _chart(shelved)
+    in_shop = chart.where("shelf = 'shop'").selectExpr("product_id", "share AS shop_share")
+    from_family = (
+        _best_not_owned(shelved, visits, chart, count)
         .groupBy(_OWNED)
-        .agg(F.expr("sum(CAST(score * 1e15 AS bigint)) AS score"))
-        .join(history, _OWNED, "left_anti")
+        .agg(F.expr("max(IF(shelf = 'shop', 0, share * owned / all_owned)) AS from_family"))
     )
-    best_first = "score DESC, product_id"
+    candidates = lookup(from_family, in_shop, "product_id")
+    best_first = f"{_LOYALTY}D * from_family + {1 - _LOYALTY}D * shop_share DESC, product_id"
     return first_rows(candidates, ["customer_id"], best_first, count, "list_position").select(
         "customer_id", "list_position", "product_id"
     )
 
 
-def companions(history: DataFrame) -> DataFrame:
-    """For each product, those most often bought close to it, with their ``chance``.
+def families(purchases: DataFrame) -> DataFrame:
+    """``(product_id, family)`` for the products that are significantly linked to another.
 
-    Each purchase is linked to the customer's next few. A very long history is first dealt into
-    runs, so that no window holds much more than ``_RUN_LENGTH`` purchases.
+    A link is significant if a Poisson count would reach it less than once among all the links.
     """
-    run = F.expr(f"pmod(xxhash64(customer_id, product_id), ceil(owned / {_RUN_LENGTH}))")
-    in_time = Window.partitionBy("customer_id", run).orderBy("first_bought", "product_id")
-    following = F.array(*(F.lead("product_id", n).over(in_time) for n in range(1, _REACH + 1)))
-    links = materialize(
-        history.select("product_id", following.alias("following"))
-        .select("product_id", F.explode("following").alias("next"))
-        .where("next IS NOT NULL")
-        .selectExpr("stack(2, product_id, next, next, product_id) AS (product_id, companion)")
-        .groupBy("product_id", "companion")
-        .count()
-    )
-    totals = links.groupBy("product_id").agg(F.sum("count").alias("total"))
-    strongest = first_rows(links, ["product_id"], "count DESC, companion", _COMPANIONS, "n")
-    return strongest.join(totals, "product_id").selectExpr(
-        "product_id", "companion", f"(count - 0.75D) / (total + {_PRIOR_LINKS}) AS chance"
+    order, line = "sales_order_id", "sales_order_detail_id"
+    sliced = in_slices(purchases.select(order, line, "product_id"), [order], [line])
+    links, found = materialize_measuring(
+        with_next(sliced, [order], line, "product_id", "next")
+        .where("next <> product_id")
+        .selectExpr("stack(2, product_id, next, next, product_id) AS (one, other)")
+        .groupBy("one", "other")
+        .count(),
+        total=F.sum("count"),
     )
+    total = found["total"] or 1
+    degrees = links.groupBy("one").agg(F.sum("count").cast("double"))
+    for end in ("one", "other"):
+        links = lookup(links, degrees.toDF(end, f"{end}_links"), end)
+    seen, expected = F.col("count"), F.col("one_links") * F.col("other_links") / total
+    surprise = seen * F.log(seen / expected) - seen + expected
+    significant = links.where((seen > expected) & (surprise > math.log(total)))
+    roots = component_roots(significant, "one", "other")
+    return roots.selectExpr("explode(array(node, root)) AS product_id", "root AS family").distinct()
+
+
+def _chart(shelved: DataFrame) -> DataFrame:
+    """Each product's ``place`` on its shelves, and its ``share`` of their buyers."""
+    buyers = shelved.groupBy("shelf", "product_id").count()
+    order = [F.desc("count"), F.asc("product_id")]
+    sums = {"reached": F.col("count"), "place": F.lit(1)}
+    placed = running_totals(in_slices(buyers, ["shelf"], order), ["shelf"], order, sums, "all")
+    return materialize(placed.withColumn("share", F.col("count") / F.col("all")).drop(SLICE))
 
 
-def _best_sellers_not_owned(history: DataFrame, sized: DataFrame, count: int) -> DataFrame:
-    """Candidates that include each customer's ``count`` most popular products not yet owned.
+def _best_not_owned(
+    shelved: DataFrame, visits: DataFrame, chart: DataFrame, count: int
+) -> DataFrame:
+    """Candidates that include, for each shelf of a customer, the ``count`` best not yet owned.
 
-    In the chart of all products, each of those lies within ``count`` places after the top or
-    after an owned product, and no further down than the number owned plus ``count``.
+    Each of those lies within ``count`` places after the top or after an owned product, and no
+    further down than the number owned plus ``count``.
     """
-    buyers = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    chart = materialize(with_position(buyers, [], [F.desc("buyers"), F.asc("product_id")], "place"))
-    owned_places = lookup(sized, chart, "product_id").where(f"place < owned + {count:d}")
-    starts = sized.selectExpr("customer_id", "owned", "0L AS place").distinct()
+    spot = ["customer_id", "shelf", "place"]
+    placed = lookup(shelved, chart, ["shelf", "product_id"]).select(spot)
+    taken = lookup(placed, visits, spot[:2]).where(f"place <= owned + {count:d}")
     wanted = (
-        starts.unionByName(owned_places.select(starts.columns))
+        taken.unionByName(visits.withColumn("place", F.lit(0)))
         .withColumn("place", F.expr(f"explode(sequence(place + 1, place + {count:d}))"))
         .where(f"place <= owned + {count:d}")
-        .select("customer_id", "place")
         .distinct()
+        .join(taken.select(spot), spot, "left_anti")
     )
-    return lookup(wanted, chart, "place")
+    return lookup(wanted, chart, ["shelf", "place"])

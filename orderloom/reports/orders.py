@@ -33,9 +33,9 @@ def allocate_freight(orders: DataFrame, lines_per_task: int = LINES_PER_TASK) ->
     """Share each order's freight among its lines by absolute amount, without losing a fraction.
 
     A line gets the freight due up to and including it, rounded down, less that due before it.
-    These differences add up to the whole, and each is the exact share rounded down or up. Any
-    fixed sequence of the lines will do, so a large order is hashed into parts of about
-    ``lines_per_task`` lines, each of which starts from the weight of the parts before it.
+    These differences add up to the whole, and each is the exact share rounded down or up. Lines
+    follow each other by the hash of their id, so a large order can be cut into ranges of about
+    ``lines_per_task`` lines, each starting from the weight before it, without changing the result.
     All arithmetic is in whole ten-thousandths.
     """
     order, line = "sales_order_id", "sales_order_detail_id"
@@ -55,7 +55,7 @@ def allocate_freight(orders: DataFrame, lines_per_task: int = LINES_PER_TASK) ->
         {
             "weight": F.expr("IF(total = 0, 1, weight)"),
             "total": F.expr("IF(total = 0, lines, total)"),
-            "part": F.expr(f"pmod(xxhash64({line}), ceil(lines / {lines_per_task:d}))"),
+            "part": F.floor((F.hash(line) / 2**32 + 0.5) * F.ceil(F.col("lines") / lines_per_task)),
         }
     )
     earlier_parts = (
@@ -69,7 +69,7 @@ def allocate_freight(orders: DataFrame, lines_per_task: int = LINES_PER_TASK) ->
     )
     so_far = (
         Window.partitionBy(order, "part")
-        .orderBy(line)
+        .orderBy(F.hash(line), line)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     units = "abs(freight) * reached DIV total - abs(freight) * (reached - weight) DIV total"

@@ -73,11 +73,13 @@ def rollup(orders: DataFrame, products: DataFrame) -> DataFrame:
     lines = lookup(orders, products.select("product_id", CATEGORY, SUBCATEGORY), "product_id")
     return (
         lines.withColumn("year", order_year())
+        .groupBy(*levels, "sales_order_id")
+        .agg(revenue(), F.sum("order_qty").alias("net_units"))
         .rollup(levels)
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            revenue(),
-            F.sum("order_qty").alias("net_units"),
+            F.sum("revenue").alias("revenue"),
+            F.sum("net_units").alias("net_units"),
             F.count_distinct("sales_order_id").alias("order_count"),
         )
         .select("depth", *levels, "revenue", "net_units", "order_count")

@@ -12,7 +12,7 @@ import tempfile
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
@@ -75,6 +75,23 @@ def materialize_measuring(
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def successive_states(spark: SparkSession) -> Callable[..., tuple[DataFrame, dict[str, Any]]]:
+    """A ``materialize_measuring`` for iterations: each call frees the copy of the call before."""
+    removals: list[Callable[[], None]] = []
+
+    def advance(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        folder, remove = _make_own_folder(spark, _block_folder.get() or _application_folder(spark))
+        context = copy_context()
+        context.run(_block_folder.set, folder)
+        state = context.run(materialize_measuring, rows, **measures)
+        if removals:
+            removals.pop()()
+        removals.append(remove)
+        return state
+
+    return advance
+
+
 def _application_folder(spark: SparkSession) -> str:
     root = shared_root(spark)
     owner = (spark.sparkContext.applicationId, root)

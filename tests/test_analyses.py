@@ -13,18 +13,24 @@ import pytest
 from orderloom.estimates import sketches
 from orderloom.estimates.sampling import sample_by_key
 from orderloom.mining.baskets import frequent_sets
-from orderloom.mining.copurchase import neighbor_counts, page_rank, shared_baskets
+from orderloom.mining.copurchase import (
+    neighbor_counts,
+    page_rank,
+    shared_baskets,
+    with_basket_words,
+)
 from orderloom.models.anomalies import score_orders
 from orderloom.models.categories import propose_categories
 from orderloom.models.forecast import forecast_orders
 from orderloom.models.lead_times import predict_lead_times
-from orderloom.models.recommendations import recommend
+from orderloom.models.recommendations import families, recommend
 from orderloom.models.segments import segment_customers
 from orderloom.plans.sales import read_sales
 from orderloom.reports import queries as reports
 from orderloom.reports.orders import allocate_freight
+from orderloom.runtime.scratch import materialize
 from orderloom.tables import PUBLISH_ORDERS
-from tests.expectations import HOLDOUT, assert_fair_allocation, assert_page_rank
+from tests.expectations import CHECKS, HOLDOUT, assert_fair_allocation, assert_page_rank
 from tests.support import assert_matches_definition, rows_of
 
 
@@ -84,7 +90,7 @@ def test_freight_adds_up_when_large_orders_are_split(spark):
     allocated = allocate_freight(fact(spark, lines), lines_per_task=7)
     assert_fair_allocation(allocated.collect(), lines)
     again = allocate_freight(fact(spark, lines).repartition(5), lines_per_task=7)
-    assert rows_of(again) == rows_of(allocated)
+    assert rows_of(again) == rows_of(allocated) == rows_of(allocate_freight(fact(spark, lines)))
 
 
 def test_centrality_with_many_large_baskets_a_chain_and_a_hub(spark):
@@ -97,6 +103,23 @@ def test_centrality_with_many_large_baskets_a_chain_and_a_hub(spark):
     assert_page_rank(found.collect(), baskets)
 
 
+def test_many_large_baskets_of_scattered_ids_are_counted_in_small_lanes(spark):
+    pick = random.Random(7)
+    catalog = pick.sample(range(2**60), 900)
+    baskets = [pick.sample(catalog, 500) for _ in range(24)]
+    members = shared_baskets(items(spark, baskets + baskets[:5]))
+    neighbors = {product: set() for product in catalog}
+    for basket in baskets:
+        for product in basket:
+            neighbors[product].update(basket)
+    assert rows_of(neighbor_counts(members)) == sorted((p, len(n) - 1) for p, n in neighbors.items())
+
+    words = spark.range(29 * 15).selectExpr("id div 15 AS sales_order_id", "id % 15 AS word")
+    lanes = with_basket_words(members, words).groupBy("sales_order_id", "lane").count()
+    sizes = [size for size, in rows_of(lanes, "count")]
+    assert sum(sizes) == 29 * 500 * 15 and max(sizes) < 100 * 15
+
+
 def test_frequent_sets_stop_at_four_products_even_if_large_baskets_recur(spark):
     pick = random.Random(8)
     baskets = [range(-2, 16)] * 10 + [pick.sample(range(12, 22), 3) for _ in range(150)]
@@ -167,6 +190,37 @@ def test_forecast_continues_the_trend_and_ignores_the_future(spark, one_product)
     assert rows_of(flat, "forecast_orders") == [(30.0,)] * 12
 
 
+def test_a_stray_old_order_does_not_move_the_forecast(spark, sample_dir):
+    sales = read_sales(spark, sample_dir)
+    orders, products = materialize(sales.orders), materialize(sales.products)
+    for year in (1900, 1970, 2000):
+        stray = fact(spark, [fact_line(-1, orders.first().product_id, order_date=date(year, 1, 1))])
+        found = forecast_orders(orders.unionByName(stray), products, 2025).collect()
+        assert CHECKS["forecast_monthly_orders"](found, sample_dir) < 0.4
+
+
+def test_lead_times_are_learned_from_a_single_order_and_from_very_large_ones(spark):
+    def predictions(lines: list[dict]) -> list[float]:
+        orders = fact(spark, lines)
+        found = predict_lead_times(orders.dropDuplicates(["sales_order_id"]), orders, HOLDOUT)
+        return [days for _, days in rows_of(found, "sales_order_id", "predicted_lead_time")]
+
+    assert predictions([fact_line(1), fact_line(2, order_date=HOLDOUT)]) == [pytest.approx(3)]
+    slow = {"order_qty": 10**6, "ship_date": date(2024, 1, 19)}
+    past = [fact_line(n, **(slow if n % 2 else {"order_qty": 10**4})) for n in range(80)]
+    later = [fact_line(100 + n, order_qty=10**n, order_date=HOLDOUT) for n in (4, 6)]
+    assert predictions(past + later) == pytest.approx([3, 10])
+
+
+def test_products_that_are_bought_together_lead_each_others_lists(spark):
+    baskets = [[1]] * 25 + [[n, n + 1, n + 2] for n in range(10, 100, 10)] * 15 + [[50]]
+    lines = [fact_line(order, item) for order, basket in enumerate(baskets) for item in basket]
+    orders = fact(spark, lines)
+    assert rows_of(families(orders)) == [(n + i, n) for n in range(10, 100, 10) for i in range(3)]
+    last = recommend(orders, HOLDOUT).where(f"customer_id = {len(baskets) - 1}")
+    assert [item for _, item in rows_of(last, "list_position", "product_id")] == [51, 52, 1, 10, 11]
+
+
 def test_customers_who_own_nearly_everything_get_what_is_left(spark):
     owned = {1: range(300), 2: range(298), 3: [n for n in range(300) if n % 50], 4: [0]}
     lines = [fact_line(customer, product) for customer in owned for product in owned[customer]]
