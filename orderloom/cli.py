@@ -9,15 +9,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.catalog import TOPICS, all_queries, queries_of
+from orderloom.feeds import FEEDS, Feed
 from orderloom.incremental.arrivals import load_arrivals
 from orderloom.incremental.merge import merge_changes
 from orderloom.operators.profiling import table_counts
-from orderloom.plans.job import headline_reports, run_job
-from orderloom.plans.quarantine import quarantine_report
+from orderloom.plans.job import headline_reports, read_deliveries, run_job
+from orderloom.plans.landing import delivered_files, extract, landed_extract
+from orderloom.plans.quarantine import located_report, violation_report
 from orderloom.plans.refresh import refresh
 from orderloom.plans.sales import Sales
+from orderloom.quality.raw_profiles import PROFILES
 from orderloom.runtime.session import build_session
 from orderloom.sources.extracts import read_all_changes, read_extract
+from orderloom.sources.views import create_views
 from orderloom.sources.warehouse import Warehouse
 from orderloom.tables import HELD_LINES, SALES_TABLES
 
@@ -26,16 +30,35 @@ SHOWN_ROWS = 50
 
 def job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rebuild a warehouse from a folder of CSV files and answer both headline reports."""
-    return run_job(spark, options.input, options.warehouse)
+    return run_job(spark, options.input, options.warehouse, dict(options.feed))
+
+
+def land(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Start a warehouse afresh with a folder of CSV files as its raw layer, and list the files."""
+    deliveries = read_deliveries(spark, options.input, dict(options.feed))
+    extract(Warehouse(spark, options.warehouse), deliveries)
+    return files(spark, options)
+
+
+def files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List every file delivered to a warehouse with its verdict, the refused ones first."""
+    delivered = delivered_files(Warehouse(spark, options.warehouse).snapshot())
+    return delivered.orderBy(delivered.status == "landed", "file_id")
+
+
+def profile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a profile or check on the raw layer of a warehouse."""
+    return PROFILES[options.check](landed_extract(Warehouse(spark, options.warehouse).snapshot()))
 
 
 def reload(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Refresh the five sales tables from a folder of extracts and give the audit."""
-    warehouse, extract = Warehouse(spark, options.warehouse), read_extract(spark, options.input)
-    audit = refresh(warehouse, extract, strict=options.strict, run_id=options.run_id)
+    warehouse = Warehouse(spark, options.warehouse, by_month=True)
+    raw_rows = read_extract(spark, options.input)
+    audit = refresh(warehouse, raw_rows, strict=options.strict, run_id=options.run_id)
     if not audit.where("NOT committed").isEmpty():
         audit.orderBy("step").show(truncate=False)
-        raise SystemExit("Nothing was published; the command 'quarantine' lists the violations.")
+        raise SystemExit("Nothing was published; the command 'violations' says why.")
     return audit.orderBy("step")
 
 
@@ -59,13 +82,18 @@ def report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """List the raw rows that a warehouse has refused."""
-    return quarantine_report(Warehouse(spark, options.warehouse).snapshot())
+    """List the rows that a warehouse has refused or is holding, with their files and records."""
+    return located_report(Warehouse(spark, options.warehouse).snapshot())
+
+
+def violations(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the rows for which the last strict reload published nothing."""
+    return violation_report(Warehouse(spark, options.warehouse).snapshot())
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a Spark SQL statement on the tables of a warehouse."""
-    Warehouse(spark, options.warehouse).snapshot().create_views()
+    create_views(Warehouse(spark, options.warehouse).snapshot())
     return spark.sql(options.statement)
 
 
@@ -74,22 +102,41 @@ def query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return all_queries()[options.name](spark, options.input)
 
 
+def _feed_pattern(text: str) -> tuple[str, Feed]:
+    feeds, (name, _, pattern) = {feed.name: feed for feed in FEEDS}, text.partition("=")
+    if name not in feeds or not pattern:
+        raise argparse.ArgumentTypeError(f"expected FEED=PATTERN with one of {', '.join(feeds)}")
+    return pattern, feeds[name]
+
+
 _ARGUMENTS = {
+    "check": {"choices": PROFILES, "metavar": "check", "help": f"one of {', '.join(PROFILES)}"},
+    "--feed": {
+        "action": "append",
+        "default": [],
+        "type": _feed_pattern,
+        "metavar": "FEED=PATTERN",
+        "help": "load the files that match into this feed, as in products='items/*.txt'",
+    },
     "name": {"choices": all_queries(), "metavar": "name", "help": "the query to run"},
     "input": {"help": "the folder to read"},
     "warehouse": {"help": "the root folder of the warehouse"},
-    "statement": {"help": "for example: SELECT count(*) FROM publish_orders"},
+    "statement": {"help": "for example: SELECT count(*) FROM publish.publish_orders"},
     "--strict": {"action": "store_true", "help": "publish nothing if any row is refused"},
     "--run-id": {"help": "repeat the id of a stopped run to resume it"},
     "--output": {"help": f"a new folder for the whole result; otherwise {SHOWN_ROWS} rows show"},
 }
 _COMMANDS = {
-    job: ["input", "warehouse"],
+    job: ["input", "warehouse", "--feed"],
+    land: ["input", "warehouse", "--feed"],
+    files: ["warehouse"],
+    profile: ["warehouse", "check"],
     reload: ["input", "warehouse", "--strict", "--run-id"],
     append: ["input", "warehouse"],
     merge: ["input", "warehouse"],
     report: ["warehouse"],
     quarantine: ["warehouse"],
+    violations: ["warehouse"],
     sql: ["warehouse", "statement"],
     query: ["name", "input"],
 }

@@ -8,7 +8,7 @@ from orderloom.estimates import sketches
 from orderloom.estimates.sampling import sample_by_key
 from orderloom.feeds import HEADERS, LINES
 from orderloom.plans.sales import read_sales
-from orderloom.sources.extracts import read_raw_columns
+from orderloom.sources.extracts import raw_columns, read_extract
 from orderloom.sources.warehouse import Warehouse
 
 JOIN_AND_GROUPING_KEYS = {LINES: ["productid", "salesorderid"], HEADERS: ["customerid"]}
@@ -16,12 +16,12 @@ JOIN_AND_GROUPING_KEYS = {LINES: ["productid", "salesorderid"], HEADERS: ["custo
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts, empty counts and estimated distinct counts of all raw columns."""
-    return sketches.column_profile(read_raw_columns(spark, data_dir))
+    return sketches.column_profile(raw_columns(read_extract(spark, data_dir)))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products, orders and customers that dominate the raw tables."""
-    return sketches.heavy_values(read_raw_columns(spark, data_dir, JOIN_AND_GROUPING_KEYS))
+    return sketches.heavy_values(raw_columns(read_extract(spark, data_dir), JOIN_AND_GROUPING_KEYS))
 
 
 def approx_customers_by_period(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ from orderloom.feeds import HEADERS, LINES, Feed
 from orderloom.incremental.republish import Delta, republish
 from orderloom.operators.conform import typed
 from orderloom.operators.joins import union_all
-from orderloom.plans.quarantine import rejected_rows
+from orderloom.operators.pruning import near
+from orderloom.plans.quarantine import rejected_rows, spelled_out
 from orderloom.plans.sales import earliest_valid
 from orderloom.runtime.scratch import materialize_measuring
 from orderloom.runtime.threads import together
@@ -46,34 +47,40 @@ _CLAIMS = {
 class Admission:
     """The ``winners`` of a batch, already ``staged``, and the stored ``rivals`` for its keys.
 
-    ``displacing`` are the winners that beat a rival; it is None where none can have.
+    ``displacing`` are the winners that beat a rival, and ``displaced`` the rows that they beat;
+    both are None where there can be none.
     """
 
     staged: Staged
     winners: DataFrame
     rivals: DataFrame
-    displacing: DataFrame | None
+    displacing: DataFrame | None = None
+    displaced: DataFrame | None = None
 
 
 def admit(snapshot: Snapshot, feed: Feed, raw: DataFrame, claims: Sequence[Table]) -> Admission:
     """Stage the valid rows of ``raw`` whose key is new, or claimed only by a later ``source_row``.
 
-    They are written for the first of the tables in ``claims``. Only two columns of those tables
-    are read, and for a small batch they are not shuffled. A claim without a ``source_row``
+    They are written for the first of the tables in ``claims``. Those tables are read only near
+    the batch's keys, and for a small batch are not shuffled. A claim without a ``source_row``
     stems from a change feed and yields to no arrival.
     """
     warehouse, table, key = snapshot.warehouse, claims[0], feed.key
+    bids = raw.select(typed(feed.key_field).alias(key), "source_row")
+    is_contested = any(snapshot.folders(claim) for claim in claims)
+    nearby = near(bids, key) if is_contested else F.lit(True)
+    stored = {claim: snapshot.read(claim).where(nearby) for claim in claims}
     rivals = union_all(
-        snapshot.read(claim).selectExpr(
+        rows.selectExpr(
             key, "source_row" if "source_row" in claim.types else "bigint(NULL) AS source_row"
         )
-        for claim in claims
+        for claim, rows in stored.items()
     )
     threatened = 0
-    if any(snapshot.folders(claim) for claim in claims):
-        bids = raw.groupBy(typed(feed.key_field).alias(key)).agg(F.min("source_row").alias("bid"))
+    if is_contested:
         rivals, measured = materialize_measuring(
-            rivals.join(bids, key), threatened=F.expr("count_if(bid < source_row)")
+            rivals.join(bids.groupBy(key).agg(F.min("source_row").alias("bid")), key),
+            threatened=F.expr("count_if(bid < source_row)"),
         )
         threatened = measured["threatened"]
 
@@ -85,8 +92,12 @@ def admit(snapshot: Snapshot, feed: Feed, raw: DataFrame, claims: Sequence[Table
     )
     staged = warehouse.stage(table, unbeaten)
     winners = warehouse.scan(table, staged.folders)
-    displacing = winners.join(rivals, key, "left_semi") if threatened else None
-    return Admission(staged, winners, rivals, displacing)
+    if not threatened:
+        return Admission(staged, winners, rivals)
+    displacing = winners.join(rivals, key, "left_semi")
+    loaded = union_all(table.project(stored[c]) for c in claims if "source_row" in c.types)
+    displaced = loaded.join(displacing.select(key), key, "left_semi").distinct()
+    return Admission(staged, winners, rivals, displacing, displaced)
 
 
 def take_in(change: Transaction, arrivals: ByFeed) -> Delta:
@@ -111,8 +122,8 @@ def load_arrivals(warehouse: Warehouse, extract: ByFeed, before: datetime | None
     with warehouse.transaction() as change:
         marks = change.notes.get(LOADED_UP_TO, {})
         unread = {feed: _unread(extract[feed], marks.get(feed.name), before) for feed in _CLAIMS}
-        ends = together(warehouse.spark, *(partial(last_arrival, raw) for raw in unread.values()))
-        reached = {feed: end for feed, end in zip(unread, ends) if end}
+        ends = together(warehouse.spark, *(r.agg(last_arrival(r)).first for r in unread.values()))
+        reached = {feed: end.asDict() for feed, (end,) in zip(unread, ends) if end}
         if reached:
             take_in(change, {feed: unread[feed] for feed in reached})
             change.notes[LOADED_UP_TO] = marks | {feed.name: end for feed, end in reached.items()}
@@ -131,11 +142,14 @@ def _publish_winners(change: Transaction, admitted: dict[Feed, Admission]) -> De
 
 
 def _quarantine_losers(change: Transaction, feed: Feed, raw: DataFrame, batch: Admission) -> None:
-    """Set aside the batch's other rows, except any that were seen before."""
+    """Set aside the displaced rows and the batch's losers, except any that were seen before."""
     table = REJECTED_ROWS[feed]
-    settled = [batch.winners, batch.rivals.where("source_row IS NOT NULL"), change.read(table)]
+    settled = [batch.winners, batch.rivals, change.read_near(table, raw)]
     seen = union_all(rows.select("source_row") for rows in settled)
-    change.append(table, rejected_rows(raw, feed, seen))
+    losers = rejected_rows(raw.join(seen, "source_row", "left_anti"), feed)
+    if batch.displaced is not None:
+        losers = losers.unionByName(spelled_out(batch.displaced, feed, F.lit("duplicate_key")))
+    change.append(table, losers)
 
 
 def _unread(raw: DataFrame, mark: dict | None, before: datetime | None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Merge change feeds into a loaded warehouse, rewriting only the folders that they touch."""
+"""Merge change feeds into a loaded warehouse, writing only the rows that they touch."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from orderloom.feeds import HEADERS, LINES, PRODUCTS, Feed
 from orderloom.incremental.changes import latest_changes, unusable_changes, upserted_rows
 from orderloom.incremental.republish import Delta, republish
+from orderloom.operators.conform import typed
 from orderloom.operators.joins import mark_present
 from orderloom.plans.product_rules import SHOP_RULES, ProductRules
 from orderloom.plans.sales import product_dimension
@@ -65,13 +66,15 @@ def quarantine_changes(change: Transaction, feed: Feed, messages: DataFrame) ->
     """Set aside the unusable messages that are not in the quarantine yet."""
     table = REJECTED_CHANGES[feed]
     unusable = unusable_changes(messages, feed)
-    change.append(table, unusable.join(change.read(table), "change_seq", "left_anti"))
+    known = change.read_near(table, messages, "change_seq")
+    change.append(table, unusable.join(known, "change_seq", "left_anti"))
 
 
 def _admit(change: Transaction, feed: Feed, messages: DataFrame) -> DataFrame | None:
     """Record and return the changes that are newer than any applied to their key so far."""
     ledger, version = APPLIED_CHANGES[feed], "struct(changed_at, change_seq)"
-    applied = change.read(ledger).selectExpr(feed.key, f"{version} AS applied")
+    keys = messages.select(typed(feed.key_field).alias(feed.key))
+    applied = change.read_near(ledger, keys).selectExpr(feed.key, f"{version} AS applied")
     newer = (
         latest_changes(messages, feed)
         .join(applied, feed.key, "left")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from orderloom.feeds import LINES
 from orderloom.operators.constraints import ConstraintError
 from orderloom.operators.joins import mark_present, union_all
+from orderloom.operators.pruning import near
 from orderloom.plans.loads import Written, stage_fact, stage_lines
-from orderloom.runtime.scratch import materialize_measuring
+from orderloom.runtime.scratch import materialize, materialize_measuring
 from orderloom.runtime.threads import together
 from orderloom.sources.extracts import ByFeed
 from orderloom.sources.warehouse import Snapshot, Transaction
@@ -74,7 +76,7 @@ def republish(
 def _require_fact_in_step(snapshot: Snapshot) -> None:
     """Refuse a warehouse in which only one of the stored lines and the fact has been emptied."""
     if snapshot.folders(PUBLISH_ORDERS):
-        in_step = bool(snapshot.folders(STORE_LINES))
+        in_step = bool(snapshot.folders(STORE_LINES)) or snapshot.read(PUBLISH_ORDERS).isEmpty()
     elif snapshot.folders(STORE_LINES):
         held = snapshot.read(HELD_LINES)
         in_step = snapshot.read(STORE_LINES).join(held, LINES.key, "left_anti").isEmpty()
@@ -107,6 +109,8 @@ def _stale_lines(
 
 def _reached(lines: DataFrame, keys: ByFeed, was_stored: bool) -> DataFrame:
     flags = {feed: f"by_{feed.key}" for feed in keys}
+    ranges = together(lines.sparkSession, *(partial(near, keys[feed], feed.key) for feed in keys))
+    lines = lines.where(reduce(or_, ranges))
     for feed, flag in flags.items():
         lines = mark_present(lines, keys[feed], feed.key, flag)
     return lines.where(" OR ".join(flags.values())).selectExpr(
@@ -126,8 +130,11 @@ def _stage_anew(
             return snapshot.read(table)
         # A few lines can be broadcast to this semi join, but not to the outer join that follows.
         wanted = lines.select(table.key).distinct()
-        return snapshot.read(table).join(wanted, table.key, "left_semi")
+        nearby = snapshot.read_near(table, lines)
+        return materialize(nearby.join(wanted, table.key, "left_semi"))
 
-    stored = stage_lines(warehouse, lines, parents(STORE_HEADERS), parents(STORE_PRODUCTS))
+    searches = (partial(parents, table) for table in (STORE_HEADERS, STORE_PRODUCTS))
+    headers, products = together(warehouse.spark, *searches)
+    stored = stage_lines(warehouse, lines, headers, products)
     stored_lines = warehouse.scan(STORE_LINES, stored.loaded.folders)
-    return stored, stage_fact(warehouse, stored_lines, snapshot.read(STORE_HEADERS))
+    return stored, stage_fact(warehouse, stored_lines, headers)

@@ -94,5 +94,6 @@ def compare_colors(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _sources_of_summary(change: Transaction) -> str:
-    folders = change.folders(PUBLISH_ORDERS) + change.folders(PUBLISH_PRODUCT)
+    sources = (PUBLISH_ORDERS, PUBLISH_ORDERS.removals, PUBLISH_PRODUCT, PUBLISH_PRODUCT.removals)
+    folders = (folder for table in sources for folder in change.folders(table))
     return sha256(" ".join(folders).encode()).hexdigest()

@@ -25,17 +25,12 @@ SUGGESTIONS = {"boolean": "boolean", "bigint": "bigint", "decimal": "decimal(38,
 
 
 def cells(tables: Tables) -> DataFrame:
-    """Every value as a row with its ``raw_value``.
-
-    Each column is scanned on its own, which reads no more of a columnar file than one wide scan
-    and keeps many tasks busy even if the file has few row groups.
-    """
+    """Every value as a row with its ``raw_value``, from one scan of each table."""
     return union_all(
-        rows.selectExpr(
-            f"'{table}' AS table_name", f"'{column}' AS column_name", f"`{column}` AS raw_value"
+        rows.withColumn("table_name", F.lit(table)).unpivot(
+            "table_name", rows.columns, "column_name", "raw_value"
         )
         for table, rows in tables.items()
-        for column in rows.columns
     )
 
 

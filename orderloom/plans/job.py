@@ -3,28 +3,36 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.plans.landing import extract, landed_extract
 from orderloom.plans.refresh import refresh
 from orderloom.plans.sales import Sales
 from orderloom.reports.lead_time import average_by_category
 from orderloom.reports.revenue import color_revenue, top_colors
-from orderloom.runtime.files import names_in
-from orderloom.sources.csv_folder import read_csv_folder
+from orderloom.runtime.files import files_under, names_in
+from orderloom.sources.csv_folder import FeedPatterns, feed_of, read_csv_folder
 from orderloom.sources.deliveries import Deliveries, check_whole_files
 from orderloom.sources.extracts import PACKED_DELIVERIES, read_packed_deliveries
 from orderloom.sources.warehouse import Warehouse
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> Deliveries:
-    """The deliveries in ``folder``: its pack of CSV files if it has one, else its loose files."""
-    if f"{PACKED_DELIVERIES}.parquet" in names_in(spark, folder):
-        return check_whole_files(read_packed_deliveries(spark, folder))
-    return read_csv_folder(spark, folder)
+def read_deliveries(
+    spark: SparkSession, folder: str, patterns: FeedPatterns | None = None
+) -> Deliveries:
+    """The deliveries in ``folder``: its pack of CSV files if it has one, else its loose files.
+
+    A pack with loose deliveries beside it is refused, since nothing says which came first.
+    """
+    if f"{PACKED_DELIVERIES}.parquet" not in names_in(spark, folder):
+        return read_csv_folder(spark, folder, patterns)
+    if loose := [file.below for file in files_under(spark, folder) if feed_of(file, patterns)]:
+        raise ValueError(f"{folder} has both packed and loose deliveries, such as {loose[0]}")
+    return check_whole_files(read_packed_deliveries(spark, folder))
 
 
 def headline_reports(sales: Sales) -> DataFrame:
-    """The top color of each year and the average lead time of each category, in one table."""
+    """The top colors by year, followed by the categories' average lead times, longest first."""
     colors = top_colors(color_revenue(sales.priced_lines, sales.products)).selectExpr(
         "'top_color' AS report", "year", "color AS label", "revenue"
     )
@@ -33,15 +41,19 @@ def headline_reports(sales: Sales) -> DataFrame:
         "product_category_name AS label",
         "avg_lead_time_in_business_days",
     )
-    return colors.unionByName(lead_times, allowMissingColumns=True)
+    return colors.unionByName(lead_times, allowMissingColumns=True).orderBy(
+        F.desc("report"), "year", F.desc("avg_lead_time_in_business_days"), "label"
+    )
 
 
-def run_job(spark: SparkSession, input_folder: str, output_root: str) -> DataFrame:
+def run_job(
+    spark: SparkSession, input_folder: str, output_root: str, patterns: FeedPatterns | None = None
+) -> DataFrame:
     """Rebuild the warehouse at ``output_root`` from the deliveries and answer both reports.
 
     Bad files and rows go to the quarantine, and the rows of each step to the load audit.
     """
     warehouse = Warehouse(spark, output_root)
-    landed = extract(warehouse, read_deliveries(spark, input_folder))
+    landed = extract(warehouse, read_deliveries(spark, input_folder, patterns))
     refresh(warehouse, landed_extract(landed))
     return headline_reports(Sales.published(warehouse.snapshot()))

@@ -17,9 +17,7 @@ from orderloom.runtime.threads import together
 from orderloom.sources.deliveries import Deliveries
 from orderloom.sources.extracts import ByFeed
 from orderloom.sources.warehouse import Snapshot, Transaction, Warehouse
-from orderloom.tables import LANDED, LANDED_FILES, REJECTED_FILES, SALES_TABLES
-
-_LARGEST_BIGINT = 2**63 - 1
+from orderloom.tables import LANDED, LANDED_FILES, PLACE_IN_FILE, REJECTED_FILES, SALES_TABLES
 
 
 def land(change: Transaction, deliveries: Deliveries, feeds: Sequence[Feed] = FEEDS) -> None:
@@ -67,22 +65,16 @@ def delivery_report(snapshot: Snapshot) -> DataFrame:
 
 
 def landed_extract(snapshot: Snapshot) -> ByFeed:
-    """The raw layer as input to the loads: ``source_row`` rises with file_id, then record_no."""
-    places = _landed_places(snapshot)
-    bounds = places.agg(F.min("file_id"), F.max("file_id"), F.max("record_no")).first()
-    first, last, longest = (bound or 0 for bound in bounds)
-    tables = {feed: snapshot.read(LANDED[feed]) for feed in FEEDS}
-    if (last - first + 1) * longest <= _LARGEST_BIGINT:
-        start = (F.col("file_id") - first) * longest
-    else:
-        # The ids are too far apart to leave room for the longest file after each of them.
-        sizes = in_slices(places.groupBy("file_id").count(), [], ["file_id"])
-        ends = running_totals(sizes, [], ["file_id"], {"end": F.col("count")})
-        starts = materialize(ends.selectExpr("file_id", "end - count AS start"))
-        tables = {feed: lookup(rows, starts, "file_id") for feed, rows in tables.items()}
-        start = F.col("start")
-    position = (start + F.col("record_no")).alias("source_row")
-    return {feed: rows.select(position, *feed.raw_columns) for feed, rows in tables.items()}
+    """The raw layer as input to the loads: ``source_row`` counts by file_id, then record_no."""
+    sizes = in_slices(_landed_places(snapshot).groupBy("file_id").count(), [], ["file_id"])
+    ends = running_totals(sizes, [], ["file_id"], {"end": F.col("count")})
+    starts = materialize(ends.selectExpr("file_id", "end - count AS start"))
+    return {
+        feed: lookup(snapshot.read(LANDED[feed]), starts, "file_id").selectExpr(
+            "start + record_no AS source_row", *PLACE_IN_FILE, *feed.raw_columns
+        )
+        for feed in FEEDS
+    }
 
 
 def _landed_places(snapshot: Snapshot) -> DataFrame:

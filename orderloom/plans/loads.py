@@ -1,4 +1,7 @@
-"""The five loads. Each writes its table out of sight, and then accounts for every input row."""
+"""The five loads. Each writes its table out of sight, and then accounts for every input row.
+
+A raw table is scanned twice: to type and count its rows, and to fetch the text of the refused few.
+"""
 
 from __future__ import annotations
 
@@ -10,16 +13,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.feeds import HEADERS, LINES, PRODUCTS, Feed
-from orderloom.functions.money import AMOUNT
+from orderloom.feeds import ARRIVAL_STAMP, HEADERS, LINES, PRODUCTS, Feed
+from orderloom.functions.money import AMOUNT, line_amount
 from orderloom.operators import constraints
+from orderloom.operators.conform import inspect
+from orderloom.operators.ranking import first_per_key
 from orderloom.plans import sales
 from orderloom.plans.product_rules import ProductRules
-from orderloom.plans.quarantine import held_rows, rejected_rows
+from orderloom.plans.quarantine import rejected_rows
+from orderloom.runtime.scratch import materialize, materialize_measuring
 from orderloom.runtime.threads import together
 from orderloom.sources.extracts import ByFeed, last_arrival
 from orderloom.sources.warehouse import NOTHING, Snapshot, Staged, Warehouse
 from orderloom.tables import (
+    HELD_LINE_TEXT,
     HELD_LINES,
     PUBLISH_ORDERS,
     PUBLISH_PRODUCT,
@@ -31,11 +38,21 @@ from orderloom.tables import (
 )
 
 
+@dataclass(frozen=True)
+class TypedRows:
+    """A ``raw`` table, and all its ``rows`` typed and marked ``is_valid``, in scratch space."""
+
+    raw: DataFrame
+    rows: DataFrame
+    row_count: int
+    read_up_to: dict | None
+
+
 @dataclass(frozen=True)
 class LoadInput:
-    """The raw rows, the rules, and the tables that earlier steps of the same run have written."""
+    """A store step's rows, the rules, and the tables that earlier steps of the run have written."""
 
-    extract: ByFeed
+    typed: TypedRows | None
     rules: ProductRules
     draft: Snapshot
 
@@ -74,44 +91,58 @@ class Step(ABC):
     write: Callable[[LoadInput], Written]
     needs: tuple[int, ...]
 
+    def prepare(self, extract: ByFeed) -> TypedRows | None:
+        """Do the part of the work that needs no other step."""
+        return None
+
     @abstractmethod
     def account_for(self, given: LoadInput, written: Written) -> Account:
         """Quarantine the input rows that were not loaded, and reconcile the counts."""
 
-    def _folders(self, written: Written, rejected: Staged) -> dict[str, list[str]]:
-        outputs = {self.table: written.loaded, REJECTED_ROWS[self.feed]: rejected}
-        if self.feed is LINES:
-            outputs[HELD_LINES] = written.held
-        return {table.name: staged.folders for table, staged in outputs.items()}
-
 
 @dataclass(frozen=True)
 class StoreStep(Step):
     """A load from raw rows, which enforces the constraints by choosing among them."""
 
-    def account_for(self, given: LoadInput, written: Written) -> Account:
-        warehouse, raw = given.draft.warehouse, given.extract[self.feed]
-        considered = sales.preferred_products(raw) if self.feed is PRODUCTS else raw
-        refused = rejected_rows(
-            considered,
-            self.feed,
-            loaded=warehouse.scan(self.table, written.loaded.folders),
-            held=warehouse.scan(HELD_LINES, written.held.folders),
+    def prepare(self, extract: ByFeed) -> TypedRows:
+        raw = extract[self.feed]
+        carried = [name for name in ARRIVAL_STAMP if name in raw.columns]
+        if self.feed is PRODUCTS:
+            carried += ["productid", "productcategoryname"]
+        rows, found = materialize_measuring(
+            inspect(raw, self.feed).selectExpr("typed.*", "isnull(column_name) is_valid", *carried),
+            count=F.count("*"),
+            last=last_arrival(raw),
         )
-        rejected, rows_in, rows_considered, read_up_to = together(
-            warehouse.spark,
-            partial(warehouse.stage, REJECTED_ROWS[self.feed], refused),
-            raw.count,
-            considered.count,
-            partial(last_arrival, raw),
+        return TypedRows(raw, rows, found["count"], found["last"] and found["last"].asDict())
+
+    def account_for(self, given: LoadInput, written: Written) -> Account:
+        warehouse, typed = given.draft.warehouse, given.typed
+        considered = _considered(typed, self.feed)
+        loaded = warehouse.scan(self.table, written.loaded.folders)
+        refused = considered.select("source_row").join(loaded, "source_row", "left_anti")
+        held = warehouse.scan(HELD_LINES, written.held.folders).select("source_row", "reason")
+        refused = refused.join(held, "source_row", "left")
+        if self.feed is LINES:
+            overflowing = loaded.where(line_amount().isNull())
+            refused = refused.union(overflowing.selectExpr("source_row", "'amount_overflow'"))
+        # Written down, the list has a known size, and the raw text need not be shuffled to it.
+        # A source_row is unique, so the rows stay spread even if all share one business key.
+        rejected, held_text = warehouse.stage_split(
+            REJECTED_ROWS[self.feed],
+            rejected_rows(typed.raw.join(materialize(refused), "source_row"), self.feed),
+            ~F.col("reason").isin("invalid_value", "duplicate_key"),
         )
+        outputs = {self.table: written.loaded, REJECTED_ROWS[self.feed]: rejected}
+        if self.feed is LINES:
+            outputs |= {HELD_LINES: written.held, HELD_LINE_TEXT: held_text}
         return Account(
-            self._folders(written, rejected),
-            rows_in=rows_in,
-            rows_superseded=rows_in - rows_considered,
-            rows_quarantined=rejected.row_count,
+            _folders(outputs),
+            rows_in=typed.row_count,
+            rows_superseded=typed.row_count - considered.count() if self.feed is PRODUCTS else 0,
+            rows_quarantined=rejected.row_count + written.held.row_count,
             row_count=written.loaded.row_count,
-            read_up_to=read_up_to,
+            read_up_to=typed.read_up_to,
         )
 
 
@@ -124,27 +155,20 @@ class PublishStep(Step):
     def account_for(self, given: LoadInput, written: Written) -> Account:
         warehouse = given.draft.warehouse
         loaded = warehouse.scan(self.table, written.loaded.folders)
-        rejected, rows_in, _ = together(
+        rows_in, _ = together(
             warehouse.spark,
-            partial(self._quarantine, given, written.held),
             given.draft.read(self.source).count,
             partial(validate_published, self.table, loaded, given.draft),
         )
+        held = {HELD_LINES: written.held} if self.feed is LINES else {}
         return Account(
-            self._folders(written, rejected),
+            _folders({self.table: written.loaded} | held),
             rows_in=rows_in,
             rows_superseded=0,
-            rows_quarantined=rejected.row_count,
+            rows_quarantined=written.held.row_count,
             row_count=written.loaded.row_count,
         )
 
-    def _quarantine(self, given: LoadInput, held: Staged) -> Staged:
-        if not held.folders:
-            return NOTHING
-        warehouse = given.draft.warehouse
-        refused = held_rows(given.extract[self.feed], warehouse.scan(HELD_LINES, held.folders))
-        return warehouse.stage(REJECTED_ROWS[self.feed], refused)
-
 
 def stage_lines(
     warehouse: Warehouse, lines: DataFrame, headers: DataFrame, products: DataFrame
@@ -178,18 +202,31 @@ def validate_published(table: Table, rows: DataFrame, snapshot: Snapshot) -> Non
     constraints.enforce(table.name, found)
 
 
+def _folders(outputs: dict[Table, Staged]) -> dict[str, list[str]]:
+    return {table.name: staged.folders for table, staged in outputs.items()}
+
+
+def _considered(typed: TypedRows, feed: Feed) -> DataFrame:
+    return sales.preferred_products(typed.rows) if feed is PRODUCTS else typed.rows
+
+
+def _winners(typed: TypedRows, feed: Feed) -> DataFrame:
+    valid = _considered(typed, feed).where("is_valid").select(*feed.types, "source_row")
+    return first_per_key(valid, [feed.key], "source_row")
+
+
 def write_products(given: LoadInput) -> Written:
-    products = sales.typed_products(given.extract[PRODUCTS], given.rules)
+    products = given.rules.correct(_winners(given.typed, PRODUCTS))
     return Written(given.draft.warehouse.stage(STORE_PRODUCTS, products))
 
 
 def write_headers(given: LoadInput) -> Written:
-    headers = sales.earliest_valid(given.extract[HEADERS], HEADERS)
+    headers = _winners(given.typed, HEADERS)
     return Written(given.draft.warehouse.stage(STORE_HEADERS, headers))
 
 
 def write_lines(given: LoadInput) -> Written:
-    lines = sales.earliest_valid(given.extract[LINES], LINES)
+    lines = _winners(given.typed, LINES)
     headers, products = given.draft.read(STORE_HEADERS), given.draft.read(STORE_PRODUCTS)
     return stage_lines(given.draft.warehouse, lines, headers, products)
 

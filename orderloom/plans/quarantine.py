@@ -1,51 +1,87 @@
-"""Trace refused rows back to their raw text, so that the source can be corrected."""
+"""Trace refused rows back to their raw text, so that the source can be corrected.
+
+Invalid and duplicate rows are refused for good. Orphans and overflowing lines are only held, and
+are in the quarantine for exactly as long as they are in ``held_lines``.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.feeds import FEEDS, Feed
+from orderloom.feeds import FEEDS, LINES, Feed
 from orderloom.operators.conform import inspect
-from orderloom.operators.joins import union_all
+from orderloom.operators.joins import lookup, union_all
 from orderloom.sources.warehouse import Snapshot
-from orderloom.tables import REJECTED_ROWS
+from orderloom.tables import (
+    HELD_LINE_TEXT,
+    HELD_LINES,
+    LANDED_FILES,
+    PLACE_IN_FILE,
+    REFUSED_RUN,
+    REJECTED_ROWS,
+)
 
+_REPORTED = ["table_name", "source_row", "reason", "column_name", "raw_value"]
 
-def rejected_rows(
-    raw: DataFrame, feed: Feed, loaded: DataFrame, held: DataFrame | None = None
-) -> DataFrame:
-    """The ``raw`` rows that are not among the ``loaded`` ones, each with its reason.
 
-    A row that is ``held`` has the reason given there; any other is invalid or lost to an earlier
-    row with its key. Finding the losers by ``source_row``, which is unique, lets the load discard
-    them before its shuffle, and spreads them evenly here even if they all share one key.
-    """
-    settled = loaded.selectExpr("source_row", "'loaded' AS reason")
-    if held is not None:
-        settled = settled.unionByName(held.select("source_row", "reason"))
-    refused = raw.join(settled, "source_row", "left").where("reason IS DISTINCT FROM 'loaded'")
-    reason = "coalesce(reason, IF(column_name IS NULL, 'duplicate_key', 'invalid_value'))"
-    explained = inspect(refused, feed).withColumn("reason", F.expr(reason))
-    return REJECTED_ROWS[feed].project(explained)
+def rejected_rows(refused: DataFrame, feed: Feed) -> DataFrame:
+    """Raw rows in the quarantine's layout; one without a ``reason`` is invalid or a duplicate."""
+    given = "reason" if "reason" in refused.columns else "NULL"
+    reason = f"coalesce({given}, IF(column_name IS NULL, 'duplicate_key', 'invalid_value'))"
+    return _in_layout(inspect(refused, feed).withColumn("reason", F.expr(reason)), feed)
+
+
+def spelled_out(typed: DataFrame, feed: Feed, reason: Column) -> DataFrame:
+    """Typed rows in the quarantine's layout, their values standing in for the raw text."""
+    values = (F.col(field.name).cast("string").alias(field.raw) for field in feed.fields)
+    return _in_layout(typed.select("source_row", *values, reason.alias("reason")), feed)
 
 
-def held_rows(raw: DataFrame, held: DataFrame) -> DataFrame:
-    """The ``raw`` rows of the ``held`` lines, in the layout of the quarantine."""
-    nothing = F.lit(None).cast("string")
-    found = raw.join(held.select("source_row", "reason"), "source_row")
-    return found.withColumns({"column_name": nothing, "raw_value": nothing})
+def quarantined(snapshot: Snapshot, feed: Feed) -> DataFrame:
+    """The feed's refused and held rows, with all their columns and the reason.
+
+    A held line that a change feed made has no ``source_row``, and is named by its id instead.
+    """
+    refused = snapshot.read(REJECTED_ROWS[feed])
+    if feed is not LINES:
+        return refused
+    held, text = snapshot.read(HELD_LINES), snapshot.read(HELD_LINE_TEXT).drop("reason")
+    as_landed = text.join(held.select("source_row", "reason"), "source_row")
+    key, from_change = LINES.key_field.raw, F.col("source_row").isNull()
+    as_typed = spelled_out(held.join(text, "source_row", "left_anti"), LINES, F.col("reason"))
+    named = as_typed.withColumns(
+        {"column_name": F.when(from_change, key), "raw_value": F.when(from_change, F.col(key))}
+    )
+    return union_all([refused, as_landed, named])
 
 
 def quarantine_report(snapshot: Snapshot) -> DataFrame:
     """Every quarantined row of the three feeds: its raw table and position, and what is wrong."""
+    return _all_quarantined(snapshot).select(_REPORTED)
+
+
+def located_report(snapshot: Snapshot) -> DataFrame:
+    """The ``quarantine_report`` with the file and record of the rows that came from CSV files."""
+    names = snapshot.read(LANDED_FILES).select("file_id", "file_name")
+    located = lookup(_all_quarantined(snapshot), names, "file_id", "left")
+    return located.select(*_REPORTED, "file_name", *PLACE_IN_FILE)
+
+
+def violation_report(snapshot: Snapshot) -> DataFrame:
+    """The ``located_report`` of a strict refresh that published nothing, until one succeeds."""
+    return located_report(Snapshot(snapshot.warehouse, 0, snapshot.notes.get(REFUSED_RUN, {}), {}))
+
+
+def _all_quarantined(snapshot: Snapshot) -> DataFrame:
     return union_all(
-        snapshot.read(REJECTED_ROWS[feed]).select(
-            F.lit(feed.raw_table).alias("table_name"),
-            "source_row",
-            "reason",
-            "column_name",
-            "raw_value",
-        )
+        quarantined(snapshot, feed)
+        .withColumn("table_name", F.lit(feed.raw_table))
+        .select(*_REPORTED, *PLACE_IN_FILE)
         for feed in FEEDS
     )
+
+
+def _in_layout(rows: DataFrame, feed: Feed) -> DataFrame:
+    given, types = set(rows.columns), REJECTED_ROWS[feed].types
+    return rows.selectExpr(*(n if n in given else f"CAST(NULL AS {types[n]}) AS {n}" for n in types))

@@ -6,6 +6,8 @@ loses its application can be taken up again under the same ``run_id``.
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import Future
 from dataclasses import asdict
 from functools import partial
 from typing import Any
@@ -13,13 +15,21 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.plans.loads import STEPS, LoadInput, Step, StoreStep, Written, steps_for
+from orderloom.plans.loads import STEPS, Account, LoadInput, Step, StoreStep, Written, steps_for
 from orderloom.plans.product_rules import SHOP_RULES, ProductRules
+from orderloom.runtime.scratch import short_lived
 from orderloom.runtime.threads import together
 from orderloom.sources.extracts import ByFeed, read_raw
 from orderloom.sources.literals import literal_rows
 from orderloom.sources.warehouse import Snapshot, Warehouse
-from orderloom.tables import LOAD_AUDIT, LOADED_UP_TO, REJECTED_ROWS, SALES_TABLES, Table
+from orderloom.tables import (
+    LANDED_FILES,
+    LOAD_AUDIT,
+    LOADED_UP_TO,
+    REFUSED_RUN,
+    SALES_TABLES,
+    Table,
+)
 
 _UNFINISHED = "unfinished_refresh"
 
@@ -43,27 +53,34 @@ class Refresh:
         resumes = earlier is not None and earlier["run_id"] == self.run_id
         self.attempt: int = earlier["attempt"] + 1 if resumes else 1
         self._finished: list[dict[str, Any]] = earlier["steps"] if resumes else []
+        self._noting = threading.Lock()
 
     def load(self, *tables: Table) -> Refresh:
         """Load ``tables`` and those that they need, or all five.
 
-        Independent tables are written side by side, and while they are, the steps before them
-        are accounted for. Only a step that is accounted for counts as finished.
+        All steps run side by side, and each waits only until the tables that it needs are written.
+        Only a step that is accounted for counts as finished.
         """
-        available = {record["step"] for record in self._finished}
-        waiting = [s for s in steps_for(tables or SALES_TABLES) if s.number not in available]
-        unsettled: dict[Step, StoreStep, Written] = {}
-        while waiting or unsettled:
-            ready = [step for step in waiting if available.issuperset(step.needs)]
-            given = LoadInput(self._extract, self._rules, self._draft(unsettled))
-            _, *written = together(
-                self._warehouse.spark,
-                partial(self._settle, given, unsettled),
-                *(partial(step.write, given) for step in ready),
-            )
-            unsettled = dict(zip(ready, written))
-            available.update(step.number for step in ready)
-            waiting = [step for step in waiting if step not in ready]
+        spark, earlier = self._warehouse.spark, self._tables()
+        done = {record["step"] for record in self._finished}
+        waiting = [step for step in steps_for(tables or SALES_TABLES) if step.number not in done]
+        written: dict[Step, Future[Written]] = {step: Future() for step in waiting}
+
+        def run(step: Step) -> None:
+            try:
+                typed = step.prepare(self._extract)
+                needed = (other for other in waiting if other.number in step.needs)
+                fresh = {s.table.name: written[s].result().loaded.folders for s in needed}
+                draft = Snapshot(self._warehouse, 0, earlier | fresh, {})
+                given = LoadInput(typed, self._rules, draft)
+                written[step].set_result(step.write(given))
+            except BaseException as error:
+                written[step].set_exception(error)
+                raise
+            self._note_finished(step, step.account_for(given, written[step].result()))
+
+        with short_lived(spark):
+            together(spark, *(partial(run, step) for step in waiting))
         return self
 
     def publish(self, strict: bool = False) -> DataFrame:
@@ -71,7 +88,7 @@ class Refresh:
 
         Tables that point at a replaced table are emptied unless they were loaded too. A
         ``strict`` run that has quarantined any row publishes nothing but its audit and its
-        rejected rows, and readers keep the previous tables.
+        ``violation_report``, and readers keep the previous tables with their quarantine.
         """
         committed = not (strict and any(record["rows_quarantined"] for record in self._finished))
         outcome = {"run_id": self.run_id, "committed": committed}
@@ -79,42 +96,36 @@ class Refresh:
         audit = self._warehouse.stage(
             LOAD_AUDIT, literal_rows(self._warehouse.spark, LOAD_AUDIT.schema, records)
         )
-        draft = self._draft({})
         steps = {STEPS[record["step"] - 1]: record for record in self._finished}
         read = {s.feed: steps[s]["read_up_to"] for s in steps if isinstance(s, StoreStep)}
         with self._warehouse.transaction() as change:
             if committed:
                 for step in steps:
                     change.truncate(step.table)
-                change.tables.update(draft.tables)
+                change.tables.update(self._tables())
+                change.notes.pop(REFUSED_RUN, None)
                 change.notes[LOADED_UP_TO] = {feed.name: stamp for feed, stamp in read.items()}
             else:
-                for rejected in (REJECTED_ROWS[feed] for feed in read):
-                    change.tables[rejected.name] = draft.folders(rejected)
+                file_names = {LANDED_FILES.name: change.folders(LANDED_FILES)}
+                change.notes[REFUSED_RUN] = self._tables() | file_names
             change.attach(LOAD_AUDIT, audit)
             change.notes.pop(_UNFINISHED, None)
         return self._warehouse.scan(LOAD_AUDIT, audit.folders)
 
-    def _settle(self, given: LoadInput, unsettled: dict[Step, StoreStep, Written]) -> None:
-        """Account for written steps, and note them durably as finished."""
-        accounts = together(
-            self._warehouse.spark,
-            *(partial(step.account_for, given, written) for step, written in unsettled.items()),
-        )
-        for step, account in zip(unsettled, accounts):
-            identity = {"step": step.number, "table_name": step.table.name}
+    def _note_finished(self, step: Step, account: Account) -> None:
+        identity = {"step": step.number, "table_name": step.table.name}
+        with self._noting, self._warehouse.transaction() as change:
             self._finished.append(identity | {"loaded_in_attempt": self.attempt} | asdict(account))
-        progress = {"run_id": self.run_id, "attempt": self.attempt, "steps": self._finished}
-        with self._warehouse.transaction() as change:
+            progress = {"run_id": self.run_id, "attempt": self.attempt, "steps": self._finished}
             change.notes[_UNFINISHED] = progress
 
-    def _draft(self, unsettled: dict[Step, StoreStep, Written]) -> Snapshot:
-        """The tables of this run so far. What a stopped step left behind is listed nowhere."""
-        tables = {step.table.name: written.loaded.folders for step, written in unsettled.items()}
+    def _tables(self) -> dict[str, list[str]]:
+        """The folders of the finished steps. What a stopped step left behind is listed nowhere."""
+        tables: dict[str, list[str]] = {}
         for record in self._finished:
             for name, folders in record["folders"].items():
                 tables[name] = tables.get(name, []) + folders
-        return Snapshot(self._warehouse, 0, tables, {})
+        return tables
 
 
 def refresh(

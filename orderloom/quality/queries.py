@@ -3,126 +3,97 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderloom.feeds import FEEDS, HEADERS, LINES, PRODUCTS
-from orderloom.operators import profiling
+from orderloom.feeds import HEADERS, LINES
 from orderloom.plans.sales import read_headers, read_sales, read_stored_products
-from orderloom.quality import assumptions, losses, raw_checks
-from orderloom.sources.extracts import read_extract, read_raw, read_raw_columns
-
-ID_COLUMNS = {
-    PRODUCTS: ["productid"],
-    HEADERS: ["salesorderid"],
-    LINES: ["salesorderid", "salesorderdetailid", "productid"],
-}
-WATCHED_FOR_REPEATS = {
-    PRODUCTS: ["productid"],
-    HEADERS: ["salesorderid", "salespersonid"],
-    LINES: ["salesorderdetailid"],
-}
-SMALL_DOMAINS = {
-    PRODUCTS: ["productcategoryname", "makeflag"],
-    HEADERS: ["orderdate", "onlineorderflag"],
-    LINES: ["unitpricediscount"],
-}
-NUMBERS_AND_DATES = {
-    feed: [field.raw for field in feed.fields if field.type not in ("string", "boolean")]
-    for feed in FEEDS
-}
+from orderloom.quality import assumptions, losses
+from orderloom.quality.raw_profiles import PROFILES
+from orderloom.sources.extracts import read_extract, read_raw
 
 
 def raw_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each raw table, to reconcile with the source."""
-    return profiling.table_counts(read_raw_columns(spark, data_dir))
+    return PROFILES["raw_table_counts"](read_extract(spark, data_dir))
 
 
 def preview_raw_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten product rows, exactly as landed."""
-    return profiling.preview(read_raw(spark, data_dir, PRODUCTS).drop("loaded_at"), "source_row")
+    return PROFILES["preview_raw_products"](read_extract(spark, data_dir))
 
 
 def key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the id columns could serve as a primary key."""
-    return profiling.candidate_keys(read_raw_columns(spark, data_dir, ID_COLUMNS))
+    return PROFILES["key_profile"](read_extract(spark, data_dir))
 
 
 def column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest value of every raw column."""
-    return profiling.longest_values(read_raw_columns(spark, data_dir))
+    return PROFILES["column_widths"](read_extract(spark, data_dir))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw ids that occur more than once, most frequent first."""
-    return profiling.repeated_values(read_raw_columns(spark, data_dir, WATCHED_FOR_REPEATS))
+    return PROFILES["duplicate_keys"](read_extract(spark, data_dir))
 
 
 def duplicate_product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of repeated product ids side by side, with the preferred one marked."""
-    return raw_checks.repeated_products(read_raw(spark, data_dir, PRODUCTS))
+    return PROFILES["duplicate_product_rows"](read_extract(spark, data_dir))
 
 
 def value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct categories, flags, order dates and discounts, with their frequencies."""
-    counts = profiling.value_counts(read_raw_columns(spark, data_dir, SMALL_DOMAINS))
-    return counts.orderBy(*profiling.COLUMN, F.asc_nulls_last("raw_value"))
+    return PROFILES["value_domains"](read_extract(spark, data_dir))
 
 
 def value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ways in which ids, numbers and dates are written."""
-    return profiling.shapes(read_raw_columns(spark, data_dir, NUMBERS_AND_DATES))
+    return PROFILES["value_shapes"](read_extract(spark, data_dir))
 
 
 def suggest_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """A type and nullability for every raw column, from all of its values."""
-    return profiling.suggested_types(read_raw_columns(spark, data_dir))
+    return PROFILES["suggest_column_types"](read_extract(spark, data_dir))
 
 
 def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw values that do not convert to their declared type."""
-    return raw_checks.unconvertible_values(read_extract(spark, data_dir))
+    return PROFILES["cast_failures"](read_extract(spark, data_dir))
 
 
 def null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls in required raw columns."""
-    return raw_checks.missing_values(read_extract(spark, data_dir))
+    return PROFILES["null_violations"](read_extract(spark, data_dir))
 
 
 def length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw text that is too long for its column."""
-    with_text = {feed: read_raw(spark, data_dir, feed) for feed in (PRODUCTS, HEADERS)}
-    return raw_checks.overlong_values(with_text)
+    return PROFILES["length_violations"](read_extract(spark, data_dir))
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business keys that are unreadable, or not unique once typed."""
-    return raw_checks.colliding_keys(read_extract(spark, data_dir))
+    return PROFILES["primary_key_violations"](read_extract(spark, data_dir))
 
 
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines whose order or product is missing from the store layer."""
-    return raw_checks.dangling_lines(
-        read_raw(spark, data_dir, LINES),
-        read_headers(spark, data_dir),
-        read_stored_products(spark, data_dir),
-    )
+    return PROFILES["foreign_key_violations"](read_extract(spark, data_dir))
 
 
 def header_join_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether joining raw lines to raw headers would multiply or orphan lines."""
-    raw_lines = read_raw(spark, data_dir, LINES)
-    return raw_checks.header_join(raw_lines, read_raw(spark, data_dir, HEADERS))
+    return PROFILES["header_join_check"](read_extract(spark, data_dir))
 
 
 def product_join_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether raw lines join to the typed products, and how many do not."""
-    raw_lines = read_raw(spark, data_dir, LINES)
-    return raw_checks.product_join(raw_lines, read_stored_products(spark, data_dir))
+    return PROFILES["product_join_check"](read_extract(spark, data_dir))
 
 
 def price_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of negative prices, negative discounts and discounts above the price."""
-    return raw_checks.broken_price_rules(read_raw(spark, data_dir, LINES))
+    return PROFILES["price_rule_violations"](read_extract(spark, data_dir))
 
 
 def category_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

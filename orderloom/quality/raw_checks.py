@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.feeds import HEADERS, PRODUCTS, Feed, Field
+from orderloom.feeds import HEADERS, PRODUCTS, Field
 from orderloom.functions.conversions import convert, repair_day, to_date, to_decimal
 from orderloom.functions.money import PRICE_RULES
 from orderloom.operators import constraints, profiling
@@ -18,26 +18,21 @@ from orderloom.sources.extracts import ByFeed
 def unconvertible_values(extract: ByFeed) -> DataFrame:
     """The values that do not convert to their column's type, and whether date repair saves them."""
 
-    def failures(feed: Feed, field: Field) -> DataFrame:
+    def failure(field: Field) -> Column:
         landed = F.col(field.raw)
         text = landed if field.repair_day else cleaned(field)
-        repairable = to_date(repair_day(landed)).isNotNull() if field.repair_day else F.lit(False)
-        return (
-            extract[feed]
-            .where(text.isNotNull() & convert(text, field.type).isNull())
-            .select(
-                F.lit(feed.raw_table).alias("table_name"),
-                F.lit(field.raw).alias("column_name"),
-                landed.alias("raw_value"),
-                repairable.alias("is_repairable"),
-            )
-        )
+        return F.when(text.isNotNull() & convert(text, field.type).isNull(), landed).alias(field.raw)
 
-    found = [failures(feed, f) for feed in extract for f in feed.fields if f.type != "string"]
+    failures = {
+        feed.raw_table: raw.select([failure(f) for f in feed.fields if f.type != "string"])
+        for feed, raw in extract.items()
+    }
+    repaired = [field.raw for feed in extract for field in feed.fields if field.repair_day]
+    is_repairable = to_date(repair_day(F.col("raw_value"))).isNotNull()
     return (
-        union_all(found)
-        .groupBy(*profiling.COLUMN, "raw_value")
-        .agg(F.count("*").alias("row_count"), F.max("is_repairable").alias("is_repairable"))
+        profiling.value_counts(failures)
+        .where("raw_value IS NOT NULL")
+        .withColumn("is_repairable", F.col("column_name").isin(repaired) & is_repairable)
     )
 
 

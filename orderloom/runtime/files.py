@@ -4,11 +4,21 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Callable
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class FoundFile(NamedTuple):
+    """A file: its path ``below`` the folder searched, in full, and as Spark's readers report it."""
+
+    below: str
+    path: str
+    uri: str
+    length: int
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as a Hadoop object."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -24,6 +34,28 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def files_under(spark: SparkSession, folder: str) -> list[FoundFile]:
+    """All files at any depth in path order, with the empty and hidden ones that Spark omits."""
+    system, root = locate(spark, folder)
+    prefix, found, folders = system.makeQualified(root).toString().rstrip("/"), [], [root]
+    while folders:
+        for status in system.listStatus(folders.pop()):
+            path = status.getPath()
+            if status.isDirectory():
+                folders.append(path)
+            else:
+                name, uri = path.toString(), path.toUri().toString().replace(":///", ":/", 1)
+                below = name[len(prefix) + 1 :] or path.getName()
+                found.append(FoundFile(below, name, uri, status.getLen()))
+    return sorted(found)
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under ``folder``."""
+    system, path = locate(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
 def last_number(spark: SparkSession, folder: str, name_of: Callable[[int], str]) -> int:
     """The highest of the files in ``folder`` that are numbered from 1 without a gap, or 0.
 

@@ -1,71 +1,80 @@
-"""Read deliveries from a folder of real CSV files: small ones whole, large ones in splits."""
+"""Read deliveries from a folder of real CSV files. Files of every size are read in splits."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
+from fnmatch import fnmatchcase
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.feeds import DELIVERY, FEEDS
+from orderloom.feeds import FEEDS, Feed
 from orderloom.operators.joins import union_all
-from orderloom.operators.ranking import with_position
-from orderloom.operators.rules import first_match
-from orderloom.runtime.scratch import materialize
+from orderloom.runtime.files import FoundFile, files_under
 from orderloom.sources.csv_splits import check_split_files
-from orderloom.sources.deliveries import Deliveries, check_whole_files
+from orderloom.sources.deliveries import Deliveries
+from orderloom.sources.literals import literal_rows
 
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# Shell patterns for paths below the folder, each with the feed of the files that it matches.
+FeedPatterns = Mapping[str, Feed]
+
+_COMPRESSED = r"\.(?:gz|bz2)"
+_LISTING = "file_id bigint, feed string, file_name string, length bigint, is_hidden boolean"
+_LINES = "file_name string, feed string, split bigint, place bigint, line string"
 
 
 def read_csv_folder(
-    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, folder: str, patterns: FeedPatterns | None = None
 ) -> Deliveries:
-    """The ``*.csv`` files under ``folder``, numbered from 1 in the order of their paths.
+    """Every file under ``folder`` with a verdict, numbered from 1 in the order of the paths.
 
-    A file belongs to the feed whose name its own name starts with, in any case and with ``-``
-    for ``_`` if need be. Spark does not list files of zero bytes.
+    An empty file lands without records, and a compressed one like any other. One that belongs to
+    no feed is an 'unknown_feed'. One that has a feed, but a part of its path starting with ``_`` or
+    ``.``, is 'hidden': by convention it is still being written.
     """
-    binary = _reader(spark, "*.csv").format("binaryFile").load(folder)
-    path = F.col("_metadata.file_path").alias("file_name")
-    named = _feed_named_by(F.col("_metadata.file_name")).alias("feed")
-    found = binary.select(path, named, "length")
-    listing = materialize(with_position(found, [], ["file_name"], "file_id"))
-
-    # Packed once into scratch space, so that no small file has to be opened a second time.
-    small = binary.where(F.col("length") <= whole_file_bytes)
-    contents = small.select(path, F.col("content").cast("string"))
-    whole = check_whole_files(materialize(contents.join(listing, "file_name").select(*DELIVERY)))
-
-    large = listing.where(F.col("length") > whole_file_bytes)
-    if large.isEmpty():
-        return whole
-    lines = union_all(_lines_of(spark, folder, feed, whole_file_bytes) for feed in FEEDS)
-    in_splits = check_split_files(large, lines)
-    return Deliveries(
-        whole.files.unionByName(in_splits.files), whole.records.unionByName(in_splits.records)
-    )
-
-
-def _lines_of(spark: SparkSession, folder: str, feed: Feed, above_bytes: int) -> DataFrame:
-    text = _reader(spark, f"{feed.name}*.csv").text(folder, lineSep="\n")
-    return text.where(F.col("_metadata.file_size") > above_bytes).selectExpr(
-        "_metadata.file_path AS file_name",
-        f"'{feed.name}' AS feed",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS place",
-        "value AS line",
+    listing, paths = [], {feed: [] for feed in FEEDS}
+    for file_id, file in enumerate(files_under(spark, folder), 1):
+        feed, is_hidden = feed_of(file, patterns), _is_hidden(file)
+        listing.append(
+            {
+                "file_id": file_id,
+                "feed": feed and feed.name,
+                "file_name": file.uri,
+                "length": None if re.search(f"{_COMPRESSED}$", file.path) else file.length,
+                "is_hidden": is_hidden,
+            }
+        )
+        if feed and not is_hidden:
+            paths[feed].append(file.path)
+    lines = union_all(_lines_of(spark, paths[feed], feed) for feed in FEEDS)
+    return check_split_files(literal_rows(spark, _LISTING, listing), lines)
+
+
+def feed_of(file: FoundFile, patterns: FeedPatterns | None = None) -> Feed | None:
+    """The feed of the first matching pattern, or else the one that the file is named after.
+
+    Such a name is the feed's, in any case and with ``-`` for ``_`` if need be, then anything but
+    letters, then ``.csv``: ``Products 2024-01.csv`` is a delivery, ``products_old.csv`` is not.
+    """
+    named = (f for pattern, f in (patterns or {}).items() if fnmatchcase(file.below, pattern))
+    name = file.below.rpartition("/")[2].lower().replace("-", "_")
+    usual = (f for f in FEEDS if re.fullmatch(rf"{f.name}[^a-z]*\.csv(?:{_COMPRESSED})?", name))
+    return next(named, None) or next(usual, None)
+
+
+def _is_hidden(file: FoundFile) -> bool:
+    return bool(re.search(r"(?:^|/)[_.]|\._COPYING_$", file.below))
+
+
+def _lines_of(spark: SparkSession, paths: list[str], feed: Feed) -> DataFrame:
+    if not paths:
+        return literal_rows(spark, _LINES)
+    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    return spark.read.text(literal_paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.lit(feed.name).alias("feed"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
     )
-
-
-def _feed_named_by(file_name: Column) -> Column:
-    return first_match((file_name.rlike("^" + _any_spelling(f.name)), f.name) for f in FEEDS)
-
-
-def _reader(spark: SparkSession, names: str) -> DataFrameReader:
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=_any_spelling(names))
-
-
-def _any_spelling(name: str) -> str:
-    """Character classes for ``name`` in either case and with ``-`` for ``_``, as glob or regex."""
-    return re.sub("[a-z]", lambda m: f"[{m[0]}{m[0].upper()}]", name).replace("_", "[_-]")

@@ -27,10 +27,11 @@ _TEXT = "IF(ends_in_cr AND NOT unfinished, left(line, length(line) - 1), line)"
 
 
 def check_split_files(listing: DataFrame, lines: DataFrame) -> Deliveries:
-    """The deliveries in ``listing`` (file_id, feed, file_name, length), from their ``lines``.
+    """The files of ``listing`` (file_id, feed, file_name, length, is_hidden) from their ``lines``.
 
     A line has file_name, feed, the offset of its ``split``, a ``place`` that rises by one from
-    line to line within the split, and the ``line`` itself without its LF.
+    line to line within the split, and the ``line`` itself without its LF. A refused file stays where it
+    is, so its content is not copied.
     """
     lines = materialize(_described(lines))
     splits = _for_joining(_summarize_splits(lines))
@@ -127,6 +128,7 @@ def _verdicts(listing: DataFrame, splits: DataFrame, irregular: DataFrame) -> Da
     # each, exceed the rest of the file by one byte, then the last of them had none.
     status = """
         CASE WHEN feed IS NULL THEN 'unknown_feed'
+             WHEN is_hidden THEN 'hidden'
              WHEN NOT is_sound OR ends_in_quotes THEN 'malformed'
              WHEN ends_in_cr AND bytes - 1 IN (length, length - 3) THEN 'malformed'
              ELSE 'landed' END AS status"""

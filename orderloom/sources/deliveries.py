@@ -16,8 +16,8 @@ from orderloom.operators.rules import first_match
 class Deliveries:
     """A set of delivered files. A file lands whole or not at all.
 
-    ``files`` has file_id, feed, file_name, content and a status of 'landed', 'malformed' or
-    'unknown_feed'. ``records`` has file_id, feed, record_no and the unsplit record.
+    ``files`` has file_id, feed, file_name, content and a status of 'landed', 'malformed', 'hidden'
+    or 'unknown_feed'. ``records`` has file_id, feed, record_no and the unsplit record.
     """
 
     files: DataFrame

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.feeds import ARRIVAL_STAMP, CHANGE_STAMP, DELIVERY, FEEDS, Feed, ddl
@@ -30,15 +31,12 @@ def read_extract(spark: SparkSession, data_dir: str) -> ByFeed:
     return {feed: read_raw(spark, data_dir, feed) for feed in FEEDS}
 
 
-def read_raw_columns(
-    spark: SparkSession, data_dir: str, columns: dict[Feed, list[str]] | None = None
+def raw_columns(
+    extract: ByFeed, columns: dict[Feed, list[str]] | None = None
 ) -> dict[str, DataFrame]:
     """The raw tables by name, narrowed to ``columns`` or else to all their business columns."""
     chosen = columns or {feed: feed.raw_columns for feed in FEEDS}
-    return {
-        feed.raw_table: read_raw(spark, data_dir, feed).select(names)
-        for feed, names in chosen.items()
-    }
+    return {feed.raw_table: extract[feed].select(names) for feed, names in chosen.items()}
 
 
 def read_changes(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -65,13 +63,12 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType | str) ->
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
-def last_arrival(raw: DataFrame) -> dict | None:
-    """The ``loaded_at``, as text, and the ``source_row`` of the row that landed last, if known."""
+def last_arrival(raw: DataFrame) -> Column:
+    """An aggregate: ``loaded_at``, as text, and ``source_row`` of the last row, or null."""
     if "loaded_at" not in raw.columns:
-        return None
-    last = raw.orderBy("loaded_at", "source_row", ascending=False).limit(1)
-    stamp = last.selectExpr("CAST(loaded_at AS string) AS loaded_at", "source_row").first()
-    return stamp.asDict() if stamp else None
+        return F.max(F.lit(None))
+    last = F.max(F.struct("loaded_at", "source_row"))
+    return last.withField("loaded_at", last["loaded_at"].cast("string"))
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:

@@ -3,12 +3,15 @@
 Every write goes to a new folder, and a numbered commit file lists the folders that make up each
 table. Readers follow the newest commit, so they never see a job that is under way or has
 failed. Nothing is overwritten or removed. One job may write to a warehouse at a time.
+
+A deleted row is only listed among its table's removals, which readers anti-join, so a change costs
+what it changes. Small folders and removals are folded in as they accumulate.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
@@ -19,13 +22,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_start
+from orderloom.operators.pruning import near
 from orderloom.runtime import files
 from orderloom.runtime.scratch import new_folder
 from orderloom.sources.literals import literal_rows
-from orderloom.tables import COMPANIONS, QUERYABLE_TABLES, Table, with_dependents
+from orderloom.tables import COMPANIONS, Table, with_dependents
 
-# The folder of a data file, relative to the root: layer/table/write id[/partition=value...].
-_FOLDER_OF_FILE = r"(\w+/\w+/[0-9a-f]{32}(?:/\w+=[^/]+)*)/[^/]+$"
+MAX_FOLDERS = 12
+# A page is the least that a filter on the key can skip.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 2000}
 
 
 @dataclass(frozen=True)
@@ -44,7 +49,7 @@ class Warehouse:
     """The tables under ``root``.
 
     With ``by_month``, the fact is written in one folder per order month. That costs a shuffle
-    when writing, and confines a later correction to the months that it touches.
+    when writing, and lets a report on some months skip the files of the others.
     """
 
     spark: SparkSession
@@ -85,7 +90,7 @@ class Warehouse:
     def stage(self, table: Table, rows: DataFrame) -> Staged:
         """Write ``rows`` in the layout of ``table``, out of the readers' sight."""
         folder, counts = self._write(table, table.project(rows), [], {})
-        return self._staged(table, folder, counts["all"])
+        return _staged(folder, counts["all"])
 
     def stage_split(self, table: Table, rows: DataFrame, aside: Column) -> tuple[Staged, Staged]:
         """Write ``rows`` in one pass as two sets: those kept and those that meet ``aside``.
@@ -95,8 +100,8 @@ class Warehouse:
         flagged = rows.withColumn("aside", aside)
         folder, counts = self._write(table, flagged, ["aside"], {"aside": F.count_if("aside")})
         return (
-            self._staged(table, f"{folder}/aside=false", counts["all"] - counts["aside"]),
-            self._staged(table, f"{folder}/aside=true", counts["aside"]),
+            _staged(f"{folder}/aside=false", counts["all"] - counts["aside"]),
+            _staged(f"{folder}/aside=true", counts["aside"]),
         )
 
     def scan(self, table: Table, folders: list[str]) -> DataFrame:
@@ -110,31 +115,23 @@ class Warehouse:
     def commit_folder(self) -> str:
         return f"{self.root}/commits"
 
-    def _is_monthly(self, table: Table) -> bool:
-        return self.by_month and table.month_of is not None
-
     def _write(
         self, table: Table, rows: DataFrame, split: list[str], counts: dict[str, Column]
     ) -> tuple[str, dict[str, int]]:
-        if self._is_monthly(table):
+        if self.by_month and table.month_of:
             # Rebalancing gives a small month one file and divides a hot one among many tasks.
             rows = rows.withColumn("month", month_start(table.month_of)).hint("rebalance", "month")
             split = [*split, "month"]
         folder = f"{table.layer}/{table.name}/{uuid4().hex}"
         observation = Observation()
         measures = [count.alias(name) for name, count in {"all": F.count("*"), **counts}.items()]
-        writer = rows.observe(observation, *measures).write
+        rows = rows.observe(observation, *measures)
+        if table.key:
+            rows = rows.sortWithinPartitions(*split, table.key)
+        writer = rows.write.options(**_SMALL_PAGES)
         writer.parquet(f"{self.root}/{folder}", partitionBy=split or None)
         return folder, observation.get
 
-    def _staged(self, table: Table, folder: str, row_count: int) -> Staged:
-        if row_count == 0:
-            return NOTHING
-        if not self._is_monthly(table):
-            return Staged([folder], row_count)
-        months = files.names_in(self.spark, f"{self.root}/{folder}")
-        return Staged([f"{folder}/{month}" for month in months], row_count)
-
 
 @dataclass
 class Snapshot:
@@ -150,12 +147,21 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows; one that was never loaded is empty but has its columns."""
-        return self.warehouse.scan(table, self.folders(table))
+        return self._current(table, self.folders(table))
+
+    def read_near(self, table: Table, keys: DataFrame, key: str | None = None) -> DataFrame:
+        """A part of the table that has all its rows with a ``key`` among ``keys``."""
+        rows = self.read(table)
+        return rows.where(near(keys, key or table.key)) if self.folders(table) else rows
 
-    def create_views(self, tables: Iterable[Table] = QUERYABLE_TABLES) -> None:
-        """Let ``spark.sql`` read this state, through a temporary view named like each table."""
-        for table in tables:
-            self.read(table).createOrReplaceTempView(table.name)
+    def _current(self, table: Table, folders: list[str]) -> DataFrame:
+        if folders and self.folders(table.removals):
+            return table.project(self._with_files(table, folders))
+        return self.warehouse.scan(table, folders)
+
+    def _with_files(self, table: Table, folders: list[str]) -> DataFrame:
+        rows = self.warehouse.scan(table, folders).withColumn("file", F.col("_metadata.file_name"))
+        return rows.join(self.read(table.removals), [table.key, "file"], "left_anti")
 
 
 class Transaction(Snapshot):
@@ -172,13 +178,16 @@ class Transaction(Snapshot):
     def truncate(self, table: Table) -> None:
         """Empty ``table`` and the tables that point at it, so that no orphans are left."""
         for emptied in with_dependents(table):
+            for part in (emptied, *COMPANIONS.get(emptied, ())):
+                self.tables.pop(part.name, None)
+                self.tables.pop(part.removals.name, None)
             self.tables[emptied.name] = []
-            for companion in COMPANIONS.get(emptied, ()):
-                self.tables.pop(companion.name, None)
 
     def attach(self, table: Table, staged: Staged) -> None:
         """Add rows that are already written to ``table``, creating it if it is missing."""
         self.tables[table.name] = self.folders(table) + staged.folders
+        if len(self.folders(table)) > MAX_FOLDERS:
+            self._gather_small_folders(table)
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add ``rows`` to ``table`` and return their number."""
@@ -190,30 +199,21 @@ class Transaction(Snapshot):
         """Make ``rows`` the whole content of ``table`` and return their number."""
         staged = self.warehouse.stage(table, rows)
         self.tables[table.name] = staged.folders
+        self.tables.pop(table.removals.name, None)
         return staged.row_count
 
     def delete(self, table: Table, keys: DataFrame) -> DataFrame:
-        """Take out the rows whose primary key is among the distinct ``keys``, and return them.
-
-        Only the key column is scanned in full, and only folders with a match are rewritten.
-        """
-        folders = self.folders(table)
-        if not folders:
+        """Take out the rows whose primary key is among ``keys``, and return them."""
+        if not self.folders(table):
             return self.read(table)
-        keys = keys.select(table.key)
-        folder = F.regexp_extract("file", _FOLDER_OF_FILE, 1)
-        matches = (
-            self.read(table)
-            .select(table.key, F.col("_metadata.file_path").alias("file"))
-            .join(keys, table.key, "left_semi")
-        )
-        touched = {row[0] for row in matches.select(folder).distinct().collect()}
-        candidates = self.warehouse.scan(table, sorted(touched))
-        if touched:
-            remainder = self.warehouse.stage(table, candidates.join(keys, table.key, "left_anti"))
-            untouched = [name for name in folders if name not in touched]
-            self.tables[table.name] = untouched + remainder.folders
-        return table.project(candidates.join(keys, table.key, "left_semi"))
+        nearby = self._with_files(table, self.folders(table)).where(near(keys, table.key))
+        found = nearby.join(keys.select(table.key), table.key, "left_semi")
+        removed = self.warehouse.stage(table.removals, found)
+        if removed.folders:
+            self.attach(table.removals, removed)
+            if len(self.folders(table.removals)) == MAX_FOLDERS and self._is_worn_out(table):
+                self.compact(table)
+        return self.warehouse.scan(table, removed.folders)
 
     def upsert(self, table: Table, staged: Staged) -> DataFrame:
         """Add staged rows in place of the stored ones with the same keys, and return those."""
@@ -224,8 +224,33 @@ class Transaction(Snapshot):
         return replaced
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table that many small appends have scattered over folders."""
-        self.replace(table, self.read(table))
+        """Rewrite a table as one folder in key order, without its removed rows."""
+        self.replace(table, _clustered(table, self.read(table)))
+
+    def _gather_small_folders(self, table: Table) -> None:
+        """Merge the smallest folders, but none that outweighs those before it twice over."""
+        sizes = self._sizes(table)
+        rest = sorted(sizes, key=sizes.get, reverse=True)
+        small = [rest.pop(), rest.pop()]
+        while rest and sizes[rest[-1]] <= 2 * sum(map(sizes.get, small)):
+            small.append(rest.pop())
+        merged = self.warehouse.stage(table, _clustered(table, self._current(table, small)))
+        self.tables[table.name] = rest + merged.folders
+
+    def _is_worn_out(self, table: Table) -> bool:
+        return 10 * sum(self._sizes(table.removals).values()) > sum(self._sizes(table).values())
+
+    def _sizes(self, table: Table) -> dict[str, int]:
+        spark, root = self.warehouse.spark, self.warehouse.root
+        return {folder: files.size_of(spark, f"{root}/{folder}") for folder in self.folders(table)}
+
+
+def _staged(folder: str, row_count: int) -> Staged:
+    return Staged([folder], row_count) if row_count else NOTHING
+
+
+def _clustered(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.repartitionByRange(table.key) if table.key else rows.hint("rebalance")
 
 
 def _commit_name(version: int) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.rules import first_match
-from orderloom.runtime.files import reveal
+from orderloom.runtime.files import names_in, reveal
 from orderloom.runtime.scratch import new_folder
 from orderloom.runtime.threads import together
 from orderloom.sources.extracts import watch_folder
@@ -42,15 +42,12 @@ def replay(
     """
     spark = tables[0].sparkSession
     inboxes = {new_folder(spark, "inbox"): rows for rows in tables}
-    writes = (
-        partial(rows.where(portion == number).write.parquet, f"{inbox}/_{number}")
-        for inbox, rows in inboxes.items()
-        for number in range(portions)
-    )
-    together(spark, *writes)
+    writers = (rows.withColumn("portion", portion).write.partitionBy("portion") for rows in tables)
+    together(spark, *(partial(w.parquet, f"{i}/_waiting") for w, i in zip(writers, inboxes)))
     for number in range(portions):
         for inbox in inboxes:
-            reveal(spark, inbox, f"_{number}", f"portion-{number}")
+            if f"portion={number}" in names_in(spark, f"{inbox}/_waiting"):
+                reveal(spark, inbox, f"_waiting/portion={number}", f"portion-{number}")
         query = start(*(watch_folder(spark, inbox, rows.schema) for inbox, rows in inboxes.items()))
         try:
             query.awaitTermination()

@@ -37,6 +37,11 @@ class Table:
     def schema(self) -> str:
         return ddl(self.types)
 
+    @property
+    def removals(self) -> Table:
+        """The rows that were taken out of this table, each with the ``file`` that still has it."""
+        return Table(self.layer, f"{self.name}_removed", self.types | {"file": "string"}, self.key)
+
     def project(self, rows: DataFrame) -> DataFrame:
         """``rows`` narrowed to this table's columns, in its order."""
         return rows.selectExpr(*self.types)
@@ -45,13 +50,9 @@ class Table:
 # The raw row that a stored row came from; null once a change feed has replaced the row.
 _LINEAGE = {"source_row": "bigint"}
 _VERDICT = {"reason": "string", "column_name": "string", "raw_value": "string"}
+PLACE_IN_FILE = {"file_id": "bigint", "record_no": "bigint"}
 
-LANDED = {
-    feed: Table(
-        "raw", feed.raw_table, {"file_id": "bigint", "record_no": "bigint", **feed.raw_types}
-    )
-    for feed in FEEDS
-}
+LANDED = {feed: Table("raw", feed.raw_table, PLACE_IN_FILE | feed.raw_types) for feed in FEEDS}
 LANDED_FILES = Table(
     "raw",
     "landed_files",
@@ -115,7 +116,12 @@ SALES_TABLES = (STORE_PRODUCTS, STORE_HEADERS, STORE_LINES, PUBLISH_PRODUCT, PUB
 
 REJECTED_FILES = Table("quarantine", "rejected_files", DELIVERY | {"status": "string"})
 REJECTED_ROWS = {
-    feed: Table("quarantine", f"rejected_{feed.name}", _LINEAGE | feed.raw_types | _VERDICT)
+    feed: Table(
+        "quarantine",
+        f"rejected_{feed.name}",
+        _LINEAGE | PLACE_IN_FILE | feed.raw_types | _VERDICT,
+        key="source_row",
+    )
     for feed in FEEDS
 }
 REJECTED_CHANGES = {
@@ -128,6 +134,8 @@ REJECTED_CHANGES = {
 HELD_LINES = Table(
     "quarantine", "held_lines", STORE_LINES.types | {"reason": "string"}, key=LINES.key
 )
+# How the lines that a refresh held were delivered, whether or not they are still held.
+HELD_LINE_TEXT = Table("quarantine", "held_line_text", REJECTED_ROWS[LINES].types)
 
 # The latest change applied to each key, deletes included, so that older ones stay without effect.
 APPLIED_CHANGES = {
@@ -170,6 +178,8 @@ COMPANIONS = {
 
 # The warehouse note in which the loads record how far they have read the raw tables.
 LOADED_UP_TO = "loaded_up_to"
+# The note with the tables of a strict refresh that published nothing.
+REFUSED_RUN = "refused_run"
 
 
 def with_dependents(table: Table) -> list[Table]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -76,6 +77,32 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def event_log(spark: SparkSession, folder: Path, *ignored: str) -> Iterator[None]:
+    """Write Spark's event log for the length of a block, without the ``ignored`` kinds of event."""
+    jvm, context = spark._jvm, spark._jsc.sc()
+    options = context.getConf().set("spark.eventLog.excludedPatterns", ",".join(ignored))
+    options.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    folder.mkdir()
+    place, no_attempt = jvm.java.net.URI(folder.as_uri()), jvm.scala.Option.empty()
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", no_attempt, place, options)
+    log.start()
+    context.listenerBus().waitUntilEmpty(60_000)
+    context.listenerBus().addToEventLogQueue(log)
+    try:
+        yield
+    finally:
+        context.listenerBus().waitUntilEmpty(60_000)
+        context.removeSparkListener(log)
+        log.stop()
+
+
+def events(folder: Path, kind: str) -> Iterator[dict]:
+    """The events of one kind in a finished ``event_log``."""
+    with (folder / "events").open() as lines:
+        yield from (json.loads(line) for line in lines if f'SparkListener{kind}"' in line[:120])
+
+
 def _in_order(rows) -> list[tuple]:
     def sort_key(row):
         exact = (f"{value:.6e}" if isinstance(value, float) else value for value in row)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 
 import pytest
 
 from orderloom.feeds import DELIVERY, LINES, PRODUCTS, ddl
+from orderloom.plans.job import read_deliveries
 from orderloom.plans.landing import delivery_report, extract, landed_extract
+from orderloom.plans.quarantine import located_report
+from orderloom.plans.refresh import refresh
 from orderloom.sources.csv_folder import read_csv_folder
 from orderloom.sources.deliveries import check_whole_files
 from orderloom.tables import LANDED, REJECTED_FILES
-from tests.builders import csv_text, line, product
+from tests.builders import csv_text, line, product, write_extracts
 from tests.support import assert_same_rows, rows_of, settings
 
 MARK = "\N{BYTE ORDER MARK}"
@@ -88,25 +92,56 @@ def test_packed_files(spark):
     assert_read_like_by_hand(packed(spark, files), contents)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 120])
-def test_loose_files_read_whole_or_in_splits(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("split_bytes", ["96", "128m"])
+def test_loose_files_in_splits_of_any_size(spark, tmp_path, split_bytes):
     contents = [*LISTED, *random_files(40)]
     for number, content in enumerate(contents):
         (tmp_path / f"Sales-Order-Detail {number:03}.csv").write_bytes(content.encode())
-    read_in_splits = {"spark.sql.files.maxPartitionBytes": "96"}
-    with settings(spark, read_in_splits):
-        deliveries = read_csv_folder(spark, str(tmp_path), whole_file_bytes)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        deliveries = read_csv_folder(spark, str(tmp_path))
     assert_read_like_by_hand(deliveries, contents)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
-def test_other_encodings_and_unknown_names_are_set_aside(spark, tmp_path, whole_file_bytes):
-    (tmp_path / "memo.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "notes.txt").write_text("not a delivery")
-    (tmp_path / "sales_order_detail.csv").write_bytes("h\n1,2,3,4,5,é\n".encode("latin-1"))
-    deliveries = read_csv_folder(spark, str(tmp_path), whole_file_bytes)
-    assert rows_of(deliveries.files, "file_id", "status") == [(1, "unknown_feed"), (2, "malformed")]
-    assert deliveries.records.isEmpty()
+def test_every_file_in_a_folder_gets_a_verdict(spark, warehouse, tmp_path):
+    sound = f"h\n{RECORD}\n".encode()
+    files = {
+        "_upload/sales_order_detail.csv": (sound, "hidden", 0),
+        "dealer [1] 50%/lines é.txt": (sound, "landed", 1),
+        "memo.csv": (b"a,b\n1,2\n", "unknown_feed", 0),
+        "notes.txt": (b"not a delivery", "unknown_feed", 0),
+        "sales_order_detail.csv": ("h\n1,2,3,4,5,é\n".encode("latin-1"), "malformed", 0),
+        "sales_order_detail_2.csv": (b"", "landed", 0),
+        "sales_order_detail_3.csv.gz": (gzip.compress(sound), "landed", 1),
+        "sales_order_detail_old.csv": (sound, "unknown_feed", 0),
+    }
+    inbox = tmp_path / "inbox"
+    for name, (content, *_) in files.items():
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / name).write_bytes(content)
+    snapshot = extract(warehouse, read_deliveries(spark, str(inbox), {"dealer*/*.txt": LINES}))
+    report = rows_of(delivery_report(snapshot), "file_id", "status", "row_count")
+    assert report == [(n, *outcome) for n, (_, *outcome) in enumerate(files.values(), 1)]
+
+
+def test_loose_deliveries_beside_a_pack_are_not_passed_over(spark, tmp_path):
+    folder = write_extracts(tmp_path)
+    (tmp_path / "products.csv").write_text("h\n")
+    with pytest.raises(ValueError, match="products.csv"):
+        read_deliveries(spark, folder)
+
+
+def test_a_quarantined_row_names_its_file_and_record(spark, warehouse):
+    files = [
+        (7, PRODUCTS.name, "first.csv", csv_text(PRODUCTS, [product(1), product(2)])),
+        (9, PRODUCTS.name, "second.csv", csv_text(PRODUCTS, [product(3, makeflag="maybe")])),
+        (12, LINES.name, "third.csv", csv_text(LINES, [line(1, 404, 1)])),
+    ]
+    refresh(warehouse, landed_extract(extract(warehouse, packed(spark, files))))
+    report = located_report(warehouse.snapshot())
+    assert rows_of(report, "source_row", "file_name", "record_no", "reason") == [
+        (3, "second.csv", 1, "invalid_value"),
+        (4, "third.csv", 1, "missing_order"),
+    ]
 
 
 def test_long_files_and_long_fields_need_no_deep_stack(spark):
@@ -140,4 +175,4 @@ def test_source_rows_follow_the_load_order(spark, warehouse, file_ids):
     ]
     raw = landed_extract(extract(warehouse, packed(spark, files[::-1])))[LINES]
     assert [row[1] for row in rows_of(raw, "source_row", "salesorderdetailid")] == list("012345678")
-    assert raw.select("source_row").distinct().count() == 9
+    assert rows_of(raw, "source_row") == [(n,) for n in range(1, 10)]

@@ -17,6 +17,7 @@ from orderloom.operators.constraints import ConstraintError
 from orderloom.plans.quarantine import quarantine_report
 from orderloom.plans.refresh import loaded_warehouse, refresh
 from orderloom.sources.extracts import read_all_changes, read_extract
+from orderloom.sources.warehouse import Warehouse
 from orderloom.tables import (
     HELD_LINES,
     PUBLISH_ORDERS,
@@ -26,7 +27,15 @@ from orderloom.tables import (
     STORE_LINES,
 )
 from tests.builders import LANDING, delete, header, line, product, upsert, write_extracts
-from tests.support import assert_matches_definition, rows_of
+from tests.support import (
+    assert_matches_definition,
+    assert_same_rows,
+    defined_rows,
+    event_log,
+    events,
+    rows_of,
+    settings,
+)
 
 LATER = datetime(2024, 6, 1)
 LINE_ID = "sales_order_detail_id"
@@ -37,6 +46,11 @@ def assert_tables(warehouse, folder: str, definitions: dict) -> None:
         assert_matches_definition(warehouse.read(table).drop("source_row"), folder, name)
 
 
+def rows_counted(log, side: str, verb: str) -> int:
+    tasks = (event.get("Task Metrics") for event in events(log, "TaskEnd"))
+    return sum(task[f"{side} Metrics"][f"Records {verb}"] for task in tasks if task)
+
+
 @pytest.fixture
 def small_shop(tmp_path) -> str:
     return write_extracts(
@@ -93,6 +107,12 @@ def test_a_merge_releases_and_holds_lines_and_sets_bad_changes_aside(spark, smal
         (4, "missing_product"),
         (7, "missing_order"),
     ]
+    report = quarantine_report(warehouse.snapshot())
+    assert rows_of(report, "source_row", "reason", "raw_value") == [
+        (None, "missing_order", "7"),
+        (2, "missing_order", None),
+        (4, "missing_product", None),
+    ]
     rejected = warehouse.read(REJECTED_CHANGES[HEADERS])
     assert rows_of(rejected, "change_seq", "reason", "raw_value") == [
         (3, "invalid_value", "free"),
@@ -144,6 +164,44 @@ def test_arrivals_in_reverse_order_give_the_tables_of_a_refresh(spark, awkward_d
             take_in(change, {feed: extract[feed].where(f"source_row {rows}")})
     loaded = {table: table.name for table in (STORE_HEADERS, STORE_LINES, PUBLISH_ORDERS)}
     assert_tables(warehouse, awkward_dir, loaded)
+    report = quarantine_report(warehouse.snapshot())
+    assert_matches_definition(report, awkward_dir, "quarantined_rows")
+
+
+def test_one_changed_header_writes_only_its_own_rows(spark, sample_dir, tmp_path):
+    warehouse = loaded_warehouse(spark, sample_dir, PUBLISH_ORDERS)
+    order, n_lines = warehouse.read(PUBLISH_ORDERS).groupBy(HEADERS.key).count().first()
+    folder = write_extracts(tmp_path, header_changes=[upsert(header(order, freight="77.77"))])
+    with event_log(spark, tmp_path / "log"):
+        merge_changes(warehouse, read_all_changes(spark, folder))
+    assert rows_counted(tmp_path / "log", "Output", "Written") <= 10 * (n_lines + 1)
+    changed = warehouse.read(PUBLISH_ORDERS).where(F.col(HEADERS.key) == order)
+    assert rows_of(changed.selectExpr("double(total_order_freight)")) == [(77.77,)] * n_lines
+
+
+def test_a_small_batch_reads_no_more_from_ten_times_the_history(spark, tmp_path):
+    def orders(ids) -> dict:
+        """Raw orders of one line each, whose ids are all the same number."""
+        rows = {HEADERS: header(F.col("id")), LINES: line(F.col("id"), F.col("id"), 1)}
+        return {
+            feed: ids.select(
+                "source_row", *(F.lit(v).cast("string").alias(name) for name, v in row.items())
+            )
+            for feed, row in rows.items()
+        }
+
+    def rows_read(history: int) -> int:
+        warehouse, log = Warehouse.temporary(spark), tmp_path / str(history)
+        products = read_extract(spark, write_extracts(tmp_path, products=[product(1)]))
+        refresh(warehouse, products | orders(spark.range(history).selectExpr("*", "id source_row")))
+        resent_and_new = spark.range(1).union(spark.range(history, history + 50))
+        with event_log(spark, log), warehouse.transaction() as change:
+            take_in(change, orders(resent_and_new.selectExpr("id", "id * 2 - 1 AS source_row")))
+        assert warehouse.read(PUBLISH_ORDERS).count() == history + 50
+        return rows_counted(log, "Input", "Read")
+
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert rows_read(300_000) < 2 * rows_read(30_000)
 
 
 def test_an_increment_leaves_other_months_alone_and_can_be_repeated(spark, tmp_path):
@@ -164,14 +222,15 @@ def test_an_increment_leaves_other_months_alone_and_can_be_repeated(spark, tmp_p
     )
     warehouse = loaded_warehouse(spark, first, PUBLISH_PRODUCT, by_month=True)
     load_arrivals(warehouse, read_extract(spark, first))
-    january, _ = warehouse.snapshot().folders(PUBLISH_ORDERS)
+    january, _ = sorted(warehouse.read(PUBLISH_ORDERS).inputFiles())
     assert rows_of(warehouse.read(HELD_LINES), LINE_ID) == [(3,)]
 
     load_arrivals(warehouse, read_extract(spark, second))
     after = warehouse.snapshot()
     months = after.read(PUBLISH_ORDERS).selectExpr(LINE_ID, "month(order_date)")
     assert rows_of(months) == [(1, 1), (2, 4), (3, 3), (4, 3)]
-    assert [folder for folder in after.folders(PUBLISH_ORDERS) if "2024-01" in folder] == [january]
+    files = after.read(PUBLISH_ORDERS).inputFiles()
+    assert [file for file in files if "month=2024-01" in file] == [january]
     assert after.read(HELD_LINES).isEmpty()
 
     load_arrivals(warehouse, read_extract(spark, second))
@@ -183,8 +242,14 @@ def test_arrivals_neither_undo_merged_changes_nor_repeat_the_quarantine(spark, a
     merge_changes(warehouse, read_all_changes(spark, awkward_dir))
     load_arrivals(warehouse, read_extract(spark, awkward_dir))
     assert_tables(warehouse, awkward_dir, {PUBLISH_ORDERS: "merge_publish_orders"})
-    report = quarantine_report(warehouse.snapshot())
-    assert_matches_definition(report, awkward_dir, "quarantined_rows")
+    for_good = [
+        (row["table_name"], row["source_row"], row["reason"])
+        for row in defined_rows(awkward_dir, "quarantined_rows")
+        if row["reason"] in ("invalid_value", "duplicate_key")
+    ]
+    held = rows_of(warehouse.read(HELD_LINES), F.lit(LINES.raw_table), "source_row", "reason")
+    report = quarantine_report(warehouse.snapshot()).select("table_name", "source_row", "reason")
+    assert_same_rows(report.collect(), for_good + held)
 
 
 @pytest.mark.parametrize("query", [queries.product_history, queries.color_revenue_as_of_order])

@@ -73,6 +73,7 @@ def shop(spark, tmp_path_factory):
 
 def test_reports(shop):
     assert_same_rows(shop.reports, REPORTS)
+    assert [row.label for row in shop.reports] == [label for _, _, label, *_ in REPORTS]
 
 
 def test_dimension(shop):
@@ -110,7 +111,7 @@ def test_audit(shop):
 
 
 def test_tables_can_be_queried_in_sql(shop, capsys):
-    joined = "publish_orders JOIN store_products USING (product_id)"
+    joined = "publish.publish_orders JOIN store_products USING (product_id)"
     main(["sql", shop.warehouse.root, f"SELECT sum(order_qty * standard_cost) FROM {joined}"])
     assert "|120.0000 " in capsys.readouterr().out
 
@@ -133,12 +134,24 @@ def test_command_line_reloads_merges_and_reports(warehouse, tmp_path, capsys):
     )
     with pytest.raises(SystemExit, match="Nothing was published"):
         main(["reload", extracts, warehouse.root, "--strict"])
-    main(["quarantine", warehouse.root])
+    main(["violations", warehouse.root])
     assert "missing_order" in capsys.readouterr().out
     for command in ("reload", "merge", "append"):
         main([command, extracts, warehouse.root])
     main(["report", warehouse.root])
     assert "|7.0000" in capsys.readouterr().out
+    main(["quarantine", warehouse.root])
+    assert "missing_order" in capsys.readouterr().out
+
+
+def test_command_line_lands_a_named_file_and_profiles_it(spark, warehouse, tmp_path, capsys):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "items.txt").write_text(FILES["products.csv"])
+    main(["land", str(tmp_path / "inbox"), warehouse.root, "--feed", "products=items.*"])
+    assert "items.txt|landed" in capsys.readouterr().out
+    main(["profile", warehouse.root, "duplicate_keys", "--output", str(tmp_path / "profile")])
+    repeated = spark.read.parquet(str(tmp_path / "profile"))
+    assert rows_of(repeated, "key_value", "occurrences") == [("3", 2), ("713", 2)]
 
 
 def test_command_line_lists_and_runs_queries(spark, sample_dir, capsys):

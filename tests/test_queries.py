@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -10,10 +11,15 @@ from orderloom.catalog import all_queries
 from orderloom.definitions import definitions
 from tests.builders import write_extracts
 from tests.expectations import CHECKS
-from tests.support import assert_matches_definition
+from tests.support import assert_matches_definition, event_log, events
 
 QUERIES = all_queries()
-UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
+NOT_PLANS = [
+    *(f"SparkListener{kind}" for kind in ("TaskStart", "TaskEnd", "JobStart")),
+    *(f"SparkListenerStage{kind}" for kind in ("Submitted", "Completed")),
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
 
 
 @pytest.fixture(scope="module")
@@ -26,10 +32,16 @@ def folders(sample_dir, awkward_dir, tmp_path_factory) -> dict[str, str]:
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def plan_log(tmp_path_factory):
+    return tmp_path_factory.mktemp("plans") / "log"
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders, plan_log):
     """The selected cases, run a few at a time: small queries mostly wait for planning."""
 
     def run(data: str, name: str):
+        spark.sparkContext.setJobDescription(name)
         frame = QUERIES[name](spark, folders[data])
         return frame, frame.collect()
 
@@ -38,9 +50,8 @@ def results(request, spark, folders):
         for item in request.session.items
         if item.originalname == "test_query"
     ]
-    pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with event_log(spark, plan_log, *NOT_PLANS), ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(run, *case) for case in cases}
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -51,8 +62,19 @@ def test_query(results, folders, data, name):
         CHECKS[name](rows, folders[data])
     else:
         assert_matches_definition(frame, folders[data], name, rows)
-    plan = frame._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE if operator in plan]
+
+
+def test_no_plan_that_a_query_executed_is_unscalable(results, plan_log):
+    """Inner writes and micro-batches included."""
+
+    def operators(node: dict) -> set[str]:
+        return {node["nodeName"]}.union(*map(operators, node["children"]))
+
+    users = defaultdict(set)
+    for event in events(plan_log, "SQLExecutionStart"):
+        for operator in operators(event["sparkPlanInfo"]):
+            users[operator].add(event["description"])
+    assert not {name: users[name] for name in users if any(bad in name for bad in UNSCALABLE)}
 
 
 def test_every_query_is_described_and_checked_in_one_way():

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -10,21 +13,21 @@ from orderloom.feeds import HEADERS, LINES, PRODUCTS
 from orderloom.operators.constraints import ConstraintError
 from orderloom.plans.loads import Account, validate_published
 from orderloom.plans.product_rules import CategoryRule, ProductRules
-from orderloom.plans.quarantine import quarantine_report
+from orderloom.plans.quarantine import quarantine_report, quarantined, violation_report
 from orderloom.plans.refresh import Refresh, refresh
 from orderloom.sources.extracts import read_extract
+from orderloom.sources.warehouse import Warehouse
 from orderloom.tables import (
     HELD_LINES,
     LOAD_AUDIT,
     PUBLISH_ORDERS,
     PUBLISH_PRODUCT,
-    REJECTED_ROWS,
     SALES_TABLES,
     STORE_HEADERS,
     STORE_LINES,
 )
 from tests.builders import header, line, product, write_extracts
-from tests.support import rows_of
+from tests.support import event_log, events, rows_of
 
 SOUND = {"products": [product(7)], "headers": [header(10)], "lines": [line(1, 10, 7)]}
 
@@ -73,7 +76,7 @@ def unreadable(raw):
 def test_each_fault_is_quarantined_with_its_reason_and_raw_row(warehouse, faulty):
     audit = refresh(warehouse, faulty)
     for feed, cases in zip((PRODUCTS, HEADERS, LINES), FAULTY.values()):
-        rejected = warehouse.read(REJECTED_ROWS[feed]).orderBy("source_row").collect()
+        rejected = quarantined(warehouse.snapshot(), feed).orderBy("source_row").collect()
         assert len(rejected) == len(cases)
         for found, (row, reason, column) in zip(rejected, cases):
             assert (found.reason, found.column_name) == (reason, column)
@@ -83,6 +86,20 @@ def test_each_fault_is_quarantined_with_its_reason_and_raw_row(warehouse, faulty
     assert counts == [(1, 3, 1), (2, 3, 1), (3, 5, 2), (4, 0, 1), (5, 1, 1)]
 
 
+def test_raw_tables_are_scanned_twice_and_their_text_is_never_shuffled(spark, sample_dir, tmp_path):
+    def raw_scans(node: dict, is_shuffled: bool = False):
+        if table := re.search(r"raw_\w+", node["metadata"].get("Location", "")):
+            yield table[0], is_shuffled
+        for child in node["children"]:
+            yield from raw_scans(child, is_shuffled or node["nodeName"].endswith("Exchange"))
+
+    with event_log(spark, tmp_path / "log"):
+        refresh(Warehouse.temporary(spark), read_extract(spark, sample_dir))
+    plans = (event["sparkPlanInfo"] for event in events(tmp_path / "log", "SQLExecutionStart"))
+    scans = Counter(scan for plan in plans for scan in raw_scans(plan))
+    assert scans == {(feed.raw_table, False): 2 for feed in (PRODUCTS, HEADERS, LINES)}
+
+
 def test_strict_refresh_keeps_the_previous_publication(warehouse, sound, faulty):
     refresh(warehouse, sound, strict=True, run_id="first")
     before = warehouse.snapshot()
@@ -92,7 +109,7 @@ def test_strict_refresh_keeps_the_previous_publication(warehouse, sound, faulty)
     assert all(after.folders(t) == before.folders(t) for t in (*SALES_TABLES, HELD_LINES))
     outcomes = after.read(LOAD_AUDIT).groupBy("run_id", "committed").count()
     assert rows_of(outcomes) == [("first", True, 5), ("second", False, 5)]
-    assert quarantine_report(after).count() == 12
+    assert violation_report(after).count() == 12 and quarantine_report(after).isEmpty()
 
 
 def test_crashed_run_shows_nothing_and_resumes_without_rereading(warehouse, sound, faulty):
@@ -104,7 +121,7 @@ def test_crashed_run_shows_nothing_and_resumes_without_rereading(warehouse, soun
 
     finished = {feed: unreadable(faulty[feed]) for feed in (PRODUCTS, HEADERS)}
     audit = refresh(warehouse, faulty | finished, run_id="night")
-    assert [n for _, n in rows_of(audit, "step", "loaded_in_attempt")] == [1, 1, 2, 2, 2]
+    assert [n for _, n in rows_of(audit, "step", "loaded_in_attempt")] == [1, 1, 2, 1, 2]
     assert visible_counts(warehouse) == [1, 1, 2, 1, 1]
     assert quarantine_report(warehouse.snapshot()).count() == 12
 

@@ -11,7 +11,12 @@ from orderloom.operators.conform import conform
 from orderloom.operators.joins import lookup
 from orderloom.operators.ranking import first_per_key
 from orderloom.plans.sales import earliest_valid
-from orderloom.quality.queries import header_join_check, null_violations
+from orderloom.quality.queries import (
+    cast_failures,
+    column_widths,
+    header_join_check,
+    null_violations,
+)
 from orderloom.reports.queries import top_color_by_year
 from orderloom.sources.deliveries import check_whole_files
 from orderloom.sources.extracts import read_packed_deliveries, read_raw
@@ -73,8 +78,9 @@ def test_typing_code_is_small_enough_for_the_jvm_to_compile(spark, sample_dir, f
     assert max(map(int, sizes)) <= 8000
 
 
-def test_the_headline_report_scans_each_table_once(spark, sample_dir):
-    assert final_plan(top_color_by_year(spark, sample_dir)).count("FileScan") == 3
+@pytest.mark.parametrize("query", [top_color_by_year, cast_failures, column_widths])
+def test_each_table_is_scanned_once(spark, sample_dir, query):
+    assert final_plan(query(spark, sample_dir)).count("FileScan") == 3
 
 
 def test_landing_packed_files_needs_no_shuffle(spark, sample_dir):

@@ -5,9 +5,12 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
+from orderloom.operators import pruning
 from orderloom.runtime import scratch
 from orderloom.runtime.threads import together
+from orderloom.sources.views import create_views
 from orderloom.sources.warehouse import Warehouse
 from orderloom.tables import (
     PUBLISH_ORDERS,
@@ -66,20 +69,49 @@ def test_the_later_of_two_overlapping_writers_fails(warehouse):
     assert warehouse.snapshot().notes == {"writer": "quick"}
 
 
-def test_an_upsert_rewrites_only_the_month_that_it_touches(spark, tmp_path):
+def test_an_upsert_rewrites_no_file_until_the_table_is_compacted(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "zone=a b%"), by_month=True)
     with warehouse.transaction() as change:
         change.append(VISITS, visits(spark, 0, 9))
-    before = warehouse.snapshot().folders(VISITS)
+    before = warehouse.read(VISITS).inputFiles()
     with warehouse.transaction() as change:
         replaced = change.upsert(VISITS, warehouse.stage(VISITS, visits(spark, 8, 10)))
-    kept = set(before) & set(warehouse.snapshot().folders(VISITS))
-    assert sorted(folder.rpartition("=")[2] for folder in kept) == ["2024-01-01", "2024-02-01"]
+    assert len(before) == 3 and set(before) <= set(warehouse.read(VISITS).inputFiles())
     assert rows_of(replaced, "id") == [(8,)] and stored_ids(warehouse) == list(range(10))
+    create_views(warehouse.snapshot(), [VISITS])
+    assert rows_of(spark.table("store.visits")) == rows_of(warehouse.read(VISITS))
 
     with warehouse.transaction() as change:
         change.compact(VISITS)
-    assert len(change.folders(VISITS)) == 3 and stored_ids(warehouse) == list(range(10))
+    assert len(change.read(VISITS).inputFiles()) == 3 and stored_ids(warehouse) == list(range(10))
+
+
+def test_folders_stay_few_over_many_changes(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("orderloom.sources.warehouse.MAX_FOLDERS", 3)
+    with warehouse.transaction() as change:
+        change.append(VISITS, visits(spark, 0, 100_000))
+    (history,) = warehouse.snapshot().folders(VISITS)
+    for first in range(99_999, 100_008):
+        with warehouse.transaction() as change:
+            change.upsert(VISITS, warehouse.stage(VISITS, visits(spark, first, first + 2)))
+        assert max(map(len, change.tables.values())) <= 3 and history in change.folders(VISITS)
+    assert stored_ids(warehouse) == list(range(100_009))
+
+    for first in range(0, 90_000, 30_000):
+        with warehouse.transaction() as change:
+            change.delete(VISITS, visits(spark, first, first + 30_000))
+    assert history not in change.folders(VISITS)
+    assert stored_ids(warehouse) == list(range(90_000, 100_009))
+
+
+def test_the_ranges_near_some_keys_cover_them_all(spark, monkeypatch):
+    scattered = [None, -(2**63), 2**63 - 1, *(n**7 for n in range(-60, 60))]
+    keys = spark.createDataFrame([(key,) for key in scattered], "id long")
+    for blocks in (4096, 20):
+        monkeypatch.setattr(pruning, "_MAX_BLOCKS", blocks)
+        assert keys.where(pruning.near(keys, "id")).count() == len(scattered) - 1
+    two = spark.range(5, 9000, 8000)
+    assert rows_of(spark.range(9000).where(pruning.near(two, "id"))) == [(5,), (8005,)]
 
 
 def test_dependents_follow_foreign_keys_only():
@@ -104,6 +136,14 @@ def test_short_lived_scratch_is_freed_and_nothing_else(spark):
     assert lasting.exists() and not any(path.exists() for path in passing)
 
 
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    advance = scratch.successive_states(spark)
+    first, _ = advance(spark.range(3), rows=F.count("*"))
+    files = [Path(urlparse(file).path) for file in first.inputFiles()]
+    second, found = advance(first.where("id > 0"), rows=F.count("*"))
+    assert second.count() == found["rows"] == 2 and not any(file.exists() for file in files)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
