@@ -84,4 +84,4 @@ def _all_quarantined(snapshot: Snapshot) -> DataFrame:
 
 def _in_layout(rows: DataFrame, feed: Feed) -> DataFrame:
     given, types = set(rows.columns), REJECTED_ROWS[feed].types
-    return rows.selectExpr(*(n if n in given else f"CAST(NULL AS {types[n]}) AS {n}" for n in types))
+    return rows.selectExpr([n if n in given else f"CAST(NULL AS {types[n]}) AS {n}" for n in types])

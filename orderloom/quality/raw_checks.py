@@ -21,7 +21,8 @@ def unconvertible_values(extract: ByFeed) -> DataFrame:
     def failure(field: Field) -> Column:
         landed = F.col(field.raw)
         text = landed if field.repair_day else cleaned(field)
-        return F.when(text.isNotNull() & convert(text, field.type).isNull(), landed).alias(field.raw)
+        fails = text.isNotNull() & convert(text, field.type).isNull()
+        return F.when(fails, landed).alias(field.raw)
 
     failures = {
         feed.raw_table: raw.select([failure(f) for f in feed.fields if f.type != "string"])

@@ -30,8 +30,8 @@ def check_split_files(listing: DataFrame, lines: DataFrame) -> Deliveries:
     """The files of ``listing`` (file_id, feed, file_name, length, is_hidden) from their ``lines``.
 
     A line has file_name, feed, the offset of its ``split``, a ``place`` that rises by one from
-    line to line within the split, and the ``line`` itself without its LF. A refused file stays where it
-    is, so its content is not copied.
+    line to line within the split, and the ``line`` itself without its LF. A refused file stays
+    where it is, so its content is not copied.
     """
     lines = materialize(_described(lines))
     splits = _for_joining(_summarize_splits(lines))

@@ -112,7 +112,7 @@ def test_many_large_baskets_of_scattered_ids_are_counted_in_small_lanes(spark):
     for basket in baskets:
         for product in basket:
             neighbors[product].update(basket)
-    assert rows_of(neighbor_counts(members)) == sorted((p, len(n) - 1) for p, n in neighbors.items())
+    assert dict(rows_of(neighbor_counts(members))) == {p: len(n) - 1 for p, n in neighbors.items()}
 
     words = spark.range(29 * 15).selectExpr("id div 15 AS sales_order_id", "id % 15 AS word")
     lanes = with_basket_words(members, words).groupBy("sales_order_id", "lane").count()

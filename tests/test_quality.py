@@ -71,7 +71,11 @@ WANTED = {
         ("duplicate_key", 1, -1),
         ("invalid_value", 1, None),
     ],
-    "resent_row_conflicts": [(H, "freight", 1, 2), (H, "", 1, 5), (L, "product_id,unit_price", 1, 9)],
+    "resent_row_conflicts": [
+        (H, "freight", 1, 2),
+        (H, "", 1, 5),
+        (L, "product_id,unit_price", 1, 9),
+    ],
     "orders_without_lines": [(3, date(2024, 1, 8), 2, 1)],
 }
 # Of the wide and the long results, the columns and the profiled columns that were worked out.
