@@ -172,7 +172,8 @@ class _Index:
             passages = np.empty_like(vectors)
             np.add(vectors[:-1], vectors[1:], out=passages[:-1])
             passages[lasts] = vectors[lasts]
-            for passage, query, cosine in self._close(passages, np.flatnonzero(self.level == level)):
+            queries = np.flatnonzero(self.level == level)
+            for passage, query, cosine in self._close(passages, queries):
                 text, first = row[passage], start[passage]
                 sizes = np.minimum(2 * stride, counts[text] - first)
                 inside = features[ranges(offsets[text] + first, sizes)]

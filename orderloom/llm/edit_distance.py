@@ -23,7 +23,8 @@ def levenshtein(one: Sequence[Hashable], other: Sequence[Hashable]) -> int:
         equal = places.get(symbol, 0) | falls
         level = (((equal & rises) + rises) ^ rises) | equal
         grew = (falls | ~(level | rises)) << 1 | 1
-        rises, falls = ((level & rises) << 1 | ~(level | grew)) & everywhere, level & grew & everywhere
+        rises = ((level & rises) << 1 | ~(level | grew)) & everywhere
+        falls = level & grew & everywhere
     return len(other) + rises.bit_count() - falls.bit_count()
 
 

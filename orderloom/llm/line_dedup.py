@@ -68,7 +68,7 @@ def remove_repeated_lines(
         repeated = forms.where("uses > 1").select("fingerprint", "digest", "first")
         copies = lookup(lines, repeated, ["fingerprint", "digest"]).where(place != F.col("first"))
         losers = variants.unionByName(copies.select(*KEY, "line"))
-        removed = keep(losers.groupBy(*KEY).agg(F.sort_array(F.collect_list("line")).alias("lines")))
+        removed = keep(losers.groupBy(*KEY).agg(F.sort_array(F.collect_set("line")).alias("lines")))
 
     return attach(
         docs,
@@ -106,7 +106,7 @@ def simhashes(hashes: np.ndarray, weights: np.ndarray, counts: np.ndarray) -> np
 
 
 def block_masks(n_fingerprints: int, max_bits: int) -> np.ndarray:
-    """Masks of which at least one hides any ``max_bits`` bits, and shows enough for small buckets."""
+    """Masks that show enough bits for small buckets; any ``max_bits`` bits are hidden by one."""
     n_blocks = max_bits + 1
     while _PLANNED_BUCKET * 2 ** (64 * (n_blocks - max_bits) / n_blocks) < n_fingerprints:
         n_blocks += 1
@@ -198,7 +198,8 @@ def _with_text(members: DataFrame, texts: DataFrame) -> DataFrame:
     def pick(lines: Column) -> Column:
         return F.transform("wanted", lambda form: form.withField("text", lines[form["line"]]))
 
-    return wanted.join(texts, KEY).select(F.inline(let(F.split("text", "\n"), pick))).drop("line")
+    picked = lookup(texts, wanted, KEY).select(F.inline(let(F.split("text", "\n"), pick)))
+    return picked.drop("line").distinct()
 
 
 def _similarity_test(
@@ -211,7 +212,8 @@ def _similarity_test(
     lines = [b" ".join(data[start:end].split()).decode(errors="replace") for start, end in spans]
 
     def is_close(one: str, other: str) -> bool:
-        return within_edits(one, other, int((1 - min_similarity) * max(len(one), len(other)) + 1e-9))
+        budget = int((1 - min_similarity) * max(len(one), len(other)) + 1e-9)
+        return within_edits(one, other, budget)
 
     def is_similar(row: int, others: np.ndarray) -> np.ndarray:
         near = np.bitwise_count(prints[others] ^ prints[row]) <= max_bits

@@ -96,7 +96,8 @@ def weighted_samples(
             # Positive floats are ordered like their bits, so one minimum also gives the place.
             ranked = cost.view(np.int32).astype(np.int64) << 32 | places
             won = np.minimum.reduceat(ranked, offsets[rows] - inside.start) & 0xFFFFFFFF
-            samples[rows, number] = scramble((own[won] ^ seed) + level[won].astype(np.int32).view("u4"))
+            levels = level[won].astype(np.int64).view(np.uint64)
+            samples[rows, number] = scramble((own[won] ^ seed) + levels)
     return samples
 
 

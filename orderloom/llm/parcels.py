@@ -171,5 +171,6 @@ def unpack(parcel: bytes) -> Columns:
 
 
 def unpack_all(parcels: pa.Table) -> Columns:
-    parts = [unpack(parcel.as_py()) for parcel in parcels["parcel"]]
+    """The records of all parcels, in an order that does not depend on how they arrived."""
+    parts = [unpack(parcel) for parcel in sorted(parcels["parcel"].to_pylist())]
     return {name: np.concatenate([part.pop(name) for part in parts]) for name in list(parts[0])}

@@ -73,11 +73,12 @@ def remove_repeats(
                     segments = _cut_segments(batch, min_length, crowded.value, part, passes)
                     yield route.send(route.address_of(segments["anchor"]), **segments)
 
-            parcels = texts.mapInArrow(deal, PARCELS)
+            # In order, a retried task makes the same batches and so sends the same parcels.
+            parcels = texts.sortWithinPartitions(*KEY).mapInArrow(deal, PARCELS)
             return store(route.receive(parcels, lambda _, s: _repeated(s, min_length), _SPANS))
 
         spans = union_all(sort_part(part) for part in range(passes))
-        listed = F.sort_array(F.collect_list(F.struct("start", "end")))
+        listed = F.sort_array(F.collect_set(F.struct("start", "end")))
         merge = F.arrow_udf(_merge_spans, "array<struct<start long, end long>>")
         found = keep(spans.groupBy(*KEY).agg(merge(listed).alias("removed")))
 
@@ -139,7 +140,7 @@ def _anchor_runs(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
 
 
 def _crowded_anchors(texts: DataFrame, width: int, shard_windows: int) -> np.ndarray:
-    """The anchors whose windows would fill half a shard, as a common line's do. Only for dealing."""
+    """The anchors whose windows would fill half a shard, as those of a common line do."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, _BATCH_BYTES):
@@ -163,8 +164,7 @@ def _crowded_anchors(texts: DataFrame, width: int, shard_windows: int) -> np.nda
 def _cut_segments(
     batch: pa.RecordBatch, width: int, crowded: np.ndarray, part: int, passes: int
 ) -> Columns:
-    """One part's segments. A copy of an earlier one in the batch is sent without its content."""
-    batch = batch.sort_by([(name, "ascending") for name in KEY])
+    """One part of an ordered batch's segments. A copy of an earlier one goes without content."""
     batch = batch.filter(run_heads(*(batch[name].to_numpy() for name in KEY)))
     data, offsets = utf8(batch["text"])
     anchors, starts, n_windows = _anchor_runs(data, offsets, width)

@@ -127,13 +127,10 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
         lost = F.when(leaves >= 0, growth(counts[leaves] - 1)).otherwise(0.0)
         gained = growth(counts[enters] - (enters == leaves).cast("int"))
         terms = before["terms"] + gained - lost
-        return state(
-            F.transform(
-                counts, lambda n, code: n + (code == enters).cast("int") - (code == leaves).cast("int")
-            ),
-            terms,
-            F.least(before["least"], F.when(step["full"], terms)),
+        updated = F.transform(
+            counts, lambda n, code: n + (code == enters).cast("int") - (code == leaves).cast("int")
         )
+        return state(updated, terms, F.least(before["least"], F.when(step["full"], terms)))
 
     def steps(codes: Column) -> Column:
         return F.transform(

@@ -19,9 +19,9 @@ def training_sample(
     ``labelled`` has the document key, the ``label`` and the text's ``n_bytes``. Each document
     draws a ticket from its key, scaled by the size of its class, and the lowest tickets win:
     classes come out about equally large, and only the winners' texts are read again. Of two
-    labels for one document the greater counts.
+    labels for one document the greater counts. No text may take over an eighth of the sample.
     """
-    usable = labelled.where(F.col("label").isNotNull() & (F.col("n_bytes") <= max_bytes))
+    usable = labelled.where(F.col("label").isNotNull() & (F.col("n_bytes") * 8 <= max_bytes))
     examples = usable.groupBy(*KEY, "n_bytes").agg(F.max("label").alias("label"))
     luck = F.xxhash64(*KEY, F.lit(seed)) / 2.0**64 + 0.5
     winners = (

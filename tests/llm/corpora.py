@@ -45,7 +45,7 @@ def plain(text: str | None) -> list[str]:
 
 
 def documents(spark, texts: Iterable, partitions: int = 3) -> DataFrame:
-    """Documents numbered from 0. An entry may also be (doc_id, text, lang, source), or its start."""
+    """Documents numbered from 0. An entry is a text, or the start of (id, text, lang, source)."""
 
     def row(number: int, entry) -> tuple:
         given = entry if isinstance(entry, tuple) else (number, entry)

@@ -69,7 +69,8 @@ def test_held_out_labels_and_other_columns_do_not_reach_the_scores(spark, data_r
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
     for query in (queries.toxicity_scores, queries.language_predictions):
         honest, tampered = (
-            dict(rows_of(query(spark, tables), "doc_id", "score")) for tables in (folder, str(tmp_path))
+            dict(rows_of(query(spark, tables), "doc_id", "score"))
+            for tables in (folder, str(tmp_path))
         )
         assert tampered == pytest.approx(honest, abs=1e-5)
 
@@ -101,7 +102,8 @@ def test_the_whole_text_decides_the_language_and_letterless_ones_have_none(spark
     mixed = (7, f"{prose(pick, 2000, 'fr')} {prose(pick, 8000, 'de')}")
     rows = [mixed, (8, prose(pick, 4, "ru").upper()), (9, "12 € 34 🙂"), *odd_rows()]
     docs = with_clashing_columns(documents(spark, rows))
-    found = assert_only_set(language.with_language(docs, language_model), docs, "lang_pred", "score")
+    identified = language.with_language(docs, language_model)
+    found = assert_only_set(identified, docs, "lang_pred", "score")
     by_id = {row.doc_id: (row.lang_pred, row.score) for row in found}
     assert len(found) == len(rows) and by_id[7] == ("de", pytest.approx(0.8, abs=0.05))
     assert [by_id[n][0] for n in (8, None, 1004, 1006)] == ["ru", "en", "en", "en"]
@@ -110,7 +112,8 @@ def test_the_whole_text_decides_the_language_and_letterless_ones_have_none(spark
 
 def test_models_with_nothing_to_learn_from_flag_nothing(spark):
     empty, one = documents(spark, []), documents(spark, ["some words"])
-    harmless, speechless = toxicity.fit(empty, spark.createDataFrame([], LABELS)), language.fit(empty)
+    harmless = toxicity.fit(empty, spark.createDataFrame([], LABELS))
+    speechless = language.fit(empty)
     assert toxicity.with_score(one, harmless).first().score < 0.05
     assert rows_of(language.with_language(one, speechless), "lang_pred", "score") == [("und", 0.0)]
     assert toxicity.with_score(empty, harmless).isEmpty()
@@ -119,7 +122,8 @@ def test_models_with_nothing_to_learn_from_flag_nothing(spark):
 
 def test_the_training_sample_is_bounded_and_favors_small_classes(spark):
     docs = documents(spark, [f"{n:010}" for n in range(2000)])
-    labelled = docs.select(*document_key(), F.expr("int(doc_id < 40) AS label"), F.expr("10 n_bytes"))
+    label = F.expr("int(doc_id < 40) AS label")
+    labelled = docs.select(*document_key(), label, F.lit(10).alias("n_bytes"))
     assert len(training_sample(docs, labelled, 50, 10**6, 0)) == 50
     labels = training_sample(docs, labelled, 10**4, 600, 0)["label"].to_pylist()
     assert len(labels) == 60 and 20 <= sum(labels) <= 40

@@ -77,7 +77,8 @@ def texts() -> list[str]:
 def test_one_line_of_each_connected_group_stays(spark, texts, monkeypatch, in_small_pieces):
     if in_small_pieces:
         monkeypatch.setattr(linking, "TILE_BYTES", 10_000)
-        for name, value in dict(_CROWDED_BUCKET=5, _SHARD_RECORDS=900, _PLANNED_BUCKET=0.01).items():
+        limits = {"_CROWDED_BUCKET": 5, "_SHARD_RECORDS": 900, "_PLANNED_BUCKET": 0.01}
+        for name, value in limits.items():
             monkeypatch.setattr(line_dedup, name, value)
     found = line_dedup.remove_repeated_lines(documents(spark, texts))
     assert rows_of(found, "doc_id", "text") == list(enumerate(cleaned_by_hand(texts)))
@@ -98,9 +99,10 @@ def test_some_mask_hides_any_three_bits(n_fingerprints):
 
 
 def test_odd_rows(spark):
-    docs = with_clashing_columns(documents(spark, [*odd_rows(), (2000, "Word!\n\nnew one\nword")]))
+    echoes = [(2000, "Word!\n\nnew one\nword")] * 2
+    docs = with_clashing_columns(documents(spark, odd_rows() + echoes))
     rows = assert_only_set(line_dedup.remove_repeated_lines(docs), docs, "removed_lines")
     short = [(row.doc_id, row.text, row.removed_lines) for row in rows if row.doc_id != 1006]
     wanted = [(n, text, []) for n, text, *_ in odd_rows() if n != 1006]
-    assert sorted(short, key=str) == sorted([*wanted, (2000, "\nnew one", [0, 3])], key=str)
+    assert sorted(short, key=str) == sorted(wanted + [(2000, "\nnew one", [0, 3])] * 2, key=str)
     assert line_dedup.remove_repeated_lines(documents(spark, [])).isEmpty()

@@ -67,4 +67,5 @@ def test_likeness_is_the_share_of_text_in_common_sentences(spark):
     cases += [("", None, 1.0), ("", "a", 0.0), ("a\nb", "a\nb", 1.0)]
     pairs = spark.createDataFrame(cases, "one string, other string, wanted double")
     found = likeness(merkle_tree(F.col("one")), merkle_tree(F.col("other")))
-    assert all(got == pytest.approx(wanted) for got, wanted in pairs.select(found, "wanted").collect())
+    for got, wanted in rows_of(pairs, found, "wanted"):
+        assert got == pytest.approx(wanted)

@@ -42,7 +42,8 @@ def classes_by_hand(texts: list[str]) -> dict[int, int]:
 
     def is_linked(one: str, other: str) -> bool:
         common = (weights[one] & weights[other]).total()
-        return one == other or common > 0 and common >= 0.8 * (weights[one] | weights[other]).total()
+        union = weights[one].total() + weights[other].total() - common
+        return one == other or common >= 0.8 * union > 0
 
     ids = range(len(texts))
     return connected(ids, (p for p in combinations(ids, 2) if is_linked(texts[p[0]], texts[p[1]])))
@@ -65,7 +66,7 @@ def texts() -> list[str]:
 
 
 @pytest.mark.parametrize("in_small_pieces", [False, True])
-def test_classes_are_the_components_of_all_similar_pairs(spark, texts, monkeypatch, in_small_pieces):
+def test_classes_are_the_components_of_similar_pairs(spark, texts, monkeypatch, in_small_pieces):
     if in_small_pieces:
         monkeypatch.setattr(linking, "TILE_BYTES", 30_000)
         monkeypatch.setattr(token_blocks, "BLOCK_BYTES", 20_000)

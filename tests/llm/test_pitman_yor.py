@@ -34,11 +34,12 @@ def test_tables_are_drawn_from_their_conditional_distribution(customers, rate):
     generator, draws = np.random.default_rng(1), 20_000
     chances = table_chances(customers, rate, 0.7)
     drawn = seating.draw_tables(np.full(draws, customers), np.full(draws, rate), 0.7, generator)
-    total = seating.draw_total_tables(np.array([customers]), np.array([draws]), rate, 0.7, generator)
+    total = seating.draw_total_tables(*np.array([[customers], [draws]]), rate, 0.7, generator)
     mean = chances @ np.arange(customers + 1)
     assert [drawn.mean(), total / draws] == pytest.approx([mean] * 2, rel=0.05)
     if customers <= seating.EXACT_CUSTOMERS:
-        assert np.bincount(drawn, minlength=len(chances)) / draws == pytest.approx(chances, abs=0.015)
+        shares = np.bincount(drawn, minlength=len(chances)) / draws
+        assert shares == pytest.approx(chances, abs=0.015)
 
 
 def test_the_prior_of_simulated_restaurants_is_recovered():
@@ -47,7 +48,8 @@ def test_the_prior_of_simulated_restaurants_is_recovered():
     for _ in range(1500):
         tables = []
         for _ in range(30):
-            (place,) = pick.choices(range(len(tables) + 1), [*(n - 0.6 for n in tables), 2 + 0.6 * len(tables)])
+            odds = [*(n - 0.6 for n in tables), 2 + 0.6 * len(tables)]
+            (place,) = pick.choices(range(len(odds)), odds)
             tables[place : place + 1] = [sum(tables[place : place + 1]) + 1]
         sizes += tables
         totals.append((30, len(tables)))
@@ -80,7 +82,8 @@ def test_the_model_learns_a_source_that_depends_on_two_words(spark, monkeypatch,
         texts.append(" ".join(map(str, tokens[2:])))
 
     def scores(rows: list) -> list:
-        found = score_texts(documents(spark, rows), F.col("doc_id") >= 50, Settings(shard_tokens=shard_tokens))
+        settings = Settings(shard_tokens=shard_tokens)
+        found = score_texts(documents(spark, rows), F.col("doc_id") >= 50, settings)
         return [score for _, score in rows_of(found, "doc_id", "score")]
 
     found = scores(texts)
