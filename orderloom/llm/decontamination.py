@@ -1,8 +1,8 @@
 """Find benchmark items in a corpus, whether they were copied or reworded.
 
 1. A latent semantic space is fitted to the passages of the whole corpus.
-2. Every item, and each long line or sentence of it, is compared by cosine with all the overlapping
-   passages of about its length.
+2. Every item, and each short passage of it, is a query. It is compared by cosine with all the
+   overlapping passages of about its length in the corpus.
 3. A close passage that really shares weighty words with it marks a region of the document.
 4. The region is checked by its longest common subsequence of words with the item, and by whether
    it gives away the item's answer.
@@ -16,7 +16,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -83,20 +82,17 @@ def _find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings) -> Da
     context = docs.sparkSession.sparkContext
     texts = docs.select(*document_key(), whole_text().alias("text"))
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
-    parts = [F.array("text"), F.split("text", "\n"), F.split("text", r"(?<=[.!?])\s")]
     items = benchmark.where(F.col("text") != "").select(
-        F.col("item_id").cast("long"),
-        F.array_distinct(F.concat(*parts)).alias("parts"),
-        answer.cast("string").alias("answer"),
-        F.octet_length("text").alias("size"),
+        F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer")
     )
-    n_blocks = (items.agg(F.sum("size")).first()[0] or 0) // settings.block_bytes + 1
+    n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws("", "text", "answer")))).first()[0]
+    n_blocks = (n_bytes or 0) // settings.block_bytes + 1
 
     with workspace(docs.sparkSession) as keep:
         space = context.broadcast(vars(latent.fit(texts, settings.dimensions)))
 
         def search(block: int) -> DataFrame:
-            chosen = items.where(F.pmod(F.xxhash64("item_id", "parts"), F.lit(n_blocks)) == block)
+            chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
             shared = context.broadcast(chosen.distinct().toArrow())
 
             def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,22 +116,19 @@ class _Index:
 
     def __init__(self, items: pa.Table, space: latent.LatentSpace, settings: Settings):
         self.space, self.settings, self.ids = space, settings, items["item_id"].to_pylist()
-        parts = items["parts"].combine_chunks()
-        n_parts, words = pc.list_value_length(parts).to_numpy(), _word_lists(parts.flatten())
-        wholes = offsets_of(n_parts)[:-1]
-        self.texts = [words[whole].tolist() for whole in wholes]
+        texts = _word_lists(items["text"].combine_chunks())
+        self.texts = [text.tolist() for text in texts]
         self.answers = [
             given.tolist() or text[-settings.answer_words :]
             for given, text in zip(_word_lists(items["answer"].combine_chunks()), self.texts)
         ]
 
-        lengths = np.array([len(part) for part in words], np.int64)
-        is_query = lengths >= settings.quote_words
-        is_query[wholes] = lengths[wholes] > 0
-        queries = [latent.features_of(words[part]) for part in np.flatnonzero(is_query)]
-        self.item_of = owners_of(n_parts)[is_query]
+        by_item = [_queries_of(latent.features_of(text)) for text in texts]
+        queries = [query for own in by_item for query in own]
+        lengths = np.array([len(query) for query in queries])
+        self.item_of = owners_of(np.array([len(own) for own in by_item], np.int64))
         # Passages of level n have 2 ** (n + 1) chunks, and start every 2 ** n.
-        self.level = np.log2(lengths[is_query] / (2 * _CHUNK_WORDS)).round().clip(0).astype(int)
+        self.level = np.log2(lengths / (2 * _CHUNK_WORDS)).round().clip(0).astype(int)
         self.weight = np.array([space.idf[query].sum() for query in queries])
         vectors = np.array([space.word_vectors[query].sum(axis=0) for query in queries])
         self.vectors = latent.unit(vectors.reshape(len(queries), space.word_vectors.shape[1]))
@@ -152,11 +145,12 @@ class _Index:
                 regions[row, item].append(region)
         for (row, item), spans in regions.items():
             text, margin = hashes[offsets[row] : offsets[row + 1]], len(self.texts[item])
-            verdicts = [
-                (*verdict, cosine)
-                for start, end, cosine in spans
-                if (verdict := self._confirm(item, text[max(start - margin, 0) : end + margin]))
-            ]
+            verdicts = []
+            for start, end, cosine in sorted(spans, key=lambda span: -span[2]):
+                if verdict := self._confirm(item, text[max(start - margin, 0) : end + margin]):
+                    verdicts.append((*verdict, cosine))
+                    if verdict == (1, True):
+                        break
             if verdicts:
                 yield *(batch[name][row].as_py() for name in KEY), self.ids[item], *max(verdicts)
 
@@ -207,6 +201,14 @@ class _Index:
         return (overlap, has_answer) if overlap >= enough or set.intersection(*quotes) else None
 
 
+def _queries_of(item: np.ndarray) -> list[np.ndarray]:
+    """An item that has words, and its overlapping passages, which find quotes of a part of it."""
+    last = len(item) - 2 * _CHUNK_WORDS
+    starts = [*range(0, last, _CHUNK_WORDS), last] if last > 0 else []
+    passages = [item[start : start + 2 * _CHUNK_WORDS] for start in starts]
+    return [item, *passages] if len(item) else []
+
+
 def _word_lists(texts: pa.Array) -> list[np.ndarray]:
     words = plain_words(texts)
     return np.split(words.hashes(), offsets_of(words.counts)[1:])[:-1]

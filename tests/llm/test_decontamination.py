@@ -38,7 +38,7 @@ def test_every_document_that_quotes_an_item_is_found_and_no_other(spark, sample_
     assert wanted and rows_of(found, "doc_id") == wanted
 
 
-def test_reworded_items_are_found_wherever_they_stand(spark):
+def test_copied_reworded_and_quoted_items_are_found_but_not_their_shuffled_words(spark):
     pick = random.Random(1)
     items = [words(pick, size) for size in [*range(12, 72), 150, 400]]
 
@@ -48,6 +48,7 @@ def test_reworded_items_are_found_wherever_they_stand(spark):
         return f"{before} {' '.join(reworded).upper()} {after}"
 
     texts = [planted(item, every) for every in (1000, 6) for item in items]
+    texts += [planted(item[len(item) // 3 :][:14], 1000) for item in items[10:]]
     texts += [planted(pick.sample(item, len(item)), 1000) for item in items[10:]]
     texts += [prose(pick, 400) for _ in range(150)]
     benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in enumerate(items)], BENCHMARK)
@@ -56,7 +57,8 @@ def test_reworded_items_are_found_wherever_they_stand(spark):
     size = len(items)
     assert found[:size] == [[n] for n in range(size)]
     assert sum(ids == [n] for n, ids in enumerate(found[size : 2 * size])) >= 0.9 * size
-    assert not any(found[2 * size :])
+    assert sum(ids == [n] for n, ids in enumerate(found[2 * size :], 10)) >= 0.9 * (size - 10)
+    assert not any(found[3 * size - 10 :])
 
 
 def test_half_an_item_is_a_leak_only_together_with_its_answer(spark):
