@@ -52,11 +52,18 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(columns[0]))
 
 
-def group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One position of each distinct key, in key order, and each position's number in that list."""
-    order = np.argsort(keys)
-    heads = run_heads(keys[order])
-    numbers = np.empty(len(keys), np.int32)
+def group(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One position of each distinct hash, in hash order, and each position's place in that list."""
+    # Sorting with the positions in the low bits is quicker than argsort, and all but right.
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64))
+    order = (order & low_bits).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    heads = run_heads(ordered)
+    numbers = np.empty(len(hashes), np.int32)
     numbers[order] = np.cumsum(heads, dtype=np.int32) - 1
     return order[heads], numbers
 

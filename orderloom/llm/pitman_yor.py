@@ -33,7 +33,14 @@ from orderloom.llm.parcels import (
     meet,
     return_address,
 )
-from orderloom.llm.seating import Level, Prior, draw_openness, draw_total_tables, mean_tables
+from orderloom.llm.seating import (
+    Level,
+    Prior,
+    distinct_places,
+    draw_openness,
+    draw_total_tables,
+    mean_tables,
+)
 from orderloom.llm.token_blocks import TokenBlocks, block_row, tokenize
 from orderloom.llm.words import spaced_words
 from orderloom.llm.workspace import store, workspace
@@ -153,21 +160,27 @@ def _number_words(blocks: TokenBlocks, settings: Settings) -> DataFrame:
         numbered = texts | words | {"tokens": tokens, "lengths": block["lengths"] + 1}
         return block_row(address, numbered, n_train=trains.sum(), n_types=n_types)
 
-    replies = to_blocks.deliver(to_shards.receive(each_parcel(blocks.parcels, ask), answer, PARCELS))
+    replies = to_shards.receive(each_parcel(blocks.parcels, ask), answer, PARCELS)
     schema = f"{PARCELS}, n_train long, n_types long"
-    return meet(blocks.parcels.groupBy("address"), replies, renumber, schema)
+    return meet(blocks.parcels.groupBy("address"), to_blocks.deliver(replies), renumber, schema)
+
+
+def _size_of(words: np.ndarray) -> np.ndarray:
+    return words & (1 << _SIZE_BITS) - 1
 
 
 def _pieces(words: np.ndarray, capacity: int) -> np.ndarray:
     """Into how many pieces, of at most a quarter of a shard, the uses of each word are split."""
-    return 1 << np.maximum(words % (1 << _SIZE_BITS) + 3 - capacity.bit_length(), 0)
+    return 1 << np.maximum(_size_of(words) + 3 - capacity.bit_length(), 0)
 
 
 def _name(*words: np.ndarray) -> np.ndarray:
     """A hash that stands for a sequence of word numbers."""
     name = np.full(len(words[0]), len(words), np.uint64)
     for word in words:
-        name = scramble(name * ODD + word.view(np.uint64))
+        name *= ODD
+        name += word.view(np.uint64)
+        name = scramble(name)
     return name
 
 
@@ -205,10 +218,13 @@ class _Franchise:
         u, v, w = (asked.pop(name)[distinct] for name in "uvw")
         self.counts = np.bincount(self.dish_of, asked.pop("count"))
         (contexts, context), (pairs, pair) = group(_name(u, v)), group(_name(v, w))
-        (lasts, last), (words, word) = group(v[pairs]), group(w[pairs])
+        (lasts, last), (words, word) = group(_name(v[pairs])), group(_name(w[pairs]))
         self.words = w[pairs[words]]
-        self.pairs, self.triples = Level(last, word, priors[0]), Level(context, pair, priors[1])
-        self._seat_minimally()
+        self.triples = Level(context, pair, self.counts, priors[1])
+        self.triples.seat_minimally(self.counts)
+        self.pairs = Level(last, word, np.bincount(pair, self.counts), priors[0])
+        self.pairs.seat_minimally(self.triples.parent_customers())
+        self._parents, self._parent_of = distinct_places(pair[self.triples.free])
 
         def split(places: np.ndarray, *columns: np.ndarray) -> np.ndarray:
             return np.flatnonzero(np.all([_pieces(c[places], capacity) > 1 for c in columns], 0))
@@ -247,19 +263,16 @@ class _Franchise:
         cuts = np.cumsum([len(self.words), *map(len, self.shared[:2])])
         root, lasts, pairs, contexts = np.split(outside, cuts, axis=1)
         self.root_customers = root[0]
-        self.pairs.totals_outside = self.shared[0], lasts
+        self.pairs.set_totals_outside(self.shared[0], lasts)
         self.pairs.dishes_outside = self.shared[1], pairs
-        self.triples.totals_outside = self.shared[2], contexts
-        self._seat_minimally()
+        self.triples.set_totals_outside(self.shared[2], contexts)
 
     def sweep(self, unigrams: np.ndarray, random: np.random.Generator) -> None:
-        self.triples.reseat(self.counts, self.pairs.predict(unigrams, random), random)
-        self.pairs.reseat(self.triples.parent_customers(), unigrams, random)
-
-    def _seat_minimally(self) -> None:
-        self.triples.seat(self.counts, self.counts > 0)
-        customers = self.triples.parent_customers()
-        self.pairs.seat(customers, customers > 0)
+        pairs, triples = self.pairs, self.triples
+        bigrams = pairs.predict(unigrams, self._parents, random)
+        triples.reseat(self.counts[triples.free], bigrams[self._parent_of], random)
+        customers = triples.parent_customers()[pairs.free]
+        pairs.reseat(customers, unigrams[pairs.parent[pairs.free]], random)
 
 
 def _predict(
@@ -276,7 +289,7 @@ def _predict(
     def warm_up(shard: int, asked: Columns) -> pa.RecordBatch:
         random = np.random.default_rng([settings.seed, shard, 0])
         franchise = _Franchise(asked, capacity, [Prior(), Prior()])
-        rough_unigrams = 2.0 ** (franchise.words % (1 << _SIZE_BITS) - 0.5) / (n_train + 1)
+        rough_unigrams = 2.0 ** (_size_of(franchise.words) - 0.5) / (n_train + 1)
         levels = franchise.pairs, franchise.triples
         for _ in range(settings.burn_in):
             franchise.sweep(rough_unigrams, random)

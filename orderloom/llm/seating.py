@@ -110,32 +110,36 @@ def draw_prior(dishes: np.ndarray, restaurants: np.ndarray, random: np.random.Ge
 class Level:
     """The restaurants of all contexts of one length, as far as one shard has their dishes."""
 
-    def __init__(self, restaurant: np.ndarray, parent: np.ndarray, prior: Prior):
+    def __init__(self, restaurant: np.ndarray, parent: np.ndarray, uses: np.ndarray, prior: Prior):
         #: For each dish, its restaurant and the same dish in the parent restaurant.
         self.restaurant, self.parent, self.prior = restaurant, parent, prior
+        #: Only a dish that the corpus ``uses`` more than once can be seated in more than one way.
+        self.free = np.flatnonzero(uses > 1)
+        self._changing, self._changing_of = distinct_places(restaurant[self.free])
         #: Each of these has a row of customers and a row of tables.
         self.dishes = np.zeros((2, len(restaurant)))
         self.totals = np.zeros((2, restaurant.max() + 1))
         #: The same for those dishes and restaurants that other shards have parts of.
         self.dishes_outside = self.totals_outside = np.zeros(0, np.int64), np.zeros((2, 0))
 
-    def seat(self, customers: np.ndarray, tables: np.ndarray) -> None:
-        self.dishes[0], self.dishes[1] = customers, tables
-        for row in range(2):
-            self.totals[row] = np.bincount(self.restaurant, self.dishes[row])
-        self.totals[:, self.totals_outside[0]] += self.totals_outside[1]
+    def seat_minimally(self, customers: np.ndarray) -> None:
+        """Start from one table for each dish that has customers."""
+        self.dishes[0], self.dishes[1] = customers, customers > 0
+        self.totals[:] = [np.bincount(self.restaurant, row) for row in self.dishes]
+
+    def set_totals_outside(self, restaurants: np.ndarray, counts: np.ndarray) -> None:
+        self.totals[:, self.totals_outside[0]] -= self.totals_outside[1]
+        self.totals[:, restaurants] += counts
+        self.totals_outside = restaurants, counts
 
     def reseat(self, customers: np.ndarray, base: np.ndarray, random: np.random.Generator) -> None:
-        """One Gibbs step for all dishes, given the probabilities ``base`` of the parents' dishes."""
-        free = np.flatnonzero(customers > 1)
-        is_open = np.zeros(self.totals.shape[1], bool)
-        is_open[self.restaurant[free]] = True
-        openness = np.zeros(len(is_open))
-        openness[is_open] = draw_openness(self.totals[1, is_open], self.prior, random)
-        rates = openness[self.restaurant[free]] * base[self.parent[free]]
-        tables = np.minimum(customers, 1)
-        tables[free] = draw_tables(customers[free], rates, self.prior.discount, random)
-        self.seat(customers, tables)
+        """One Gibbs step, given the customers and the parent's probability of each free dish."""
+        openness = draw_openness(self.totals[1][self._changing], self.prior, random)
+        rates = openness[self._changing_of] * base
+        tables = draw_tables(customers, rates, self.prior.discount, random)
+        for dishes, totals, now in zip(self.dishes, self.totals, (customers, tables)):
+            totals[self._changing] += np.bincount(self._changing_of, now - dishes[self.free])
+            dishes[self.free] = now
 
     def redraw_prior(self, random: np.random.Generator) -> None:
         telling = (self.totals[0] > 1) & (self.totals[0] <= EXACT_CUSTOMERS)
@@ -147,16 +151,27 @@ class Level:
         """Every table sends one customer to the parent restaurant."""
         return np.bincount(self.parent, self.dishes[1])
 
-    def predict(self, base: np.ndarray, random: np.random.Generator | None = None) -> np.ndarray:
-        """Each dish's predictive probability, or with ``random`` a draw of its true probability."""
+    def predict(
+        self,
+        base: np.ndarray,
+        dishes: np.ndarray | slice = slice(None),
+        random: np.random.Generator | None = None,
+    ) -> np.ndarray:
+        """The dishes' predictive probabilities, or with ``random`` draws of their true ones."""
         discount, strength = self.prior.discount, self.prior.strength
         mass = self.dishes[0] - discount * self.dishes[1]
         shared, (customers, tables) = self.dishes_outside
         mass[shared] += customers - discount * tables
-        if random:
-            mass = random.standard_gamma(mass)
-        mass += (strength + discount * self.totals[1])[self.restaurant] * base[self.parent]
-        return mass / (strength + self.totals[0])[self.restaurant]
+        mass = random.standard_gamma(mass[dishes]) if random else mass[dishes]
+        customers, tables = self.totals.take(self.restaurant[dishes], axis=1)
+        mass += (strength + discount * tables) * base.take(self.parent[dishes])
+        return mass / (strength + customers)
+
+
+def distinct_places(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values among small indexes, and where each index stands among those."""
+    is_used = np.bincount(places) > 0
+    return np.flatnonzero(is_used), (np.cumsum(is_used) - 1)[places]
 
 
 def _table_odds(customers: np.ndarray, rates: np.ndarray, stirling: np.ndarray) -> np.ndarray:

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from orderloom.llm import linking, parcels
+from orderloom.llm.arrays import group
 from orderloom.llm.convnet import ConvNet
 from orderloom.llm.edit_distance import levenshtein, longest_common_subsequence, within_edits
 from orderloom.llm.expressions import preceding
@@ -52,6 +53,15 @@ def test_distances_equal_those_of_the_full_table(one, other):
     assert within_edits(one, other, edits[-1]) and not within_edits(one, other, edits[-1] - 1)
 
 
+@quickly
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1)))
+def test_hashes_are_grouped_exactly_even_if_only_their_last_bits_differ(values):
+    hashes = np.array(values, np.uint64)
+    distinct, numbers = group(hashes)
+    assert hashes[distinct].tolist() == sorted(set(values))
+    assert hashes[distinct][numbers].tolist() == values
+
+
 def test_parcels_round_trip():
     columns = {
         "signed": np.array([-(2**63), -1, 0, 2**63 - 1]),
