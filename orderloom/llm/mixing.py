@@ -108,7 +108,9 @@ def usage(mix: Mix) -> DataFrame:
 
 def with_words(mix: Mix, docs: DataFrame) -> DataFrame:
     """The pieces with their ``text``; ordered by shard, slot and position they are the mix."""
-    piece = F.struct("shard", "slot", "position", "stream.source", "doc_id", "first_word", "n_words")
+    piece = F.struct(
+        "shard", "slot", "position", "stream.source", "doc_id", "first_word", "n_words"
+    )
     wanted = mix.pieces.groupBy(*KEY, "stream", "offset").agg(F.collect_list(piece).alias("pieces"))
     texts = docs.select(*document_key(), whole_text().alias("text")).distinct()
 
@@ -142,8 +144,7 @@ def shard_counts(sources: DataFrame, n_slots: int, shard_blocks: int, seed: int)
         "last_ticket",
         F.explode(F.expr(f"sequence(last_ticket - quota, last_ticket - 1, {_RUN})")).alias("run"),
     )
-    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tickets = runs.repartition(tasks, "run").selectExpr(
+    tickets = _spread(runs, "run").selectExpr(
         "stream", f"explode(sequence(run, least(run + {_RUN}, last_ticket) - 1)) AS ticket"
     )
     place = permuted(F.col("ticket"), F.lit(n_slots), F.lit(seed))
@@ -167,6 +168,11 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     return F.aggregate(round_keys, index.cast("long"), swap_or_not)
 
 
+def _spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out rows that are about to multiply; by their size alone, Spark would use one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def _pack(docs: DataFrame, seed: int) -> DataFrame:
     sized = materialize(
         docs.select(
@@ -240,7 +246,7 @@ def _assign_blocks(counts: DataFrame, sources: DataFrame, block_words: int, seed
     sliced = materialize(counts).withColumn(SLICE, F.expr(f"shard div {_RUN}"))
     reached = running_totals(sliced, ["stream"], ["shard"], {"reached": F.col("count")})
     draws = (
-        lookup(reached, sources, "stream")
+        _spread(lookup(reached, sources, "stream"), "shard")
         .withColumn("draw", F.explode(F.expr("sequence(reached - count, reached - 1)")))
         .withColumns({"epoch": F.expr("draw div n_blocks"), "turn": F.expr("draw % n_blocks")})
     )
