@@ -16,7 +16,7 @@ def near(keys: DataFrame, key: str) -> Column:
 
     Parquet checks such a filter against the bounds of its row groups and pages. Tables are written
     in key order, so a small batch then reads little however long their history is. Only the bounds
-    of a limited number of blocks of keys reach the driver.
+    of a limited number of blocks of keys are collected.
     """
     if dict(keys.dtypes)[key] != "bigint":
         return F.lit(True)
