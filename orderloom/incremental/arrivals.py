@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from orderloom.feeds import HEADERS, LINES, Feed
 from orderloom.incremental.republish import Delta, republish
 from orderloom.operators.conform import typed
-from orderloom.operators.joins import union_all
+from orderloom.operators.joins import lookup, union_all
 from orderloom.operators.pruning import near
 from orderloom.plans.quarantine import rejected_rows, spelled_out
 from orderloom.plans.sales import earliest_valid
@@ -78,8 +78,9 @@ def admit(snapshot: Snapshot, feed: Feed, raw: DataFrame, claims: Sequence[Table
     )
     threatened = 0
     if is_contested:
+        # A plain join would copy the key ranges to the bids, and convert each key once per bound.
         rivals, measured = materialize_measuring(
-            rivals.join(bids.groupBy(key).agg(F.min("source_row").alias("bid")), key),
+            lookup(bids.groupBy(key).agg(F.min("source_row").alias("bid")), rivals, key),
             threatened=F.expr("count_if(bid < source_row)"),
         )
         threatened = measured["threatened"]

@@ -71,18 +71,33 @@ def rollup(orders: DataFrame, products: DataFrame) -> DataFrame:
     """
     levels = ["year", CATEGORY, SUBCATEGORY]
     lines = lookup(orders, products.select("product_id", CATEGORY, SUBCATEGORY), "product_id")
-    return (
-        lines.withColumn("year", order_year())
-        .groupBy(*levels, "sales_order_id")
+    # An order counts in each of its subcategories, and in the first of them for the levels above.
+    in_order = Window.partitionBy("sales_order_id").orderBy(CATEGORY)
+    category_before = F.lag(CATEGORY).over(in_order)
+    finest = (
+        lines.groupBy("sales_order_id", order_year(), CATEGORY, SUBCATEGORY)
         .agg(revenue(), F.sum("order_qty").alias("net_units"))
-        .rollup(levels)
+        .withColumn("before", category_before)
+        .groupBy(levels)
         .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.sum("revenue").alias("revenue"),
-            F.sum("net_units").alias("net_units"),
-            F.count_distinct("sales_order_id").alias("order_count"),
+            *(F.sum(name).alias(name) for name in ("revenue", "net_units")),
+            F.expr("count(*) AS in_subcategory"),
+            F.expr(f"count_if(before IS DISTINCT FROM {CATEGORY}) AS in_category"),
+            F.expr("count_if(before IS NULL) AS in_year"),
+        )
+    )
+    depth = len(levels) - F.bit_count(F.grouping_id())
+    return (
+        finest.rollup(levels)
+        .agg(depth.alias("depth"), *(F.sum(n).alias(n) for n in finest.columns[len(levels) :]))
+        .selectExpr(
+            "depth",
+            *levels,
+            "revenue",
+            "net_units",
+            "CASE depth WHEN 3 THEN in_subcategory WHEN 2 THEN in_category ELSE in_year END"
+            " AS order_count",
         )
-        .select("depth", *levels, "revenue", "net_units", "order_count")
     )
 
 
