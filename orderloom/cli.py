@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.catalog import TOPICS, all_queries, queries_of
 from orderloom.feeds import FEEDS, Feed
 from orderloom.incremental.arrivals import load_arrivals
+from orderloom.incremental.compaction import compact_months
 from orderloom.incremental.merge import merge_changes
 from orderloom.operators.profiling import table_counts
 from orderloom.plans.job import headline_reports, read_deliveries, run_job
-from orderloom.plans.landing import delivered_files, extract, landed_extract
+from orderloom.plans.landing import delivered_files, extract
 from orderloom.plans.quarantine import located_report, violation_report
 from orderloom.plans.refresh import refresh
 from orderloom.plans.sales import Sales
-from orderloom.quality.raw_profiles import PROFILES
+from orderloom.quality.raw_profiles import PROFILES, inspect_landed
 from orderloom.runtime.session import build_session
 from orderloom.sources.extracts import read_all_changes, read_extract
 from orderloom.sources.views import create_views
@@ -48,7 +49,7 @@ def files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def profile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a profile or check on the raw layer of a warehouse."""
-    return PROFILES[options.check](landed_extract(Warehouse(spark, options.warehouse).snapshot()))
+    return inspect_landed(Warehouse(spark, options.warehouse), options.check)
 
 
 def reload(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -76,6 +77,13 @@ def merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return _row_counts(warehouse)
 
 
+def compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fold the small files of the fact into few for each order month."""
+    warehouse = Warehouse(spark, options.warehouse)
+    compact_months(warehouse)
+    return _row_counts(warehouse)
+
+
 def report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer both headline reports from a warehouse."""
     return headline_reports(Sales.published(Warehouse(spark, options.warehouse).snapshot()))
@@ -110,7 +118,13 @@ def _feed_pattern(text: str) -> tuple[str, Feed]:
 
 
 _ARGUMENTS = {
-    "check": {"choices": PROFILES, "metavar": "check", "help": f"one of {', '.join(PROFILES)}"},
+    "check": {
+        "nargs": "?",
+        "default": "overview",
+        "choices": PROFILES,
+        "metavar": "check",
+        "help": f"one of {', '.join(PROFILES)}",
+    },
     "--feed": {
         "action": "append",
         "default": [],
@@ -134,6 +148,7 @@ _COMMANDS = {
     reload: ["input", "warehouse", "--strict", "--run-id"],
     append: ["input", "warehouse"],
     merge: ["input", "warehouse"],
+    compact: ["warehouse"],
     report: ["warehouse"],
     quarantine: ["warehouse"],
     violations: ["warehouse"],

@@ -12,13 +12,25 @@ from orderloom.functions.dates import month_start
 from orderloom.functions.money import AMOUNT, MONEY, or_zero, revenue
 from orderloom.incremental.arrivals import load_arrivals
 from orderloom.incremental.changes import corrected_sales
+from orderloom.incremental.compaction import compact_months, fact_files
 from orderloom.incremental.history import product_versions, publish_history, revenue_by_color_then
+from orderloom.incremental.holds import compare_holds
 from orderloom.incremental.merge import merge_changes
 from orderloom.incremental.summaries import restate_colors
 from orderloom.operators.diff import diff_rows
+from orderloom.operators.joins import lookup
 from orderloom.plans.refresh import loaded_warehouse
-from orderloom.plans.sales import Sales, product_dimension, read_sales, read_stored_products
-from orderloom.sources.extracts import read_all_changes, read_changes, read_extract
+from orderloom.plans.sales import (
+    Sales,
+    earliest_valid,
+    price_and_date,
+    product_dimension,
+    read_headers,
+    read_sales,
+    read_stored_products,
+)
+from orderloom.runtime.scratch import materialize
+from orderloom.sources.extracts import read_all_changes, read_changes, read_extract, read_raw
 from orderloom.sources.warehouse import Warehouse
 from orderloom.tables import PUBLISH_ORDERS, PUBLISH_PRODUCT, STORE_HEADERS
 
@@ -46,6 +58,43 @@ def merge_publish_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(PUBLISH_ORDERS)
 
 
+def quarantine_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all changes, and show which lines were released, are still held or are newly held."""
+    warehouse = loaded_warehouse(spark, data_dir, PUBLISH_ORDERS)
+    before = warehouse.snapshot()
+    merge_changes(warehouse, read_all_changes(spark, data_dir))
+    return compare_holds(before, warehouse.snapshot())
+
+
+def compact_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact by load month and order month, compact it, and count each month's files."""
+    warehouse, month = Warehouse.temporary(spark, by_month=True), month_start("order_date")
+    lines = earliest_valid(read_raw(spark, data_dir, LINES), LINES, "loaded_at")
+    priced = price_and_date(lines, read_headers(spark, data_dir)).where(f"{AMOUNT} IS NOT NULL")
+    fact = lookup(priced, read_stored_products(spark, data_dir), PRODUCTS.key, "left_semi")
+    parts = {"load_month": month_start("loaded_at"), "month": month}
+    loads = fact.withColumns(parts).hint("rebalance", *parts)
+    with warehouse.transaction() as change:
+        change.attach(PUBLISH_ORDERS, warehouse.stage_apart(PUBLISH_ORDERS, loads, **parts))
+
+    def per_month(*figures: str) -> DataFrame:
+        files = fact_files(warehouse.snapshot())
+        return materialize(files.groupBy("order_month").agg(*map(F.expr, figures)))
+
+    load = "regexp_extract(file, 'load_month=([^/]+)')"
+    before = per_month(f"count(DISTINCT {load}) AS load_months", "count(*) AS files_before")
+    compact_months(warehouse)
+    after = per_month("count(*) AS files_after", "sum(bytes) AS bytes_after")
+    content = (
+        warehouse.read(PUBLISH_ORDERS)
+        .groupBy(month.alias("order_month"))
+        .agg(F.count("*").alias("row_count"), revenue())
+    )
+    figures = ["load_months", "row_count", "revenue", "files_before", "files_after", "bytes_after"]
+    both = before.join(after, "order_month")
+    return content.join(both, "order_month").select("order_month", *figures)
+
+
 def append_new_arrivals(
     spark: SparkSession, data_dir: str, first_load_ends: datetime = FIRST_LOAD_ENDS
 ) -> DataFrame:

@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.plans.landing import extract, landed_extract
 from orderloom.plans.refresh import refresh
 from orderloom.plans.sales import Sales
+from orderloom.plans.tracing import outcomes
 from orderloom.reports.lead_time import average_by_category
 from orderloom.reports.revenue import color_revenue, top_colors
 from orderloom.runtime.files import files_under, names_in
-from orderloom.sources.csv_folder import FeedPatterns, feed_of, read_csv_folder
+from orderloom.sources.csv_folder import (
+    FeedPatterns,
+    NamedFile,
+    feed_of,
+    read_csv_files,
+    read_csv_folder,
+)
 from orderloom.sources.deliveries import Deliveries, check_whole_files
 from orderloom.sources.extracts import PACKED_DELIVERIES, read_packed_deliveries
-from orderloom.sources.warehouse import Warehouse
+from orderloom.sources.warehouse import Snapshot, Warehouse
 
 
 def read_deliveries(
@@ -53,7 +62,15 @@ def run_job(
 
     Bad files and rows go to the quarantine, and the rows of each step to the load audit.
     """
-    warehouse = Warehouse(spark, output_root)
-    landed = extract(warehouse, read_deliveries(spark, input_folder, patterns))
-    refresh(warehouse, landed_extract(landed))
-    return headline_reports(Sales.published(warehouse.snapshot()))
+    deliveries = read_deliveries(spark, input_folder, patterns)
+    return headline_reports(Sales.published(_rebuild(Warehouse(spark, output_root), deliveries)))
+
+
+def load_files(spark: SparkSession, files: Iterable[NamedFile], output_root: str) -> DataFrame:
+    """Rebuild the warehouse from files of any name, and trace each record to its outcome."""
+    return outcomes(_rebuild(Warehouse(spark, output_root), read_csv_files(spark, files)))
+
+
+def _rebuild(warehouse: Warehouse, deliveries: Deliveries) -> Snapshot:
+    refresh(warehouse, landed_extract(extract(warehouse, deliveries)))
+    return warehouse.snapshot()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from orderloom.operators.joins import union_all
 from orderloom.operators.profiling import table_counts
 from orderloom.plans.job import read_deliveries, run_job
 from orderloom.plans.landing import delivery_report, extract, land, landed_extract
+from orderloom.plans.layers import deliver_reports, describe_layers, refresh_layers
 from orderloom.plans.quarantine import quarantine_report
 from orderloom.plans.refresh import Refresh, loaded_warehouse, refresh
 from orderloom.sources.extracts import read_extract
@@ -25,6 +28,9 @@ from orderloom.tables import (
     Table,
 )
 
+# The names of the layers belong to the whole application.
+_catalog_lock = threading.Lock()
+
 
 def extract_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset the layers, land the CSV deliveries, and give each file's status and row count."""
@@ -126,6 +132,15 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def layer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer all eight tables as layer.name, deliver both reports, and describe every column."""
+    warehouse = Warehouse.temporary(spark)
+    with _catalog_lock:
+        refresh_layers(warehouse, read_extract(spark, data_dir))
+        deliver_reports(spark, f"{warehouse.root}/reports")
+        return describe_layers(spark)
+
+
 def truncate_with_dependents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the tables after loading, after emptying the headers, and then the dimension."""
     warehouse = Warehouse.temporary(spark)

@@ -5,10 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.feeds import HEADERS, LINES
+from orderloom.plans.job import read_deliveries
+from orderloom.plans.landing import extract
 from orderloom.plans.sales import read_headers, read_sales, read_stored_products
 from orderloom.quality import assumptions, losses
-from orderloom.quality.raw_profiles import PROFILES
+from orderloom.quality.raw_profiles import PROFILES, inspect_landed
 from orderloom.sources.extracts import read_extract, read_raw
+from orderloom.sources.warehouse import Warehouse
+
+
+def profile_landed_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the CSV deliveries and report the main findings of all checks, column by column."""
+    warehouse = Warehouse.temporary(spark)
+    extract(warehouse, read_deliveries(spark, data_dir))
+    return inspect_landed(warehouse)
 
 
 def raw_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from orderloom.feeds import FEEDS, HEADERS, LINES, PRODUCTS
 from orderloom.operators import profiling
+from orderloom.operators.joins import union_all
+from orderloom.plans.landing import landed_extract
 from orderloom.plans.sales import earliest_valid, typed_products
 from orderloom.quality import raw_checks
 from orderloom.sources.extracts import ByFeed, raw_columns
+from orderloom.sources.warehouse import Warehouse
 
 ID_COLUMNS = {
     PRODUCTS: ["productid"],
@@ -33,8 +36,46 @@ NUMBERS_AND_DATES = {
     for feed in FEEDS
 }
 
-# Each is described at the query of the same name.
+
+def overview(raw: ByFeed) -> DataFrame:
+    """The main findings of the checks, side by side in one row for each business column."""
+    tables, column = raw_columns(raw), profiling.COLUMN
+    counts = {
+        "row_count": "sum(row_count)",
+        "empty_count": "sum(IF(raw_value <> '', 0, row_count))",
+        "distinct_count": "count_if(raw_value <> '')",
+        "repeated_values": "count_if(raw_value <> '' AND row_count > 1)",
+    }
+    figures = [F.expr(figure).alias(name) for name, figure in counts.items()]
+    longest = F.max(F.length("raw_value")).alias("max_length")
+    values = profiling.value_counts(tables).groupBy(column).agg(*figures, longest)
+    failures = PROFILES["cast_failures"](raw).groupBy(column)
+    in_lines = f"'{LINES.raw_table}' AS table_name"
+    references = {"salesorderid": "header_join_check", "productid": "product_join_check"}
+    unmatched = union_all(
+        PROFILES[check](raw).selectExpr(in_lines, f"'{name}' AS column_name", "unmatched_rows")
+        for name, check in references.items()
+    )
+    priced = "IF(rule_name = 'negative_price', 'unitprice', 'unitpricediscount') AS column_name"
+    broken = PROFILES["price_rule_violations"](raw)
+    prices = broken.selectExpr(in_lines, priced, "violation_count").groupBy(column)
+    return (
+        profiling.for_every_column(tables, values)
+        .join(failures.agg(F.sum("row_count").alias("cast_failure_rows")), column, "left")
+        .join(unmatched, column, "left")
+        .join(prices.agg(F.sum("violation_count").alias("price_violations")), column, "left")
+        .fillna(0, [*counts, "cast_failure_rows"])
+    )
+
+
+def inspect_landed(warehouse: Warehouse, check: str = "overview") -> DataFrame:
+    """One of the ``PROFILES`` of a warehouse's raw layer, which is only read."""
+    return PROFILES[check](landed_extract(warehouse.snapshot()))
+
+
+# Apart from the overview, each is described at the query of the same name.
 PROFILES: dict[str, Callable[[ByFeed], DataFrame]] = {
+    "overview": overview,
     "raw_table_counts": lambda raw: profiling.table_counts(raw_columns(raw)),
     "preview_raw_products": lambda raw: profiling.preview(
         raw[PRODUCTS].drop("loaded_at"), "source_row"

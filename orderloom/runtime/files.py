@@ -40,16 +40,26 @@ def files_under(spark: SparkSession, folder: str) -> list[FoundFile]:
     prefix, found, folders = system.makeQualified(root).toString().rstrip("/"), [], [root]
     while folders:
         for status in system.listStatus(folders.pop()):
-            path = status.getPath()
             if status.isDirectory():
-                folders.append(path)
+                folders.append(status.getPath())
             else:
-                name, uri = path.toString(), path.toUri().toString().replace(":///", ":/", 1)
-                below = name[len(prefix) + 1 :] or path.getName()
-                found.append(FoundFile(below, name, uri, status.getLen()))
+                file = _found(status)
+                found.append(file._replace(below=file.path[len(prefix) + 1 :] or file.below))
     return sorted(found)
 
 
+def describe_file(spark: SparkSession, file: str) -> FoundFile:
+    """One file, as if it had been found in its own folder."""
+    system, path = locate(spark, file)
+    return _found(system.getFileStatus(path))
+
+
+def _found(status) -> FoundFile:
+    path = status.getPath()
+    name, uri = path.toString(), path.toUri().toString().replace(":///", ":/", 1)
+    return FoundFile(name.rpartition("/")[2], name, uri, status.getLen())
+
+
 def size_of(spark: SparkSession, folder: str) -> int:
     """The bytes of all files under ``folder``."""
     system, path = locate(spark, folder)

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from fnmatch import fnmatchcase
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.feeds import FEEDS, Feed
 from orderloom.operators.joins import union_all
-from orderloom.runtime.files import FoundFile, files_under
+from orderloom.runtime.files import FoundFile, describe_file, files_under
 from orderloom.sources.csv_splits import check_split_files
 from orderloom.sources.deliveries import Deliveries
 from orderloom.sources.literals import literal_rows
@@ -24,6 +26,19 @@ _LISTING = "file_id bigint, feed string, file_name string, length bigint, is_hid
 _LINES = "file_name string, feed string, split bigint, place bigint, line string"
 
 
+class NamedFile(NamedTuple):
+    """A file whose feed the caller names; files load in the order of their unique ids."""
+
+    file_id: int
+    path: str
+    feed: str | None
+
+
+def read_csv_files(spark: SparkSession, files: Iterable[NamedFile]) -> Deliveries:
+    """The listed files with their verdicts, which are those of ``read_csv_folder``."""
+    return _read(spark, ((n, describe_file(spark, path), feed) for n, path, feed in files))
+
+
 def read_csv_folder(
     spark: SparkSession, folder: str, patterns: FeedPatterns | None = None
 ) -> Deliveries:
@@ -33,22 +48,9 @@ def read_csv_folder(
     no feed is an 'unknown_feed'. One that has a feed, but a part of its path starting with ``_`` or
     ``.``, is 'hidden': by convention it is still being written.
     """
-    listing, paths = [], {feed: [] for feed in FEEDS}
-    for file_id, file in enumerate(files_under(spark, folder), 1):
-        feed, is_hidden = feed_of(file, patterns), _is_hidden(file)
-        listing.append(
-            {
-                "file_id": file_id,
-                "feed": feed and feed.name,
-                "file_name": file.uri,
-                "length": None if re.search(f"{_COMPRESSED}$", file.path) else file.length,
-                "is_hidden": is_hidden,
-            }
-        )
-        if feed and not is_hidden:
-            paths[feed].append(file.path)
-    lines = union_all(_lines_of(spark, paths[feed], feed) for feed in FEEDS)
-    return check_split_files(literal_rows(spark, _LISTING, listing), lines)
+    files = files_under(spark, folder)
+    feeds = (feed and feed.name for feed in (feed_of(file, patterns) for file in files))
+    return _read(spark, zip(count(1), files, feeds))
 
 
 def feed_of(file: FoundFile, patterns: FeedPatterns | None = None) -> Feed | None:
@@ -63,8 +65,25 @@ def feed_of(file: FoundFile, patterns: FeedPatterns | None = None) -> Feed | Non
     return next(named, None) or next(usual, None)
 
 
-def _is_hidden(file: FoundFile) -> bool:
-    return bool(re.search(r"(?:^|/)[_.]|\._COPYING_$", file.below))
+def _read(spark: SparkSession, files: Iterable[tuple[int, FoundFile, str | None]]) -> Deliveries:
+    listing, paths = [], {feed.name: [] for feed in FEEDS}
+    for file_id, file, feed in files:
+        is_hidden = bool(re.search(r"(?:^|/)[_.]|\._COPYING_$", file.below))
+        listing.append(
+            {
+                "file_id": file_id,
+                "feed": feed,
+                "file_name": file.uri,
+                "length": None if re.search(f"{_COMPRESSED}$", file.path) else file.length,
+                "is_hidden": is_hidden,
+            }
+        )
+        if feed in paths and not is_hidden:
+            paths[feed].append(file.path)
+    if len({entry["file_name"] for entry in listing}) < len(listing):
+        raise ValueError("A file is listed twice")
+    lines = union_all(_lines_of(spark, paths[feed.name], feed) for feed in FEEDS)
+    return check_split_files(literal_rows(spark, _LISTING, listing), lines)
 
 
 def _lines_of(spark: SparkSession, paths: list[str], feed: Feed) -> DataFrame:

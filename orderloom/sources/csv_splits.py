@@ -126,8 +126,8 @@ def _verdicts(listing: DataFrame, splits: DataFrame, irregular: DataFrame) -> Da
     )
     # The reader drops each LF and a three-byte order mark. If the lines, counted with an LF
     # each, exceed the rest of the file by one byte, then the last of them had none.
-    status = """
-        CASE WHEN feed IS NULL THEN 'unknown_feed'
+    status = f"""
+        CASE WHEN (feed IN {tuple(feed.name for feed in FEEDS)}) IS NOT TRUE THEN 'unknown_feed'
              WHEN is_hidden THEN 'hidden'
              WHEN NOT is_sound OR ends_in_quotes THEN 'malformed'
              WHEN ends_in_cr AND bytes - 1 IN (length, length - 3) THEN 'malformed'

@@ -2,7 +2,7 @@
 
 Every write goes to a new folder, and a numbered commit file lists the folders that make up each
 table. Readers follow the newest commit, so they never see a job that is under way or has
-failed. Nothing is overwritten or removed. One job may write to a warehouse at a time.
+failed. Nothing is overwritten. One job may write to a warehouse at a time.
 
 A deleted row is only listed among its table's removals, which readers anti-join, so a change costs
 what it changes. Small folders and removals are folded in as they accumulate.
@@ -11,10 +11,11 @@ what it changes. Small folders and removals are folded in as they accumulate.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 from uuid import uuid4
 
@@ -55,6 +56,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     by_month: bool = False
+    _made: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @classmethod
     def temporary(cls, spark: SparkSession, by_month: bool = False) -> Warehouse:
@@ -92,6 +94,12 @@ class Warehouse:
         folder, counts = self._write(table, table.project(rows), [], {})
         return _staged(folder, counts["all"])
 
+    def stage_apart(self, table: Table, rows: DataFrame, **parts: Column) -> Staged:
+        """Write ``rows`` as they are partitioned, in a folder for each value of the ``parts``."""
+        rows = rows.select(*table.columns, *(part.alias(name) for name, part in parts.items()))
+        folder, counts = self._write(table, rows, list(parts), {})
+        return _staged(folder, counts["all"])
+
     def stage_split(self, table: Table, rows: DataFrame, aside: Column) -> tuple[Staged, Staged]:
         """Write ``rows`` in one pass as two sets: those kept and those that meet ``aside``.
 
@@ -111,6 +119,16 @@ class Warehouse:
         reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
 
+    def free_replaced(self, table: Table) -> None:
+        """Remove the table's folders that this object wrote and the newest commit has let go."""
+        newest = self.snapshot()
+        in_use = json.dumps([newest.tables, newest.notes])
+        for folder in sorted(self._made):
+            if folder.startswith(f"{table.layer}/{table.name}/") and folder not in in_use:
+                system, path = files.locate(self.spark, f"{self.root}/{folder}")
+                system.delete(path, True)
+                self._made.remove(folder)
+
     @property
     def commit_folder(self) -> str:
         return f"{self.root}/commits"
@@ -118,7 +136,7 @@ class Warehouse:
     def _write(
         self, table: Table, rows: DataFrame, split: list[str], counts: dict[str, Column]
     ) -> tuple[str, dict[str, int]]:
-        if self.by_month and table.month_of:
+        if self.by_month and table.month_of and "month" not in split:
             # Rebalancing gives a small month one file and divides a hot one among many tasks.
             rows = rows.withColumn("month", month_start(table.month_of)).hint("rebalance", "month")
             split = [*split, "month"]
@@ -130,6 +148,7 @@ class Warehouse:
             rows = rows.sortWithinPartitions(*split, table.key)
         writer = rows.write.options(**_SMALL_PAGES)
         writer.parquet(f"{self.root}/{folder}", partitionBy=split or None)
+        self._made.add(folder)
         return folder, observation.get
 
 
@@ -186,8 +205,8 @@ class Transaction(Snapshot):
     def attach(self, table: Table, staged: Staged) -> None:
         """Add rows that are already written to ``table``, creating it if it is missing."""
         self.tables[table.name] = self.folders(table) + staged.folders
-        if len(self.folders(table)) > MAX_FOLDERS:
-            self._gather_small_folders(table)
+        if len(set(map(_write_of, self.folders(table)))) > MAX_FOLDERS:
+            self._gather_small_writes(table)
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add ``rows`` to ``table`` and return their number."""
@@ -227,22 +246,35 @@ class Transaction(Snapshot):
         """Rewrite a table as one folder in key order, without its removed rows."""
         self.replace(table, _clustered(table, self.read(table)))
 
-    def _gather_small_folders(self, table: Table) -> None:
-        """Merge the smallest folders, but none that outweighs those before it twice over."""
+    def rewrite(self, table: Table, folders: list[str], stage: Callable[..., Staged]) -> None:
+        """Replace some of a table's folders by what ``stage`` makes of their current rows."""
+        staged, replaced = stage(self._current(table, folders)), set(folders)
+        untouched = [folder for folder in self.folders(table) if folder not in replaced]
+        self.tables[table.name] = untouched + staged.folders
+
+    def _gather_small_writes(self, table: Table) -> None:
+        """Merge the smallest writes, but none that outweighs those before it twice over."""
         sizes = self._sizes(table)
         rest = sorted(sizes, key=sizes.get, reverse=True)
         small = [rest.pop(), rest.pop()]
         while rest and sizes[rest[-1]] <= 2 * sum(map(sizes.get, small)):
             small.append(rest.pop())
-        merged = self.warehouse.stage(table, _clustered(table, self._current(table, small)))
-        self.tables[table.name] = rest + merged.folders
+        folders = [folder for folder in self.folders(table) if _write_of(folder) in small]
+        stage = self.warehouse.stage
+        self.rewrite(table, folders, lambda rows: stage(table, _clustered(table, rows)))
 
     def _is_worn_out(self, table: Table) -> bool:
         return 10 * sum(self._sizes(table.removals).values()) > sum(self._sizes(table).values())
 
     def _sizes(self, table: Table) -> dict[str, int]:
         spark, root = self.warehouse.spark, self.warehouse.root
-        return {folder: files.size_of(spark, f"{root}/{folder}") for folder in self.folders(table)}
+        writes = dict.fromkeys(map(_write_of, self.folders(table)))
+        return {write: files.size_of(spark, f"{root}/{write}") for write in writes}
+
+
+def _write_of(folder: str) -> str:
+    """The folder that was staged, of which a table may list single months."""
+    return re.sub(r"/\w*month=.*", "", folder)
 
 
 def _staged(folder: str, row_count: int) -> Staged:

@@ -14,7 +14,9 @@ from itertools import islice, permutations
 
 import numpy as np
 
-from tests.support import assert_same_rows, defined_rows
+from orderloom.definitions import statement
+from orderloom.plans.layers import LAYERED_TABLES
+from tests.support import SPARK_TYPES, assert_same_rows, database, defined_rows
 
 HOLDOUT = date(2025, 1, 1)
 
@@ -267,9 +269,33 @@ def order_anomaly_scores(rows, data_dir):
     return len(flagged) / len(orders), Counter(r["main_factor"] for r in rows if r["is_anomaly"])
 
 
+def layer_catalog(rows, data_dir):
+    wanted = []
+    for table in LAYERED_TABLES:
+        source = f"SELECT * EXCLUDE (source_row, loaded_at) FROM {table.name}"
+        content = database(data_dir).sql(source if table.layer == "raw" else statement(table.name))
+        row_count, *filled = content.aggregate("count(*), count(COLUMNS(*))").fetchall()[0]
+        types = (SPARK_TYPES.get(name, name) for name in (str(t).lower() for t in content.types))
+        wanted += [
+            (table.layer, table.name, column, place, kind, row_count, row_count - values)
+            for place, (column, kind, values) in enumerate(zip(content.columns, types, filled), 1)
+        ]
+    assert len(wanted) == 88
+    assert_same_rows(rows, wanted)
+
+
+def compact_fact(rows, data_dir):
+    wanted = [tuple(row.values()) for row in defined_rows(data_dir, "monthly_loads")]
+    assert_same_rows([row[:4] for row in rows], wanted)
+    assert all(row["files_before"] >= row["load_months"] for row in rows)
+    assert all(row["files_after"] == 1 and row["bytes_after"] > 0 for row in rows)
+
+
 CHECKS = {
     check.__name__: check
     for check in (
+        layer_catalog,
+        compact_fact,
         freight_allocation,
         product_copurchase_rank,
         approx_column_profile,

@@ -8,11 +8,11 @@ import random
 import pytest
 
 from orderloom.feeds import DELIVERY, LINES, PRODUCTS, ddl
-from orderloom.plans.job import read_deliveries
+from orderloom.plans.job import load_files, read_deliveries
 from orderloom.plans.landing import delivery_report, extract, landed_extract
 from orderloom.plans.quarantine import located_report
 from orderloom.plans.refresh import refresh
-from orderloom.sources.csv_folder import read_csv_folder
+from orderloom.sources.csv_folder import NamedFile, read_csv_folder
 from orderloom.sources.deliveries import check_whole_files
 from orderloom.tables import LANDED, REJECTED_FILES
 from tests.builders import csv_text, line, product, write_extracts
@@ -144,6 +144,29 @@ def test_a_quarantined_row_names_its_file_and_record(spark, warehouse):
     ]
 
 
+def test_named_files_are_traced_to_their_outcomes(spark, warehouse, tmp_path):
+    products = [product(1), product(1, productcategoryname="Bikes"), product("one")]
+    contents = {
+        -4: (PRODUCTS.name, csv_text(PRODUCTS, products)),
+        2: (LINES.name, csv_text(LINES, [line(5, 404, 1)])),
+        3: (LINES.name, ""),
+        8: (LINES.name, "h\n1,2\n"),
+        9: ("returns", "h\n"),
+    }
+    for file_id, (_, content) in contents.items():
+        (tmp_path / str(file_id)).write_text(content)
+    files = [NamedFile(n, str(tmp_path / str(n)), feed) for n, (feed, _) in contents.items()]
+    assert rows_of(load_files(spark, files, warehouse.root)) == [
+        (-4, 1, PRODUCTS.name, 1, "superseded"),
+        (-4, 2, PRODUCTS.name, 1, "loaded"),
+        (-4, 3, PRODUCTS.name, None, "invalid_value"),
+        (2, 1, LINES.name, 5, "missing_order"),
+        (3, 0, LINES.name, None, "empty"),
+        (8, 0, LINES.name, None, "malformed"),
+        (9, 0, "returns", None, "unknown_feed"),
+    ]
+
+
 def test_long_files_and_long_fields_need_no_deep_stack(spark):
     many_records = "h\n" + f"{RECORD}\n" * 200_000
     many_quotes = 'h\n1,2,3,4,5,"' + 'a""\n' * 200_000 + '"'

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.feeds import HEADERS, LINES, PRODUCTS
 from orderloom.incremental import queries
 from orderloom.incremental.arrivals import load_arrivals, take_in
+from orderloom.incremental.compaction import compact_months
 from orderloom.incremental.merge import merge_changes
 from orderloom.incremental.summaries import restate_colors
 from orderloom.operators.constraints import ConstraintError
@@ -237,6 +239,30 @@ def test_an_increment_leaves_other_months_alone_and_can_be_repeated(spark, tmp_p
     assert warehouse.snapshot() == after
 
 
+def test_compaction_rewrites_only_crowded_months_and_frees_only_its_own_files(spark, tmp_path):
+    def on_disk() -> set[Path]:
+        return set(tmp_path.glob("shop/publish/publish_orders/**/*.parquet"))
+
+    folder = write_extracts(
+        tmp_path / "extracts",
+        products=[product(1)],
+        headers=[header(n, orderdate=f"2024-0{n}") for n in (1, 2)],
+        lines=[line(1, 1, 1), line(2, 2, 1), line(3, 2, 1)],
+        line_changes=[upsert(line(3, 2, 1, orderqty="5"))],
+    )
+    refresh(Warehouse(spark, str(tmp_path / "shop"), by_month=True), read_extract(spark, folder))
+    warehouse, earlier = Warehouse(spark, str(tmp_path / "shop"), by_month=True), on_disk()
+    merge_changes(warehouse, read_all_changes(spark, folder))
+    rows, merged = rows_of(warehouse.read(PUBLISH_ORDERS)), on_disk() - earlier
+
+    compact_months(warehouse)
+    compacted, (february,) = warehouse.snapshot(), on_disk() - earlier
+    assert february.parent.name == "month=2024-02-01" and february not in merged
+    assert earlier <= on_disk() and rows_of(compacted.read(PUBLISH_ORDERS)) == rows
+    compact_months(warehouse)
+    assert warehouse.snapshot() == compacted
+
+
 def test_arrivals_neither_undo_merged_changes_nor_repeat_the_quarantine(spark, awkward_dir):
     warehouse = loaded_warehouse(spark, awkward_dir, PUBLISH_ORDERS)
     merge_changes(warehouse, read_all_changes(spark, awkward_dir))

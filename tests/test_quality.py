@@ -6,8 +6,10 @@ from datetime import date
 
 import pytest
 
-from orderloom.catalog import all_queries, queries_of
+from orderloom.catalog import all_queries
 from orderloom.feeds import FEEDS
+from orderloom.quality.raw_profiles import overview
+from orderloom.sources.extracts import read_extract
 from tests.builders import header, line, product, write_extracts
 
 P, H, L = (feed.raw_table for feed in FEEDS)
@@ -126,7 +128,7 @@ def shop(tmp_path_factory) -> str:
     )
 
 
-@pytest.mark.parametrize("name", queries_of("quality"))
+@pytest.mark.parametrize("name", WANTED)
 def test_findings_are_those_counted_by_hand(spark, shop, name):
     result = all_queries()[name](spark, shop).select(SHOWN.get(name, "*"))
     if name in PER_COLUMN:
@@ -135,6 +137,18 @@ def test_findings_are_those_counted_by_hand(spark, shop, name):
     assert set(map(tuple, found)) == set(WANTED[name]) and len(found) == len(WANTED[name])
 
 
+def test_the_overview_puts_those_findings_side_by_side(spark, shop):
+    found = overview(read_extract(spark, shop)).collect()
+    assert len(found) == 29 and {row[1:] for row in found if row.table_name == L} == {
+        ("salesorderid", 10, 0, 4, 2, 1, 0, 1, None),
+        ("salesorderdetailid", 10, 1, 8, 1, 1, 1, None, None),
+        ("orderqty", 10, 0, 2, 1, 2, 0, None, None),
+        ("productid", 10, 0, 4, 2, 2, 1, 1, None),
+        ("unitprice", 10, 0, 3, 1, 3, 0, None, 1),
+        ("unitpricediscount", 10, 0, 2, 1, 3, 0, None, 1),
+    }
+
+
 @pytest.mark.parametrize("name", ORDERS)
 def test_rows_come_in_order(spark, awkward_dir, many_partitions, name):
     keys = [ORDERS[name](row) for row in all_queries()[name](spark, awkward_dir).collect()]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.feeds import HEADERS, LINES, PRODUCTS
 from orderloom.operators.constraints import ConstraintError
+from orderloom.plans.layers import refresh_layers
 from orderloom.plans.loads import Account, validate_published
 from orderloom.plans.product_rules import CategoryRule, ProductRules
 from orderloom.plans.quarantine import quarantine_report, quarantined, violation_report
@@ -139,6 +140,13 @@ def test_reloading_one_table_empties_those_that_point_at_it(warehouse, sound, fa
     assert warehouse.read(STORE_LINES).dtypes == list(STORE_LINES.types.items())
 
 
+def test_the_names_of_the_layers_follow_each_refresh(spark, warehouse, sound, faulty):
+    names = ["raw.raw_sales_order_detail", "store.store_sales_order_detail"]
+    for extract, counts in ((sound, [1, 1]), (faulty, [7, 2])):
+        refresh_layers(warehouse, extract)
+        assert [spark.table(name).count() for name in names] == counts
+
+
 def test_rules_can_be_replaced(spark, warehouse, tmp_path):
     products = [product(1, productsubcategoryname="Shirt"), product(2, color=" ")]
     extract = read_extract(spark, write_extracts(tmp_path, products=products))
