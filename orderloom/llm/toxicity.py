@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import offsets_of, owners_of, run_heads
+from orderloom.llm.arrays import owners_of, run_heads
 from orderloom.llm.convnet import ConvNet, Minibatch
 from orderloom.llm.corpus import document_key, spare_name
 from orderloom.llm.training import training_sample
@@ -58,10 +58,9 @@ def fit(
     if len(set(toxic)) < 2:
         return model
 
-    texts, seen = [], np.zeros((2, _ROWS + 1), np.float32)
+    seen = np.zeros((2, _ROWS + 1), np.float32)
     for rows in text_portions(sample["text"]):
         symbols, lengths = _encode(sample["text"][rows])
-        texts += np.split(symbols, offsets_of(lengths)[1:-1])
         uses = np.sort((owners_of(lengths)[:, None] << 32 | symbols).ravel())
         uses = uses[run_heads(uses)]
         np.add.at(seen, (toxic[rows][uses >> 32], uses & 0xFFFFFFFF), np.float32(1))
@@ -77,8 +76,7 @@ def fit(
 
     def minibatch() -> Minibatch:
         rows = np.concatenate((random.choice(members[0], 24), random.choice(members[1], 8)))
-        chosen = [texts[row] for row in rows]
-        return np.concatenate(chosen), np.array([len(text) for text in chosen]), toxic[rows]
+        return *_encode(sample["text"].take(rows)), toxic[rows]
 
     model.fit(minibatch, steps, rate=0.02, embedding_rate=0.3)
     return model

@@ -33,5 +33,11 @@ def training_sample(
     winners = winners.filter(np.cumsum(winners["n_bytes"].to_numpy(), dtype=np.int64) <= max_bytes)
     wanted = F.broadcast(docs.sparkSession.createDataFrame(winners.select([*KEY, "label"])))
     texts = docs.select(*document_key(), whole_text().alias("text")).join(wanted, KEY).distinct()
-    sample = texts.toArrow().sort_by([(name, "ascending") for name in KEY])
-    return pa.record_batch({name: sample[name].combine_chunks() for name in ("text", "label")})
+    sample = _as_one_batch(texts.orderBy(KEY).drop(*KEY))
+    pa.default_memory_pool().release_unused()
+    return sample
+
+
+def _as_one_batch(rows: DataFrame) -> pa.RecordBatch:
+    table = rows.toArrow()
+    return pa.record_batch([column.combine_chunks() for column in table], table.column_names)
