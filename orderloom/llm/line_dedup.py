@@ -1,7 +1,7 @@
 """Remove lines that repeat, exactly or nearly, anywhere in the corpus.
 
 1. A line is normalized to its lower-case words. Equal lines are reduced to one form, with a
-   64-bit SimHash of its distinct words, which vote by their length.
+   64-bit SimHash of its distinct words, which count by their length.
 2. Fingerprints that differ in few bits must agree on some blocks of bits (Manku et al., 2007), so
    they meet when grouped by each choice of blocks. Those that meet make up neighborhoods.
 3. Only the forms that have neighbors fetch their text, and are verified by edit similarity.
@@ -19,12 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import ODD, offsets_of, owners_of, ranges, run_heads, runs, scramble
+from orderloom.llm.arrays import ODD, offsets_of, owners_of, ranges, runs, scramble
 from orderloom.llm.corpus import KEY, attach, document_key, whole_text
 from orderloom.llm.edit_distance import within_edits
 from orderloom.llm.expressions import let
 from orderloom.llm.linking import components, stars, verified_classes
 from orderloom.llm.parcels import PARCELS, Columns, Route
+from orderloom.llm.simhash import simhashes
 from orderloom.llm.words import Words, by_text_size, plain_words, text_portions
 from orderloom.llm.workspace import store, workspace
 from orderloom.operators.joins import lookup
@@ -80,31 +81,6 @@ def remove_repeated_lines(
     )
 
 
-def simhashes(hashes: np.ndarray, weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Per line, each bit's weighted majority among its distinct words; one word breaks the ties.
-
-    Weights count up to 15. Each of the lines, at most 65,536, needs a word.
-    """
-    line = owners_of(counts).view(np.uint64)
-    votes = np.sort(line << 48 | hashes >> 20 << 4 | np.minimum(weights, 15).astype(np.uint64))
-    votes = votes[run_heads(votes)]
-    firsts, n_votes = runs(votes >> 48)
-    bits, weights = scramble(votes << 16), votes & 15
-    # Four bits at a time are counted in 16-bit lanes, over stretches too short to overflow them.
-    stretches = np.union1d(firsts, np.arange(0, len(votes), 4096))
-    lanes = np.uint64(0x0001_0001_0001_0001)
-    sums = np.stack([np.add.reduceat((bits >> i & lanes) * weights, stretches) for i in range(16)])
-    ones = sums.view(np.uint16).reshape(16, -1, 4).transpose(2, 0, 1).reshape(64, -1)
-    lasts = np.searchsorted(stretches, firsts + n_votes) - 1
-    ones = np.diff(ones.cumsum(axis=1, dtype=np.int64)[:, lasts], prepend=0)
-    margin = 2 * ones - np.add.reduceat(weights, firsts).astype(np.int64)
-
-    def as_word(flags: np.ndarray) -> np.ndarray:
-        return np.packbits(flags.T.ravel(), bitorder="little").view(np.uint64)
-
-    return as_word(margin > 0) | as_word(margin == 0) & bits[firsts]
-
-
 def block_masks(n_fingerprints: int, max_bits: int) -> np.ndarray:
     """Masks that show enough bits for small buckets; any ``max_bits`` bits are hidden by one."""
     n_blocks = max_bits + 1

@@ -12,6 +12,7 @@ import pytest
 from orderloom.llm import line_dedup, linking
 from orderloom.llm.arrays import scramble
 from orderloom.llm.edit_distance import levenshtein
+from orderloom.llm.simhash import simhashes
 from orderloom.llm.words import plain_words
 from tests.llm.corpora import (
     assert_only_set,
@@ -30,14 +31,24 @@ def simhash_by_hand(line: str) -> int:
     found = plain_words(pa.array([line]))
     weights = np.minimum(found.ends - found.starts, 15).tolist()
     votes = sorted({hashed >> 20 << 4 | w for hashed, w in zip(found.hashes().tolist(), weights)})
-    patterns = scramble(np.array(votes, np.uint64) << 16).tolist()
+    patterns = scramble(np.array(votes, np.uint64) << 16)
     fingerprint = 0
     for bit in range(64):
-        margin = sum((v & 15) * (1 if p >> bit & 1 else -1) for v, p in zip(votes, patterns))
-        fingerprint |= (margin > 0 if margin else patterns[0] >> bit & 1) << bit
+        quarters = patterns >> bit // 16 * 16 & 0xFFFF
+        draws = (scramble(16 * quarters + bit % 16 + 1) % 2**15 + 1).tolist()
+        margin = sum(
+            (vote & 15) ** 2 * (2**30 // draw**2) * (1 if pattern >> bit & 1 else -1)
+            for vote, pattern, draw in zip(votes, patterns.tolist(), draws)
+        )
+        fingerprint |= (margin > 0) << bit
     return fingerprint
 
 
+def fingerprints(lines: list[str]) -> np.ndarray:
+    found = plain_words(pa.array(lines))
+    return simhashes(found.hashes(), found.ends - found.starts, found.counts)
+
+
 def cleaned_by_hand(texts: list[str]) -> list[str]:
     forms = {line: " ".join(plain(line)) for text in texts for line in text.split("\n")}
     prints = {form: simhash_by_hand(form) for form in forms.values() if form}
@@ -87,9 +98,16 @@ def test_one_line_of_each_connected_group_stays(spark, texts, monkeypatch, in_sm
 def test_fingerprints_of_short_and_very_long_lines():
     pick = random.Random(2)
     lines = [" ".join(words(pick, size, "de")) for size in (1, 2, 30_000, 2, 40)]
-    found = plain_words(pa.array(lines))
-    prints = line_dedup.simhashes(found.hashes(), found.ends - found.starts, found.counts)
-    assert prints.tolist() == [simhash_by_hand(line) for line in lines]
+    assert fingerprints(lines).tolist() == [simhash_by_hand(line) for line in lines]
+
+
+@pytest.mark.parametrize(("n_words", "share"), [(12, 0.5), (20, 0.8), (40, 0.95)])
+def test_one_changed_word_moves_few_bits_and_another_line_many(n_words, share):
+    pick = random.Random(3)
+    lines = [" ".join(words(pick, n_words)) for _ in range(1000)]
+    prints, changed = fingerprints(lines), fingerprints([edited(pick, line, 1) for line in lines])
+    assert (np.bitwise_count(prints ^ changed) <= 5).mean() >= share
+    assert np.bitwise_count(prints[1:] ^ prints[:-1]).min() > 12
 
 
 @pytest.mark.parametrize("n_fingerprints", [10, 10**7, 10**11])
