@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Hashable, Sequence
+from collections import defaultdict, deque
+from collections.abc import Hashable, Iterator, Sequence
 
 _LANDMARK = 12
 
@@ -12,7 +12,7 @@ def within_edits(one: str, other: str, budget: int) -> bool:
     """Whether ``budget`` insertions, deletions and substitutions turn one text into the other."""
     if abs(len(one) - len(other)) > budget:
         return False
-    return _some_alignment(one, other) <= budget or levenshtein(one, other) <= budget
+    return any(bound <= budget for bound in _upper_bounds(one, other))
 
 
 def levenshtein(one: Sequence[Hashable], other: Sequence[Hashable]) -> int:
@@ -45,15 +45,37 @@ def _places(sequence: Sequence[Hashable]) -> dict[Hashable, int]:
     return places
 
 
-def _some_alignment(one: str, other: str) -> int:
-    """An upper bound on the distance that is quick for near copies: divide where both agree."""
-    if one == other:
-        return 0
-    if len(one) > 2 * _LANDMARK:
-        slack = abs(len(one) - len(other)) + len(one) // 16 + _LANDMARK
-        for cut in (len(one) // 2, len(one) // 4, 3 * len(one) // 4):
-            found = other.find(one[cut : cut + _LANDMARK], max(cut - slack, 0), cut + 2 * slack)
-            if found >= 0:
-                before = _some_alignment(one[:cut], other[:found])
-                return before + _some_alignment(one[cut:], other[found:])
-    return max(len(one), len(other))
+def _upper_bounds(one: str, other: str) -> Iterator[int]:
+    """Bounds on the edit distance, from the cheapest to the distance itself.
+
+    The texts are divided where both agree, the coarsest pieces first, and a pair of unequal pieces
+    costs at most the longer one. Near copies are settled long before anything has to be measured.
+    """
+    cost, pieces, undivided = max(len(one), len(other)), deque([(one, other)]), []
+    while pieces:
+        piece = pieces.popleft()
+        if halves := _around_landmark(*piece):
+            cost -= max(map(len, piece))
+            for ours, theirs in halves:
+                if ours != theirs:
+                    cost += max(len(ours), len(theirs))
+                    pieces.append((ours, theirs))
+            yield cost
+        elif piece != (one, other):
+            undivided.append(piece)
+    for piece in undivided:
+        cost += levenshtein(*piece) - max(map(len, piece))
+        yield cost
+    yield levenshtein(one, other)
+
+
+def _around_landmark(one: str, other: str) -> tuple[tuple[str, str], ...]:
+    """What both texts have before and after a short string that they hold at about one place."""
+    size = min(_LANDMARK, len(one) // 4 + 2)
+    slack = abs(len(one) - len(other)) + len(one) // 16 + size
+    for quarters in (2, 1, 3, 0, 4) if len(one) >= size else ():
+        cut = (len(one) - size) * quarters // 4
+        found = other.find(one[cut : cut + size], max(cut - slack, 0), cut + slack + size)
+        if found >= 0:
+            return (one[:cut], other[:found]), (one[cut + size :], other[found + size :])
+    return ()

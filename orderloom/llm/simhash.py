@@ -12,36 +12,49 @@ from functools import cache
 
 import numpy as np
 
-from orderloom.llm.arrays import owners_of, run_heads, scramble
+from orderloom.llm.arrays import offsets_of, owners_of, ranges, run_heads, runs, scramble
 
-_VOTES_AT_ONCE = 1024
-_STRENGTHS = 1 << 15
+_BALLOTS = 1 << 12
+# A team of 8 votes, each at most 1024 ** 2 strong and weighing 15 ** 2, adds up within 32 bits.
+_TEAM = 8
+_STRENGTHS = 1024
+_TEAMS_AT_ONCE = 256
 
 
 def simhashes(hashes: np.ndarray, weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Per line, each bit's weighted majority among its distinct words; a tie gives 0.
 
-    A word settles bits in proportion to its weight, which counts up to 15. There may be 65,536
-    lines. Sums are integers, so a fingerprint does not depend on the lines around it.
+    A word settles bits in proportion to its weight, which counts up to 15. Each of the lines, at
+    most 65,536, needs a word. Sums are exact, so a line's neighbors do not affect its fingerprint.
     """
     line = owners_of(counts).view(np.uint64)
     votes = np.sort(line << 48 | hashes >> 20 << 4 | np.minimum(weights, 15).astype(np.uint64))
     votes = votes[run_heads(votes)]
-    line, quarters = (votes >> 48).view(np.int64), scramble(votes << 16).view(np.uint16)
-    scale = (votes & 15).view(np.int64)[:, None] ** 2
-    margins = np.zeros((len(counts), 64), np.int64)
-    for low in range(0, len(votes), _VOTES_AT_ONCE):
-        high = low + _VOTES_AT_ONCE
-        cast = _ballots().take(quarters[4 * low : 4 * high], axis=0).reshape(-1, 64)
-        firsts = np.flatnonzero(run_heads(line[low:high]))
-        margins[line[low + firsts]] += np.add.reduceat(cast * scale[low:high], firsts)
+    _, n_votes = runs(votes >> 48)
+    first_teams = offsets_of(-(-n_votes // _TEAM))
+    seats = np.zeros(first_teams[-1] * _TEAM, np.uint64)
+    seats[ranges(first_teams[:-1] * _TEAM, n_votes)] = votes
+    margins = np.add.reduceat(_team_margins(seats.reshape(-1, _TEAM)), first_teams[:-1])
     return np.packbits(margins > 0, bitorder="little").view(np.uint64)
 
 
+def _team_margins(teams: np.ndarray) -> np.ndarray:
+    """The 64 sums of each row of votes; each quarter of a word's hash draws a ballot of 16 bits."""
+    votes = np.ascontiguousarray(teams.T)
+    drawn = scramble(votes << 16)[..., None].view(np.uint16) & _BALLOTS - 1
+    weights = (votes & 15).astype(np.int32)[..., None] ** 2
+    margins = np.empty((len(teams), 64), np.int64)
+    for low in range(0, len(teams), _TEAMS_AT_ONCE):
+        rows = slice(low, low + _TEAMS_AT_ONCE)
+        cast = _ballots().take(drawn[:, rows], axis=0).reshape(_TEAM, -1, 64)
+        cast *= weights[:, rows]
+        margins[rows] = cast.sum(axis=0, dtype=np.int32)
+    return margins
+
+
 @cache
 def _ballots() -> np.ndarray:
-    """For any 16 bits of a hash, their signs, each times the inverse square of a uniform draw."""
-    quarter, bit = np.arange(1 << 16)[:, None], np.arange(16)
-    draws = (scramble(16 * quarter + bit + 1) % _STRENGTHS).astype(np.int32) + 1
-    strengths = _STRENGTHS**2 // draws**2
-    return np.where(quarter >> bit & 1, strengths, -strengths)
+    """Rows of 16 votes: a random sign times the inverse square of a uniform draw."""
+    luck = scramble(np.arange(1, 16 * _BALLOTS + 1)).reshape(_BALLOTS, 16)
+    strengths = _STRENGTHS**2 // ((luck % _STRENGTHS).astype(np.int32) + 1) ** 2
+    return np.where(luck >> 63, strengths, -strengths)

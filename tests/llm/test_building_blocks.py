@@ -19,7 +19,7 @@ from orderloom.llm.edit_distance import levenshtein, longest_common_subsequence,
 from orderloom.llm.expressions import preceding
 from orderloom.llm.words import plain_words, spaced_words
 from orderloom.llm.workspace import store, workspace
-from tests.llm.corpora import connected, plain
+from tests.llm.corpora import connected, edited, plain, words
 from tests.support import rows_of
 
 quickly = settings(max_examples=150, deadline=None, database=None, derandomize=True)
@@ -53,6 +53,15 @@ def test_distances_equal_those_of_the_full_table(one, other):
     assert within_edits(one, other, edits[-1]) and not within_edits(one, other, edits[-1] - 1)
 
 
+@quickly
+@given(st.randoms(use_true_random=True), st.integers(1, 200), st.floats(0, 1), st.integers(0, 30))
+def test_dividing_near_copies_does_not_change_the_verdict(pick, n_words, share, n_cut):
+    one = " ".join(words(pick, n_words))
+    other = edited(pick, one, int(share**3 * n_words))[n_cut:]
+    distance = levenshtein(one, other)
+    assert within_edits(one, other, distance) and not within_edits(one, other, distance - 1)
+
+
 @quickly
 @given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1)))
 def test_hashes_are_grouped_exactly_even_if_only_their_last_bits_differ(values):

@@ -34,11 +34,10 @@ def simhash_by_hand(line: str) -> int:
     patterns = scramble(np.array(votes, np.uint64) << 16)
     fingerprint = 0
     for bit in range(64):
-        quarters = patterns >> bit // 16 * 16 & 0xFFFF
-        draws = (scramble(16 * quarters + bit % 16 + 1) % 2**15 + 1).tolist()
+        ballots = patterns >> bit // 16 * 16 & 0xFFF
         margin = sum(
-            (vote & 15) ** 2 * (2**30 // draw**2) * (1 if pattern >> bit & 1 else -1)
-            for vote, pattern, draw in zip(votes, patterns.tolist(), draws)
+            (vote & 15) ** 2 * (2**20 // (luck % 1024 + 1) ** 2) * (1 if luck >> 63 else -1)
+            for vote, luck in zip(votes, scramble(16 * ballots + bit % 16 + 1).tolist())
         )
         fingerprint |= (margin > 0) << bit
     return fingerprint
