@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 _MAX_BLOCKS = 4096
@@ -20,11 +20,7 @@ def near(keys: DataFrame, key: str) -> Column:
     """
     if dict(keys.dtypes)[key] != "bigint":
         return F.lit(True)
-    for block_bits in range(8, 64, 8):
-        blocks = keys.where(F.col(key).isNotNull()).groupBy(F.shiftright(key, block_bits))
-        found = sorted(blocks.agg(F.min(key), F.max(key)).limit(_MAX_BLOCKS + 1).collect())
-        if len(found) <= _MAX_BLOCKS:
-            break
+    found = _occupied_blocks(keys.where(F.col(key).isNotNull()), key)
     if not found:
         return F.lit(False)
     gaps = [(before[2], after[1]) for before, after in pairwise(found) if after[0] > before[0] + 1]
@@ -32,3 +28,21 @@ def near(keys: DataFrame, key: str) -> Column:
     edges = [found[0][1], *(edge for gap in widest for edge in gap), found[-1][2]]
     spans = zip(edges[::2], edges[1::2])
     return F.expr(" OR ".join(f"`{key}` >= {low}L AND `{key}` <= {high}L" for low, high in spans))
+
+
+def _occupied_blocks(keys: DataFrame, key: str) -> list[Row]:
+    """The number, least and greatest key of each block, at a size that leaves few enough blocks.
+
+    Where there are too many, those that were seen tell how much larger blocks have to be, so even
+    keys that are scattered over all 64 bits are usually read only twice.
+    """
+    block_bits = 8
+    while True:
+        blocks = keys.groupBy(F.shiftright(key, block_bits)).agg(F.min(key), F.max(key))
+        found = sorted(blocks.limit(_MAX_BLOCKS + 1).collect())
+        if len(found) <= _MAX_BLOCKS:
+            return found
+        more_bits = 8
+        while len({block[0] >> more_bits for block in found}) > _MAX_BLOCKS // 2:
+            more_bits += 1
+        block_bits = min(block_bits + more_bits, 63)

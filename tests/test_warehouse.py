@@ -114,6 +114,15 @@ def test_the_ranges_near_some_keys_cover_them_all(spark, monkeypatch):
     assert rows_of(spark.range(9000).where(pruning.near(two, "id"))) == [(5,), (8005,)]
 
 
+def test_keys_scattered_over_all_bits_are_read_only_twice(spark, monkeypatch):
+    keys = spark.range(20_000).selectExpr("xxhash64(id) AS id")
+    collect, reads = type(keys).collect, []
+    monkeypatch.setattr(type(keys), "collect", lambda frame: reads.append(frame) or collect(frame))
+    ranges = pruning.near(keys, "id")
+    assert len(reads) == 2
+    assert keys.where(ranges).count() == 20_000
+
+
 def test_dependents_follow_foreign_keys_only():
     assert with_dependents(STORE_PRODUCTS) == [STORE_PRODUCTS, STORE_LINES]
     assert with_dependents(PUBLISH_PRODUCT) == [PUBLISH_PRODUCT, PUBLISH_ORDERS]
