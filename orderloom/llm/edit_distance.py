@@ -5,7 +5,13 @@ from __future__ import annotations
 from collections import defaultdict, deque
 from collections.abc import Hashable, Iterator, Sequence
 
+import numpy as np
+
+from orderloom.llm.arrays import offsets_of
+
 _LANDMARK = 12
+_FEW_TEXTS = 3
+_LONG_TEXT = 4096
 
 
 def within_edits(one: str, other: str, budget: int) -> bool:
@@ -15,6 +21,19 @@ def within_edits(one: str, other: str, budget: int) -> bool:
     return any(bound <= budget for bound in _upper_bounds(one, other))
 
 
+def each_within_edits(one: str, others: list[str], budgets: np.ndarray) -> np.ndarray:
+    """``within_edits`` for each of the others. Many short ones are compared all at once."""
+    if len(others) <= _FEW_TEXTS or len(one) > _LONG_TEXT:
+        return np.array([within_edits(one, *pair) for pair in zip(others, budgets.tolist())], bool)
+    # Whatever lies outside a longest common subsequence takes an edit, and is quicker to count.
+    longer = np.maximum([len(other) for other in others], len(one))
+    near = longer - _Lanes(others, one).common() <= budgets
+    if near.any():
+        left = [other for other, stays in zip(others, near) if stays]
+        near[near] = _Lanes(left, one).distances() <= budgets[near]
+    return near
+
+
 def levenshtein(one: Sequence[Hashable], other: Sequence[Hashable]) -> int:
     """The edit distance, by the bit-vector algorithm of Myers (1999)."""
     places, everywhere = _places(one), (1 << len(one)) - 1
@@ -38,6 +57,46 @@ def longest_common_subsequence(one: Sequence[Hashable], other: Sequence[Hashable
     return len(one) - unused.bit_count()
 
 
+class _Lanes:
+    """Texts side by side in one bit vector, each followed by a spare bit that stops carries."""
+
+    def __init__(self, texts: list[str], probe: str):
+        self.probe, self.offsets = probe, offsets_of([len(text) + 1 for text in texts])
+        codes = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), np.int32).copy()
+        codes[self.offsets[1:] - 1] = -1
+        self.everywhere = self._vector(codes >= 0)
+        self.places = {symbol: self._vector(codes == ord(symbol)) for symbol in set(probe)}
+
+    def common(self) -> np.ndarray:
+        """Each text's ``longest_common_subsequence`` with the probe."""
+        unused = self.everywhere
+        for symbol in self.probe:
+            matched = unused & self.places[symbol]
+            unused = ((unused + matched) | (unused ^ matched)) & self.everywhere
+        return self._counts(unused ^ self.everywhere)
+
+    def distances(self) -> np.ndarray:
+        """Each text's ``levenshtein`` distance from the probe."""
+        everywhere = self.everywhere
+        rises, falls, firsts = everywhere, 0, everywhere & ~(everywhere << 1)
+        for symbol in self.probe:
+            equal = self.places[symbol] | falls
+            level = (((equal & rises) + rises) ^ rises) | equal
+            grew = (falls | (everywhere ^ (level | rises))) << 1 | firsts
+            rises = ((level & rises) << 1 | (everywhere ^ (level | grew))) & everywhere
+            falls = level & grew & everywhere
+        return len(self.probe) + self._counts(rises) - self._counts(falls)
+
+    @staticmethod
+    def _vector(bits: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+    def _counts(self, vector: int) -> np.ndarray:
+        data = np.frombuffer(vector.to_bytes(self.offsets[-1] // 8 + 1, "little"), np.uint8)
+        bits = np.unpackbits(data, bitorder="little")
+        return np.add.reduceat(bits, self.offsets[:-1], dtype=np.int64)
+
+
 def _places(sequence: Sequence[Hashable]) -> dict[Hashable, int]:
     places: dict[Hashable, int] = defaultdict(int)
     for place, symbol in enumerate(sequence):

@@ -3,8 +3,9 @@
 1. A line is normalized to its lower-case words. Equal lines are reduced to one form, with a
    64-bit SimHash of its distinct words, which count by their length.
 2. Fingerprints that differ in few bits must agree on some blocks of bits (Manku et al., 2007), so
-   they meet when grouped by each choice of blocks. Those that meet make up neighborhoods.
-3. Only the forms that have neighbors fetch their text, and are verified by edit similarity.
+   they meet when grouped by each choice of blocks. Forms also meet by sketches of their
+   characters (see ``line_sketches``). Those that meet in either way make up neighborhoods.
+3. Only the forms that have neighbors fetch their text, and edit similarity alone links them.
 4. Of each connected group of forms, the first occurrence in the corpus stays.
 """
 
@@ -19,10 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import ODD, offsets_of, owners_of, ranges, runs, scramble
+from orderloom.llm.arrays import ODD, offsets_of, owners_of, portions, ranges, runs, scramble
 from orderloom.llm.corpus import KEY, attach, document_key, whole_text
-from orderloom.llm.edit_distance import within_edits
+from orderloom.llm.edit_distance import each_within_edits
 from orderloom.llm.expressions import let
+from orderloom.llm.line_sketches import SKETCHES, sketch_links, sketches
 from orderloom.llm.linking import components, stars, verified_classes
 from orderloom.llm.parcels import PARCELS, Columns, Route
 from orderloom.llm.simhash import simhashes
@@ -34,7 +36,10 @@ from orderloom.runtime.scratch import materialize, materialize_measuring
 _PLANNED_BUCKET = 64
 _CROWDED_BUCKET = 8192
 _SHARD_RECORDS = 1 << 20
-_LINES = "doc long, variant long, line int, fingerprint long, digest long, size long"
+_LINES = (
+    "doc long, variant long, line int, fingerprint long, digest long, size long, "
+    f"sketches {SKETCHES}"
+)
 
 
 def remove_repeated_lines(
@@ -42,26 +47,31 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Take repeated lines out of ``text``, and add ``removed_lines``, their numbers from 0.
 
-    Two lines are linked if their fingerprints differ in at most ``max_bits`` and the edit distance
-    of their normalized texts is at most ``1 - min_similarity`` of the longer. The occurrence that
+    Two neighbors are linked if the edit distance of their normalized texts is at most
+    ``1 - min_similarity`` of the longer. Lines whose fingerprints differ in at most ``max_bits``
+    are always neighbors, and other near copies with high probability. The occurrence that
     stays is the first by document and line number. Lines without a word always stay, and a null
     text stays null. Rows with the same id and text are one document, and all get its result.
     """
     texts = docs.select(*document_key(), whole_text().alias("text"))
     place = F.struct(*KEY, "line")
     with workspace(docs.sparkSession) as keep:
-        lines = materialize(texts.mapInArrow(_fingerprint_lines, _LINES))
+        lines = materialize(
+            texts.mapInArrow(lambda batches: _fingerprint_lines(batches, min_similarity), _LINES)
+        )
         forms, whole = materialize_measuring(
             lines.groupBy("fingerprint", "digest", "size")
             .agg(F.min(place).alias("first"), F.count("*").alias("uses"))
             .withColumn("node", F.monotonically_increasing_id()),
             n_forms=F.count("*"),
         )
-        members = materialize(_with_neighbors(forms, whole["n_forms"], max_bits))
+        sketched = lines.selectExpr("fingerprint AS node", "sketches")
+        alike = sketch_links(sketched, whole["n_forms"], min_similarity)
+        members = materialize(_with_neighbors(forms, alike, whole["n_forms"], max_bits))
         roots = verified_classes(
             members.select("group", "node", "size", (-F.col("uses")).alias("oddness")),
             store(_with_text(members, texts)),
-            lambda table: _similarity_test(table, max_bits, min_similarity),
+            lambda table: _similarity_test(table, min_similarity),
         )
         classed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         keepers = classed.groupBy("root").agg(F.min("first").alias("keeper"))
@@ -90,7 +100,9 @@ def block_masks(n_fingerprints: int, max_bits: int) -> np.ndarray:
     return np.array([sum(shown) for shown in combinations(blocks, n_blocks - max_bits)], np.uint64)
 
 
-def _fingerprint_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fingerprint_lines(
+    batches: Iterable[pa.RecordBatch], min_similarity: float
+) -> Iterator[pa.RecordBatch]:
     for batch in by_text_size(batches, 4 << 20):
         split = pc.split_pattern(batch["text"], "\n")
         n_lines, lines = pc.list_value_length(split).to_numpy(), split.flatten()
@@ -100,7 +112,16 @@ def _fingerprint_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
             words = plain_words(lines[rows])
             if len(words.starts):
                 worded = places[rows].filter(words.counts > 0)
-                yield pa.record_batch(dict(zip(worded.column_names, worded)) | _describe(words))
+                columns = dict(zip(worded.column_names, worded)) | _describe(words)
+                columns["sketches"] = sketches(_normalized(words), min_similarity)
+                yield pa.record_batch(columns)
+
+
+def _normalized(words: Words) -> list[str]:
+    """Each worded line as its words, with one space between them."""
+    data, bounds = words.data.tobytes(), offsets_of(words.counts[words.counts > 0])
+    spans = zip(words.starts[bounds[:-1]].tolist(), words.ends[bounds[1:] - 1].tolist())
+    return [b" ".join(data[start:end].split()).decode(errors="replace") for start, end in spans]
 
 
 def _describe(words: Words) -> Columns:
@@ -116,8 +137,8 @@ def _describe(words: Words) -> Columns:
     }
 
 
-def _with_neighbors(forms: DataFrame, n_forms: int, max_bits: int) -> DataFrame:
-    """The forms that share a neighborhood of near fingerprints, their ``group``, with another."""
+def _with_neighbors(forms: DataFrame, alike: DataFrame, n_forms: int, max_bits: int) -> DataFrame:
+    """The forms that share a ``group`` with another, by fingerprints that are near or ``alike``."""
     masks = block_masks(n_forms, max_bits)
     route = Route.holding(n_forms * len(masks), _SHARD_RECORDS)
 
@@ -136,7 +157,7 @@ def _with_neighbors(forms: DataFrame, n_forms: int, max_bits: int) -> DataFrame:
 
     prints = materialize(forms.groupBy("fingerprint").count())
     parcels = prints.select("fingerprint").mapInArrow(deal, PARCELS)
-    roots = components(route.receive(parcels, link, "node long, root long"))
+    roots = components(route.receive(parcels, link, "node long, root long").unionByName(alike))
     shared = prints.where("count > 1").selectExpr("fingerprint", "fingerprint AS root")
     near = roots.select(F.explode(F.array("node", "root")).alias("fingerprint"), "root")
     groups = near.union(shared).groupBy("fingerprint").agg(F.min("root").alias("group"))
@@ -166,9 +187,9 @@ def _near_links(fingerprints: np.ndarray, buckets: np.ndarray, max_bits: int) ->
 
 
 def _with_text(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(node, fingerprint, text)``, read from each form's first occurrence."""
+    """``(node, text)``, read from each form's first occurrence."""
     wanted = members.groupBy("first.doc", "first.variant").agg(
-        F.collect_list(F.struct("node", "fingerprint", "first.line")).alias("wanted")
+        F.collect_list(F.struct("node", "first.line")).alias("wanted")
     )
 
     def pick(lines: Column) -> Column:
@@ -179,26 +200,36 @@ def _with_text(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _similarity_test(
-    table: pa.Table, max_bits: int, min_similarity: float
+    table: pa.Table, min_similarity: float
 ) -> Callable[[int, np.ndarray], np.ndarray]:
-    prints = table["fingerprint"].to_numpy().view(np.uint64)
-    words = plain_words(table["text"].combine_chunks())
-    data, bounds = words.data.tobytes(), offsets_of(words.counts)
-    spans = zip(words.starts[bounds[:-1]].tolist(), words.ends[bounds[1:] - 1].tolist())
-    lines = [b" ".join(data[start:end].split()).decode(errors="replace") for start, end in spans]
-
-    def is_close(one: str, other: str) -> bool:
-        budget = int((1 - min_similarity) * max(len(one), len(other)) + 1e-9)
-        return within_edits(one, other, budget)
+    lines = _normalized(plain_words(table["text"].combine_chunks()))
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    tallies = np.vstack([_pair_tallies(lines[rows]) for rows in portions(lengths + 256, 1 << 19)])
 
     def is_similar(row: int, others: np.ndarray) -> np.ndarray:
-        near = np.bitwise_count(prints[others] ^ prints[row]) <= max_bits
-        near[near] = [is_close(lines[row], lines[other]) for other in others[near]]
+        longer = np.maximum(lengths[others], lengths[row])
+        budgets = ((1 - min_similarity) * longer + 1e-9).astype(np.int64)
+        near = np.abs(lengths[others] - lengths[row]) <= budgets
+        # An edit takes away at most two pairs of characters and adds at most two.
+        theirs, ours = tallies[others[near]], tallies[row]
+        unshared = (np.maximum(theirs, ours) - np.minimum(theirs, ours)).sum(1, np.uint16)
+        near[near] = unshared <= 4 * budgets[near]
+        tested = [lines[other] for other in others[near].tolist()]
+        near[near] = each_within_edits(lines[row], tested, budgets[near])
         return near
 
     return is_similar
 
 
+def _pair_tallies(lines: list[str]) -> np.ndarray:
+    """How often, up to 255, each line has each of 256 kinds of pairs of adjacent characters."""
+    codes = np.frombuffer(" ".join(["", *lines, ""]).encode("utf-32-le"), np.uint32)
+    kinds = (codes[:-1] * 0x85EBCA6B + codes[1:]) * 0x9E3779B1 >> 24
+    cells = owners_of(np.array([len(line) + 1 for line in lines])) * 256 + kinds
+    tallies = np.bincount(cells, minlength=len(lines) * 256)
+    return tallies.clip(max=255).astype(np.uint8).reshape(-1, 256)
+
+
 def _without(removed: Column) -> Column:
     """The text without the lines of these ascending numbers."""
 

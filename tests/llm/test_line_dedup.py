@@ -9,9 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from orderloom.llm import line_dedup, linking
+from orderloom.llm import line_dedup, line_sketches, linking
 from orderloom.llm.arrays import scramble
-from orderloom.llm.edit_distance import levenshtein
+from orderloom.llm.edit_distance import each_within_edits, levenshtein
 from orderloom.llm.simhash import simhashes
 from orderloom.llm.words import plain_words
 from tests.llm.corpora import (
@@ -50,14 +50,14 @@ def fingerprints(lines: list[str]) -> np.ndarray:
 
 def cleaned_by_hand(texts: list[str]) -> list[str]:
     forms = {line: " ".join(plain(line)) for text in texts for line in text.split("\n")}
-    prints = {form: simhash_by_hand(form) for form in forms.values() if form}
+    worded = [form for form in dict.fromkeys(forms.values()) if form]
     links = (
         (one, other)
-        for one, other in combinations(prints, 2)
-        if (prints[one] ^ prints[other]).bit_count() <= 5
+        for one, other in combinations(worded, 2)
+        if 5 * abs(len(one) - len(other)) <= max(len(one), len(other))
         and 5 * levenshtein(one, other) <= max(len(one), len(other))
     )
-    group, seen, cleaned = connected(prints, links), set(), []
+    group, seen, cleaned = connected(worded, links), set(), []
     assert len(set(group.values())) < len(group) - 50
     for text in texts:
         kept = []
@@ -90,10 +90,38 @@ def test_one_line_of_each_connected_group_stays(spark, texts, monkeypatch, in_sm
         limits = {"_CROWDED_BUCKET": 5, "_SHARD_RECORDS": 900, "_PLANNED_BUCKET": 0.01}
         for name, value in limits.items():
             monkeypatch.setattr(line_dedup, name, value)
+        monkeypatch.setattr(line_sketches, "_PASS_RECORDS", 6000)
+        monkeypatch.setattr(line_sketches, "_SHARD_RECORDS", 900)
     found = line_dedup.remove_repeated_lines(documents(spark, texts))
     assert rows_of(found, "doc_id", "text") == list(enumerate(cleaned_by_hand(texts)))
 
 
+def test_near_copies_go_however_far_their_fingerprints_are(spark):
+    pick = random.Random(4)
+    short = [" ".join(words(pick, size)) for size in (6, 8, 10, 12) for _ in range(25)]
+    long = [" ".join(words(pick, 30, lang)) for lang in ("de", "fr", "ru") for _ in range(5)]
+    # The changed words and the typos are made up for the test.
+    copies = [edited(pick, line, 1) for line in short]
+    copies += ["".join("x" if n % 20 == 9 else c for n, c in enumerate(line)) for line in long]
+    wanted = [
+        (n, [1] if 5 * levenshtein(line, copy) <= max(len(line), len(copy)) else [])
+        for n, (line, copy) in enumerate(zip(short + long, copies))
+    ]
+    far = np.bitwise_count(fingerprints(short + long) ^ fingerprints(copies)) > 5
+    assert sum(far[n] for n, removed in wanted if removed) > 40
+    docs = documents(spark, map("\n".join, zip(short + long, copies)))
+    assert rows_of(line_dedup.remove_repeated_lines(docs), "doc_id", "removed_lines") == wanted
+
+
+def test_many_lines_at_once_get_their_exact_distances():
+    pick = random.Random(5)
+    lines = ["".join(pick.choices("ab я", k=size)) for size in range(0, 140, 3)]
+    for line in lines:
+        distances = np.array([levenshtein(line, other) for other in lines])
+        assert each_within_edits(line, lines, distances).all()
+        assert not each_within_edits(line, lines, distances - 1).any()
+
+
 def test_fingerprints_of_short_and_very_long_lines():
     pick = random.Random(2)
     lines = [" ".join(words(pick, size, "de")) for size in (1, 2, 30_000, 2, 40)]
