@@ -6,6 +6,9 @@
 3. A close passage that really shares weighty words with it marks a region of the document.
 4. The region is checked by its longest common subsequence of words with the item, and by whether
    it gives away the item's answer.
+
+A short item is too small a part of any passage to be close to it, so those that come with an
+answer are also looked up word for word, and their answer is sought in the whole document.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderloom.llm import latent
-from orderloom.llm.arrays import offsets_of, owners_of, ranges
+from orderloom.llm.arrays import ODD, offsets_of, owners_of, ranges
 from orderloom.llm.corpus import KEY, attach, document_key, whole_text
 from orderloom.llm.edit_distance import longest_common_subsequence
 from orderloom.llm.words import by_text_size, plain_words
@@ -48,7 +51,8 @@ class Settings:
     min_overlap_with_answer: float = 0.4
     #: or if so many of its words are quoted without a gap.
     quote_words: int = 13
-    #: Fewer words in common are chance, unless they are all that both texts have.
+    #: Fewer words in common are chance, unless they are all that both texts have, or are a
+    #: whole item without a gap in a document that also holds its given answer.
     min_words: int = 8
     #: Without an ``answer`` column, an item's answer is taken to be so many of its last words.
     answer_words: int = 4
@@ -118,10 +122,19 @@ class _Index:
         self.space, self.settings, self.ids = space, settings, items["item_id"].to_pylist()
         texts = _word_lists(items["text"].combine_chunks())
         self.texts = [text.tolist() for text in texts]
+        given_answers = _word_lists(items["answer"].combine_chunks())
         self.answers = [
             given.tolist() or text[-settings.answer_words :]
-            for given, text in zip(_word_lists(items["answer"].combine_chunks()), self.texts)
+            for given, text in zip(given_answers, self.texts)
         ]
+        self.short = {
+            item: texts[item]
+            for item, answer in enumerate(given_answers)
+            if len(answer) and 0 < len(texts[item]) < settings.min_words
+        }
+        self.short_by_size = defaultdict(lambda: defaultdict(list))
+        for item, text in self.short.items():
+            self.short_by_size[len(text)][_run_hashes(text, len(text)).item()].append(item)
 
         by_item = [_queries_of(latent.features_of(text)) for text in texts]
         queries = [query for own in by_item for query in own]
@@ -143,6 +156,8 @@ class _Index:
         for found in self._candidates(latent.features_of(hashes), words.counts):
             for row, item, *region in zip(*(column.tolist() for column in found)):
                 regions[row, item].append(region)
+        for row, item, cosine in self._short_quotes(hashes, offsets):
+            regions[row, item].append([0, words.counts[row], cosine])
         for (row, item), spans in regions.items():
             text, margin = hashes[offsets[row] : offsets[row + 1]], len(self.texts[item])
             verdicts = []
@@ -154,6 +169,22 @@ class _Index:
             if verdicts:
                 yield *(batch[name][row].as_py() for name in KEY), self.ids[item], *max(verdicts)
 
+    def _short_quotes(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """Each text and short item that it quotes, with the cosine of the first such passage."""
+        seen, vectors = set(), self.space.word_vectors
+        for size, items in self.short_by_size.items():
+            quotes = _run_hashes(hashes, size)
+            starts = np.flatnonzero(np.isin(quotes, np.fromiter(items, np.uint64)))
+            for start, row in zip(starts.tolist(), offsets.searchsorted(starts, "right") - 1):
+                end, quote = offsets[row + 1], quotes[start].item()
+                if start + size > end or (row, quote) in seen:
+                    continue
+                seen.add((row, quote))
+                passage = latent.features_of(hashes[start:end][: max(size, 2 * _CHUNK_WORDS)])
+                sums = np.array([vectors[part].sum(axis=0) for part in (passage, passage[:size])])
+                cosine = np.dot(*latent.unit(sums)).round(3).item()
+                yield from ((int(row), item, cosine) for item in items[quote])
+
     def _candidates(self, features: np.ndarray, counts: np.ndarray) -> Iterator[list[np.ndarray]]:
         """Arrays of the text, item, first and last word and cosine of passages worth checking."""
         n_chunks, offsets = -(-counts // _CHUNK_WORDS), offsets_of(counts)
@@ -192,10 +223,13 @@ class _Index:
         """The overlap and whether the answer is there, if the item has leaked into the region."""
         wanted, found, limits = self.texts[item], region.tolist(), self.settings
         common = longest_common_subsequence(wanted, found)
-        if common < min(limits.min_words, max(len(wanted), len(found))):
+        too_few = common < min(limits.min_words, max(len(wanted), len(found)))
+        if too_few and not (item in self.short and tuple(wanted) in _ngrams(found, len(wanted))):
             return None
         overlap, answer = common / len(wanted), self.answers[item]
         has_answer = tuple(answer) in _ngrams(found, len(answer))
+        if too_few and not has_answer:
+            return None
         enough = limits.min_overlap_with_answer if has_answer else limits.min_overlap
         quotes = (_ngrams(words, limits.quote_words) for words in (wanted, found))
         return (overlap, has_answer) if overlap >= enough or set.intersection(*quotes) else None
@@ -214,5 +248,13 @@ def _word_lists(texts: pa.Array) -> list[np.ndarray]:
     return np.split(words.hashes(), offsets_of(words.counts)[1:])[:-1]
 
 
+def _run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` words."""
+    runs = np.zeros(max(len(hashes) - size + 1, 0), np.uint64)
+    for shift in range(size):
+        runs = runs * ODD + hashes[shift : shift + len(runs)]
+    return runs
+
+
 def _ngrams(words: list[int], size: int) -> set[tuple[int, ...]]:
     return set(zip(*(words[shift:] for shift in range(size))))

@@ -73,6 +73,24 @@ def test_half_an_item_is_a_leak_only_together_with_its_answer(spark):
     assert rows_of(found.drop("cosine")) == [(1, 7, 0.5, True)]
 
 
+def test_a_short_item_is_a_leak_if_quoted_whole_with_its_given_answer(spark):
+    pick = random.Random(4)
+    # The questions and answers are made up for the test.
+    items = [(n, " ".join(words(pick, n, "fr")), f"answer {n}") for n in range(1, 8)]
+    texts = [
+        f"{prose(pick, 50)} {text}? {prose(pick, gap)} {answer}. {prose(pick, 50)}"
+        for gap in (0, 60)
+        for _, text, answer in items
+    ]
+    _, text, answer = items[-1]
+    head, tail = text.split(" ", 1)
+    texts += [f"{text} unanswered", f"{head} gap {tail} {answer}"]
+    texts += [f"{answer} {head}", f"{tail} {answer}"]
+    benchmark = spark.createDataFrame([*items, (8, text, None)], f"{BENCHMARK}, answer string")
+    found = with_leaks(documents(spark, texts), benchmark).selectExpr("doc_id", "inline(leaks)")
+    assert rows_of(found.drop("cosine")) == [(n, n % 7 + 1, 1.0, True) for n in range(14)]
+
+
 def test_singular_values_equal_those_of_an_exact_decomposition(spark, monkeypatch):
     monkeypatch.setattr(latent, "_FAN_IN", 2)
     pick = random.Random(3)
