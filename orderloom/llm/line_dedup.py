@@ -26,7 +26,7 @@ from orderloom.llm.edit_distance import each_within_edits
 from orderloom.llm.expressions import let
 from orderloom.llm.line_sketches import SKETCHES, sketch_links, sketches
 from orderloom.llm.linking import components, stars, verified_classes
-from orderloom.llm.parcels import PARCELS, Columns, Route
+from orderloom.llm.shards import shard_records, shard_rows
 from orderloom.llm.simhash import simhashes
 from orderloom.llm.words import Words, by_text_size, plain_words, text_portions
 from orderloom.llm.workspace import store, workspace
@@ -36,6 +36,7 @@ from orderloom.runtime.scratch import materialize, materialize_measuring
 _PLANNED_BUCKET = 64
 _CROWDED_BUCKET = 8192
 _SHARD_RECORDS = 1 << 20
+_DEALT = "shard long, fingerprint array<long>, table array<short>"
 _LINES = (
     "doc long, variant long, line int, fingerprint long, digest long, size long, "
     f"sketches {SKETCHES}"
@@ -124,7 +125,7 @@ def _normalized(words: Words) -> list[str]:
     return [b" ".join(data[start:end].split()).decode(errors="replace") for start, end in spans]
 
 
-def _describe(words: Words) -> Columns:
+def _describe(words: Words) -> dict[str, np.ndarray]:
     """Each worded line's SimHash, a hash of its words in order, and its normalized size."""
     hashes, lengths = words.hashes(), words.ends - words.starts
     counts = words.counts[words.counts > 0]
@@ -140,31 +141,35 @@ def _describe(words: Words) -> Columns:
 def _with_neighbors(forms: DataFrame, alike: DataFrame, n_forms: int, max_bits: int) -> DataFrame:
     """The forms that share a ``group`` with another, by fingerprints that are near or ``alike``."""
     masks = block_masks(n_forms, max_bits)
-    route = Route.holding(n_forms * len(masks), _SHARD_RECORDS)
+    n_shards = n_forms * len(masks) // _SHARD_RECORDS + 1
 
     def bucket_of(fingerprint: np.ndarray, table: np.ndarray) -> np.ndarray:
-        return scramble((fingerprint & masks[table]) + scramble(masks)[table])
+        return scramble((fingerprint.view(np.uint64) & masks[table]) + scramble(masks)[table])
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fingerprint = np.tile(batch["fingerprint"].to_numpy().view(np.uint64), len(masks))
+            fingerprint = np.tile(batch["fingerprint"].to_numpy(), len(masks))
             table = np.repeat(np.arange(len(masks), dtype=np.int16), len(batch))
-            addresses = route.address_of(bucket_of(fingerprint, table))
-            yield route.send(addresses, fingerprint=fingerprint, table=table)
+            buckets = bucket_of(fingerprint, table)
+            yield shard_rows(buckets, n_shards, fingerprint=fingerprint, table=table)
 
-    def link(_: int, dealt: Columns) -> pa.RecordBatch:
-        return pa.record_batch(_near_links(dealt["fingerprint"], bucket_of(**dealt), max_bits))
+    def link(rows):
+        dealt = shard_records(rows)
+        fingerprints = dealt["fingerprint"].view(np.uint64)
+        return pa.table(_near_links(fingerprints, bucket_of(**dealt), max_bits))
 
     prints = materialize(forms.groupBy("fingerprint").count())
-    parcels = prints.select("fingerprint").mapInArrow(deal, PARCELS)
-    roots = components(route.receive(parcels, link, "node long, root long").unionByName(alike))
+    shards = prints.select("fingerprint").mapInArrow(deal, _DEALT).groupBy("shard")
+    roots = components(shards.applyInArrow(link, "node long, root long").unionByName(alike))
     shared = prints.where("count > 1").selectExpr("fingerprint", "fingerprint AS root")
     near = roots.select(F.explode(F.array("node", "root")).alias("fingerprint"), "root")
     groups = near.union(shared).groupBy("fingerprint").agg(F.min("root").alias("group"))
     return lookup(forms, groups, "fingerprint")
 
 
-def _near_links(fingerprints: np.ndarray, buckets: np.ndarray, max_bits: int) -> Columns:
+def _near_links(
+    fingerprints: np.ndarray, buckets: np.ndarray, max_bits: int
+) -> dict[str, np.ndarray]:
     """Stars that connect the near fingerprints of each bucket.
 
     A bucket far larger than planned is a family of variants. It is connected whole, and left to

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import offsets_of, owners_of, portions, ranges, run_heads, runs, scramble
 from orderloom.llm.linking import stars
+from orderloom.llm.shards import shard_records, shard_rows
 from orderloom.llm.words import utf8
 from orderloom.operators.joins import union_all
 from orderloom.runtime.scratch import materialize
@@ -104,18 +105,10 @@ def _band_links(
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             records = _records(batch, bands)
-            shards = (scramble(records["bucket"]) % n_shards).astype(np.min_scalar_type(n_shards))
-            order = np.argsort(shards, kind="stable")
-            starts, sizes = runs(shards[order])
-            lists = {
-                name: pa.ListArray.from_arrays(offsets_of(sizes), values[order])
-                for name, values in records.items()
-            }
-            yield pa.record_batch({"shard": shards[order[starts]].astype(np.int64)} | lists)
+            yield shard_rows(scramble(records["bucket"]), n_shards, **records)
 
     def link(table):
-        records = {name: table[name].combine_chunks().flatten().to_numpy() for name in _RECORD}
-        return pa.table(_bucket_links(records, min_similarity))
+        return pa.table(_bucket_links(shard_records(table), min_similarity))
 
     dealt = rows.mapInArrow(deal, _DEALT)
     return dealt.groupBy("shard").applyInArrow(link, "node long, root long")
