@@ -177,3 +177,16 @@ def test_gradients_match_finite_differences(network):
         layer += 1e-3 * gradient
         assert (loss() - before) / 1e-3 == pytest.approx((gradient**2).sum(), rel=0.05)
         layer -= 1e-3 * gradient
+
+
+def test_unrelated_members_of_a_tiled_group_meet_about_once(spark, monkeypatch):
+    monkeypatch.setattr(linking, "TILE_BYTES", 50)
+    tests = spark.sparkContext.accumulator(0)
+
+    def is_linked(row, others):
+        tests.add(len(others))
+        return np.zeros(len(others), bool)
+
+    members = spark.range(200).selectExpr("0L AS group", "id AS node", "1 AS size", "id AS oddness")
+    assert linking.verified_classes(members, members.select("node"), lambda _: is_linked).isEmpty()
+    assert 200 * 199 / 2 <= tests.value < 1.1 * 200 * 199 / 2
