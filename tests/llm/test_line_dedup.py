@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from orderloom.llm import line_dedup, line_sketches, linking
+from orderloom.llm import edit_distance, line_dedup, line_sketches, linking
 from orderloom.llm.arrays import scramble
 from orderloom.llm.edit_distance import each_within_edits, levenshtein
 from orderloom.llm.simhash import simhashes
@@ -122,6 +122,22 @@ def test_many_lines_at_once_get_their_exact_distances():
         assert not each_within_edits(line, lines, distances - 1).any()
 
 
+def test_unlike_halves_rule_a_pair_out_and_lose_no_near_copy(monkeypatch):
+    pick = random.Random(6)
+    line = " ".join(words(pick, 80))
+    copies = [line[30:], line[:-30], "x" * 40 + line, line + "x" * 40, line[25:] + line[:25]]
+    copies += [edited(pick, line, n) for n in range(0, 40, 4)]
+    distances = np.array([levenshtein(line, copy) for copy in copies])
+    assert each_within_edits(line, copies, distances).all()
+    assert not each_within_edits(line, copies, distances - 1).any()
+
+    probes, lanes = [], edit_distance._Lanes
+    monkeypatch.setattr(edit_distance, "_Lanes", lambda t, p: probes.append(p) or lanes(t, p))
+    others = ["".join(pick.sample(line, len(line))) for _ in range(10)]
+    assert not each_within_edits(line, others, np.full(10, len(line) // 5)).any()
+    assert probes and line not in probes
+
+
 def test_fingerprints_of_short_and_very_long_lines():
     pick = random.Random(2)
     lines = [" ".join(words(pick, size, "de")) for size in (1, 2, 30_000, 2, 40)]
