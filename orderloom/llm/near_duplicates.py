@@ -4,8 +4,12 @@
 2. A shingle that only one text has can be in no intersection. A text with too much weight on such
    shingles cannot reach the threshold with any other, and needs no signature.
 3. The others are sketched by improved consistent weighted sampling (Ioffe, 2010) of their shared
-   shingles, on which two texts agree at least as often as their similarity says.
+   shingles, on which two texts agree at least as often as their TF-IDF similarity says.
 4. Texts that agree on a whole band of samples are verified by their exact similarity.
+
+A large family of copies makes its own shingles common, so by TF-IDF each member's few edits
+outweigh what all of them share. Similarity is therefore the greater of two Jaccard measures, one
+by TF-IDF weights and one by plain counts, which no number of further copies can lower.
 """
 
 from __future__ import annotations
@@ -38,13 +42,17 @@ from orderloom.operators.ranking import first_per_key
 
 _VECTORS = (
     "node long, digest binary, total double, shared double, size long, "
-    "shingles binary, weights binary, bands array<long>"
+    "shingles binary, weights binary, bands array<long>, "
+    "total_count double, shared_count double, counts binary"
 )
+# For each measure, the columns of a text's whole weight, its shared part and that part's weights.
+_BY_TF_IDF = ("total", "shared", "weights")
+_BY_COUNT = ("total_count", "shared_count", "counts")
 
 
 @dataclass(frozen=True)
 class Settings:
-    """With the defaults, a pair exactly at the threshold shares no band once in 14,000 times."""
+    """With the defaults, a pair at the threshold by TF-IDF shares no band once in 14,000 times."""
 
     shingle_words: int = 5
     threshold: float = 0.8
@@ -58,8 +66,9 @@ def with_classes(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
 
     A class is a connected group of equal or similar texts. Case and punctuation are ignored, and a
     shingle weighs its count times 1 + ln((1 + texts) / (1 + texts that have it)), exact copies
-    counted once. A text too short for a shingle is one shingle. A text without words only joins
-    its exact copies, null and empty being equal. Rows with the same id and text are one document.
+    counted once. Candidates that reach the threshold by their counts alone are similar too.
+    A text too short for a shingle is one shingle. A text without words only joins its exact
+    copies, null and empty being equal. Rows with the same id and text are one document.
     """
     return attach(
         docs,
@@ -113,7 +122,7 @@ def _classes(docs: DataFrame, settings: Settings) -> DataFrame:
         )
         roots = verified_classes(
             members,
-            vectors.select("node", "total", "shared", "shingles", "weights"),
+            vectors.select("node", "shingles", *_BY_TF_IDF, *_BY_COUNT),
             lambda table: _similarity_test(table, settings.threshold),
         )
         joined = vectors.select("digest", "node").join(roots, "node", "left")
@@ -183,7 +192,10 @@ def _sketch(
     weights = (counts * (1 + np.log((1 + n_texts) / (1 + frequency)))[number]).astype(np.float32)
     is_shared = (frequency > 1)[number]
     total, shared = np.bincount(text, weights), np.bincount(text, weights * is_shared)
-    may_match = (total > 0) & (shared >= settings.threshold * total)
+    total_count, shared_count = np.bincount(text, counts), np.bincount(text, counts * is_shared)
+    may_match = (total > 0) & (
+        (shared >= settings.threshold * total) | (shared_count >= settings.threshold * total_count)
+    )
     rows, entries = np.flatnonzero(may_match), is_shared & may_match[text]
     elements, weights = shingles[number[entries]], weights[entries]
     _, lengths = runs(text[entries])
@@ -201,10 +213,13 @@ def _sketch(
             "digest": pa.array(block["digest"][rows], pa.binary()),
             "total": total[rows],
             "shared": shared[rows],
-            "size": lengths * (elements.itemsize + weights.itemsize),
+            "size": lengths * (elements.itemsize + 2 * weights.itemsize),
             "shingles": per_row(elements),
             "weights": per_row(weights),
             "bands": pa.array(list(bands.view(np.int64)), pa.list_(pa.int64())),
+            "total_count": total_count[rows],
+            "shared_count": shared_count[rows],
+            "counts": per_row(counts[entries].astype(np.float32)),
         }
     )
 
@@ -213,22 +228,29 @@ def _similarity_test(table: pa.Table, threshold: float) -> Callable[[int, np.nda
     """Whether the sum of the smaller weights reaches ``threshold`` times that of the larger."""
     data, offsets = utf8(table["shingles"].combine_chunks())
     distinct, number = group(np.frombuffer(data.tobytes(), np.uint64))
-    weights = np.frombuffer(utf8(table["weights"].combine_chunks())[0].tobytes(), np.float32)
     starts, lengths = offsets[:-1] // 8, np.diff(offsets) // 8
-    total, shared = table["total"].to_numpy(), table["shared"].to_numpy()
     own_weights = np.zeros(len(distinct), np.float32)
+    measures = [
+        (
+            table[total].to_numpy(),
+            table[shared].to_numpy(),
+            np.frombuffer(utf8(table[weights].combine_chunks())[0].tobytes(), np.float32),
+        )
+        for total, shared, weights in (_BY_COUNT, _BY_TF_IDF)
+    ]
 
     def is_similar(row: int, others: np.ndarray) -> np.ndarray:
-        needed = (total[row] + total[others]) * threshold / (1 + threshold) - 1e-9
-        possible = np.minimum(shared[row], shared[others]) >= needed
-        if possible.any():
-            own, rest = slice(starts[row], starts[row] + lengths[row]), others[possible]
-            own_weights[number[own]] = weights[own]
-            entries = ranges(starts[rest], lengths[rest])
-            smaller = np.minimum(own_weights.take(number[entries]), weights[entries])
-            common = np.add.reduceat(smaller, offsets_of(lengths[rest])[:-1], dtype=np.float64)
-            own_weights[number[own]] = 0
-            possible[possible] = common >= needed[possible]
-        return possible
+        own, similar = slice(starts[row], starts[row] + lengths[row]), np.zeros(len(others), bool)
+        for total, shared, weights in measures:
+            needed = (total[row] + total[others]) * threshold / (1 + threshold) - 1e-9
+            possible = ~similar & (np.minimum(shared[row], shared[others]) >= needed)
+            if len(rest := others[possible]):
+                own_weights[number[own]] = weights[own]
+                entries = ranges(starts[rest], lengths[rest])
+                smaller = np.minimum(own_weights.take(number[entries]), weights[entries])
+                common = np.add.reduceat(smaller, offsets_of(lengths[rest])[:-1], dtype=np.float64)
+                own_weights[number[own]] = 0
+                similar[possible] = common >= needed[possible]
+        return similar
 
     return is_similar

@@ -40,10 +40,12 @@ def classes_by_hand(texts: list[str]) -> dict[int, int]:
     idf = {s: 1 + math.log((1 + len(counts)) / (1 + n)) for s, n in frequency.items()}
     weights = {t: Counter({s: n * idf[s] for s, n in found.items()}) for t, found in counts.items()}
 
+    def is_similar(one: Counter, other: Counter) -> bool:
+        common = (one & other).total()
+        return common >= 0.8 * (one.total() + other.total() - common) > 0
+
     def is_linked(one: str, other: str) -> bool:
-        common = (weights[one] & weights[other]).total()
-        union = weights[one].total() + weights[other].total() - common
-        return one == other or common >= 0.8 * union > 0
+        return one == other or any(is_similar(by[one], by[other]) for by in (weights, counts))
 
     ids = range(len(texts))
     return connected(ids, (p for p in combinations(ids, 2) if is_linked(texts[p[0]], texts[p[1]])))
@@ -77,6 +79,14 @@ def test_classes_are_the_components_of_similar_pairs(spark, texts, monkeypatch,
     assert sum(texts[n] != texts[first] for n, first, _ in wanted) > 40
 
 
+def test_a_near_copy_is_found_however_large_its_family(spark):
+    pick = random.Random(2)
+    original = prose(pick, 200)
+    family = [original, *(edited(pick, original, 4) for _ in range(300))]
+    found = with_classes(documents(spark, [*family, edited(pick, original, 40)]))
+    assert rows_of(found, "class_id") == [(0,)] * len(family) + [(len(family),)]
+
+
 def test_samples_agree_as_often_as_the_weighted_sets_overlap():
     generator = np.random.default_rng(1)
     one, other = generator.gamma(2, 3, (2, 60))
