@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.feeds import CHANGE_STAMP, HEADERS, LINES, PRODUCTS, Feed
-from orderloom.operators.conform import inspect
+from orderloom.operators.conform import inspect, typed
+from orderloom.operators.joins import mark_present
 from orderloom.operators.ranking import first_per_key
+from orderloom.operators.sieve import sift
 from orderloom.plans.product_rules import SHOP_RULES, ProductRules
 from orderloom.plans.sales import Sales, earliest_valid, typed_products
+from orderloom.runtime.scratch import materialize
 from orderloom.sources.extracts import ByFeed
 from orderloom.tables import REJECTED_CHANGES
 
@@ -55,6 +58,28 @@ def corrected_sales(extract: ByFeed, changes: ByFeed, rules: ProductRules = SHOP
     return Sales.assemble(rules.correct(products), headers, lines, rules)
 
 
+def within_reach(extract: ByFeed, changes: ByFeed) -> ByFeed:
+    """The extract with all raw rows of every line id that the changes can affect, and few others.
+
+    A line's fact row changes only with the line, with its header, or if its product comes or goes.
+    """
+
+    def with_keys(rows: DataFrame, *feeds: Feed) -> DataFrame:
+        return rows.withColumns({feed.key: typed(feed.key_field) for feed in feeds})
+
+    latest, stored = latest_changes(changes[PRODUCTS], PRODUCTS), typed_products(extract[PRODUCTS])
+    products = mark_present(latest, stored, PRODUCTS.key, "existed")
+    parents = {
+        HEADERS.key: with_keys(changes[HEADERS], HEADERS),
+        PRODUCTS.key: products.where("existed = (change_type = 'delete')"),
+    }
+    lines = with_keys(extract[LINES], LINES, HEADERS, PRODUCTS)
+    children, _ = sift(lines, parents)
+    ids = children.select(LINES.key).union(with_keys(changes[LINES], LINES).select(LINES.key))
+    reached, _ = sift(lines, {LINES.key: materialize(ids)})
+    return extract | {LINES: reached.select(extract[LINES].columns)}
+
+
 def _screen(changes: DataFrame, feed: Feed) -> DataFrame:
     reason = f"""
         CASE WHEN changed_at IS NULL THEN 'missing_time'

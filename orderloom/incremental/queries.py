@@ -11,7 +11,7 @@ from orderloom.feeds import HEADERS, LINES, PRODUCTS
 from orderloom.functions.dates import month_start
 from orderloom.functions.money import AMOUNT, MONEY, or_zero, revenue
 from orderloom.incremental.arrivals import load_arrivals
-from orderloom.incremental.changes import corrected_sales
+from orderloom.incremental.changes import corrected_sales, within_reach
 from orderloom.incremental.compaction import compact_months, fact_files
 from orderloom.incremental.history import product_versions, publish_history, revenue_by_color_then
 from orderloom.incremental.holds import compare_holds
@@ -117,8 +117,9 @@ def append_new_arrivals(
 
 def fact_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes between the fact as loaded and the fact as corrected."""
-    extract = read_extract(spark, data_dir)
-    corrected = corrected_sales(extract, read_all_changes(spark, data_dir))
+    changes = read_all_changes(spark, data_dir)
+    extract = within_reach(read_extract(spark, data_dir), changes)
+    corrected = corrected_sales(extract, changes)
     delta = (or_zero(f"new.{AMOUNT}") - or_zero(f"old.{AMOUNT}")).cast(MONEY)
     return diff_rows(Sales.derive(extract).orders, corrected.orders, LINES.key).select(
         LINES.key, "change_kind", "changed_columns", delta.alias("amount_delta")
