@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.incremental.queries import fact_snapshot_diff
+from orderloom.mining.copurchase import shared_baskets
 from orderloom.operators import sieve
 from tests import costs, support
 
@@ -28,3 +30,10 @@ def test_a_diff_shuffles_only_the_lines_that_changes_reach(spark, tmp_path):
         support.assert_matches_definition(diff, shop, "fact_snapshot_diff")
 
     assert costs.rows_shuffled(spark, tmp_path, compare) < costs.N_LINES / 2
+
+
+def test_basket_items_are_derived_once(spark):
+    derived = spark.sparkContext.accumulator(0)
+    order_of = F.udf(lambda n: derived.add(1) or n // 3, "long")
+    items = spark.range(30).select(order_of("id"), "id").toDF("sales_order_id", "product_id")
+    assert shared_baskets(items).count() == derived.value == 30
