@@ -13,6 +13,7 @@ from orderloom.feeds import LINES
 from orderloom.operators.constraints import ConstraintError
 from orderloom.operators.joins import mark_present, union_all
 from orderloom.operators.pruning import near
+from orderloom.operators.sieve import sift
 from orderloom.plans.loads import Written, stage_fact, stage_lines
 from orderloom.runtime.scratch import materialize, materialize_measuring
 from orderloom.runtime.threads import together
@@ -110,7 +111,7 @@ def _stale_lines(
 def _reached(lines: DataFrame, keys: ByFeed, was_stored: bool) -> DataFrame:
     flags = {feed: f"by_{feed.key}" for feed in keys}
     ranges = together(lines.sparkSession, *(partial(near, keys[feed], feed.key) for feed in keys))
-    lines = lines.where(reduce(or_, ranges))
+    lines, _ = sift(lines.where(reduce(or_, ranges)), {feed.key: keys[feed] for feed in keys})
     for feed, flag in flags.items():
         lines = mark_present(lines, keys[feed], feed.key, flag)
     return lines.where(" OR ".join(flags.values())).selectExpr(

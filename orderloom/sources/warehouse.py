@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_start
 from orderloom.operators.pruning import near
+from orderloom.operators.sieve import among, sift
 from orderloom.runtime import files
 from orderloom.runtime.scratch import new_folder
 from orderloom.sources.literals import literal_rows
@@ -180,7 +181,11 @@ class Snapshot:
 
     def _with_files(self, table: Table, folders: list[str]) -> DataFrame:
         rows = self.warehouse.scan(table, folders).withColumn("file", F.col("_metadata.file_name"))
-        return rows.join(self.read(table.removals), [table.key, "file"], "left_anti")
+        if not self.folders(table.removals):
+            return rows
+        removals = self.read(table.removals)
+        doubtful, safe = sift(rows, {table.key: removals})
+        return safe.unionByName(doubtful.join(removals, [table.key, "file"], "left_anti"))
 
 
 class Transaction(Snapshot):
@@ -226,8 +231,7 @@ class Transaction(Snapshot):
         if not self.folders(table):
             return self.read(table)
         nearby = self._with_files(table, self.folders(table)).where(near(keys, table.key))
-        found = nearby.join(keys.select(table.key), table.key, "left_semi")
-        removed = self.warehouse.stage(table.removals, found)
+        removed = self.warehouse.stage(table.removals, among(nearby, keys, table.key))
         if removed.folders:
             self.attach(table.removals, removed)
             if len(self.folders(table.removals)) == MAX_FOLDERS and self._is_worn_out(table):

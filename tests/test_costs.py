@@ -5,9 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom import tables
+from orderloom.incremental.merge import merge_changes
 from orderloom.incremental.queries import fact_snapshot_diff
 from orderloom.mining.copurchase import shared_baskets
 from orderloom.operators import sieve
+from orderloom.plans.refresh import loaded_warehouse
+from orderloom.sources.extracts import read_all_changes
 from tests import costs, support
 
 
@@ -37,3 +41,15 @@ def test_basket_items_are_derived_once(spark):
     order_of = F.udf(lambda n: derived.add(1) or n // 3, "long")
     items = spark.range(30).select(order_of("id"), "id").toDF("sales_order_id", "product_id")
     assert shared_baskets(items).count() == derived.value == 30
+
+
+def test_a_merge_and_its_readers_leave_unchanged_lines_unshuffled(spark, tmp_path):
+    shop = costs.write_quiet_shop(tmp_path)
+    warehouse = loaded_warehouse(spark, shop, tables.PUBLISH_ORDERS)
+
+    def merge():
+        merge_changes(warehouse, read_all_changes(spark, shop))
+        fact = warehouse.read(tables.PUBLISH_ORDERS)
+        support.assert_matches_definition(fact, shop, "merge_publish_orders")
+
+    assert costs.rows_shuffled(spark, tmp_path, merge) < costs.N_LINES
