@@ -105,14 +105,30 @@ def longest_values(tables: Tables) -> DataFrame:
 
 
 def shapes(tables: Tables) -> DataFrame:
-    """Group values by ``shape``: each digit written as 9 and each run of letters as A."""
-    digits_masked = F.translate("raw_value", "012345678", "9" * 9)
-    shape = F.regexp_replace(digits_masked, "[A-Za-z]+", "A").alias("shape")
-    return (
-        value_counts(tables)
+    """Group values by ``shape``: each digit written as 9 and each run of letters as A.
+
+    Values that differ only in their last 18 digits are ordered like the number that those make.
+    A task therefore keeps a count and a least number for each ``mask``, and need neither hold nor
+    sort the distinct values, as the minimum of a text would make it do.
+    """
+    masks = (
+        cells(tables)
         .where("raw_value IS NOT NULL")
-        .groupBy(*COLUMN, shape)
-        .agg(F.sum("row_count").alias("row_count"), F.min("raw_value").alias("example"))
+        .withColumn("digits", F.regexp_replace("raw_value", "[^0-9]+", ""))
+        .groupBy(
+            *COLUMN,
+            F.translate("raw_value", "012345678", "9" * 9).alias("mask"),
+            F.expr("left(digits, length(digits) - 18)").alias("head"),
+        )
+        # The leading 1 preserves leading zeros.
+        .agg(F.expr("count(*) AS row_count"), F.expr("min(bigint('1' || right(digits, 18))) tail"))
+    )
+    digits = F.split(F.expr("head || substr(string(tail), 2)"), "")
+    least = F.zip_with(F.split("mask", "9"), digits, lambda gap, digit: F.concat_ws("", gap, digit))
+    return (
+        masks.withColumn("example", F.array_join(least, ""))
+        .groupBy(*COLUMN, F.regexp_replace("mask", "[A-Za-z]+", "A").alias("shape"))
+        .agg(F.sum("row_count").alias("row_count"), F.min("example").alias("example"))
     )
 
 

@@ -10,6 +10,7 @@ from orderloom.incremental.merge import merge_changes
 from orderloom.incremental.queries import fact_snapshot_diff
 from orderloom.mining.copurchase import shared_baskets
 from orderloom.operators import sieve
+from orderloom.operators.profiling import shapes
 from orderloom.plans.refresh import loaded_warehouse
 from orderloom.sources.extracts import read_all_changes
 from tests import costs, support
@@ -53,3 +54,20 @@ def test_a_merge_and_its_readers_leave_unchanged_lines_unshuffled(spark, tmp_pat
         support.assert_matches_definition(fact, shop, "merge_publish_orders")
 
     assert costs.rows_shuffled(spark, tmp_path, merge) < costs.N_LINES
+
+
+def test_shapes_keep_no_row_for_each_distinct_value(spark, tmp_path):
+    odd = ["", "x09y", "ab10c", "ab09d", "2" + "0" * 24, "1" + "9" * 24, "é🚲 07", None]
+    ids = spark.range(costs.N_LINES).selectExpr("lpad(id, 6, '0') AS value")
+    values = ids.union(spark.createDataFrame([(value,) for value in odd], "value string"))
+
+    def profile():
+        assert support.rows_of(shapes({"values": values}), "shape", "row_count", "example") == [
+            ("", 1, ""),
+            ("999999", costs.N_LINES, "000000"),
+            ("9" * 25, 2, "1" + "9" * 24),
+            ("A99A", 3, "ab09d"),
+            ("é🚲 99", 1, "é🚲 07"),
+        ]
+
+    assert costs.rows_shuffled(spark, tmp_path, profile) < costs.N_LINES / 10
