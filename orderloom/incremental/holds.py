@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.feeds import LINES
 from orderloom.operators.joins import union_all
+from orderloom.operators.sieve import among
 from orderloom.runtime.scratch import materialize
 from orderloom.sources.warehouse import Snapshot
 from orderloom.tables import HELD_LINES, PUBLISH_ORDERS
@@ -18,7 +19,7 @@ def compare_holds(before: Snapshot, after: Snapshot) -> DataFrame:
     held = materialize(before.read(HELD_LINES).union(after.read(HELD_LINES)).select(key))
 
     def states(snapshot: Snapshot, name: str) -> DataFrame:
-        published = snapshot.read(PUBLISH_ORDERS).join(held, key, "left_semi")
+        published = among(snapshot.read(PUBLISH_ORDERS), held, key)
         lines = [snapshot.read(HELD_LINES), published.withColumn("reason", F.lit("published"))]
         state = F.struct("sales_order_id", "product_id", "reason").alias(name)
         return union_all(rows.select(key, state) for rows in lines)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom import tables
+from orderloom.incremental.holds import compare_holds
 from orderloom.incremental.merge import merge_changes
 from orderloom.incremental.queries import fact_snapshot_diff
 from orderloom.mining.copurchase import shared_baskets
@@ -71,3 +72,14 @@ def test_shapes_keep_no_row_for_each_distinct_value(spark, tmp_path):
         ]
 
     assert costs.rows_shuffled(spark, tmp_path, profile) < costs.N_LINES / 10
+
+
+def test_comparing_holds_does_not_shuffle_the_fact(spark, tmp_path):
+    shop = costs.write_quiet_shop(tmp_path)
+    state = loaded_warehouse(spark, shop, tables.PUBLISH_ORDERS).snapshot()
+
+    def compare():
+        found = support.rows_of(compare_holds(state, state), "state_before", "state_after")
+        assert found == [("missing_order", "missing_order")] * 100
+
+    assert costs.rows_shuffled(spark, tmp_path, compare) < costs.N_LINES / 2
