@@ -12,8 +12,10 @@ from orderloom.functions.money import MONEY
 from orderloom.incremental.merge import apply_changes
 from orderloom.incremental.republish import Delta
 from orderloom.operators.joins import lookup, union_all
+from orderloom.operators.sieve import among
 from orderloom.plans.product_rules import SHOP_RULES, ProductRules
 from orderloom.reports.revenue import color_revenue
+from orderloom.runtime.scratch import materialize
 from orderloom.sources.extracts import ByFeed
 from orderloom.sources.warehouse import Transaction, Warehouse
 from orderloom.tables import PUBLISH_ORDERS, PUBLISH_PRODUCT, Table
@@ -70,7 +72,7 @@ def restate_colors(
         lines = apply_changes(change, changes, rules)
         new_colors = change.read(PUBLISH_PRODUCT).select("product_id", "color")
         recolored = old_colors.join(new_colors, old_colors.columns, "left_anti").drop("color")
-        moved = lookup(before.read(PUBLISH_ORDERS), recolored, "product_id", "left_semi")
+        moved = among(before.read(PUBLISH_ORDERS), materialize(recolored), "product_id")
         # First move the old fact to the new colors, then count its changed lines in those.
         gained = color_revenue(moved.unionByName(lines.added), new_colors)
         lost = color_revenue(moved, old_colors).union(color_revenue(lines.removed, new_colors))

@@ -9,6 +9,7 @@ from orderloom import tables
 from orderloom.incremental.holds import compare_holds
 from orderloom.incremental.merge import merge_changes
 from orderloom.incremental.queries import fact_snapshot_diff
+from orderloom.incremental.summaries import restate_colors
 from orderloom.mining.copurchase import shared_baskets
 from orderloom.operators import sieve
 from orderloom.operators.profiling import shapes
@@ -83,3 +84,14 @@ def test_comparing_holds_does_not_shuffle_the_fact(spark, tmp_path):
         assert found == [("missing_order", "missing_order")] * 100
 
     assert costs.rows_shuffled(spark, tmp_path, compare) < costs.N_LINES / 2
+
+
+def test_restating_colors_does_not_shuffle_the_fact(spark, tmp_path):
+    shop = costs.write_quiet_shop(tmp_path)
+    warehouse = loaded_warehouse(spark, shop, tables.PUBLISH_ORDERS)
+
+    def restate():
+        restated = restate_colors(warehouse, read_all_changes(spark, shop))
+        support.assert_matches_definition(restated, shop, "restate_color_revenue")
+
+    assert costs.rows_shuffled(spark, tmp_path, restate) < costs.N_LINES
