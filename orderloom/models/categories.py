@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from orderloom.operators.joins import lookup
 from orderloom.operators.ranking import first_per_key
 from orderloom.reports.revenue import CATEGORY, SUBCATEGORY
-from orderloom.runtime.scratch import materialize
+from orderloom.runtime.scratch import materialize_measuring
 
 _STANDARD_ERRORS = 2.0
+_PRODUCTS_PER_TASK = 50_000
 
 
 def learn_clues(labelled: DataFrame) -> DataFrame:
@@ -38,11 +39,14 @@ def propose_categories(stored_products: DataFrame, test_every: int = 5) -> DataF
     """A prediction for every product, learned without the labelled ones kept back for testing."""
     split = f"""CASE WHEN {CATEGORY} IS NULL THEN 'unlabelled'
                      WHEN product_id % {test_every:d} = 0 THEN 'test' ELSE 'train' END"""
-    products = materialize(
+    products, whole = materialize_measuring(
         stored_products.selectExpr(
             "product_id", "product_desc", SUBCATEGORY, CATEGORY, f"{split} AS data_split"
-        )
+        ),
+        size=F.count("*"),
     )
+    # Names compress so well that a scan would leave the clues of millions of products to one task.
+    products = products.repartition(whole["size"] // _PRODUCTS_PER_TASK + 1, "product_id")
     predicted = apply_clues(products, learn_clues(products.where("data_split = 'train'")))
     return products.join(predicted, "product_id", "left").selectExpr(
         "product_id", "data_split", f"{CATEGORY} AS source_category", "predicted_category"

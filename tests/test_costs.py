@@ -11,9 +11,11 @@ from orderloom.incremental.merge import merge_changes
 from orderloom.incremental.queries import fact_snapshot_diff
 from orderloom.incremental.summaries import restate_colors
 from orderloom.mining.copurchase import shared_baskets
+from orderloom.models import categories
 from orderloom.operators import sieve
 from orderloom.operators.profiling import shapes
 from orderloom.plans.refresh import loaded_warehouse
+from orderloom.plans.sales import read_stored_products
 from orderloom.sources.extracts import read_all_changes
 from tests import costs, support
 
@@ -95,3 +97,11 @@ def test_restating_colors_does_not_shuffle_the_fact(spark, tmp_path):
         support.assert_matches_definition(restated, shop, "restate_color_revenue")
 
     assert costs.rows_shuffled(spark, tmp_path, restate) < costs.N_LINES
+
+
+def test_categories_are_proposed_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(categories, "_PRODUCTS_PER_TASK", 20)
+    products = read_stored_products(spark, costs.write_quiet_shop(tmp_path))
+    proposed = categories.propose_categories(products).withColumn("task", F.spark_partition_id())
+    tasks = [row.task for row in proposed.collect()]
+    assert len(tasks) == 101 and max(map(tasks.count, tasks)) < 40
