@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections.abc import Callable
+from functools import cache
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -16,7 +18,6 @@ class FoundFile(NamedTuple):
     below: str
     path: str
     uri: str
-    length: int
 
 
 def locate(spark: SparkSession, path: str):
@@ -54,10 +55,24 @@ def describe_file(spark: SparkSession, file: str) -> FoundFile:
     return _found(system.getFileStatus(path))
 
 
+def file_namer(spark: SparkSession) -> Callable[[str], FoundFile]:
+    """A ``describe_file`` that looks up only the folder, once, for names that need no escaping."""
+    folder_at = cache(lambda folder: describe_file(spark, folder))
+
+    def name_file(file: str) -> FoundFile:
+        folder, slash, name = file.rpartition("/")
+        if not slash or not re.fullmatch(r"\w[\w .=-]*", name, re.ASCII):
+            return describe_file(spark, file)
+        _, path, uri = (part.rstrip("/") for part in folder_at(folder + slash))
+        return FoundFile(name, f"{path}/{name}", f"{uri}/{name.replace(' ', '%20')}")
+
+    return name_file
+
+
 def _found(status) -> FoundFile:
     path = status.getPath()
     name, uri = path.toString(), path.toUri().toString().replace(":///", ":/", 1)
-    return FoundFile(name.rpartition("/")[2], name, uri, status.getLen())
+    return FoundFile(name.rpartition("/")[2], name, uri)
 
 
 def size_of(spark: SparkSession, folder: str) -> int:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,9 +18,29 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
 }
+_settings_lock = threading.Lock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; the master and the sizing come from ``spark-submit``."""
     options = {**DEFAULTS, **(settings or {})}
     return SparkSession.builder.appName("orderloom").config(map=options).getOrCreate()
+
+
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """List and read many files a task within the block, unless the session has its own settings."""
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    wanted = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+        "spark.sql.files.openCostInBytes": 64 * 1024,
+    }
+    with _settings_lock:
+        unset = [name for name in wanted if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, wanted[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

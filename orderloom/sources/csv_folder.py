@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from orderloom.feeds import FEEDS, Feed
 from orderloom.operators.joins import union_all
-from orderloom.runtime.files import FoundFile, describe_file, files_under
+from orderloom.runtime.files import FoundFile, describe_file, file_namer, files_under
+from orderloom.runtime.session import many_small_files
 from orderloom.sources.csv_splits import check_split_files
 from orderloom.sources.deliveries import Deliveries
 from orderloom.sources.literals import literal_rows
@@ -22,8 +23,10 @@ from orderloom.sources.literals import literal_rows
 FeedPatterns = Mapping[str, Feed]
 
 _COMPRESSED = r"\.(?:gz|bz2)"
-_LISTING = "file_id bigint, feed string, file_name string, length bigint, is_hidden boolean"
-_LINES = "file_name string, feed string, split bigint, place bigint, line string"
+_LISTING = "file_id bigint, feed string, file_name string, is_packed boolean, is_hidden boolean"
+_LINES = "file_name string, feed string, length bigint, split bigint, place bigint, line string"
+_HIDDEN = re.compile(r"(?:^|/)[_.]|\._COPYING_$")
+_FEW_FILES = 1000
 
 
 class NamedFile(NamedTuple):
@@ -36,7 +39,14 @@ class NamedFile(NamedTuple):
 
 def read_csv_files(spark: SparkSession, files: Iterable[NamedFile]) -> Deliveries:
     """The listed files with their verdicts, which are those of ``read_csv_folder``."""
-    return _read(spark, ((n, describe_file(spark, path), feed) for n, path, feed in files))
+    name_file, known = file_namer(spark), {feed.name for feed in FEEDS}
+
+    def find(path: str, feed: str | None) -> FoundFile:
+        # The reader itself looks up the files that it is given, and fails on a missing one.
+        is_read = feed in known and not _HIDDEN.search(path.rpartition("/")[2])
+        return name_file(path) if is_read else describe_file(spark, path)
+
+    return _read(spark, ((n, find(path, feed), feed) for n, path, feed in files))
 
 
 def read_csv_folder(
@@ -68,13 +78,13 @@ def feed_of(file: FoundFile, patterns: FeedPatterns | None = None) -> Feed | Non
 def _read(spark: SparkSession, files: Iterable[tuple[int, FoundFile, str | None]]) -> Deliveries:
     listing, paths = [], {feed.name: [] for feed in FEEDS}
     for file_id, file, feed in files:
-        is_hidden = bool(re.search(r"(?:^|/)[_.]|\._COPYING_$", file.below))
+        is_hidden = bool(_HIDDEN.search(file.below))
         listing.append(
             {
                 "file_id": file_id,
                 "feed": feed,
                 "file_name": file.uri,
-                "length": None if re.search(f"{_COMPRESSED}$", file.path) else file.length,
+                "is_packed": bool(re.search(f"{_COMPRESSED}$", file.path)),
                 "is_hidden": is_hidden,
             }
         )
@@ -82,8 +92,13 @@ def _read(spark: SparkSession, files: Iterable[tuple[int, FoundFile, str | None]
             paths[feed].append(file.path)
     if len({entry["file_name"] for entry in listing}) < len(listing):
         raise ValueError("A file is listed twice")
-    lines = union_all(_lines_of(spark, paths[feed.name], feed) for feed in FEEDS)
-    return check_split_files(literal_rows(spark, _LISTING, listing), lines)
+    if len(listing) <= _FEW_FILES:
+        listed = literal_rows(spark, _LISTING, listing)
+    else:
+        listed = spark.createDataFrame(listing, _LISTING)
+    with many_small_files(spark):
+        lines = union_all(_lines_of(spark, paths[feed.name], feed) for feed in FEEDS)
+        return check_split_files(listed, lines)
 
 
 def _lines_of(spark: SparkSession, paths: list[str], feed: Feed) -> DataFrame:
@@ -93,6 +108,7 @@ def _lines_of(spark: SparkSession, paths: list[str], feed: Feed) -> DataFrame:
     return spark.read.text(literal_paths, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.lit(feed.name).alias("feed"),
+        F.col("_metadata.file_size").alias("length"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),

@@ -27,14 +27,14 @@ _TEXT = "IF(ends_in_cr AND NOT unfinished, left(line, length(line) - 1), line)"
 
 
 def check_split_files(listing: DataFrame, lines: DataFrame) -> Deliveries:
-    """The files of ``listing`` (file_id, feed, file_name, length, is_hidden) from their ``lines``.
+    """The files of ``listing`` (file_id, feed, file_name, is_packed, is_hidden) from ``lines``.
 
-    A line has file_name, feed, the offset of its ``split``, a ``place`` that rises by one from
-    line to line within the split, and the ``line`` itself without its LF. A refused file stays
-    where it is, so its content is not copied.
+    A line has its file's file_name, feed and length, the offset of its ``split``, a ``place`` that
+    rises by one from line to line within the split, and the ``line`` itself without its LF.
+    A refused file stays where it is, so its content is not copied.
     """
     lines = materialize(_described(lines))
-    splits = _for_joining(_summarize_splits(lines))
+    splits, lines = _for_joining(_summarize_splits(lines)), lines.drop("length")
     irregular = materialize(_follow_quotes(lines.join(splits.where("NOT is_regular"), _SPLIT)))
     splits = _for_joining(_with_record_offsets(splits, irregular))
     irregular = irregular.join(splits.select(*_SPLIT, "offset"), _SPLIT).withColumn(
@@ -71,6 +71,7 @@ def _summarize_splits(lines: DataFrame) -> DataFrame:
     return (
         lines.groupBy(_SPLIT)
         .agg(
+            F.expr("max(length) AS length"),
             F.expr("min(place) AS first_place"),
             F.expr("count(*) AS line_count"),
             F.expr("sum(line_bytes) AS bytes"),
@@ -120,6 +121,7 @@ def _verdicts(listing: DataFrame, splits: DataFrame, irregular: DataFrame) -> Da
         .agg(F.bool_and("is_sound").alias("is_sound"))
     )
     endings = splits.groupBy("file_name").agg(
+        F.expr("max(length) AS length"),
         F.expr("sum(bytes) AS bytes"),
         F.expr("sum(quotes) % 2 = 1 AS ends_in_quotes"),
         F.expr("max_by(last_ends_in_cr, split) AS ends_in_cr"),
@@ -130,7 +132,7 @@ def _verdicts(listing: DataFrame, splits: DataFrame, irregular: DataFrame) -> Da
         CASE WHEN (feed IN {tuple(feed.name for feed in FEEDS)}) IS NOT TRUE THEN 'unknown_feed'
              WHEN is_hidden THEN 'hidden'
              WHEN NOT is_sound OR ends_in_quotes THEN 'malformed'
-             WHEN ends_in_cr AND bytes - 1 IN (length, length - 3) THEN 'malformed'
+             WHEN ends_in_cr AND NOT is_packed AND bytes - length IN (1, -2) THEN 'malformed'
              ELSE 'landed' END AS status"""
     return (
         listing.join(endings, "file_name", "left")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom import tables
+from orderloom.feeds import LINES
 from orderloom.incremental.holds import compare_holds
 from orderloom.incremental.merge import merge_changes
 from orderloom.incremental.queries import fact_snapshot_diff
@@ -16,8 +17,11 @@ from orderloom.operators import sieve
 from orderloom.operators.profiling import shapes
 from orderloom.plans.refresh import loaded_warehouse
 from orderloom.plans.sales import read_stored_products
+from orderloom.runtime import files
+from orderloom.sources.csv_folder import NamedFile, read_csv_files
 from orderloom.sources.extracts import read_all_changes
 from tests import costs, support
+from tests.builders import csv_text, line
 
 
 @pytest.mark.parametrize("words", [1, 8, 1 << 20])
@@ -105,3 +109,19 @@ def test_categories_are_proposed_in_tasks_of_bounded_size(spark, tmp_path, monke
     proposed = categories.propose_categories(products).withColumn("task", F.spark_partition_id())
     tasks = [row.task for row in proposed.collect()]
     assert len(tasks) == 101 and max(map(tasks.count, tasks)) < 40
+
+
+def test_named_files_cost_no_look_up_and_no_task_each(spark, tmp_path, monkeypatch):
+    count = 40 * spark.sparkContext.defaultParallelism + 1000
+    named = [NamedFile(n, str(tmp_path / f"part {n}"), LINES.name) for n in range(count)]
+    for n in range(count):
+        (tmp_path / f"part {n}").write_text(csv_text(LINES, [line(n, 1, 1)]))
+    looked_up, found = [], files._found
+    monkeypatch.setattr(files, "_found", lambda status: looked_up.append(1) or found(status))
+
+    def read():
+        rows = read_csv_files(spark, named).rows(LINES)
+        wanted = [(n, str(n)) for n in range(count)]
+        assert support.rows_of(rows, "file_id", "salesorderdetailid") == wanted
+
+    assert len(costs.task_metrics(spark, tmp_path, read)) < count / 2 and len(looked_up) == 1
