@@ -18,6 +18,7 @@ from orderloom.functions.money import AMOUNT, line_amount
 from orderloom.operators import constraints
 from orderloom.operators.conform import inspect
 from orderloom.operators.ranking import first_per_key
+from orderloom.operators.sieve import sift
 from orderloom.plans import sales
 from orderloom.plans.product_rules import ProductRules
 from orderloom.plans.quarantine import rejected_rows
@@ -126,11 +127,12 @@ class StoreStep(Step):
         if self.feed is LINES:
             overflowing = loaded.where(line_amount().isNull())
             refused = refused.union(overflowing.selectExpr("source_row", "'amount_overflow'"))
-        # Written down, the list has a known size, and the raw text need not be shuffled to it.
+        refused = materialize(refused)
+        suspects, _ = sift(typed.raw, {"source_row": refused})
         # A source_row is unique, so the rows stay spread even if all share one business key.
         rejected, held_text = warehouse.stage_split(
             REJECTED_ROWS[self.feed],
-            rejected_rows(typed.raw.join(materialize(refused), "source_row"), self.feed),
+            rejected_rows(suspects.join(refused, "source_row"), self.feed),
             ~F.col("reason").isin("invalid_value", "duplicate_key"),
         )
         outputs = {self.table: written.loaded, REJECTED_ROWS[self.feed]: rejected}
@@ -171,10 +173,25 @@ class PublishStep(Step):
 
 
 def stage_lines(
-    warehouse: Warehouse, lines: DataFrame, headers: DataFrame, products: DataFrame
+    warehouse: Warehouse,
+    lines: DataFrame,
+    headers: DataFrame,
+    products: DataFrame,
+    chosen_from: DataFrame | None = None,
 ) -> Written:
-    """Write typed lines, holding back those whose order or product does not exist."""
-    checked = sales.with_missing_parent(lines, headers, products)
+    """Write typed lines, holding back those whose order or product does not exist.
+
+    Missing parents are found from the distinct keys, and only lines that may have one are joined.
+    The keys are read from ``chosen_from`` if given: rows that include the lines but cost less.
+    """
+    source = lines if chosen_from is None else chosen_from
+    missing = {
+        key: source.select(key).distinct().join(parents, key, "left_anti")
+        for key, parents in ((HEADERS.key, headers), (PRODUCTS.key, products))
+    }
+    doubtful, safe = sift(lines, missing)
+    checked = sales.with_missing_parent(doubtful, headers, products)
+    checked = checked.unionByName(safe, allowMissingColumns=True)
     return Written(*warehouse.stage_split(STORE_LINES, checked, F.expr("reason IS NOT NULL")))
 
 
@@ -228,7 +245,7 @@ def write_headers(given: LoadInput) -> Written:
 def write_lines(given: LoadInput) -> Written:
     lines = _winners(given.typed, LINES)
     headers, products = given.draft.read(STORE_HEADERS), given.draft.read(STORE_PRODUCTS)
-    return stage_lines(given.draft.warehouse, lines, headers, products)
+    return stage_lines(given.draft.warehouse, lines, headers, products, given.typed.rows)
 
 
 def write_dimension(given: LoadInput) -> Written:

@@ -15,6 +15,7 @@ from orderloom.mining.copurchase import shared_baskets
 from orderloom.models import categories
 from orderloom.operators import sieve
 from orderloom.operators.profiling import shapes
+from orderloom.plans.loads import stage_lines
 from orderloom.plans.refresh import loaded_warehouse
 from orderloom.plans.sales import read_stored_products
 from orderloom.runtime import files
@@ -125,3 +126,15 @@ def test_named_files_cost_no_look_up_and_no_task_each(spark, tmp_path, monkeypat
         assert support.rows_of(rows, "file_id", "salesorderdetailid") == wanted
 
     assert len(costs.task_metrics(spark, tmp_path, read)) < count / 2 and len(looked_up) == 1
+
+
+def test_lines_whose_parents_exist_are_stored_without_a_shuffle(spark, warehouse, tmp_path):
+    keys = ["id AS sales_order_detail_id", "id % 200 AS sales_order_id", "id % 7 AS product_id"]
+    lines = spark.range(0, costs.N_LINES, 1, 2).selectExpr(keys)
+    parents = spark.range(199).toDF("sales_order_id"), spark.range(7).toDF("product_id")
+
+    def store():
+        written = stage_lines(warehouse, lines, *parents)
+        assert (written.loaded.row_count, written.held.row_count) == (costs.N_LINES - 100, 100)
+
+    assert costs.rows_shuffled(spark, tmp_path, store) < costs.N_LINES / 2
