@@ -20,9 +20,10 @@ from orderloom.incremental.republish import Delta, republish
 from orderloom.operators.conform import typed
 from orderloom.operators.joins import lookup, union_all
 from orderloom.operators.pruning import near
+from orderloom.operators.sieve import sift
 from orderloom.plans.quarantine import rejected_rows, spelled_out
 from orderloom.plans.sales import earliest_valid
-from orderloom.runtime.scratch import materialize_measuring
+from orderloom.runtime.scratch import materialize, materialize_measuring
 from orderloom.runtime.threads import together
 from orderloom.sources.extracts import ByFeed, last_arrival
 from orderloom.sources.warehouse import Snapshot, Staged, Transaction, Warehouse
@@ -147,7 +148,10 @@ def _quarantine_losers(change: Transaction, feed: Feed, raw: DataFrame, batch: A
     table = REJECTED_ROWS[feed]
     settled = [batch.winners, batch.rivals, change.read_near(table, raw)]
     seen = union_all(rows.select("source_row") for rows in settled)
-    losers = rejected_rows(raw.join(seen, "source_row", "left_anti"), feed)
+    unseen = materialize(raw.select("source_row").join(seen, "source_row", "left_anti"))
+    suspects, _ = sift(raw, {"source_row": unseen})
+    lost = suspects.join(unseen.toDF("unseen"), F.expr("source_row <=> unseen"), "left_semi")
+    losers = rejected_rows(lost, feed)
     if batch.displaced is not None:
         losers = losers.unionByName(spelled_out(batch.displaced, feed, F.lit("duplicate_key")))
     change.append(table, losers)

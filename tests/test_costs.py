@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom import tables
 from orderloom.feeds import LINES
+from orderloom.incremental.arrivals import take_in
 from orderloom.incremental.holds import compare_holds
 from orderloom.incremental.merge import merge_changes
 from orderloom.incremental.queries import fact_snapshot_diff
@@ -138,3 +139,19 @@ def test_lines_whose_parents_exist_are_stored_without_a_shuffle(spark, warehouse
         assert (written.loaded.row_count, written.held.row_count) == (costs.N_LINES - 100, 100)
 
     assert costs.rows_shuffled(spark, tmp_path, store) < costs.N_LINES / 2
+
+
+def test_the_raw_text_of_admitted_rows_is_not_shuffled(spark, warehouse, tmp_path):
+    texts = (f"string({value}) AS {name}" for name, value in line("id", 1, 1).items())
+    raw = spark.range(2000).selectExpr("id AS source_row", *texts)
+    noise = F.concat(*(F.sha2(F.expr(f"string(source_row * 20 + {n})"), 512) for n in range(20)))
+    padding = F.translate(noise, "0123456789abcdef", " \t\n\r" * 4)
+    raw = raw.withColumn("unitprice", F.concat(F.lit("10"), padding))
+
+    def load():
+        with warehouse.transaction() as change:
+            take_in(change, {LINES: raw})
+
+    tasks = costs.task_metrics(spark, tmp_path, load)
+    assert warehouse.read(tables.HELD_LINES).count() == 2000
+    assert sum(t["Shuffle Write Metrics"]["Shuffle Bytes Written"] for t in tasks) < 2000 * 640
