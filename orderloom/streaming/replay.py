@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.rules import first_match
-from orderloom.runtime.files import names_in, reveal
+from orderloom.runtime.files import reveal
 from orderloom.runtime.scratch import new_folder
 from orderloom.runtime.threads import together
 from orderloom.sources.extracts import watch_folder
@@ -42,14 +42,19 @@ def replay(
     """
     spark = tables[0].sparkSession
     inboxes = {new_folder(spark, "inbox"): rows for rows in tables}
-    writers = (rows.withColumn("portion", portion).write.partitionBy("portion") for rows in tables)
-    together(spark, *(partial(w.parquet, f"{i}/_waiting") for w, i in zip(writers, inboxes)))
     for number in range(portions):
-        for inbox in inboxes:
-            if f"portion={number}" in names_in(spark, f"{inbox}/_waiting"):
-                reveal(spark, inbox, f"_waiting/portion={number}", f"portion-{number}")
+        due = {inbox: rows.where(portion == number) for inbox, rows in inboxes.items()}
+        together(spark, *(partial(_deliver, rows, inbox, number) for inbox, rows in due.items()))
         query = start(*(watch_folder(spark, inbox, rows.schema) for inbox, rows in inboxes.items()))
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+def _deliver(rows: DataFrame, inbox: str, number: int) -> None:
+    """Make one portion appear whole. Writing all portions at once would sort every task's rows."""
+    written, draft = Observation(), f"_waiting/portion-{number}"
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{inbox}/{draft}")
+    if written.get["rows"]:
+        reveal(rows.sparkSession, inbox, draft, f"portion-{number}")

@@ -22,6 +22,7 @@ from orderloom.plans.sales import read_stored_products
 from orderloom.runtime import files
 from orderloom.sources.csv_folder import NamedFile, read_csv_files
 from orderloom.sources.extracts import read_all_changes
+from orderloom.streaming.replay import replay
 from tests import costs, support
 from tests.builders import csv_text, line
 
@@ -155,3 +156,16 @@ def test_the_raw_text_of_admitted_rows_is_not_shuffled(spark, warehouse, tmp_pat
     tasks = costs.task_metrics(spark, tmp_path, load)
     assert warehouse.read(tables.HELD_LINES).count() == 2000
     assert sum(t["Shuffle Write Metrics"]["Shuffle Bytes Written"] for t in tasks) < 2000 * 640
+
+
+def test_a_replay_delivers_its_portions_without_sorting(spark, tmp_path):
+    rows, batches = spark.range(0, 3000, 1, 2), []
+
+    def start(stream):
+        writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(batch.collect()))
+        return writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "state"))
+
+    portion = F.col("id") % 2 * 2
+    tasks = costs.task_metrics(spark, tmp_path, lambda: replay(start, [rows], portion, 3))
+    assert list(map(sorted, batches)) == [[(n,) for n in range(odd, 3000, 2)] for odd in (0, 1)]
+    assert max(task["Peak Execution Memory"] for task in tasks) == 0
