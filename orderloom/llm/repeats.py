@@ -190,14 +190,21 @@ def _cut_segments(
 
     row = np.searchsorted(offsets, starts, "right") - 1
     doc, variant = (batch[name].to_numpy()[row] for name in KEY)
-    return {
+
+    # Copies that touch travel as one, or a common passage would cost a span for every byte.
+    copies, ends = np.flatnonzero(is_copy), starts + lengths
+    heads = run_heads(row[copies])
+    heads[1:] |= starts[copies[1:]] > ends[copies[:-1]]
+    ends[copies[heads]] = np.maximum.reduceat(ends[copies], np.flatnonzero(heads))
+    segments = {
         "anchor": np.where(is_copy, scramble(doc ^ variant ^ starts), anchors),
         "doc": doc,
         "variant": variant,
         "start": starts - offsets[row],
-        "copy_length": lengths * is_copy,
+        "copy_length": (ends - starts) * is_copy,
         "content": contents,
     }
+    return {name: np.delete(values, copies[~heads]) for name, values in segments.items()}
 
 
 def _repeated(segments: Columns, width: int) -> pa.RecordBatch:

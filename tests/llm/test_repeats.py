@@ -5,9 +5,12 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from orderloom.llm import parcels, repeats
+from orderloom.llm.words import utf8
 from tests.llm.corpora import (
     assert_only_set,
     documents,
@@ -75,3 +78,11 @@ def test_odd_rows(spark):
     assert all(r.kept == (b"x" if r.doc_id == 1007 else (r.text or "").encode()) for r in rows)
     assert repeats.remove_repeats(documents(spark, [])).isEmpty()
     assert repeats.remove_repeats(documents(spark, [None])).first().kept == b""
+
+
+def test_each_copy_of_a_crowded_passage_travels_as_one_span():
+    texts = pa.array([prose(random.Random(9), 80)] * 50)
+    batch = pa.record_batch({"doc": np.arange(50), "variant": np.zeros(50, int), "text": texts})
+    crowded, _, _ = repeats._anchor_runs(*utf8(texts), 100)
+    lengths = repeats._cut_segments(batch, 100, crowded, 0, 1)["copy_length"]
+    assert lengths[lengths > 0].tolist() == [len(texts[0].as_py())] * 49
