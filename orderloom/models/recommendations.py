@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 from orderloom.operators.components import component_roots
 from orderloom.operators.joins import lookup
 from orderloom.operators.ranking import first_rows
+from orderloom.operators.sieve import among
 from orderloom.operators.slices import SLICE, in_slices, running_totals, with_next
 from orderloom.runtime.scratch import materialize, materialize_measuring
 
 _OWNED = ["customer_id", "product_id"]
 # The chance that the next purchase is from the family of an earlier one, not from the whole shop.
 _LOYALTY = 0.25
+# A shelf is listed in pages, so that what a customer owns of one page fits the bits of a bigint.
+_PAGE = 64
+# Every customer reads the shop's first page, so it has this many copies to spread them over tasks.
+_COPIES = 256
 
 
 def recommend(orders: DataFrame, learn_before: date, count: int = 5) -> DataFrame:
@@ -36,24 +41,20 @@ def recommend(orders: DataFrame, learn_before: date, count: int = 5) -> DataFram
             *_OWNED, "sales_order_id", "sales_order_detail_id"
         )
     )
-    history = lookup(purchases.select(_OWNED).distinct(), families(purchases), "product_id", "left")
-    # Every product stands on the shelf of the whole shop, and on that of its family if it has one.
-    shelves = F.expr("array_compact(array('shop', CAST(family AS string)))")
-    shelved = materialize(history.select(*_OWNED, F.explode(shelves).alias("shelf")))
-    visits = shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("owned"))
-    sizes = visits.where("shelf = 'shop'").selectExpr("customer_id", "owned AS all_owned")
-    visits = materialize(lookup(visits, sizes, "customer_id"))
-
-    chart = _chart(shelved)
-    in_shop = chart.where("shelf = 'shop'").selectExpr("product_id", "share AS shop_share")
-    from_family = (
-        _best_not_owned(shelved, visits, chart, count)
+    history, found = materialize_measuring(purchases.select(_OWNED).distinct(), total=F.count("*"))
+    chart = _chart(history, families(purchases), found["total"])
+    from_family = "IF(shelf = 'shop', 0, share * owned / all_owned)"
+    candidates = _best_not_owned(_pages_to_read(history, chart, count), chart, count).selectExpr(
+        *_OWNED, f"{_LOYALTY}D * {from_family} + {1 - _LOYALTY}D * shop_share AS chance"
+    )
+    # A product is offered by two shelves at most.
+    customer, best_first = ["customer_id"], "chance DESC, product_id"
+    finalists = (
+        first_rows(candidates, customer, best_first, 2 * count, "position")
         .groupBy(_OWNED)
-        .agg(F.expr("max(IF(shelf = 'shop', 0, share * owned / all_owned)) AS from_family"))
+        .agg(F.max("chance").alias("chance"))
     )
-    candidates = lookup(from_family, in_shop, "product_id")
-    best_first = f"{_LOYALTY}D * from_family + {1 - _LOYALTY}D * shop_share DESC, product_id"
-    return first_rows(candidates, ["customer_id"], best_first, count, "list_position").select(
+    return first_rows(finalists, customer, best_first, count, "list_position").select(
         "customer_id", "list_position", "product_id"
     )
 
@@ -68,13 +69,16 @@ def families(purchases: DataFrame) -> DataFrame:
     links, found = materialize_measuring(
         with_next(sliced, [order], line, "product_id", "next")
         .where("next <> product_id")
-        .selectExpr("stack(2, product_id, next, next, product_id) AS (one, other)")
+        .selectExpr("least(product_id, next) AS one", "greatest(product_id, next) AS other")
         .groupBy("one", "other")
         .count(),
-        total=F.sum("count"),
+        total=2 * F.sum("count"),
     )
     total = found["total"] or 1
-    degrees = links.groupBy("one").agg(F.sum("count").cast("double"))
+    ends = links.selectExpr("explode(array(one, other)) AS product_id", "count")
+    degrees = materialize(ends.groupBy("product_id").agg(F.expr("double(sum(count)) AS links")))
+    # Any link is expected at least 1 / total times, so one that is seen once is never significant.
+    links = links.where("count > 1")
     for end in ("one", "other"):
         links = lookup(links, degrees.toDF(end, f"{end}_links"), end)
     seen, expected = F.col("count"), F.col("one_links") * F.col("other_links") / total
@@ -84,31 +88,65 @@ def families(purchases: DataFrame) -> DataFrame:
     return roots.selectExpr("explode(array(node, root)) AS product_id", "root AS family").distinct()
 
 
-def _chart(shelved: DataFrame) -> DataFrame:
-    """Each product's ``place`` on its shelves, and its ``share`` of their buyers."""
-    buyers = shelved.groupBy("shelf", "product_id").count()
+def _chart(history: DataFrame, members: DataFrame, n_owned: int) -> DataFrame:
+    """Each product's ``page`` and ``slot`` on its shelves, and its ``share`` of their buyers."""
+    # Every product stands on the shelf of the whole shop, and on that of its family if it has one.
+    shelves = F.expr("array_compact(array('shop', CAST(family AS string)))")
+    buyers = lookup(history.groupBy("product_id").count(), members, "product_id", "left").select(
+        F.explode(shelves).alias("shelf"), "product_id", "count"
+    )
     order = [F.desc("count"), F.asc("product_id")]
     sums = {"reached": F.col("count"), "place": F.lit(1)}
     placed = running_totals(in_slices(buyers, ["shelf"], order), ["shelf"], order, sums, "all")
-    return materialize(placed.withColumn("share", F.col("count") / F.col("all")).drop(SLICE))
+    return materialize(
+        placed.selectExpr(
+            "shelf",
+            "product_id",
+            f"(place - 1) DIV {_PAGE} AS page",
+            f"int((place - 1) % {_PAGE}) AS slot",
+            "count / `all` AS share",
+            f"count / {n_owned:d} AS shop_share",
+        )
+    )
 
 
-def _best_not_owned(
-    shelved: DataFrame, visits: DataFrame, chart: DataFrame, count: int
-) -> DataFrame:
-    """Candidates that include, for each shelf of a customer, the ``count`` best not yet owned.
+def _pages_to_read(history: DataFrame, chart: DataFrame, count: int) -> DataFrame:
+    """The pages that hold, for each shelf of a customer, the ``count`` best products not owned.
 
-    Each of those lies within ``count`` places after the top or after an owned product, and no
-    further down than the number owned plus ``count``.
+    ``taken`` has a bit for each slot that is owned. Where the first page leaves too few, the
+    others lie no further down than the number ``owned`` on the shelf plus ``count``.
     """
-    spot = ["customer_id", "shelf", "place"]
-    placed = lookup(shelved, chart, ["shelf", "product_id"]).select(spot)
-    taken = lookup(placed, visits, spot[:2]).where(f"place <= owned + {count:d}")
-    wanted = (
-        taken.unionByName(visits.withColumn("place", F.lit(0)))
-        .withColumn("place", F.expr(f"explode(sequence(place + 1, place + {count:d}))"))
-        .where(f"place <= owned + {count:d}")
-        .distinct()
-        .join(taken.select(spot), spot, "left_anti")
+    visit, bit = ["customer_id", "shelf"], "shiftleft(1L, slot)"
+    visits = materialize(
+        lookup(history, chart, "product_id")
+        .groupBy(visit)
+        .agg(F.count("*").alias("owned"), F.expr(f"bit_or(IF(page = 0, {bit}, 0)) AS taken"))
+    )
+    sated = visits.where(f"bit_count(taken) + {count:d} > {_PAGE}").drop("taken")
+    further = F.expr(f"explode(sequence(1, (owned + {count:d} - 1) DIV {_PAGE}))")
+    taken = (
+        lookup(among(history, sated, "customer_id"), chart, "product_id")
+        .groupBy(*visit, "page")
+        .agg(F.expr(f"bit_or({bit}) AS taken"))
+    )
+    later = lookup(sated.withColumn("page", further), taken, [*visit, "page"], "left")
+    pages = visits.withColumn("page", F.lit(0)).unionByName(later.fillna(0, "taken"))
+    sizes = visits.where("shelf = 'shop'").selectExpr("customer_id", "owned AS all_owned")
+    return lookup(pages, sizes, "customer_id")
+
+
+def _best_not_owned(readers: DataFrame, chart: DataFrame, count: int) -> DataFrame:
+    """For each of the ``readers`` of a page, its first ``count`` products that are not taken."""
+    copies = f"IF(shelf = 'shop' AND page = 0, {_COPIES}, 1)"
+    entry = F.struct("slot", "product_id", "share", "shop_share")
+    pages = (
+        chart.groupBy("shelf", "page")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .withColumn("copy", F.expr(f"explode(sequence(0, {copies} - 1))"))
+    )
+    readers = readers.withColumn("copy", F.expr(f"pmod(hash(customer_id), {copies})"))
+    top = f"slice(entries, 1, bit_count(taken) + {count:d})"
+    free = f"slice(filter({top}, entry -> bit_get(taken, entry.slot) = 0), 1, {count:d})"
+    return lookup(readers, pages, ["shelf", "page", "copy"]).selectExpr(
+        "customer_id", "shelf", "owned", "all_owned", f"inline({free})"
     )
-    return lookup(wanted, chart, ["shelf", "place"])

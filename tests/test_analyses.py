@@ -30,6 +30,7 @@ from orderloom.reports import queries as reports
 from orderloom.reports.orders import allocate_freight
 from orderloom.runtime.scratch import materialize
 from orderloom.tables import PUBLISH_ORDERS
+from tests.costs import rows_shuffled
 from tests.expectations import CHECKS, HOLDOUT, assert_fair_allocation, assert_page_rank
 from tests.support import assert_matches_definition, rows_of
 
@@ -230,6 +231,33 @@ def test_customers_who_own_nearly_everything_get_what_is_left(spark):
     assert all(r.product_id < 300 and r.product_id not in owned[r.customer_id] for r in offered)
 
 
+def test_lists_are_exact_and_shuffle_each_candidate_once(spark, tmp_path):
+    pick, count = random.Random(3), 20
+    family_of = {item: item // 3 for item in range(30)}
+    baskets = [[n, n + 1, n + 2] for n in range(0, 30, 3)] * 20
+    baskets += [[pick.randrange(200)] for _ in range(600)] + [[n for n in range(190) if n % 40]]
+    orders = fact(spark, [fact_line(n, item) for n, items in enumerate(baskets) for item in items])
+    buyers = Counter(item for basket in baskets for item in basket)
+    family_buyers = Counter(family_of.get(item) for item in buyers.elements())
+
+    def best(basket: list[int]) -> list[int]:
+        owned = Counter(family_of[item] for item in basket if item in family_of)
+
+        def chance(item: int) -> float:
+            family = family_of.get(item)
+            from_family = buyers[item] / family_buyers[family] * owned[family] / len(basket)
+            return 0.25 * from_family + 0.75 * (buyers[item] / family_buyers.total())
+
+        return sorted(set(buyers) - set(basket), key=lambda item: (-chance(item), item))[:count]
+
+    wanted = [(n, *entry) for n, items in enumerate(baskets) for entry in enumerate(best(items), 1)]
+
+    def compare():
+        assert rows_of(recommend(orders, HOLDOUT, count)) == wanted
+
+    assert rows_shuffled(spark, tmp_path, compare) < 3 * len(wanted)
+
+
 @pytest.mark.parametrize("all_measures_vary", [False, True])
 def test_segments_with_few_distinct_customers_rise_with_revenue(spark, all_measures_vary):
     amounts = [Decimal(amount) for amount in (-5, 0, 10, 10, 9000)]
