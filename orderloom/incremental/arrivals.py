@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from orderloom.feeds import HEADERS, LINES, Feed
 from orderloom.incremental.republish import Delta, republish
-from orderloom.operators.conform import typed
+from orderloom.operators.bitmaps import absent, possibly_repeated
+from orderloom.operators.conform import conform, typed
 from orderloom.operators.joins import lookup, union_all
 from orderloom.operators.pruning import near
 from orderloom.operators.sieve import sift
@@ -64,7 +65,8 @@ def admit(snapshot: Snapshot, feed: Feed, raw: DataFrame, claims: Sequence[Table
 
     They are written for the first of the tables in ``claims``. Those tables are read only near
     the batch's keys, and for a small batch are not shuffled. A claim without a ``source_row``
-    stems from a change feed and yields to no arrival.
+    stems from a change feed and yields to no arrival. Of the batch, only rows whose key may be
+    repeated or claimed are shuffled.
     """
     warehouse, table, key = snapshot.warehouse, claims[0], feed.key
     bids = raw.select(typed(feed.key_field).alias(key), "source_row")
@@ -77,22 +79,25 @@ def admit(snapshot: Snapshot, feed: Feed, raw: DataFrame, claims: Sequence[Table
         )
         for claim, rows in stored.items()
     )
-    threatened = 0
+    disputed, threatened = possibly_repeated(bids, key), 0
     if is_contested:
         # A plain join would copy the key ranges to the bids, and convert each key once per bound.
         rivals, measured = materialize_measuring(
             lookup(bids.groupBy(key).agg(F.min("source_row").alias("bid")), rivals, key),
             threatened=F.expr("count_if(bid < source_row)"),
         )
-        threatened = measured["threatened"]
+        disputed, threatened = disputed.union(rivals.select(key)), measured["threatened"]
 
     stamp = ["loaded_at"] if "loaded_at" in table.types else []
-    unbeaten = earliest_valid(raw, feed, *stamp).join(
+    keyed = raw.withColumn("_key", typed(feed.key_field))
+    doubtful, safe = sift(keyed, {"_key": disputed.toDF("_key")})
+    unbeaten = earliest_valid(doubtful, feed, *stamp).join(
         rivals.selectExpr(f"{key} AS rival_key", "source_row AS rival_row"),
         F.expr(f"{key} = rival_key AND (rival_row IS NULL OR rival_row <= source_row)"),
         "left_anti",
     )
-    staged = warehouse.stage(table, unbeaten)
+    undisputed = conform(safe, feed, "source_row", *stamp)
+    staged = warehouse.stage(table, unbeaten.unionByName(undisputed))
     winners = warehouse.scan(table, staged.folders)
     if not threatened:
         return Admission(staged, winners, rivals)
@@ -148,7 +153,7 @@ def _quarantine_losers(change: Transaction, feed: Feed, raw: DataFrame, batch: A
     table = REJECTED_ROWS[feed]
     settled = [batch.winners, batch.rivals, change.read_near(table, raw)]
     seen = union_all(rows.select("source_row") for rows in settled)
-    unseen = materialize(raw.select("source_row").join(seen, "source_row", "left_anti"))
+    unseen = materialize(absent(raw, seen, "source_row"))
     suspects, _ = sift(raw, {"source_row": unseen})
     lost = suspects.join(unseen.toDF("unseen"), F.expr("source_row <=> unseen"), "left_semi")
     losers = rejected_rows(lost, feed)

@@ -198,10 +198,11 @@ def stage_lines(
 def stage_fact(warehouse: Warehouse, lines: DataFrame, headers: DataFrame) -> Written:
     """Write the fact rows of stored lines, holding back those whose amount overflows."""
     overflows = f"{AMOUNT} IS NULL"
-    fact = sales.price_and_date(lines, headers).selectExpr(
-        *PUBLISH_ORDERS.columns,
-        f"IF({overflows}, source_row, NULL) AS source_row",
-        f"IF({overflows}, 'amount_overflow', NULL) AS reason",
+    # Only held lines need a source_row, and an amount is cheaper to work out again than to shuffle.
+    narrow = lines.withColumn("source_row", F.when(line_amount().isNull(), F.col("source_row")))
+    priced = sales.price_and_date(narrow, headers).withColumn(AMOUNT, line_amount())
+    fact = priced.selectExpr(
+        *PUBLISH_ORDERS.columns, "source_row", f"IF({overflows}, 'amount_overflow', NULL) AS reason"
     )
     return Written(*warehouse.stage_split(PUBLISH_ORDERS, fact, F.expr(overflows)))
 

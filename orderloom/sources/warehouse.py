@@ -147,7 +147,7 @@ class Warehouse:
         rows = rows.observe(observation, *measures)
         if table.key:
             rows = rows.sortWithinPartitions(*split, table.key)
-        writer = rows.write.options(**_SMALL_PAGES)
+        writer = rows.write.options(compression="zstd", **_SMALL_PAGES)
         writer.parquet(f"{self.root}/{folder}", partitionBy=split or None)
         self._made.add(folder)
         return folder, observation.get

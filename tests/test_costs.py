@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from orderloom import tables
 from orderloom.feeds import LINES
-from orderloom.incremental.arrivals import take_in
+from orderloom.incremental.arrivals import admit, take_in
 from orderloom.incremental.holds import compare_holds
 from orderloom.incremental.merge import merge_changes
 from orderloom.incremental.queries import fact_snapshot_diff
 from orderloom.incremental.summaries import restate_colors
 from orderloom.mining.copurchase import shared_baskets
 from orderloom.models import categories
-from orderloom.operators import sieve
+from orderloom.operators import bitmaps, sieve
 from orderloom.operators.profiling import shapes
 from orderloom.plans.loads import stage_lines
 from orderloom.plans.refresh import loaded_warehouse
@@ -158,6 +158,31 @@ def test_the_raw_text_of_admitted_rows_is_not_shuffled(spark, warehouse, tmp_pat
     assert sum(t["Shuffle Write Metrics"]["Shuffle Bytes Written"] for t in tasks) < 2000 * 640
 
 
+def test_only_arrivals_with_a_disputed_key_are_shuffled(spark, warehouse, tmp_path):
+    key = f"IF(id < {costs.N_LINES}, id, id % 3 * 1000)"
+    texts = (f"string({value}) AS {name}" for name, value in line(key, 1, 1).items())
+    raw = spark.range(0, costs.N_LINES + 4, 1, 2).selectExpr("id AS source_row", *texts)
+    admitted = []
+
+    def load():
+        admitted.append(admit(warehouse.snapshot(), LINES, raw, [tables.STORE_LINES]))
+
+    assert costs.rows_shuffled(spark, tmp_path, load) < costs.N_LINES / 10
+    winners = support.rows_of(admitted[0].winners, LINES.key, "source_row")
+    assert winners == [(n, n) for n in range(costs.N_LINES)]
+
+
+def test_bitmaps_lose_no_absent_or_repeated_number(spark):
+    def numbers(*values):
+        return spark.createDataFrame([(value,) for value in values], "n long")
+
+    least, most = -(2**63), 2**63 - 1
+    rows = numbers(least, least, -65, -1, -1, 0, 63, 64, 64, 64, 65, most, None)
+    missing = bitmaps.absent(rows, numbers(-65, 0, 65, 66, None), "n").collect()
+    assert len(missing) == 6 and {row.n for row in missing} == {least, -1, 63, 64, most, None}
+    assert support.rows_of(bitmaps.possibly_repeated(rows, "n")) == [(least,), (-1,), (64,), (65,)]
+
+
 def test_a_replay_delivers_its_portions_without_sorting(spark, tmp_path):
     rows, batches = spark.range(0, 3000, 1, 2), []
 
