@@ -113,6 +113,37 @@ def test_near_copies_go_however_far_their_fingerprints_are(spark):
     assert rows_of(line_dedup.remove_repeated_lines(docs), "doc_id", "removed_lines") == wanted
 
 
+def test_a_repeated_line_is_sketched_once_for_its_batch(monkeypatch):
+    sketched, minima = [], line_sketches._minima
+    monkeypatch.setattr(line_sketches, "_minima", lambda t, n: sketched.extend(t) or minima(t, n))
+    texts = ["Accept all cookies\n\n* * *", "ACCEPT — all  cookies!\n Grüße,\tan dich. "] * 50
+    batch = pa.record_batch({"doc": range(100), "variant": range(100), "text": texts})
+    (lines,) = line_dedup._fingerprint_lines([batch], 0.8)
+    assert sorted(sketched) == ["accept all cookies", "grüße an dich"]
+    assert len(lines) == 150 and len(lines["sketches"].drop_null()) == 1
+
+
+@pytest.mark.parametrize("many_pairs", [1, 2000, 10**9])
+def test_buckets_of_any_size_connect_exactly_the_lines_that_look_alike(monkeypatch, many_pairs):
+    monkeypatch.setattr(line_sketches, "_MANY_PAIRS", many_pairs)
+    luck = np.random.default_rng(7)
+    buckets = luck.permutation(np.repeat(np.arange(6), [1, 2, 3, 20, 70, 300]))
+    bins = luck.integers(0, 4, (40, 128))[luck.integers(0, 40, len(buckets))]
+    bins = np.where(luck.random(bins.shape) < 0.47, luck.integers(0, 4, bins.shape), bins)
+    lengths, records = luck.integers(70, 101, len(bins)), np.zeros(len(bins), line_sketches._RECORD)
+    records["bucket"], records["length"], records["node"] = buckets, lengths, range(len(bins))
+    records["planes"] = np.packbits(np.hstack((bins & 1, bins & 2)), axis=1).view(np.uint64)
+    pairs = [
+        (one, other)
+        for one, other in combinations(range(len(bins)), 2)
+        if buckets[one] == buckets[other]
+        and (bins[one] != bins[other]).sum() <= 64
+        and 5 * lengths[[one, other]].min() >= 4 * lengths[[one, other]].max()
+    ]
+    wanted = pa.table(linking.stars(*np.array(pairs).T))
+    assert len(wanted) > 50 and pa.table(line_sketches._bucket_links(records, 0.8)) == wanted
+
+
 def test_many_lines_at_once_get_their_exact_distances():
     pick = random.Random(5)
     lines = ["".join(pick.choices("ab я", k=size)) for size in range(0, 140, 3)]
