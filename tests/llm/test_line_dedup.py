@@ -169,6 +169,80 @@ def test_unlike_halves_rule_a_pair_out_and_lose_no_near_copy(monkeypatch):
     assert probes and line not in probes
 
 
+@pytest.mark.parametrize("alphabet", ["ab", "abcdefg \0ÿ", "aя語😀"])
+def test_many_pairs_at_once_get_their_exact_distances(alphabet):
+    pick, lines = random.Random(8), []
+    # The lines and their shifted, corrupted copies are made up for the test.
+    for size in [*range(40), 70, 250, 600] * 12 + [4500]:
+        line = "".join(pick.choices(alphabet, k=size))
+        copy = "".join(c if pick.random() < 0.9 else pick.choice(["", "a", c + "b"]) for c in line)
+        lead = "".join(pick.choices(alphabet, k=pick.randint(0, size // 3)))
+        lines += [line, lead + copy[: len(copy) - pick.randint(0, size // 3)]]
+    distances = np.repeat(list(map(levenshtein, lines[::2], lines[1::2])), 2)
+    texts, rows = edit_distance.Texts(lines), np.arange(len(lines))
+    for spare in (-5, -1, 0, 1, 30):
+        assert (texts.within_edits(rows, rows ^ 1, distances + spare) == (spare >= 0)).all()
+
+
+def test_the_pairs_of_many_groups_share_one_comparison(monkeypatch):
+    pick, singly, within_edits = random.Random(9), [], edit_distance.within_edits
+    monkeypatch.setattr(
+        edit_distance, "within_edits", lambda *pair: singly.append(pair) or within_edits(*pair)
+    )
+    lines = [" ".join(words(pick, 30)) for _ in range(500)]
+    lines += [edited(pick, line, 1) for line in lines]
+    table = pa.table({"cell": [*range(500)] * 2, "node": range(1000), "text": lines})
+    links = linking.stars(*linking._links_in_waves(table, line_dedup._similarity_test(table, 0.8)))
+    assert list(zip(links["root"], links["node"])) == [(n, n + 500) for n in range(500)]
+    assert len(singly) < 25
+
+
+@pytest.mark.parametrize("pairs_at_once", [50, 10**6])
+@pytest.mark.parametrize("with_guests", [False, True])
+def test_waves_connect_every_linked_pair_that_is_due(monkeypatch, pairs_at_once, with_guests):
+    monkeypatch.setattr(linking, "_PAIRS_AT_ONCE", pairs_at_once)
+    luck = np.random.default_rng(10)
+    cells = np.repeat(np.arange(5), [1, 2, 7, 40, 250])
+    nodes, linked = luck.permutation(300), luck.random((300, 300)) < 0.003
+    linked |= linked.T
+    columns, due = {"cell": cells, "node": nodes}, cells[:, None] == cells
+    if with_guests:
+        is_stray = luck.random(300) < 0.8
+        is_guest = is_stray & (luck.random(300) < 0.5)
+        columns |= {"root": nodes, "is_stray": is_stray, "is_guest": is_guest}
+        due &= is_guest[:, None] & ~is_guest & (~is_stray | (nodes[:, None] < nodes))
+    wanted = pa.table(linking.stars(*nodes[np.argwhere(linked & due).T]))
+    found = linking._links_in_waves(pa.table(columns), lambda ours, theirs: linked[ours, theirs])
+    assert len(wanted) > 20 and pa.table(linking.stars(*found)) == wanted
+
+
+def test_waves_connect_a_family_in_linear_work():
+    tested = []
+
+    def are_linked(ours, theirs):
+        tested.append(len(ours))
+        return np.minimum(ours, theirs) > 2
+
+    table = pa.table({"cell": [0] * 5000, "node": range(5000)})
+    assert linking.stars(*linking._links_in_waves(table, are_linked))["root"].tolist() == [3] * 4996
+    assert sum(tested) < 10 * len(table)
+
+
+def test_lines_of_a_bucket_meet_only_those_about_as_long(monkeypatch):
+    compared, look_alike = [], line_sketches._look_alike
+
+    def counting(ours, theirs):
+        compared.append(look_alike(ours, theirs))
+        return compared[-1]
+
+    monkeypatch.setattr(line_sketches, "_look_alike", counting)
+    records = np.zeros(600, line_sketches._RECORD)
+    records["node"], records["length"] = range(600), [100, 130, 170, 220, 290, 380] * 100
+    records["planes"] = scramble(np.arange(2400)).reshape(-1, 4)
+    assert not len(line_sketches._bucket_links(records, 0.8)["node"])
+    assert sum(alike.size for alike in compared) <= 600 + 6 * (100 * 99 // 2)
+
+
 def test_fingerprints_of_short_and_very_long_lines():
     pick = random.Random(2)
     lines = [" ".join(words(pick, size, "de")) for size in (1, 2, 30_000, 2, 40)]
