@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 
 import pytest
@@ -18,7 +19,7 @@ from tests.llm.corpora import (
     prose,
     with_clashing_columns,
 )
-from tests.support import rows_of
+from tests.support import event_log, events, rows_of
 
 # Nonsense words that stand in for insults.
 INSULTS = ["grobnik", "snarfle", "wuzzock"]
@@ -127,3 +128,17 @@ def test_the_training_sample_is_bounded_and_favors_small_classes(spark):
     assert len(training_sample(docs, labelled, 50, 10**6, 0)) == 50
     labels = training_sample(docs, labelled, 10**4, 600, 0)["label"].to_pylist()
     assert len(labels) == 60 and 20 <= sum(labels) <= 40
+
+
+def test_filtering_by_toxicity_takes_one_python_worker_a_task(spark, toxicity_model, tmp_path):
+    pick = random.Random(7)
+    docs = documents(spark, [f"{prose(pick, 30)} {INSULTS[0] * (n % 2)}" for n in range(20)])
+    labels = spark.createDataFrame([(n, n % 2) for n in range(10)], LABELS)
+    with event_log(spark, tmp_path / "log"):
+        kept = rows_of(toxicity.without_toxic(docs, labels, toxicity_model), "doc_id")
+    assert kept == [(n,) for n in range(0, 20, 2)]
+    workers = []
+    for stage in events(tmp_path / "log", "StageSubmitted"):
+        steps = {rdd["Scope"] for rdd in stage["Stage Info"]["RDD Info"] if "Scope" in rdd}
+        workers.append(sum(json.loads(step)["name"] == "ArrowEvalPython" for step in steps))
+    assert max(workers) == 1

@@ -123,6 +123,22 @@ def test_a_repeated_line_is_sketched_once_for_its_batch(monkeypatch):
     assert len(lines) == 150 and len(lines["sketches"].drop_null()) == 1
 
 
+def test_long_documents_reach_python_a_few_megabytes_at_a_time(spark, monkeypatch):
+    fingerprint_lines = line_dedup._fingerprint_lines
+
+    def bounded(batches, min_similarity):
+        for batch in batches:
+            assert batch.nbytes < 5 << 20
+            yield from fingerprint_lines([batch], min_similarity)
+
+    monkeypatch.setattr(line_dedup, "_fingerprint_lines", bounded)
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(0, 40, 1, 1).selectExpr("id AS doc_id", "rpad('word', 300000 + id) AS text")
+    found = rows_of(line_dedup.remove_repeated_lines(docs), "doc_id", "removed_lines")
+    assert found == [(n, [0] if n else []) for n in range(40)]
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
 @pytest.mark.parametrize("many_pairs", [1, 2000, 10**9])
 def test_buckets_of_any_size_connect_exactly_the_lines_that_look_alike(monkeypatch, many_pairs):
     monkeypatch.setattr(line_sketches, "_MANY_PAIRS", many_pairs)
