@@ -200,6 +200,32 @@ def test_many_pairs_at_once_get_their_exact_distances(alphabet):
         assert (texts.within_edits(rows, rows ^ 1, distances + spare) == (spare >= 0)).all()
 
 
+@pytest.mark.parametrize("columns_at_once", [1, 7, 256])
+def test_a_band_of_the_table_gives_the_exact_distance_within_budget(monkeypatch, columns_at_once):
+    monkeypatch.setattr(edit_distance, "_COLUMNS_AT_ONCE", columns_at_once)
+    pick = random.Random(11)
+    # The lines and their shifted, corrupted copies are made up for the test.
+    for size in [*range(30), 100, 300, 700] * 6:
+        line = "".join(pick.choices(pick.choice(["ab", "abcd я語"]), k=size))
+        copy = "".join(c if pick.random() < 0.9 else pick.choice(["", "a", c + "b"]) for c in line)
+        copy = copy[pick.randint(0, size // 3) :] + line[: pick.randint(0, size // 3)]
+        distance = levenshtein(line, copy)
+        for budget in (distance // 2, max(distance - 1, 0), distance, distance + 1, 2 * distance):
+            cost = edit_distance._banded_cost(line, copy, budget)
+            assert cost == distance if distance <= budget else cost >= distance
+            assert edit_distance.within_edits(line, copy, budget) == (distance <= budget)
+
+
+def test_long_repetitive_near_copies_are_settled_in_small_pieces(monkeypatch):
+    pick, measured, places = random.Random(12), [], edit_distance._places
+    monkeypatch.setattr(edit_distance, "_places", lambda t: measured.append(len(t)) or places(t))
+    sentence = " ".join(words(pick, 12)) + " "
+    one, other = (f"{end} {sentence * n}{end}" for end, n in (("first", 400), ("second", 430)))
+    assert edit_distance.within_edits(one, other, len(other) // 5)
+    assert edit_distance.within_edits(other, one, len(other) // 5)
+    assert sum(measured) < len(one) // 10
+
+
 def test_the_pairs_of_many_groups_share_one_comparison(monkeypatch):
     pick, singly, within_edits = random.Random(9), [], edit_distance.within_edits
     monkeypatch.setattr(
