stream_publish_orders: read each micro-batch twice per feed

Symptom: A micro-batch was read about nine times per feed, and Spark reads all columns of both feeds each time.
Evidence: Loading 5.0 million raw rows read 140.6 million; key ranges, repeats, rivals, typing and the quarantine each went back to the batch.
Fix: Read the batch once for its keys and once to type it. The typing pass keeps the text of invalid and disputed rows, and the tie-break and the quarantine work on those alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2808 -> 2038 s, shuffle 2.75 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 21.56 -> 10.74 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 419 -> 453 MB; at 6 GB of input CPU 10218 -> 7945 s, shuffle 20.35 -> 19.44 GB, spill 1.25 -> 1.87 GB, read 131.54 -> 65.12 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 2372 -> 2420 s, shuffle 2.76 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 21.20 -> 10.58 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -18,16 +18,16 @@ from pyspark.sql import functions as F
 from orderloom.feeds import HEADERS, LINES, Feed
 from orderloom.incremental.republish import Delta, republish
 from orderloom.operators.bitmaps import absent, possibly_repeated
-from orderloom.operators.conform import conform, typed
+from orderloom.operators.conform import inspect, typed
 from orderloom.operators.joins import lookup, union_all
 from orderloom.operators.pruning import near
-from orderloom.operators.sieve import sift
+from orderloom.operators.sieve import mark_possible, sift
 from orderloom.plans.quarantine import rejected_rows, spelled_out
 from orderloom.plans.sales import earliest_valid
 from orderloom.runtime.scratch import materialize, materialize_measuring
 from orderloom.runtime.threads import together
 from orderloom.sources.extracts import ByFeed, last_arrival
-from orderloom.sources.warehouse import Snapshot, Staged, Transaction, Warehouse
+from orderloom.sources.warehouse import Snapshot, Transaction, Warehouse
 from orderloom.tables import (
     APPLIED_CHANGES,
     HELD_LINES,
@@ -47,30 +47,36 @@ _CLAIMS = {
 
 @dataclass(frozen=True)
 class Admission:
-    """The ``winners`` of a batch, already ``staged``, and the stored ``rivals`` for its keys.
+    """The ``winners`` of a batch, in scratch space, and the stored ``rivals`` for its keys.
 
-    ``displacing`` are the winners that beat a rival, and ``displaced`` the rows that they beat;
-    both are None where there can be none.
+    ``doubtful`` are the raw rows that may have lost. ``displacing`` are the winners that beat a
+    rival, and ``displaced`` the rows that they beat; both are None where there can be none.
     """
 
-    staged: Staged
     winners: DataFrame
+    winner_count: int
     rivals: DataFrame
+    doubtful: DataFrame
     displacing: DataFrame | None = None
     displaced: DataFrame | None = None
 
 
 def admit(snapshot: Snapshot, feed: Feed, raw: DataFrame, claims: Sequence[Table]) -> Admission:
-    """Stage the valid rows of ``raw`` whose key is new, or claimed only by a later ``source_row``.
+    """Find the valid rows of ``raw`` whose key is new, or claimed only by a later ``source_row``.
 
-    They are written for the first of the tables in ``claims``. Those tables are read only near
+    They are laid out for the first of the tables in ``claims``. Those tables are read only near
     the batch's keys, and for a small batch are not shuffled. A claim without a ``source_row``
     stems from a change feed and yields to no arrival. Of the batch, only rows whose key may be
     repeated or claimed are shuffled.
+
+    Spark reads a micro-batch whole whenever it is used, whatever is selected from it, so ``raw``
+    is used just twice: for its keys, and to type its rows.
     """
-    warehouse, table, key = snapshot.warehouse, claims[0], feed.key
+    table, key = claims[0], feed.key
     bids = raw.select(typed(feed.key_field).alias(key), "source_row")
     is_contested = any(snapshot.folders(claim) for claim in claims)
+    if is_contested:
+        bids = materialize(bids)
     nearby = near(bids, key) if is_contested else F.lit(True)
     stored = {claim: snapshot.read(claim).where(nearby) for claim in claims}
     rivals = union_all(
@@ -81,7 +87,7 @@ def admit(snapshot: Snapshot, feed: Feed, raw: DataFrame, claims: Sequence[Table
     )
     disputed, threatened = possibly_repeated(bids, key), 0
     if is_contested:
-        # A plain join would copy the key ranges to the bids, and convert each key once per bound.
+        # A plain join would copy the key ranges to the bids, which all lie within them.
         rivals, measured = materialize_measuring(
             lookup(bids.groupBy(key).agg(F.min("source_row").alias("bid")), rivals, key),
             threatened=F.expr("count_if(bid < source_row)"),
@@ -89,22 +95,24 @@ def admit(snapshot: Snapshot, feed: Feed, raw: DataFrame, claims: Sequence[Table
         disputed, threatened = disputed.union(rivals.select(key)), measured["threatened"]
 
     stamp = ["loaded_at"] if "loaded_at" in table.types else []
-    keyed = raw.withColumn("_key", typed(feed.key_field))
-    doubtful, safe = sift(keyed, {"_key": disputed.toDF("_key")})
+    checked, counted = materialize_measuring(
+        _with_doubts(raw, feed, disputed, *stamp), sure=F.expr("count_if(NOT in_doubt)")
+    )
+    doubtful = materialize(checked.where("in_doubt").select("as_landed.*"))
     unbeaten = earliest_valid(doubtful, feed, *stamp).join(
         rivals.selectExpr(f"{key} AS rival_key", "source_row AS rival_row"),
         F.expr(f"{key} = rival_key AND (rival_row IS NULL OR rival_row <= source_row)"),
         "left_anti",
     )
-    undisputed = conform(safe, feed, "source_row", *stamp)
-    staged = warehouse.stage(table, unbeaten.unionByName(undisputed))
-    winners = warehouse.scan(table, staged.folders)
+    upheld, recounted = materialize_measuring(table.project(unbeaten), upheld=F.count("*"))
+    winners = table.project(checked.where("NOT in_doubt")).union(upheld)
+    winner_count = counted["sure"] + recounted["upheld"]
     if not threatened:
-        return Admission(staged, winners, rivals)
-    displacing = winners.join(rivals, key, "left_semi")
+        return Admission(winners, winner_count, rivals, doubtful)
+    displacing = upheld.join(rivals, key, "left_semi")
     loaded = union_all(table.project(stored[c]) for c in claims if "source_row" in c.types)
     displaced = loaded.join(displacing.select(key), key, "left_semi").distinct()
-    return Admission(staged, winners, rivals, displacing, displaced)
+    return Admission(winners, winner_count, rivals, doubtful, displacing, displaced)
 
 
 def take_in(change: Transaction, arrivals: ByFeed) -> Delta:
@@ -112,12 +120,9 @@ def take_in(change: Transaction, arrivals: ByFeed) -> Delta:
     spark = change.warehouse.spark
     actions = (partial(admit, change, feed, raw, _CLAIMS[feed]) for feed, raw in arrivals.items())
     admitted = dict(zip(arrivals, together(spark, *actions)))
-    effect, *_ = together(
-        spark,
-        partial(_publish_winners, change, admitted),
-        *(partial(_quarantine_losers, change, f, raw, admitted[f]) for f, raw in arrivals.items()),
-    )
-    return effect
+    for feed, batch in admitted.items():
+        _quarantine_losers(change, feed, batch)
+    return _publish_winners(change, admitted)
 
 
 def load_arrivals(warehouse: Warehouse, extract: ByFeed, before: datetime | None = None) -> None:
@@ -136,21 +141,32 @@ def load_arrivals(warehouse: Warehouse, extract: ByFeed, before: datetime | None
             change.notes[LOADED_UP_TO] = marks | {feed.name: end for feed, end in reached.items()}
 
 
+def _with_doubts(raw: DataFrame, feed: Feed, disputed: DataFrame, *keep: str) -> DataFrame:
+    """The rows typed. One that may not stand is ``in_doubt``, and is also kept ``as_landed``."""
+    checked = inspect(raw, feed).withColumn("_key", F.col(f"typed.{feed.key}"))
+    checked = mark_possible(checked, disputed.toDF("_key"), "_key", "is_disputed")
+    in_doubt = F.expr("is_disputed OR column_name IS NOT NULL OR source_row IS NULL")
+    as_landed = F.when(in_doubt, F.struct(*raw.columns))
+    return checked.select(
+        "typed.*", "source_row", *keep, in_doubt.alias("in_doubt"), as_landed.alias("as_landed")
+    )
+
+
 def _publish_winners(change: Transaction, admitted: dict[Feed, Admission]) -> Delta:
-    won = {feed: batch for feed, batch in admitted.items() if batch.staged.folders}
+    won = {feed: batch for feed, batch in admitted.items() if batch.winner_count}
     replaced = {feed: b.displacing for feed, b in won.items() if b.displacing is not None}
     touched = dict(replaced)
     if HEADERS in replaced:
         change.delete(STORE_HEADERS, replaced[HEADERS])
     if HEADERS in won:
-        change.attach(STORE_HEADERS, won[HEADERS].staged)
+        change.append(STORE_HEADERS, won[HEADERS].winners)
         touched[HEADERS] = won[HEADERS].winners
     return republish(change, replaced, touched, won[LINES].winners if LINES in won else None)
 
 
-def _quarantine_losers(change: Transaction, feed: Feed, raw: DataFrame, batch: Admission) -> None:
+def _quarantine_losers(change: Transaction, feed: Feed, batch: Admission) -> None:
     """Set aside the displaced rows and the batch's losers, except any that were seen before."""
-    table = REJECTED_ROWS[feed]
+    table, raw = REJECTED_ROWS[feed], batch.doubtful
     settled = [batch.winners, batch.rivals, change.read_near(table, raw)]
     seen = union_all(rows.select("source_row") for rows in settled)
     unseen = materialize(absent(raw, seen, "source_row"))

@@ -78,7 +78,7 @@ def track_lead_times(
         displaced = warehouse.scan(COUNTED_ORDERS, [])
         if orders.displacing is not None:
             displaced = change.delete(COUNTED_ORDERS, orders.displacing)
-        change.attach(COUNTED_ORDERS, orders.staged)
+        change.append(COUNTED_ORDERS, orders.winners)
         sums = Delta(_window_sums(orders.winners), _window_sums(displaced))
         adjust_summary(change, LEAD_TIME_WINDOWS, list(_WINDOW), "order_count", sums)
 

@@ -172,6 +172,19 @@ def test_only_arrivals_with_a_disputed_key_are_shuffled(spark, warehouse, tmp_pa
     assert winners == [(n, n) for n in range(costs.N_LINES)]
 
 
+def test_a_batch_is_read_only_for_its_keys_and_to_type_it(spark, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda n: reads.add(1) or True, "boolean").asNondeterministic()
+    texts = [f"string({value}) AS {name}" for name, value in line("id % 150", 1, 1).items()]
+    for first in (0, 100):
+        batch = spark.range(first, first + 100).where(counted("id"))
+        with warehouse.transaction() as change:
+            take_in(change, {LINES: batch.selectExpr("id AS source_row", *texts)})
+    assert warehouse.read(tables.HELD_LINES).count() == 150
+    assert warehouse.read(tables.REJECTED_ROWS[LINES]).count() == 50
+    assert reads.value == 2 * 200
+
+
 def test_bitmaps_lose_no_absent_or_repeated_number(spark):
     def numbers(*values):
         return spark.createDataFrame([(value,) for value in values], "n long")

@@ -25,6 +25,7 @@ from orderloom.tables import (
     PUBLISH_ORDERS,
     PUBLISH_PRODUCT,
     REJECTED_CHANGES,
+    REJECTED_ROWS,
     STORE_HEADERS,
     STORE_LINES,
 )
@@ -170,6 +171,35 @@ def test_arrivals_in_reverse_order_give_the_tables_of_a_refresh(spark, awkward_d
     assert_matches_definition(report, awkward_dir, "quarantined_rows")
 
 
+def test_arrivals_with_null_keys_repeated_rows_or_no_rows(spark, warehouse, tmp_path):
+    # The faulty rows are made up for the test.
+    first = [
+        header(1, source_row=10),
+        header(1, source_row=10),
+        header("01", source_row=11, freight=" 3"),
+        header(None, source_row=12),
+        header(2, source_row=13, freight=None),
+        header(3, source_row=None),
+        header(4, source_row=14),
+        header(5, source_row=14, freight="free"),
+    ]
+    second = [*first[:5], header(2, source_row=20), header(4, source_row=1, freight="7")]
+    for number, rows in enumerate([[], first, [], second]):
+        extract = read_extract(spark, write_extracts(tmp_path / str(number), headers=rows))
+        with warehouse.transaction() as change:
+            take_in(change, {HEADERS: extract[HEADERS]})
+    stored = rows_of(warehouse.read(STORE_HEADERS), HEADERS.key, "source_row")
+    assert stored == [(1, 10), (2, 20), (3, None), (4, 1)]
+    rejected = warehouse.read(REJECTED_ROWS[HEADERS])
+    assert rows_of(rejected, "source_row", "salesorderid", "freight", "reason") == [
+        (None, "3", "2", "duplicate_key"),
+        (11, "01", " 3", "duplicate_key"),
+        (12, None, "2", "invalid_value"),
+        (13, "2", None, "invalid_value"),
+        (14, "4", "2.0000", "duplicate_key"),
+    ]
+
+
 def test_one_changed_header_writes_only_its_own_rows(spark, sample_dir, tmp_path):
     warehouse = loaded_warehouse(spark, sample_dir, PUBLISH_ORDERS)
     order, n_lines = warehouse.read(PUBLISH_ORDERS).groupBy(HEADERS.key).count().first()
