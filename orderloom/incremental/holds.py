@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.feeds import LINES
+from orderloom.incremental.republish import Delta
 from orderloom.operators.joins import union_all
 from orderloom.operators.sieve import among
 from orderloom.runtime.scratch import materialize
@@ -13,18 +14,25 @@ from orderloom.sources.warehouse import Snapshot
 from orderloom.tables import HELD_LINES, PUBLISH_ORDERS
 
 
-def compare_holds(before: Snapshot, after: Snapshot) -> DataFrame:
-    """Each line held in either state, and in both its reason, or 'published' or 'absent'."""
+def compare_holds(before: Snapshot, after: Snapshot, effect: Delta | None = None) -> DataFrame:
+    """Each line held in either state, and in both its reason, or 'published' or 'absent'.
+
+    A line that is held in one state and published in the other has entered or left the fact. So
+    given the ``effect`` on the fact of the one commit between them, the fact itself is not read.
+    """
     key = LINES.key
+    if effect is None:
+        effect = Delta(added=after.read(PUBLISH_ORDERS), removed=before.read(PUBLISH_ORDERS))
     held = materialize(before.read(HELD_LINES).union(after.read(HELD_LINES)).select(key))
 
-    def states(snapshot: Snapshot, name: str) -> DataFrame:
-        published = among(snapshot.read(PUBLISH_ORDERS), held, key)
+    def states(snapshot: Snapshot, fact: DataFrame, name: str) -> DataFrame:
+        published = among(fact, held, key)
         lines = [snapshot.read(HELD_LINES), published.withColumn("reason", F.lit("published"))]
         state = F.struct("sales_order_id", "product_id", "reason").alias(name)
         return union_all(rows.select(key, state) for rows in lines)
 
-    both = states(before, "old").join(states(after, "new"), key, "full")
+    old, new = states(before, effect.removed, "old"), states(after, effect.added, "new")
+    both = old.join(new, key, "full")
     return both.selectExpr(
         key,
         "coalesce(new.sales_order_id, old.sales_order_id) AS sales_order_id",

@@ -62,8 +62,8 @@ def quarantine_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all changes, and show which lines were released, are still held or are newly held."""
     warehouse = loaded_warehouse(spark, data_dir, PUBLISH_ORDERS)
     before = warehouse.snapshot()
-    merge_changes(warehouse, read_all_changes(spark, data_dir))
-    return compare_holds(before, warehouse.snapshot())
+    effect = merge_changes(warehouse, read_all_changes(spark, data_dir))
+    return compare_holds(before, warehouse.snapshot(), effect)
 
 
 def compact_fact(spark: SparkSession, data_dir: str) -> DataFrame:

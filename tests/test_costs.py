@@ -10,7 +10,7 @@ from orderloom.feeds import LINES
 from orderloom.incremental.arrivals import admit, take_in
 from orderloom.incremental.holds import compare_holds
 from orderloom.incremental.merge import merge_changes
-from orderloom.incremental.queries import fact_snapshot_diff
+from orderloom.incremental.queries import fact_snapshot_diff, quarantine_after_merge
 from orderloom.incremental.summaries import restate_colors
 from orderloom.mining.copurchase import shared_baskets
 from orderloom.models import categories
@@ -95,6 +95,17 @@ def test_comparing_holds_does_not_shuffle_the_fact(spark, tmp_path):
     assert costs.rows_shuffled(spark, tmp_path, compare) < costs.N_LINES / 2
 
 
+def test_the_holds_after_a_merge_are_reported_without_reading_the_fact(spark, tmp_path):
+    shop = costs.write_quiet_shop(tmp_path)
+    report = quarantine_after_merge(spark, shop)
+
+    def compare():
+        support.assert_matches_definition(report, shop, "quarantine_after_merge")
+
+    tasks = costs.task_metrics(spark, tmp_path, compare)
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < costs.N_LINES / 2
+
+
 def test_restating_colors_does_not_shuffle_the_fact(spark, tmp_path):
     shop = costs.write_quiet_shop(tmp_path)
     warehouse = loaded_warehouse(spark, shop, tables.PUBLISH_ORDERS)

@@ -13,6 +13,7 @@ from orderloom.feeds import HEADERS, LINES, PRODUCTS
 from orderloom.incremental import queries
 from orderloom.incremental.arrivals import load_arrivals, take_in
 from orderloom.incremental.compaction import compact_months
+from orderloom.incremental.holds import compare_holds
 from orderloom.incremental.merge import merge_changes
 from orderloom.incremental.summaries import restate_colors
 from orderloom.operators.constraints import ConstraintError
@@ -125,6 +126,20 @@ def test_a_merge_releases_and_holds_lines_and_sets_bad_changes_aside(spark, smal
     ]
 
 
+def test_holds_compare_alike_by_the_effect_of_a_merge_and_by_the_fact(spark, small_shop):
+    warehouse = loaded_warehouse(spark, small_shop, PUBLISH_ORDERS)
+    changes = read_all_changes(spark, small_shop)
+    keyless = changes[LINES].withColumn(LINES.key_field.raw, F.lit(None).cast("string"))
+    changes[LINES] = changes[LINES].union(changes[LINES]).union(keyless)
+    # The second merge finds nothing new, so its effect is empty.
+    for n_lines in (6, 3):
+        before = warehouse.snapshot()
+        effect = merge_changes(warehouse, changes)
+        found = rows_of(compare_holds(before, warehouse.snapshot(), effect))
+        assert found == rows_of(compare_holds(before, warehouse.snapshot()))
+        assert len(found) == n_lines
+
+
 def test_a_failed_merge_changes_nothing_and_a_refresh_forgets_merges(spark, small_shop):
     warehouse = loaded_warehouse(spark, small_shop, PUBLISH_ORDERS)
     before, changes = warehouse.snapshot(), read_all_changes(spark, small_shop)
