stream_top_color_by_year: gather a batch's parent keys once

Symptom: After the first batch, the new lines were scanned again for every question about their orders and products.
Evidence: Key ranges, the parent lookup and the orphan search each read all 1.3 million lines of a batch, per parent, for about 334,000 order ids and 95,000 product ids.
Fix: Write the distinct order and product ids once and use them for all three. Only the key of a product is fetched.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1992 -> 1865 s, shuffle 3.70 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 10.80 -> 7.48 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 8472 -> 7696 s, shuffle 26.88 -> 25.96 GB, spill 1.99 -> 0.00 GB, read 65.67 -> 45.39 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 772 -> 860 MB; with hot keys, at 1 GB of input CPU 1918 -> 2015 s, shuffle 3.66 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 10.58 -> 7.35 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -126,16 +126,22 @@ def _stage_anew(
 ) -> tuple[Written, Written]:
     warehouse = snapshot.warehouse
 
-    def parents(table: Table) -> DataFrame:
-        if is_first_load:
-            return snapshot.read(table)
-        # A few lines can be broadcast to this semi join, but not to the outer join that follows.
-        wanted = lines.select(table.key).distinct()
-        nearby = snapshot.read_near(table, lines)
-        return materialize(nearby.join(wanted, table.key, "left_semi"))
-
-    searches = (partial(parents, table) for table in (STORE_HEADERS, STORE_PRODUCTS))
-    headers, products = together(warehouse.spark, *searches)
-    stored = stage_lines(warehouse, lines, headers, products)
+    def parents(table: Table, *columns: str) -> tuple[DataFrame, DataFrame]:
+        """The table's keys that the lines refer to, and its rows for them."""
+        wanted = materialize(lines.select(table.key).distinct())
+        nearby = snapshot.read_near(table, wanted).select(*columns)
+        # A few keys can be broadcast to this semi join, but not to the outer join that follows.
+        return wanted, materialize(nearby.join(wanted, table.key, "left_semi"))
+
+    if is_first_load:
+        headers, products, keys = snapshot.read(STORE_HEADERS), snapshot.read(STORE_PRODUCTS), None
+    else:
+        (order_ids, headers), (product_ids, products) = together(
+            warehouse.spark,
+            partial(parents, STORE_HEADERS, *STORE_HEADERS.columns),
+            partial(parents, STORE_PRODUCTS, STORE_PRODUCTS.key),
+        )
+        keys = order_ids.unionByName(product_ids, allowMissingColumns=True)
+    stored = stage_lines(warehouse, lines, headers, products, keys)
     stored_lines = warehouse.scan(STORE_LINES, stored.loaded.folders)
     return stored, stage_fact(warehouse, stored_lines, headers)

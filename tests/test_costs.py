@@ -11,6 +11,7 @@ from orderloom.incremental.arrivals import admit, take_in
 from orderloom.incremental.holds import compare_holds
 from orderloom.incremental.merge import merge_changes
 from orderloom.incremental.queries import fact_snapshot_diff, quarantine_after_merge
+from orderloom.incremental.republish import republish
 from orderloom.incremental.summaries import restate_colors
 from orderloom.mining.copurchase import shared_baskets
 from orderloom.models import categories
@@ -196,6 +197,31 @@ def test_a_batch_is_read_only_for_its_keys_and_to_type_it(spark, warehouse):
     assert reads.value == 2 * 200
 
 
+def test_new_lines_are_read_once_for_each_kind_of_parent(spark, tmp_path):
+    warehouse = loaded_warehouse(spark, costs.write_quiet_shop(tmp_path), tables.PUBLISH_ORDERS)
+    lines = spark.range(costs.N_LINES, 2 * costs.N_LINES).selectExpr(
+        "nullif(id % 200, 5) AS sales_order_id",
+        "id AS sales_order_detail_id",
+        "1 AS order_qty",
+        "nullif(id % 100, 7) AS product_id",
+        "CAST(10 AS decimal(10,4)) AS unit_price",
+        "CAST(0 AS decimal(5,4)) AS unit_price_discount",
+        "id AS source_row",
+    )
+
+    def publish():
+        with warehouse.transaction() as change:
+            republish(change, {}, {}, lines)
+
+    tasks = costs.task_metrics(spark, tmp_path, publish)
+    held = warehouse.read(tables.HELD_LINES).where(F.col(LINES.key) >= costs.N_LINES)
+    reasons = support.rows_of(held.groupBy("reason").count())
+    assert reasons == [("missing_order", 200), ("missing_product", 200)]
+    assert warehouse.read(tables.PUBLISH_ORDERS).count() == 2 * costs.N_LINES - 500
+    # Twice for the parents' keys, twice to store them, and once more to publish them.
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 6 * costs.N_LINES
+
+
 def test_bitmaps_lose_no_absent_or_repeated_number(spark):
     def numbers(*values):
         return spark.createDataFrame([(value,) for value in values], "n long")
